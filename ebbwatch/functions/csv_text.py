@@ -9,18 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear in the length of the line, without recursion.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# A comma and the field after it. Possessive quantifiers keep matching linear in the line, without recursion.
+_FIELD = r',(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 
 
-def raw_fields(line: Column) -> Column:
-    """The line's fields with their quotes still on, or null if its quoting is broken."""
-    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
+def split_fields(line: Column) -> Column:
+    """The line's unquoted fields, or null if its quoting is broken.
 
-
-def unquoted(field: str) -> str:
-    """SQL for the text of a raw field, given the name of the column or lambda variable that holds it."""
-    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""if(startswith({field}, '"'), {inside}, {field})"""
+    A line holds no line break, so that can stand in for the commas between fields while the quotes come off.
+    """
+    padded = F.concat(F.lit(","), line)
+    unquoted = F.replace(F.regexp_replace(padded, _FIELD, "\n$1$2"), F.lit('""'), F.lit('"'))
+    quoted_fields = F.when(padded.rlike(rf"\A(?:{_FIELD})++\z"), F.split(F.substr(unquoted, F.lit(2)), "\n"))
+    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))

@@ -3,16 +3,33 @@
 from __future__ import annotations
 
 import json
+import zlib
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MAX_SEARCHED = 8
+
 
 def constant(value: object, dtype: str) -> Column:
     """A nested value as one literal. ``F.lit`` would make an expression, and a JVM call, of every element."""
     return F.from_json(F.lit(json.dumps(value)), dtype)
 
 
+def position_in(values: Sequence[str], text: Column) -> Column:
+    """The position of ``text`` among distinct ``values``, or null.
+
+    Spark searches a literal map entry by entry, so all but the shortest are dealt into small maps by checksum.
+    """
+    if len(values) <= _MAX_SEARCHED:
+        return constant({value: position for position, value in enumerate(values)}, "map<string, int>")[text]
+    maps = [{} for _ in values]
+    for position, value in enumerate(values):
+        maps[zlib.crc32(value.encode()) % len(maps)][value] = position
+    return constant(maps, "array<map<string, int>>")[F.crc32(text) % len(maps)][text]
+
+
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, safe for the dots and spaces that CSV headers bring."""
     return "`" + name.replace("`", "``") + "`"

@@ -6,18 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Up to this width a dot product is written out term by term, which keeps it inside generated code.
-_MAX_UNROLLED_WIDTH = 64
+_MAX_UNROLLED_WIDTH = 32
 
 
-def dot(left: str, right: str, max_width: int) -> Column:
-    """The dot product of two array columns of equal length, at most ``max_width``.
+def dot(left: str, right: str, width: int | None) -> Column:
+    """The dot product of two array columns of equal length: ``width``, if that is known.
 
     Terms are always added in slot order, so equal vectors give bit-equal results and tie in rankings.
     """
-    if max_width > _MAX_UNROLLED_WIDTH:
-        return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
-    terms = (f"coalesce(get({left}, {slot}) * get({right}, {slot}), 0D)" for slot in range(max_width))
-    return F.when(F.col(left).isNotNull(), F.expr(" + ".join(("0D", *terms))))
+    if not width or width > _MAX_UNROLLED_WIDTH:
+        return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> x * y), 0D, (total, term) -> total + term)")
+    return F.expr(" + ".join(f"{left}[{slot}] * {right}[{slot}]" for slot in range(width)))
 
 
 def probability(margin: Column) -> Column:
@@ -31,3 +30,8 @@ def prediction(margin: Column) -> Column:
 def softplus(margin: Column) -> Column:
     """``ln(1 + e^margin)`` without overflow: the log loss of a customer who stayed."""
     return F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+
+
+def log_loss() -> Column:
+    """The loss of a row with a ``margin`` and the boolean ``positive``."""
+    return softplus(F.expr("if(positive, -margin, margin)"))

@@ -1,4 +1,4 @@
-"""The Population Stability Index (PSI) over two arrays of bin counts, and what follows from it."""
+"""The Population Stability Index (PSI) over two named arrays of bin counts, and what follows from it."""
 
 from __future__ import annotations
 
@@ -12,8 +12,12 @@ DRIFT_THRESHOLD = 0.2
 SHARE_FLOOR = 1e-6
 
 
-def total(counts: Column) -> Column:
-    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
+def _total(counts: str) -> str:
+    return f"aggregate({counts}, 0L, (so_far, n) -> so_far + n)"
+
+
+def total(counts: str) -> Column:
+    return F.expr(_total(counts))
 
 
 def psi_term(expected_share: Column, actual_share: Column, floor: float = SHARE_FLOOR) -> Column:
@@ -21,20 +25,21 @@ def psi_term(expected_share: Column, actual_share: Column, floor: float = SHARE_
     return (expected - actual) * F.log(F.try_divide(expected, actual))
 
 
-def psi(expected: Column, actual: Column, floor: float = SHARE_FLOOR) -> Column:
+def psi(expected: str, actual: str, floor: float = SHARE_FLOOR) -> Column:
     """PSI with every share raised to ``floor``, so that it stays finite. Null if either side is empty.
 
     Terms are added smallest first, so histograms that differ only in the order of their bins tie exactly.
     """
-    n_expected, n_actual = total(expected), total(actual)
-    terms = F.zip_with(
-        expected, actual, lambda e, a: psi_term(F.try_divide(e, n_expected), F.try_divide(a, n_actual), floor)
-    )
-    score = F.aggregate(F.sort_array(terms), F.lit(0.0), lambda so_far, term: so_far + term)
-    return F.when((n_expected > 0) & (n_actual > 0), score)
+    shares = [
+        F.expr(f"zip_with({counts}, array_repeat({_total(counts)}, size({counts})), (n, sum) -> try_divide(n, sum))")
+        for counts in (expected, actual)
+    ]
+    terms = F.sort_array(F.zip_with(*shares, lambda e, a: psi_term(e, a, floor)))
+    score = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+    return F.when(F.expr(f"array_max({expected}) > 0 AND array_max({actual}) > 0"), score)
 
 
-def strict_psi(expected: Column, actual: Column) -> Column:
+def strict_psi(expected: str, actual: str) -> Column:
     """PSI by the bare formula: NaN where it meets 0/0, infinite where a bin is empty on one side only."""
     empty_on_both = F.array_min(F.zip_with(expected, actual, lambda e, a: e + a)) == 0
     return (

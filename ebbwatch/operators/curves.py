@@ -29,23 +29,21 @@ def _points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _counts_and_areas() -> list[Column]:
     """Aggregates over points that carry their own and their running class counts."""
-    positives, negatives = F.col("positives"), F.col("negatives")
-    tp, fp = F.col("positives_so_far"), F.col("negatives_so_far")
-    n_positive, n_negative = F.coalesce(F.sum(positives), F.lit(0)), F.coalesce(F.sum(negatives), F.lit(0))
-    precision = tp / (tp + fp)
-    precision_before = F.coalesce(F.try_divide(tp - positives, tp + fp - positives - negatives), precision)
+    tp, fp = "positives_so_far", "negatives_so_far"
+    precision = f"{tp} / ({tp} + {fp})"
+    precision_before = f"coalesce(try_divide({tp} - positives, {tp} + {fp} - positives - negatives), {precision})"
     # Whole numbers make the sum independent of task order, so equal rankings have exactly equal areas.
-    half_pairs = F.sum(negatives.cast("decimal(18, 0)") * (2 * tp - positives).cast("decimal(18, 0)"))
+    half_pairs = f"sum(CAST(negatives AS decimal(18, 0)) * CAST(2 * {tp} - positives AS decimal(18, 0)))"
 
-    def area(value: Column) -> Column:
-        return F.when(n_positive == 0, 0.0).when(n_negative == 0, 1.0).otherwise(value)
+    def area(value: str) -> Column:
+        return F.expr(f"CASE WHEN sum(positives) > 0 THEN if(sum(negatives) > 0, {value}, 1D) ELSE 0D END")
 
     return [
-        (n_positive + n_negative).alias("n"),
-        n_positive.alias("n_positive"),
-        n_negative.alias("n_negative"),
-        area(half_pairs.cast("double") / 2 / n_positive / n_negative).alias("auc"),
-        area(F.sum(positives * (precision + precision_before)) / 2 / n_positive).alias("pr"),
+        F.expr("coalesce(sum(positives) + sum(negatives), 0) AS n"),
+        F.expr("coalesce(sum(positives), 0) AS n_positive"),
+        F.expr("coalesce(sum(negatives), 0) AS n_negative"),
+        area(f"double({half_pairs}) / 2 / sum(positives) / sum(negatives)").alias("auc"),
+        area(f"sum(positives * ({precision} + {precision_before})) / 2 / sum(positives)").alias("pr"),
     ]
 
 

@@ -44,15 +44,10 @@ class Baseline:
         return cls(bins, tuple(tuple(counts.get(slot, [0] * bins.n_bins)) for slot in range(len(bins.edges))))
 
     def score(self, histograms: DataFrame) -> DataFrame:
-        """Add the baseline's counts as ``expected``, ``n_outside`` and the floored, clamped ``psi``."""
+        """Add the baseline's counts as ``expected``, the clamped ones as ``actual``, ``n_outside`` and ``psi``."""
         expected = constant(self.counts, "array<array<bigint>>")[F.col("slot")]
-        return histograms.withColumns(
-            {
-                "expected": expected,
-                "n_outside": F.col("n_below") + F.col("n_above"),
-                "psi": stability.psi(expected, clamped_counts()),
-            }
-        )
+        sides = {"expected": expected, "actual": clamped_counts(), "n_outside": F.expr("n_below + n_above")}
+        return histograms.withColumns(sides).withColumn("psi", stability.psi("expected", "actual"))
 
     def compare(self, rows: DataFrame, keys: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
         """A scored histogram per group and slot of ``features``."""
@@ -83,7 +78,7 @@ def drift_within_groups(baseline: DataFrame, current: DataFrame, key: str) -> Da
         F.max(F.when(~is_current, clamped_counts())).alias("expected"),
         F.max(F.when(is_current, clamped_counts())).alias("actual"),
     )
-    score = stability.psi(F.col("expected"), F.col("actual")).alias("psi")
+    score = stability.psi("expected", "actual").alias("psi")
     return paired.where("n_current > 0").select(*keys, "n_baseline", "n_current", score)
 
 
@@ -100,7 +95,7 @@ def drift_from_days_before(daily: DataFrame, day: str, n_days: int, n_bins: int
             "expected": F.array(*[F.sum(actual[position]).over(before) for position in range(n_bins)]),
         }
     )
-    score = stability.psi(F.col("expected"), actual).alias("psi")
+    score = stability.psi("expected", "actual").alias("psi")
     both_sides = pooled.where("n > 0 AND n_baseline > 0")
     return both_sides.select(day, "slot", "n_baseline", F.col("n").alias("n_current"), score)
 

@@ -8,13 +8,14 @@ grows. Here a short vocabulary becomes a literal in the plan, and a long one sta
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.customers import CUSTOMER, FeatureSpec
-from ebbwatch.functions.literals import constant, quoted
-from ebbwatch.operators.joins import lookup_join
+from ebbwatch.functions.literals import position_in, quoted
+from ebbwatch.operators.joins import Lookup
 from ebbwatch.operators.profiles import profile, sample_deviation, vocabularies
 from ebbwatch.operators.reshaping import as_text, once
 from ebbwatch.runtime import materialize
@@ -135,20 +136,27 @@ class Encoder:
         kinds = ("one_hot", "indexed", "numeric")
         return FeatureSpec(**{kind: tuple(e.column_name for e in self.entries if e.kind == kind) for kind in kinds})
 
+    @cached_property
+    def _long_vocabularies(self) -> dict[Entry, Lookup]:
+        """Each is stored and measured once, however many tables it is applied to."""
+        lookups = {}
+        for entry in (entry for entry in self.entries if entry.needs_table):
+            known = self.vocabulary.where(F.col("column_name") == entry.column_name)
+            renamed = known.select(F.col("category").alias("_category"), F.col("category_index").alias(entry.index_column))
+            lookups[entry] = Lookup(materialize(renamed), ["_category"])
+        return lookups
+
     def index(self, rows: DataFrame) -> DataFrame:
         """Add each categorical's ``index_column``. Unseen and null values get the number of categories."""
         indices = {}
         for entry in self.categoricals:
+            text = as_text(entry.column_name)
             if entry.needs_table:
-                known = self.vocabulary.where(F.col("column_name") == entry.column_name).select(
-                    F.col("category").alias("_category"), F.col("category_index").alias(entry.index_column)
-                )
-                keyed = rows.withColumn("_category", as_text(entry.column_name))
-                rows = lookup_join(keyed, known, ["_category"], "left").drop("_category")
-                indices[entry.index_column] = F.coalesce(quoted(entry.index_column), F.lit(entry.n_categories))
+                rows = self._long_vocabularies[entry].join(rows.withColumn("_category", text), "left").drop("_category")
+                position = F.col(quoted(entry.index_column))
             else:
-                position = F.array_position(constant(entry.categories, "array<string>"), as_text(entry.column_name))
-                indices[entry.index_column] = F.pmod(F.coalesce(position, F.lit(0)) - 1, entry.n_categories + 1)
+                position = position_in(entry.categories, text)
+            indices[entry.index_column] = F.coalesce(position, F.lit(entry.n_categories))
         return rows.withColumns(indices)
 
     def assemble(self, indexed: DataFrame) -> DataFrame:

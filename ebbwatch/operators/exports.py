@@ -11,28 +11,23 @@ from pyspark.sql import functions as F
 
 from ebbwatch.customers import COLUMN_NAMES, CUSTOMER, CUSTOMER_COLUMNS
 from ebbwatch.functions import numbers
-from ebbwatch.functions.csv_text import raw_fields, unquoted
+from ebbwatch.functions.csv_text import split_fields
 from ebbwatch.functions.literals import constant
 from ebbwatch.operators.joins import lookup_join
 
-_PARSERS = {"string": lambda text: text, "int": numbers.parse_int, "double": numbers.parse_finite}
+_PARSERS = {"int": numbers.parse_int, "double": numbers.parse_finite}
 
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first line as ``header`` and its column ``names``, which are null if it cannot be read."""
     first = lines.where("line_no = 1").select("file_id", F.col("line").alias("header"))
-    split = first.withColumn("names", raw_fields(F.nullif("header", F.lit(""))))
-    return split.withColumn("names", F.expr(f"transform(names, name -> {unquoted('name')})"))
+    return first.withColumn("names", F.when(F.col("header") != "", split_fields(F.col("header"))))
 
 
 def _holds_data() -> Column:
     return (F.col("line") != "") & (F.col("line") != F.col("header"))
 
 
-def _value(field: str) -> Column:
-    return F.expr(f"nullif({unquoted(field)}, '')")
-
-
 def parse_exports(lines: DataFrame) -> DataFrame:
     """One row per line that is not skipped: the typed customer columns, or a ``reason`` and the ``line`` itself.
 
@@ -58,18 +53,17 @@ def parse_exports(lines: DataFrame) -> DataFrame:
     judged = (
         lookup_join(lines, layouts, ["file_id"], "left")
         .where(file_fault.isNotNull() | _holds_data())
-        .withColumn("fields", raw_fields(F.col("line")))
+        .withColumn("fields", split_fields(F.col("line")))
         .withColumn("reason", F.coalesce(file_fault, line_fault))
     )
-    picked = judged.selectExpr(
+    texts = judged.selectExpr(
         "file_id",
         "line_no",
         "reason",
         "if(reason IS NULL, null, line) AS line",
-        *[f"if(reason IS NULL, fields[positions[{no}]], null) AS {name}" for no, name in enumerate(COLUMN_NAMES)],
+        *[f"nullif(get(fields, get(positions, {no})), '') AS {name}" for no, name in enumerate(COLUMN_NAMES)],
     )
-    texts = picked.withColumns({name: _value(name) for name in COLUMN_NAMES})
-    return texts.withColumns({name: _PARSERS[dtype](F.col(name)) for name, _, dtype in CUSTOMER_COLUMNS})
+    return texts.withColumns({name: _PARSERS[dtype](F.col(name)) for name, _, dtype in CUSTOMER_COLUMNS if dtype in _PARSERS})
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -84,10 +78,10 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     """For each file and header field: its number of values, the narrowest type that holds them, and its role."""
     headers = _headers(lines).where("names IS NOT NULL")
     layouts = headers.select("file_id", "header", F.size("names").alias("n_fields"))
-    fields = lookup_join(lines, layouts, ["file_id"]).where(_holds_data()).withColumn("fields", raw_fields(F.col("line")))
+    fields = lookup_join(lines, layouts, ["file_id"]).where(_holds_data()).withColumn("fields", split_fields(F.col("line")))
     values = (
-        fields.selectExpr("file_id", "posexplode(if(size(fields) = n_fields, fields, null)) AS (position, field)")
-        .withColumn("text", _value("field"))
+        fields.selectExpr("file_id", "posexplode(if(size(fields) = n_fields, fields, null)) AS (position, text)")
+        .where("text != ''")
         .select("file_id", "position", numbers.narrowest_type(F.col("text")).alias("type"))
     )
     names = headers.select("file_id", F.posexplode("names").alias("position", "column_name"))

@@ -30,9 +30,9 @@ def with_verdict(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"probability": logistic.probability(margin), "prediction": logistic.prediction(margin)})
 
 
-def apply_weights(rows: DataFrame, max_width: int) -> DataFrame:
-    """Score ``features`` with each row's own ``intercept`` and ``coefficients``. Null features score null."""
-    margin = F.col("intercept") + logistic.dot("features", "coefficients", max_width)
+def apply_weights(rows: DataFrame, width: int | None) -> DataFrame:
+    """Score ``features`` with each row's own ``intercept`` and ``coefficients``, of ``width`` if all share one."""
+    margin = F.col("intercept") + logistic.dot("features", "coefficients", width)
     return with_verdict(rows.withColumn("margin", margin).drop("intercept", "coefficients"))
 
 
@@ -49,12 +49,15 @@ class Classifier:
         return {"intercept": F.lit(self.intercept), "coefficients": constant(self.coefficients, "array<double>")}
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``margin``, ``probability`` and ``prediction``. A row of another width fails the job."""
+        """Add ``margin``, ``probability`` and ``prediction`` to rows whose ``features`` are known to fit."""
+        return apply_weights(rows.withColumns(self.columns()), self.width)
+
+    def score_stored(self, rows: DataFrame) -> DataFrame:
+        """Score a feature table that something else wrote. A row of another width fails the job."""
         width = F.array_size("features")
         complaint = F.format_string(f"the model expects {self.width} slots, but a vector has %d", width)
-        weights = self.columns()
-        weights["intercept"] = F.when(width != self.width, F.raise_error(complaint)).otherwise(self.intercept)
-        return apply_weights(rows.withColumns(weights), self.width)
+        fitting = F.when(width != self.width, F.raise_error(complaint)).otherwise(F.col("features"))
+        return self.score(rows.withColumn("features", fitting))
 
 
 @dataclass(frozen=True)
@@ -73,15 +76,14 @@ class Model:
         return self.encoder
 
     def score_complete(self, customers: DataFrame) -> DataFrame:
-        """Encode and score raw rows that are known to be complete, keeping unseen categories."""
-        return self.classifier.score(self.require_encoder().transform(customers))
+        """Score raw rows that are known to be complete, keeping unseen categories and counting them in ``n_unseen``."""
+        return self.classifier.score(self.require_encoder().transform(customers)).drop("features")
 
     def score_customers(self, customers: DataFrame) -> DataFrame:
-        """Encode and score any raw rows. Those that are not complete stay, with nulls in the new columns."""
-        encoder = self.require_encoder()
-        encoded = encoder.transform(customers.withColumn("_complete", is_complete(customers, encoder.spec)))
-        masked = {name: F.when(F.col("_complete"), F.col(name)) for name in ("features", "n_unseen")}
-        return self.classifier.score(encoded.withColumns(masked).drop("_complete"))
+        """Score any raw rows. Those that are not complete stay, with nulls in the new columns."""
+        checked = customers.withColumn("_complete", is_complete(customers, self.require_encoder().spec))
+        masks = {name: F.expr(f"if(_complete, {name}, null)") for name in ("margin", "n_unseen")}
+        return with_verdict(self.score_complete(checked).withColumns(masks).drop("_complete"))
 
     def stamp(self) -> dict[str, Column]:
         """The columns that say which Production model answered, and when."""

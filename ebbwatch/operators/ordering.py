@@ -49,7 +49,7 @@ def running_sums(
         )
         .where(F.col("_n_ranges") > 1)
     )
-    cell = Window.partitionBy(*_CELL).orderBy(*order)
+    cell = Window.partitionBy(*keys, "_range").orderBy(*order)
     so_far = cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {}
@@ -77,7 +77,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
         .select(*_CELL, last_value.over(earlier_ranges).alias("_earlier"))
         .where(F.col("_earlier").isNotNull())
     )
-    earlier_rows = Window.partitionBy(*_CELL).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     joined = _one_task_per_range(ranged).join(F.broadcast(carry), _CELL, "left")
     return joined.select(*rows.columns, F.coalesce(last_value.over(earlier_rows), "_earlier").alias("previous"))
 

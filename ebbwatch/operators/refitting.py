@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.literals import constant
-from ebbwatch.functions.logistic import softplus
+from ebbwatch.functions.logistic import log_loss
 from ebbwatch.operators.curves import quality
 from ebbwatch.operators.grouped_training import fit_blocks, fit_by_group, pack_blocks
 from ebbwatch.operators.joins import Lookup
@@ -27,7 +27,7 @@ def refit_segments(rows: DataFrame, key: str, shared: Classifier, min_rows: int)
         .agg(
             n.alias("n"),
             ((n >= min_rows) & _has_both_labels(n, F.count_if("positive"))).alias("own_fit"),
-            F.avg(softplus(F.expr("if(positive, -margin, margin)"))).alias("log_loss"),
+            F.avg(log_loss()).alias("log_loss"),
         )
     )
     refitted = segments.where("own_fit").drop("log_loss")

@@ -85,7 +85,7 @@ def accepted_rows(requests: DataFrame, width: int, *keep: Column | str) -> DataF
     return accepted.select("request_id", *keep, F.posexplode("features").alias("position", "features"))
 
 
-def answer(requests: DataFrame, max_width: int) -> DataFrame:
+def answer(requests: DataFrame, width: int | None) -> DataFrame:
     """Answer requests that each carry the ``intercept`` and ``coefficients`` to use, null if there is no model.
 
     An answered request gives one row with status ok per feature row. Any other gives one row at position -1
@@ -102,4 +102,14 @@ def answer(requests: DataFrame, max_width: int) -> DataFrame:
         F.when(answered, F.col("features")).alias("_matrix"),
     )
     spread = rows.select("*", F.posexplode_outer("_matrix").alias("position", "features")).drop("_matrix")
-    return apply_weights(spread, max_width).drop("features", "margin").fillna(-1, ["position"])
+    return apply_weights(spread, width).drop("features", "margin").fillna(-1, ["position"])
+
+
+def traffic_counts() -> list[Column]:
+    """Aggregates over distinct answers. Every request has exactly one row at position 0 or -1."""
+    return [
+        F.expr("count_if(position <= 0) AS n_requests"),
+        F.expr("count_if(position < 0) AS n_rejected"),
+        F.expr("count_if(position >= 0) AS n_rows"),
+        F.expr("count_if(prediction = 1) AS n_churn"),
+    ]

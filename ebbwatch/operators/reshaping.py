@@ -11,7 +11,7 @@ from ebbwatch.functions.literals import quoted
 
 
 def as_text(name: str) -> Column:
-    return F.col(quoted(name)).cast("string")
+    return F.expr(f"CAST({quoted(name)} AS string)")
 
 
 def melt(rows: DataFrame, keep: Sequence[str], values: Mapping[str, Column], value_name: str) -> DataFrame:

@@ -16,12 +16,6 @@ from ebbwatch.sources.partitioned_table import PartitionedTable
 from ebbwatch.sources.tables import overwrite
 
 
-def answer_with(model: Model, requests: DataFrame) -> DataFrame:
-    """Answer each request once, and say which model did and when."""
-    answers = answer(requests.withColumns(model.classifier.columns()), model.classifier.width)
-    return answers.distinct().withColumns(model.stamp())
-
-
 def write_answers(answers: DataFrame, predictions_path: str, quarantine_path: str) -> DataFrame:
     """Write stored answers apart from the requests that got none, and return both as they were written."""
     predictions, quarantined = side_by_side(
@@ -35,9 +29,11 @@ def write_answers(answers: DataFrame, predictions_path: str, quarantine_path: st
 def run_batch_predict(
     versions: DataFrame, requests: DataFrame, output_path: str, model_name: str = CLASSIFIER_NAME
 ) -> DataFrame:
-    """Answer encoded requests into ``predictions`` and ``quarantine`` below the output path."""
-    answers = materialize(answer_with(production_model(versions, model_name), requests))
-    return write_answers(answers, f"{output_path}/predictions", f"{output_path}/quarantine")
+    """Answer encoded requests, each once, into ``predictions`` and ``quarantine`` below the output path."""
+    model = production_model(versions, model_name)
+    answers = answer(requests.withColumns(model.classifier.columns()), model.classifier.width)
+    stamped = materialize(answers.distinct()).withColumns(model.stamp())
+    return write_answers(stamped, f"{output_path}/predictions", f"{output_path}/quarantine")
 
 
 def run_customer_scoring(
@@ -45,7 +41,7 @@ def run_customer_scoring(
 ) -> DataFrame:
     """Write a score for every raw row, null where it cannot be encoded. Attributes are left out."""
     model = production_model(versions, model_name)
-    scored = model.score_customers(customers).drop("features", *model.encoder.spec.attributes)
+    scored = model.score_customers(customers).drop(*model.encoder.spec.attributes)
     return overwrite(scored.withColumns(model.stamp()), output_path)
 
 

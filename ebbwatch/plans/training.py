@@ -46,7 +46,7 @@ def run_training_job(
     def work(run: Run) -> None:
         train, test = (labelled(read_vectors(workspace.spark, path)) for path in (train_path, test_path))
         fit = fit_classifier(train, **hyperparameters)
-        tested = quality(fit.classifier.score(as_arrays(test))).select("n", "auc", "pr").first()
+        tested = quality(fit.classifier.score_stored(as_arrays(test))).select("n", "auc", "pr").first()
         example = [row.asDict() for row in as_arrays(train).select("features").take(N_EXAMPLE_ROWS)]
         run.params = fit.params
         run.metrics = {

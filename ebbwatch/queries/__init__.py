@@ -4,3 +4,24 @@ Every query takes ``(spark, data_dir)`` and returns a DataFrame. The folder is o
 a job gives it a fresh scratch folder to write to. Each ``*_sql`` module states what its neighbour returns in
 plain DuckDB SQL, and the tests hold the two against each other.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("ingest", "features", "training", "scoring", "evaluation", "drift", "history", "streams")
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the topic modules."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: query
+        for module in modules
+        for name, query in getmembers(module, isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -80,8 +80,8 @@ def aligned_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
         "bin",
         "n_baseline",
         "n_current",
-        F.try_divide("n_baseline", stability.total(F.col("expected"))).alias("baseline_share"),
-        F.try_divide("n_current", stability.total(F.col("counts"))).alias("current_share"),
+        F.try_divide("n_baseline", stability.total("expected")).alias("baseline_share"),
+        F.try_divide("n_current", stability.total("counts")).alias("current_share"),
         "n_below",
         "n_above",
     )
@@ -96,7 +96,7 @@ def psi_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     score = F.col("psi")
     outcome = F.when(F.isnan(score), "undefined").when(score == math.inf, "infinite").otherwise("finite")
     aligned = Baseline.fit(train, width).align(test)
-    scored = aligned.withColumn("psi", stability.strict_psi(F.col("expected"), F.col("counts")))
+    scored = aligned.withColumn("psi", stability.strict_psi("expected", "counts"))
     return scored.select("slot", "psi", outcome.alias("outcome"), "n_outside", _drifted())
 
 
@@ -106,9 +106,9 @@ def tenure_band_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     records = _record_numerics(dated_feed(spark, data_dir).where("tenure IS NOT NULL"), "week_start", names=["tenure"])
     return baseline.compare(records, ["week_start"]).select(
         "week_start",
-        stability.total(F.col("counts")).alias("n_inside"),
+        stability.total("counts").alias("n_inside"),
         "n_outside",
-        stability.psi(F.col("expected"), F.col("counts")).alias("psi"),
+        stability.psi("expected", "counts").alias("psi"),
     )
 
 
@@ -118,13 +118,13 @@ def quantile_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = Baseline.over(customers, Bins.equal_share(customers, len(NUMERICS)))
     scored = baseline.compare(_record_numerics(read_table(spark, data_dir, "subscriber_feed"))).where("psi IS NOT NULL")
     edge = constant(baseline.bins.edges, "array<array<double>>")[F.col("slot")][F.col("bin")]
-    return _by_bin(scored.withColumn("counts", drift.clamped_counts())).select(
+    return _by_bin(scored.withColumn("counts", F.col("actual"))).select(
         slot_name(NUMERICS),
         "bin",
         F.when(F.col("bin") > 0, edge).alias("lower_edge"),
         "n_baseline",
         "n_current",
-        stability.total(F.col("expected")).alias("total_baseline"),
+        stability.total("expected").alias("total_baseline"),
         F.col("n").alias("total_current"),
         "psi",
     )
@@ -167,7 +167,7 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's served probabilities against those for the train table: a warning that needs no labels."""
     classifier = served_model(spark, data_dir).classifier
     as_feature = F.array("probability").alias("features")
-    baseline = Baseline.fit(classifier.score(vectors(spark, data_dir, "train")).select(as_feature), width=1)
+    baseline = Baseline.fit(classifier.score_stored(vectors(spark, data_dir, "train")).select(as_feature), width=1)
     requests = read_table(spark, data_dir, "predict_requests")
     served = classifier.score(accepted_rows(requests, classifier.width, F.to_date("received_at").alias("request_date")))
     scores = once(served, "request_id", "position", "request_date", "probability").select("request_date", as_feature)

@@ -20,7 +20,7 @@ from ebbwatch.sources.tables import read_table
 
 
 def _scored(spark: SparkSession, data_dir: str, split: str = "test") -> DataFrame:
-    return served_model(spark, data_dir).classifier.score(labelled(vectors(spark, data_dir, split)))
+    return served_model(spark, data_dir).classifier.score_stored(labelled(vectors(spark, data_dir, split)))
 
 
 def roc_pr_areas(spark: SparkSession, data_dir: str) -> DataFrame:

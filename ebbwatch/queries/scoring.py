@@ -23,7 +23,7 @@ CALL_LIST_LENGTH = 20
 
 def logistic_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served model's margin, probability and class for every row of the test table."""
-    scored = served_model(spark, data_dir).classifier.score(vectors(spark, data_dir, "test"))
+    scored = served_model(spark, data_dir).classifier.score_stored(vectors(spark, data_dir, "test"))
     return scored.select("row_id", "churn", "margin", "probability", "prediction")
 
 
@@ -41,7 +41,7 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("row_id", "customer_id", "probability", "prediction", "n_unseen", "model_version")
 
 
-def remaining_customers(scored: DataFrame) -> DataFrame:
+def _remaining_customers(scored: DataFrame) -> DataFrame:
     """Each customer's last row, if it could be scored and does not say that they have left."""
     remains = F.isnotnull("margin") & ~F.col(CUSTOMER.label).eqNullSafe(CUSTOMER.left)
     known = scored.where("customer_id IS NOT NULL").withColumn("remains", remains)
@@ -51,7 +51,7 @@ def remaining_customers(scored: DataFrame) -> DataFrame:
 def top_risk_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retention team's call list: the twenty remaining customers most likely to leave in each area."""
     scored = served_model(spark, data_dir).score_customers(read_table(spark, data_dir, "subscribers"))
-    listed = top_rows(remaining_customers(scored), ["area"], [F.desc("margin"), "customer_id"], CALL_LIST_LENGTH)
+    listed = top_rows(_remaining_customers(scored), ["area"], [F.desc("margin"), "customer_id"], CALL_LIST_LENGTH)
     risk = probability(F.col("margin")).alias("probability")
     return listed.select("area", F.col("place").alias("risk_rank"), "customer_id", risk)
 

@@ -49,7 +49,7 @@ def stream_encoder_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the retraining loop over feed and requests, and report for each week who answered and what was decided."""
     workspace = trial_workspace(spark, data_dir, "loop")
-    loop = RetrainingLoop(workspace, f"{workspace.root}/loop")
-    inputs = table_path(data_dir, "subscriber_feed"), table_path(data_dir, "predict_requests")
-    loop.start(*inputs, read_table(spark, data_dir, "subscribers")).awaitTermination()
+    loop = RetrainingLoop(workspace, f"{workspace.root}/loop", read_table(spark, data_dir, "subscribers"))
+    for stream in loop.start(table_path(data_dir, "subscriber_feed"), table_path(data_dir, "predict_requests")):
+        stream.awaitTermination()
     return loop.report()

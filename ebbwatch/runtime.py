@@ -16,10 +16,15 @@ from pyspark.sql.types import StructType
 
 
 def build_session(app_name: str) -> SparkSession:
-    """A session for command-line runs. Master, memory and partition counts are left to ``spark-submit``."""
+    """A session for command-line runs. Master, memory and partition counts are left to ``spark-submit``.
+
+    The JVM never compiles a method of more than 8000 bytes, which fused code for a wide model can reach; the
+    limit makes Spark split such a stage instead. Streams would fill the shared folder without the cleaner.
+    """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )

@@ -22,7 +22,7 @@ from ebbwatch.operators.histograms import pooled_counts
 from ebbwatch.operators.models import PREPROCESSING_NAME, Model
 from ebbwatch.operators.ordering import top_rows
 from ebbwatch.operators.profiles import PROFILE_KEYS, merge_profiles, profile, sample_deviation, vocabularies
-from ebbwatch.operators.requests import answer
+from ebbwatch.operators.requests import answer, traffic_counts
 from ebbwatch.runtime import materialize
 from ebbwatch.sources.artifacts import save_model
 from ebbwatch.sources.baselines import load_baseline, save_baseline
@@ -137,14 +137,8 @@ class HourlyPredictions(Monitor):
         return answers.select("request_id", "received_at", "position", "probability", "prediction")
 
     def summarise(self, records: DataFrame) -> DataFrame:
-        position = F.col("position")
-        return records.groupBy(hour_start("received_at").alias("hour_start")).agg(
-            F.count_if(position <= 0).alias("n_requests"),
-            F.count_if(position < 0).alias("n_rejected"),
-            F.count_if(position >= 0).alias("n_rows"),
-            F.count_if(F.col("prediction") == 1).alias("n_churn"),
-            F.sum("probability").alias("probability_sum"),
-        )
+        hours = records.groupBy(hour_start("received_at").alias("hour_start"))
+        return hours.agg(*traffic_counts(), F.sum("probability").alias("probability_sum"))
 
     def merge(self, stored: DataFrame, added: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in stored.columns if name not in self.keys]

@@ -1,49 +1,53 @@
-"""The whole loop in one stream: watch the feed, retrain on drift, and answer with each promoted model."""
+"""The whole loop: watch the feed, retrain on drift, and answer requests with each promoted model."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbwatch.errors import InputError
-from ebbwatch.functions.logistic import softplus
+from ebbwatch.functions.logistic import log_loss
 from ebbwatch.functions.stability import DRIFT_THRESHOLD
 from ebbwatch.functions.times import week_start
 from ebbwatch.operators.cleaning import complete_rows, is_labelled
 from ebbwatch.operators.drift import Baseline
 from ebbwatch.operators.models import CLASSIFIER_NAME, PRODUCTION, Model
+from ebbwatch.operators.requests import answer, traffic_counts
 from ebbwatch.operators.splitting import split_by_customer
 from ebbwatch.operators.training import fit_classifier
-from ebbwatch.plans.scoring import answer_with
 from ebbwatch.plans.training import EXPERIMENT
 from ebbwatch.plans.workspace import Workspace
-from ebbwatch.runtime import local_table, materialize, side_by_side
-from ebbwatch.sources.artifacts import load_model, save_model
+from ebbwatch.runtime import local_table, side_by_side
+from ebbwatch.sources.artifacts import load_model, loadable_models, save_model
 from ebbwatch.sources.baselines import load_baseline, save_baseline
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.partitioned_table import PartitionedTable
 from ebbwatch.sources.run_log import Run
 from ebbwatch.streaming.batches import CATCH_UP, Pace
-from ebbwatch.streaming.serving import ANSWER_SCHEMA, ServedModel
+from ebbwatch.streaming.serving import RequestScoring, ServedModel, stamped
+
+# With fewer records than this, sampling noise alone can pass the drift threshold.
+MIN_WEEK_RECORDS = 200
 
 _RECORDS = "record_id bigint, split string, positive boolean, features array<double>, week_start date"
 _REVIEWS = (
-    "week_start date, n_records bigint, psi double, decision string, new_version bigint,"
-    " new_loss double, served_loss double, promoted boolean"
+    "week_start date, n_records bigint, psi double, decision string, old_version bigint, new_version bigint,"
+    " old_loss double, new_loss double, promoted boolean"
 )
 
 
 @dataclass(frozen=True)
 class _Trial:
-    """A retrained version, with its log loss and the served model's on the same held-out customers."""
+    """The served and the retrained version, with their log losses on the same held-out customers."""
 
+    old_version: int
     new_version: int
+    old_loss: float
     new_loss: float
-    served_loss: float
 
 
 class RetrainingLoop:
@@ -54,115 +58,124 @@ class RetrainingLoop:
     customers, and answers the requests received after the week's end. Callers send vectors that are already
     encoded, so the preprocessing stays that of the model served at the first start; only weights change.
 
-    Every step is recorded before the next begins and can be repeated, so the loop may stop anywhere.
+    Every step can be repeated without effect, so the loop may stop anywhere.
     """
 
     def __init__(
-        self, workspace: Workspace, output_path: str, model_name: str = CLASSIFIER_NAME, threshold: float = DRIFT_THRESHOLD
+        self,
+        workspace: Workspace,
+        output_path: str,
+        baseline_customers: DataFrame,
+        model_name: str = CLASSIFIER_NAME,
+        threshold: float = DRIFT_THRESHOLD,
     ):
-        spark = workspace.spark
-        self.spark, self.workspace, self.path, self.threshold = spark, workspace, output_path, threshold
-        self.served = ServedModel(workspace.registry, model_name)
+        spark = self.spark = workspace.spark
+        self.registry, self.runs = workspace.registry, workspace.runs
+        self.path, self.model_name, self.threshold = output_path, model_name, threshold
+        self.served = ServedModel(self.registry, model_name)
         self.records = PartitionedTable(spark, f"{output_path}/records", _RECORDS, "week_start", ["record_id"])
         self.reviews = KeyedTable(spark, f"{output_path}/reviews", _REVIEWS, ["week_start"])
-        self.answers = PartitionedTable(
-            spark, f"{output_path}/answers", f"{ANSWER_SCHEMA}, week_start date", "week_start", ["request_id", "position"]
-        )
-
-    def start(self, feed_path: str, requests_path: str, customers: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
-        """``customers`` are the first baseline."""
-        if load_baseline(self.spark, self._baseline_path(None)) is None:
+        self.scoring = RequestScoring(spark, f"{output_path}/answers")
+        if load_baseline(spark, self._baseline_path(None)) is None:
             encoder = self.served.model.require_encoder()
-            save_model(self.spark, self.served.model, f"{self.path}/first_model")
-            baseline = Baseline.fit(encoder.transform(complete_rows(customers, encoder.spec)), encoder.width)
-            save_baseline(self.spark, baseline, self._baseline_path(None))
-        first_model = load_model(self.spark, f"{self.path}/first_model")
-        feed = pace.read(self.spark, feed_path, "subscriber_feed")
-        both = feed.unionByName(pace.read(self.spark, requests_path, "predict_requests"), allowMissingColumns=True)
-        return pace.start(both, self.path, lambda batch, _: self._handle(batch, first_model))
+            save_model(spark, self.served.model, f"{output_path}/first_model")
+            encoded = encoder.transform(complete_rows(baseline_customers, encoder.spec))
+            save_baseline(spark, Baseline.fit(encoded, encoder.width), self._baseline_path(None))
+        self.encoder = load_model(spark, f"{output_path}/first_model").encoder
+
+    def start(self, feed_path: str, requests_path: str, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
+        """Work off the feed's backlog first, so that waiting requests meet the models of their time."""
+        self._watch(feed_path, replace(pace, every=None)).awaitTermination()
+        serving = self.scoring.start(requests_path, self._answer, pace)
+        return [serving, self._watch(feed_path, pace)] if pace.every else [serving]
 
     def report(self) -> DataFrame:
         """Per week and serving version: the traffic that it answered, and what the week's review found."""
-        position = F.col("position")
-        served = self.answers.read().groupBy("week_start", "model_version")
-        traffic = served.agg(
-            F.count_if(position <= 0).alias("n_requests"),
-            F.count_if(position < 0).alias("n_rejected"),
-            F.count_if(position >= 0).alias("n_rows"),
-            F.count_if(F.col("prediction") == 1).alias("n_churn"),
-        )
-        weeks = traffic.join(self.reviews.read(), "week_start", "full")
-        return weeks.fillna(0, ["n_requests", "n_rejected", "n_rows", "n_churn"])
+        answers = self.scoring.read().withColumn("week_start", week_start("received_at"))
+        traffic = answers.groupBy("week_start", "model_version").agg(*traffic_counts())
+        return traffic.join(self.reviews.read(), "week_start", "full").fillna(0, traffic.columns[2:])
 
     def _baseline_path(self, week: date | None) -> str:
         return f"{self.path}/baselines/{week or 'first'}"
 
-    def _handle(self, batch: DataFrame, first_model: Model) -> None:
-        request_columns = ["request_id", "caller_id", "server_id", "received_at", "features"]
-        waiting, _ = side_by_side(
-            batch.sparkSession,
-            lambda: materialize(batch.where("request_id IS NOT NULL").select(*request_columns)),
-            lambda: self._store(batch.where("record_id IS NOT NULL"), first_model),
+    def _watch(self, feed_path: str, pace: Pace) -> StreamingQuery:
+        def handle(feed: DataFrame, _batch_id: int) -> None:
+            self.records.append_missing(self._encode(feed))
+            self._review_closed_weeks()
+
+        return pace.start(pace.read(self.spark, feed_path, "subscriber_feed"), self.path, handle)
+
+    def _encode(self, feed: DataFrame) -> DataFrame:
+        spec = self.encoder.spec
+        return self.encoder.transform_once(
+            complete_rows(feed, spec),
+            "record_id",
+            week_start("published_at").alias("week_start"),
+            split_by_customer(spec.identifier).alias("split"),
+            F.when(is_labelled(spec), F.col(spec.label) == self.encoder.labels[1]).alias("positive"),
         )
+
+    def _review_closed_weeks(self) -> None:
         decisions = dict(self.reviews.read().select("week_start", "decision").collect())
         last_retrained = max((week for week in decisions if decisions[week] == "retrain"), default=None)
         baseline = load_baseline(self.spark, self._baseline_path(last_retrained))
         closed_weeks = sorted(map(date.fromisoformat, self.records.partitions()))[:-1]
         for week in (week for week in closed_weeks if week > max(decisions, default=date.min)):
-            review, baseline = self._review(week, baseline, first_model)
+            review, baseline = self._review(week, baseline)
             if review["promoted"]:
-                until_then = F.to_date("received_at") < week + timedelta(days=7)
-                self._answer(waiting.where(until_then))
-                waiting = waiting.where(~until_then)
-                self.workspace.registry.set_stage(first_model.name, review["new_version"], PRODUCTION)
+                self.registry.set_stage(self.model_name, review["new_version"], PRODUCTION)
             self.reviews.append(local_table(self.spark, [review], _REVIEWS))
-        self._answer(waiting)
-
-    def _store(self, feed: DataFrame, first_model: Model) -> None:
-        encoder, spec = first_model.encoder, first_model.encoder.spec
-        records = encoder.transform_once(
-            complete_rows(feed, spec),
-            "record_id",
-            week_start("published_at").alias("week_start"),
-            split_by_customer(spec.identifier).alias("split"),
-            F.when(is_labelled(spec), F.col(spec.label) == encoder.labels[1]).alias("positive"),
-        )
-        self.records.append_missing(records)
-
-    def _answer(self, requests: DataFrame) -> None:
-        answers = answer_with(self.served.refresh(), requests)
-        self.answers.append_missing(answers.withColumn("week_start", week_start("received_at")))
 
-    def _review(self, week: date, baseline: Baseline, first_model: Model) -> tuple[dict, Baseline]:
+    def _review(self, week: date, baseline: Baseline) -> tuple[dict, Baseline]:
         """The week's row for ``reviews``, and the baseline for the week after."""
         records = self.records.read([week])
-        n_records, psi = baseline.compare(records).agg(F.max("n"), F.max("psi")).first()
-        review = {"week_start": week, "n_records": n_records, "psi": psi, "decision": "stop", "promoted": False}
-        if psi is None or psi <= self.threshold:
+        slots = baseline.compare(records).select("n", "psi").collect()
+        n_records = max((slot.n for slot in slots), default=0)
+        psi = max((slot.psi for slot in slots if slot.psi is not None), default=None)
+        review = {"week_start": week, "n_records": n_records, "psi": psi, "decision": "too_little_data", "promoted": False}
+        if psi is None or n_records < MIN_WEEK_RECORDS:
             return review, baseline
+        if psi <= self.threshold:
+            return review | {"decision": "stop"}, baseline
         try:
             trial, baseline = side_by_side(
                 self.spark,
-                lambda: self._retrain(week, records.where("positive IS NOT NULL"), first_model),
-                lambda: Baseline.fit(records, first_model.encoder.width),
+                lambda: self._retrain(week, records.where("positive IS NOT NULL")),
+                lambda: Baseline.fit(records, self.encoder.width),
             )
         except InputError:
-            return review | {"decision": "too_few_labels"}, baseline
+            return review, baseline
         save_baseline(self.spark, baseline, self._baseline_path(week))
-        return review | vars(trial) | {"decision": "retrain", "promoted": trial.new_loss < trial.served_loss}, baseline
+        return review | vars(trial) | {"decision": "retrain", "promoted": trial.new_loss < trial.old_loss}, baseline
 
-    def _retrain(self, week: date, labelled: DataFrame, first_model: Model) -> _Trial:
+    def _retrain(self, week: date, labelled: DataFrame) -> _Trial:
         def work(run: Run) -> None:
-            fit = fit_classifier(labelled.where("split = 'train'"))
-            loss = softplus(F.expr("if(positive, -margin, margin)"))
-            held_out = fit.classifier.score(labelled.where("split = 'test'")).withColumn("new_loss", loss)
-            held_out = self.served.refresh().classifier.score(held_out)
-            new_loss, served_loss = held_out.agg(F.avg("new_loss"), F.avg(loss)).first()
-            if new_loss is None:
+            old, fit = self.served.refresh(), fit_classifier(labelled.where("split = 'train'"))
+            held_out = old.classifier.score(labelled.where("split = 'test'")).withColumn("old_loss", log_loss())
+            losses = fit.classifier.score(held_out).agg(F.avg("old_loss"), F.avg(log_loss())).first()
+            if losses[0] is None:
                 raise InputError("no held-out customer has a label")
-            version = self.workspace.registry.register(first_model.name, run.run_id, fit.classifier, first_model.encoder)
+            version = self.registry.register(self.model_name, run.run_id, fit.classifier, self.encoder)
             run.params = fit.params
-            run.metrics = {"n_train": fit.n, "train_loss": fit.log_loss} | vars(_Trial(version, new_loss, served_loss))
+            run.metrics = {"n_train": fit.n, "train_loss": fit.log_loss} | vars(_Trial(old.version, version, *losses))
 
-        run = self.workspace.runs.run_once(EXPERIMENT, "LogisticRegression", f"{self.path} {week}", work, first_model.name)
+        run = self.runs.run_once(EXPERIMENT, "LogisticRegression", f"{self.path} {week}", work, self.model_name)
         return run.result(_Trial)
+
+    def _answer(self, requests: DataFrame) -> DataFrame:
+        """Use the Production model, except for requests received before it replaced another."""
+
+        def weights(model: Model) -> Column:
+            columns = {"model_version": model.stamp()["model_version"], **model.classifier.columns()}
+            return F.struct(*[column.alias(name) for name, column in columns.items()])
+
+        replaced = dict(self.reviews.read().where("promoted").select("week_start", "old_version").collect())
+        versions = self.registry.versions().where(F.col("model_name") == self.model_name)
+        retired = {model.version: model for model in loadable_models(versions.where(F.col("version").isin(*replaced.values())))}
+        in_force = weights(self.served.refresh())
+        for week in sorted(replaced, reverse=True):
+            before_swap = F.to_date("received_at") < week + timedelta(weeks=1)
+            in_force = F.when(before_swap, weights(retired[replaced[week]])).otherwise(in_force)
+        widths = {model.classifier.width for model in (self.served.model, *retired.values())}
+        routed = requests.withColumn("in_force", in_force).select(*requests.columns, "in_force.*")
+        return stamped(answer(routed, widths.pop() if len(widths) == 1 else None))

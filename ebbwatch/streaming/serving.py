@@ -20,7 +20,7 @@ from ebbwatch.operators.joins import as_of_join
 from ebbwatch.operators.models import CLASSIFIER_NAME, PRODUCTION, Model
 from ebbwatch.operators.requests import answer
 from ebbwatch.operators.stages import held_models, load_outcomes
-from ebbwatch.plans.scoring import answer_with, write_answers
+from ebbwatch.plans.scoring import write_answers
 from ebbwatch.runtime import materialize
 from ebbwatch.sources.registry import ModelRegistry
 from ebbwatch.sources.tables import read_as, read_batches
@@ -35,6 +35,11 @@ ANSWER_SCHEMA = (
 )
 
 
+def stamped(answers: DataFrame) -> DataFrame:
+    """Add stage and time to answers that each carry their own ``model_version``."""
+    return answers.withColumns({"model_stage": F.when(F.isnotnull("model_version"), PRODUCTION), "scored_at": utc_now()})
+
+
 class ServedModel:
     """The Production model of a registry, looked up again on each use. A failed load keeps the old model."""
 
@@ -49,7 +54,8 @@ class ServedModel:
         return self.model
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        return answer_with(self.refresh(), requests)
+        model = self.refresh()
+        return answer(requests.withColumns(model.classifier.columns()), model.classifier.width).withColumns(model.stamp())
 
 
 @dataclass(frozen=True)
@@ -71,9 +77,9 @@ class Fleet:
             self.model_name,
         )
         held = materialize(held_models(outcomes))
-        max_width = held.agg(F.max(F.array_size("coefficients"))).first()[0] or 0
-        answers = answer(as_of_join(requests, "received_at", held, "server_id"), max_width)
-        return answers.withColumns({"model_stage": F.when(F.isnotnull("model_version"), PRODUCTION), "scored_at": utc_now()})
+        narrowest, widest = held.selectExpr("min(array_size(coefficients))", "max(array_size(coefficients))").first()
+        routed = as_of_join(requests, "received_at", held, "server_id")
+        return stamped(answer(routed, widest if narrowest == widest else None))
 
 
 class RequestScoring:

@@ -48,6 +48,11 @@ def awkward_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def nothing_is_small(monkeypatch):
     """Lower every size limit, so that small tables take the paths meant for large ones."""

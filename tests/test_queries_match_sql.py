@@ -1,18 +1,18 @@
 """Every query that has a statement in SQL returns exactly what that SQL does."""
 
 from importlib import import_module
-from inspect import getmembers, isfunction
 
 import pytest
 
+from ebbwatch.queries import catalogue
 from tests.comparing import assert_same_rows, duck
 
-CASES = {}
-for topic in ("ingest", "features", "scoring", "evaluation", "drift", "history", "streams"):
-    queries, statements = import_module(f"ebbwatch.queries.{topic}"), import_module(f"ebbwatch.queries.{topic}_sql")
-    for name, query in getmembers(queries, isfunction):
-        if query.__module__ == queries.__name__ and hasattr(statements, name.upper()):
-            CASES[name] = query, getattr(statements, name.upper())
+CASES = {
+    name: (query, sql)
+    for name, query in catalogue().items()
+    if not query.__module__.endswith("training")
+    and (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
 
 WITH_A_PATH_FOR_LARGE_TABLES = [
     "csv_ingest",
