@@ -1,9 +1,11 @@
 import os
+from itertools import count
 
 import pytest
 from pyspark.sql import SparkSession
 
 from ebbwatch.operators import drift_replay, encoding, grouped_training, joins
+from ebbwatch.plans.workspace import Workspace
 from tests.awkward_tables import write_tables
 
 
@@ -60,3 +62,30 @@ def nothing_is_small(monkeypatch):
     monkeypatch.setattr(encoding, "MAX_INLINE_CATEGORIES", 3)
     monkeypatch.setattr(grouped_training, "MAX_TASK_BYTES", 20_000)
     monkeypatch.setattr(drift_replay, "DAYS_PER_PASS", 4)
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.fixture
+def stop_once(monkeypatch):
+    """Make the n-th call of a method end the job, as a crash would, just after the method has done its work."""
+
+    def arrange(owner, name, call=1):
+        original, calls = getattr(owner, name), count(1)
+
+        def stopping(*args, **kwargs):
+            result = original(*args, **kwargs)
+            if next(calls) == call:
+                raise Stopped("stopped on purpose")
+            return result
+
+        monkeypatch.setattr(owner, name, stopping)
+
+    return arrange
+
+
+@pytest.fixture
+def workspace(spark, tmp_path):
+    return Workspace(spark, f"{tmp_path}/workspace")
