@@ -31,7 +31,7 @@ from ebbwatch.plans.workspace import Workspace
 from ebbwatch.queries import catalogue
 from ebbwatch.runtime import build_session
 from ebbwatch.sources.csv_files import read_inferred, read_lines
-from ebbwatch.sources.tables import overwrite, read_as
+from ebbwatch.sources.tables import read_as
 from ebbwatch.streaming.batches import Pace
 from ebbwatch.streaming.exports import ExportScoring
 from ebbwatch.streaming.monitors import CustomerRisk, DailyDrift, EncoderFit, HourlyPredictions
@@ -70,7 +70,7 @@ _ARGUMENTS = {
     "--last-day": {"type": date.fromisoformat, "default": date.max},
     "--every": {"help": 'keep running at this interval, such as "1 minute" (default: catch up and end)'},
     "--max-files": {"type": int, "help": "the most files in one micro-batch"},
-    "--to": {"help": "write the result to this Parquet folder instead of showing its first rows"},
+    "--to": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
 _FEATURE_RULES = "--workspace --run-key --infer-columns --test-ratio --unseen --positive-label"
 _COMMANDS: dict[str, tuple[Callable, list[str]]] = {}
@@ -257,7 +257,10 @@ def _query(spark: SparkSession, args: Namespace) -> dict | None:
     if args.query not in catalogue():
         raise InputError(f"there is no query named {args.query}")
     result = catalogue()[args.query](spark, args.data_dir)
-    return {"n_rows": overwrite(result, args.to).count()} if args.to else result.show()
+    if not args.to:
+        return result.show()
+    result.write.parquet(args.to)
+    return {"n_rows": spark.read.parquet(args.to).count()}
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,7 +1,7 @@
 """Histograms of every slot of a ``features`` array, in one aggregation.
 
 A histogram is one row: ``counts`` for the bins, ``n_below`` and ``n_above`` for the values beyond them, and
-``n`` for all. Nulls are skipped. Each bin includes its lower edge and the last its upper edge too, as in NumPy.
+``n`` for all. Null and NaN are skipped. Each bin includes its lower edge and the last its upper edge too, as in NumPy.
 Values are compared with the edges themselves, since dividing by the bin width rounds some into the next bin.
 """
 
@@ -26,6 +26,8 @@ def equal_width_edges(low: float | None, high: float | None, n_bins: int = N_BIN
     """Without values the range is 0 to 1, and a single value gets half a unit on either side."""
     if low is None:
         low, high = 0.0, 1.0
+    elif not (math.isfinite(low) and math.isfinite(high)):
+        raise InputError(f"bins need a finite range, not {low} to {high}")
     elif low == high:
         low, high = low - 0.5, high + 0.5
     return (low, *(low + edge * ((high - low) / n_bins) for edge in range(1, n_bins)), high)
@@ -109,5 +111,5 @@ class Bins:
     def count(self, rows: DataFrame, keys: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
         """One histogram per group and slot. Map tasks shuffle counts, never values."""
         edges = constant(self.edges, "array<array<double>>")[F.col("slot")]
-        values = slots(rows, *keys).withColumn("edges", edges)
+        values = slots(rows, *keys).withColumns({"edges": edges, "value": F.expr("nanvl(value, null)")})
         return values.groupBy(*keys, "slot").agg(*bin_counts(self.n_bins), *extra)

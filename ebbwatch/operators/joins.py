@@ -33,14 +33,16 @@ class Lookup:
     def fits_broadcast(self) -> bool:
         return self.n_bytes <= MAX_BROADCAST_BYTES
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join that stays even when one key holds most of ``rows``.
+    def join(self, rows: DataFrame, how: str = "inner", hot_keys: bool = True) -> DataFrame:
+        """An inner or left join that stays even when one key holds most of ``rows``, unless told that none does.
 
         Beyond the broadcast limit rows are salted with the partition they are in, and the table's row is
         fetched once for each partition that asks for it: a hot key is spread and a rare one is not copied.
         """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        if not hot_keys:
+            return rows.join(self.table.hint("merge"), self.keys, how)
         salted = materialize(rows.withColumn("_salt", F.spark_partition_id()))
         asked_for = salted.select(*self.keys, "_salt").distinct().join(self.table.hint("merge"), self.keys)
         return salted.join(asked_for.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")

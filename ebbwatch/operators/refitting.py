@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.literals import constant
@@ -11,7 +13,7 @@ from ebbwatch.operators.curves import quality
 from ebbwatch.operators.grouped_training import fit_blocks, fit_by_group, pack_blocks
 from ebbwatch.operators.joins import Lookup
 from ebbwatch.operators.models import Classifier, apply_weights
-from ebbwatch.runtime import materialize
+from ebbwatch.runtime import local_table, materialize
 
 
 def _has_both_labels(n: Column, n_positive: Column) -> Column:
@@ -35,27 +37,17 @@ def refit_segments(rows: DataFrame, key: str, shared: Classifier, min_rows: int)
     return refitted.join(fits, key).unionByName(segments.where("NOT own_fit").withColumns(shared.columns()))
 
 
-def _testable_periods(records: DataFrame, period: str, known_in: str) -> DataFrame:
-    """``n_train`` and ``n_test`` of the periods that have both labels on both sides."""
-    roles = F.array(*[F.struct(F.col(name).alias(period), F.lit(name == period).alias("tested")) for name in (period, known_in)])
-    tested, positive = F.col("tested"), F.col("positive")
-    counts = (
-        records.select("positive", F.inline(roles))
-        .groupBy(period)
-        .agg(
-            F.count_if(tested).alias("n_test"),
-            F.count_if(tested & positive).alias("test_positives"),
-            F.count_if(~tested).alias("n_learned"),
-            F.count_if(~tested & positive).alias("learned_positives"),
-        )
-    )
-    earlier = Window.orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
-    summed = counts.withColumns(
-        {"n_train": F.sum("n_learned").over(earlier), "train_positives": F.sum("learned_positives").over(earlier)}
-    )
-    trainable = _has_both_labels(F.col("n_train"), F.col("train_positives"))
-    testable = _has_both_labels(F.col("n_test"), F.col("test_positives"))
-    return summed.where(trainable & testable).select(period, "n_train", "n_test")
+def _testable_periods(records: DataFrame, period: str, known_in: str) -> list[dict]:
+    """``n_train`` and ``n_test`` of the periods that have both labels on both sides, from four counts a period."""
+    roles = records.selectExpr("positive", f"stack(2, true, {period}, false, {known_in}) AS (tested, start)")
+    counts = Counter({row[:3]: row[3] for row in roles.groupBy("start", "tested", "positive").count().collect()})
+    known, periods = Counter(), []
+    for start in sorted({start for start, _, _ in counts}):
+        if all(known[label] and counts[start, True, label] for label in (False, True)):
+            n_test = counts[start, True, False] + counts[start, True, True]
+            periods.append({period: start, "n_train": known.total(), "n_test": n_test})
+        known.update({label: counts[start, False, label] for label in (False, True)})
+    return periods
 
 
 def backtest(records: DataFrame, period: str, known_in: str, served: Classifier) -> DataFrame:
@@ -65,8 +57,8 @@ def backtest(records: DataFrame, period: str, known_in: str, served: Classifier)
     block serves all later fits in the same pass.
     """
     records = materialize(records.select(period, known_in, "positive", "features"))
-    periods = materialize(_testable_periods(records, period, known_in))
-    calendar = constant([str(start) for (start,) in periods.select(period).collect()], "array<date>")
+    periods = _testable_periods(records, period, known_in)
+    calendar = constant([str(row[period]) for row in periods], "array<date>")
     later = F.explode(F.filter(calendar, lambda start: start > F.col("key"))).alias("key")
     fits = fit_blocks(pack_blocks(records, known_in).select(later, "block"), served.width)
     fits = materialize(fits.withColumnsRenamed({"key": period, "log_loss": "train_loss"}))
@@ -79,4 +71,5 @@ def backtest(records: DataFrame, period: str, known_in: str, served: Classifier)
     paired = areas.agg(
         F.max_by("auc", "is_retrained").alias("auc_retrained"), F.min_by("auc", "is_retrained").alias("auc_production")
     )
-    return periods.join(fits.select(period, "train_loss"), period).join(paired, period)
+    sizes = local_table(records.sparkSession, periods, f"{period} date, n_train bigint, n_test bigint")
+    return sizes.join(fits.select(period, "train_loss"), period).join(paired, period)

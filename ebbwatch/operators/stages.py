@@ -21,7 +21,7 @@ def in_production() -> Column:
 
 
 def retagged(versions: DataFrame, events: DataFrame) -> DataFrame:
-    """The versions that ``events`` change, with their new stage and all other tags.
+    """All versions, each with the stage of its last event, if it has one, and with its other tags.
 
     ``last_event`` remembers what a version has already seen, so late and redelivered events change nothing.
     """
@@ -30,8 +30,10 @@ def retagged(versions: DataFrame, events: DataFrame) -> DataFrame:
     other_tags = F.map_filter("tags", lambda key, _: key != STAGE_TAG)
     stage_tag = F.create_map(F.lit(STAGE_TAG), stage)
     tags = F.when(stage.isNull(), other_tags).otherwise(F.coalesce(F.map_concat(other_tags, stage_tag), stage_tag))
-    changed = versions.join(latest, VERSION_KEYS).where(F.isnull("last_event") | (seen > F.col("last_event")))
-    return changed.withColumns({"tags": tags, "last_event": seen}).drop("event")
+    is_news = F.isnotnull("event") & (F.isnull("last_event") | (seen > F.col("last_event")))
+    changes = {"tags": tags, "last_event": seen}
+    merged = {name: F.when(is_news, value).otherwise(F.col(name)) for name, value in changes.items()}
+    return versions.join(latest, VERSION_KEYS, "left").withColumns(merged).drop("event")
 
 
 def picks(versions: DataFrame) -> DataFrame:

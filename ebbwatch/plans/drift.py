@@ -36,7 +36,7 @@ def _score_slots(baseline: DataFrame, current: DataFrame, n_bins: int) -> list[R
         raise InputError(f"the baseline has {width} slots, but the current table has {current_width}")
     scores = Baseline.fit(baseline, width, n_bins).compare(current).select("slot", "psi", "n_outside").collect()
     if any(row.psi is None for row in scores):
-        raise InputError("drift cannot be measured: a slot has no finite range")
+        raise InputError("drift cannot be measured: a slot holds no numbers")
     return scores
 
 

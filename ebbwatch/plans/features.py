@@ -18,6 +18,7 @@ from ebbwatch.operators.splitting import TEST_RATIO
 from ebbwatch.plans.ingest import read_customers
 from ebbwatch.plans.workspace import Workspace
 from ebbwatch.runtime import side_by_side
+from ebbwatch.sources import files
 from ebbwatch.sources.feature_tables import LABEL, write_vectors
 from ebbwatch.sources.run_log import Run
 from ebbwatch.sources.tables import overwrite
@@ -52,6 +53,7 @@ def run_feature_job(
     came from, or the customer's identifier if there are none.
     """
     spark, registry = workspace.spark, workspace.registry
+    files.require_apart(spark, [train_path, test_path], [workspace.root, *([source] if isinstance(source, str) else [])])
     preparation = Preparation(test_ratio=test_ratio, **rules)
 
     def work(run: Run) -> None:

@@ -34,10 +34,10 @@ class ExportStore:
     """The typed rows of all CSV exports loaded so far, and their rejected lines."""
 
     def __init__(self, spark: SparkSession, root: str):
-        typed = f"file_id bigint, line_no bigint, {CUSTOMER_SCHEMA}"
+        typed, rejected = f"file_id bigint, line_no bigint, {CUSTOMER_SCHEMA}", f"{SCHEMAS['export_lines']}, reason string"
         self.spark = spark
-        self.customers = KeyedTable(spark, f"{root}/customers", typed, ["file_id"])
-        self.quarantine = KeyedTable(spark, f"{root}/quarantine", f"{SCHEMAS['export_lines']}, reason string", ["file_id"])
+        self.customers = KeyedTable(spark, f"{root}/customers", typed, ["file_id"], hot_keys=True)
+        self.quarantine = KeyedTable(spark, f"{root}/quarantine", rejected, ["file_id"], hot_keys=True)
 
     def load(self, lines: DataFrame) -> None:
         """Load whole files. Each replaces its earlier load in both tables, even if it now adds nothing to one."""

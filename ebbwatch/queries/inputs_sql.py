@@ -79,7 +79,7 @@ def encoded(rows: str, models: str = SERVED) -> str:
             SELECT model_name, version, column_name, unnest(categories) AS category,
                 generate_subscripts(categories, 1) - 1 AS code
             FROM entries),
-        cells AS (
+        cells AS MATERIALIZED (
             SELECT id, column_name, category, NULL AS x FROM {categories("usable")}
             UNION ALL SELECT id, column_name, NULL, x FROM {numbers("usable")})
         SELECT model_name, version, id, count(*) FILTER (kind != 'numeric' AND code IS NULL)::INT AS n_unseen,
@@ -158,11 +158,12 @@ TEN_BINS = "(SELECT range::INT AS bin FROM range(10))"
 def drift(baseline: str, current: str, keys: str, group: str = "0") -> str:
     """Floored, clamped ``psi`` of the values ``x`` per ``keys`` and per ``g``, the current side's ``group``."""
     return f"""(
-        WITH old_values AS (FROM {baseline}), bounds AS {ranges("old_values", keys)},
+        WITH old_values AS (FROM {baseline}), new_values AS MATERIALIZED (FROM {current}),
+        bounds AS {ranges("old_values", keys)},
         old_bins AS (SELECT {keys}, {BIN} AS bin, count(*) AS e FROM old_values JOIN bounds USING ({keys}) GROUP BY ALL),
         new_bins AS (
             SELECT {keys}, {group} AS g, {BIN} AS bin, count(*) AS a, count(*) FILTER (x < lo OR x > hi) AS outside
-            FROM {current} JOIN bounds USING ({keys}) WHERE g IS NOT NULL GROUP BY {keys}, g, bin),
+            FROM new_values JOIN bounds USING ({keys}) WHERE g IS NOT NULL GROUP BY {keys}, g, bin),
         totals AS (
             FROM (SELECT {keys}, g, sum(a)::BIGINT AS n_current, sum(outside)::BIGINT AS n_outside
                 FROM new_bins GROUP BY ALL)

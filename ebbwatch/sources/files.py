@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from ebbwatch.errors import InputError
+
 _PARQUET_MAGIC = b"PAR1"
 
 
@@ -24,6 +27,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def require_apart(spark: SparkSession, outputs: Sequence[str], others: Sequence[str]) -> None:
+    """Refuse outputs that, by being overwritten, would take each other or one of ``others`` with them."""
+    located = [_locate(spark, path) for path in (*outputs, *others)]
+    paths = [f"{file_system.makeQualified(location).toString().rstrip('/')}/" for file_system, location in located]
+    for position, output in enumerate(paths[: len(outputs)]):
+        for other in paths[:position] + paths[position + 1 :]:
+            if other.startswith(output):
+                raise InputError(f"overwriting {output} would destroy {other}")
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbwatch.operators.joins import Lookup
-from ebbwatch.runtime import local_table
+from ebbwatch.runtime import local_table, materialize
 from ebbwatch.sources import files
 
 MAX_CHANGES = 8
@@ -36,8 +36,10 @@ class _Commit(NamedTuple):
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
+    """A key has one row, or with ``hot_keys`` any number, which are then replaced together."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], hot_keys: bool = False):
+        self.spark, self.path, self.schema, self.keys, self.hot_keys = spark, path, schema, list(keys), hot_keys
         self.columns = StructType.fromDDL(schema).names
 
     def exists(self) -> bool:
@@ -54,6 +56,9 @@ class KeyedTable:
             parts = {commit: wanted.restrict(rows) for commit, rows in parts.items()}
         return self._resolve(parts)
 
+    def replace(self, rows: DataFrame) -> None:
+        self._commit("snapshot", rows)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are new."""
         self._commit("append", rows)
@@ -101,7 +106,7 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(self._path_of(commit))
 
     def _resolve(self, parts: dict[_Commit, DataFrame]) -> DataFrame:
-        """Drop every row whose key a later upsert mentions."""
+        """Drop every row whose key a later upsert mentions. While those keys are few, nothing else is shuffled."""
 
         def stacked(commits: list[_Commit]) -> DataFrame:
             numbered = [parts[commit].withColumn("_commit", F.lit(commit.number)) for commit in commits]
@@ -110,7 +115,8 @@ class KeyedTable:
         rows, key = stacked(list(parts)), F.struct(*self.keys)
         if upserts := [commit for commit in parts if commit.kind == "upsert"]:
             newest = stacked(upserts).groupBy(key.alias("_key")).agg(F.max("_commit").alias("_newest"))
-            rows = rows.join(newest, (key == F.col("_key")) & (F.col("_commit") < F.col("_newest")), "anti")
+            rows = Lookup(materialize(newest), ["_key"]).join(rows.withColumn("_key", key), "left", self.hot_keys)
+            rows = rows.where("_newest IS NULL OR _commit >= _newest")
         if "_cleared" in rows.columns:
             rows = rows.where("_cleared IS NULL")
         return rows.select(*self.columns)
@@ -121,7 +127,7 @@ class KeyedTable:
             number = live[-1].number + 1 if live else 0
         schema = f"{self.schema}, _cleared boolean" if "_cleared" in rows.columns else self.schema
         commit, rows = _Commit(number, kind if live else "snapshot"), rows.to(StructType.fromDDL(schema))
-        if not 0 < len(live) <= MAX_CHANGES:
+        if kind != "snapshot" and not 0 < len(live) <= MAX_CHANGES:
             rows = self._resolve({old: self._scan(old) for old in live} | {commit: rows})
             commit = _Commit(number, "snapshot")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

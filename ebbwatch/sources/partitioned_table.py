@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,9 +47,14 @@ class PartitionedTable:
         return Lookup(rows.select(*self.keys), self.keys).restrict(self.read(touched))
 
     def append(self, rows: DataFrame) -> None:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks.
+
+        Hadoop commits every finished task that it finds under the job's attempt number, which is always 0 unless
+        set. A number of its own keeps this job from publishing the leftovers of one that was killed.
+        """
         laid_out = rows.to(StructType.fromDDL(self.schema)).hint("rebalance", self.partition_by)
-        laid_out.write.mode("append").partitionBy(self.partition_by).parquet(self.path)
+        writer = laid_out.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        writer.mode("append").partitionBy(self.partition_by).parquet(self.path)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows, distinct by key, that are not stored yet. After a stop, a rerun adds just the rest."""

@@ -97,7 +97,8 @@ class ModelRegistry:
         self.table.append(earned_versions(reports, self.versions()))
 
     def apply_events(self, events: DataFrame) -> None:
-        self.table.upsert(retagged(self.versions(), events))
+        """Merge stage changes into the tags. The registry is read far more often than retagged, so it is rewritten."""
+        self.table.replace(retagged(self.versions(), events))
 
     def set_stage(self, name: str, version: int, stage: str | None) -> None:
         """Promote, archive or, with None, untag a version. Rolling back is archiving the one in Production."""

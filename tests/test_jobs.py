@@ -82,6 +82,12 @@ def test_feature_job_fails_on_a_missing_column(spark, workspace, awkward_dir, ta
     assert recorded(workspace) == [("feature_engineering", "FAILED")] * 2
 
 
+def test_feature_job_never_overwrites_its_own_input(workspace, tables, tmp_path):
+    for paths in ((f"{tables[0]}/raw.csv", *tables), ("raw.csv", tables[0], tables[0]), ("raw.csv", str(tmp_path), "test")):
+        with pytest.raises(InputError, match="would destroy"):
+            run_feature_job(workspace, *paths)
+
+
 def test_training_job_records_and_saves_everything(spark, workspace, stored_tables):
     result = run_training_job(workspace, *stored_tables, "spring", regParam=0.01)
     [report] = workspace.runs.reports().collect()

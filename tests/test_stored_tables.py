@@ -98,3 +98,11 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert first != second
     assert first.startswith(spark.sparkContext.getCheckpointDir())
     assert spark.conf.get("spark.checkpoint.dir", "") in first
+
+
+def test_task_files_of_a_killed_job_are_not_committed_by_the_next(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "id bigint, day date", "day", ["id"])
+    rows = spark.range(10).selectExpr("id", "date'2025-03-01' AS day")
+    rows.write.partitionBy("day").parquet(f"{tmp_path}/_temporary/0/task_202503010000_0001_m_000000")
+    table.append_missing(rows)
+    assert table.read().count() == 10
