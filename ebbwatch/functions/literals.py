@@ -30,6 +30,11 @@ def position_in(values: Sequence[str], text: Column) -> Column:
     return constant(maps, "array<map<string, int>>")[F.crc32(text) % len(maps)][text]
 
 
+def double_sql(value: float) -> str:
+    """SQL for exactly this double. A bare number would be read as a decimal."""
+    return f"double('{float(value)!r}')"
+
+
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, safe for the dots and spaces that CSV headers bring."""
     return "`" + name.replace("`", "``") + "`"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.customers import CUSTOMER, FeatureSpec
-from ebbwatch.functions.literals import position_in, quoted
+from ebbwatch.functions.literals import double_sql, position_in, quoted
 from ebbwatch.operators.joins import Lookup
 from ebbwatch.operators.profiles import profile, sample_deviation, vocabularies
 from ebbwatch.operators.reshaping import as_text, once
@@ -73,7 +73,7 @@ class Entry:
         if not self.stddev:
             return ["0D"]
         number = f"try_cast({quoted(self.column_name)} AS double)"
-        return [f"({number} - double('{self.mean!r}')) / double('{self.stddev!r}')"]
+        return [f"({number} - {double_sql(self.mean)}) / {double_sql(self.stddev)}"]
 
 
 @dataclass(frozen=True)

@@ -17,11 +17,12 @@ from ebbwatch.functions.times import utc_now
 from ebbwatch.operators.cleaning import is_complete
 from ebbwatch.operators.encoding import Encoder
 
-# The registered names of the classifier and its preprocessing, and the tag that marks a version for serving.
+# The registered names of the classifier and its preprocessing, and the tag and values of a version's stage.
 CLASSIFIER_NAME = "churn_log_reg"
 PREPROCESSING_NAME = "feature_engineering"
 STAGE_TAG = "stage"
 PRODUCTION = "Production"
+STAGING = "Staging"
 
 
 def with_verdict(rows: DataFrame) -> DataFrame:

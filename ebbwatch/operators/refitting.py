@@ -1,4 +1,4 @@
-"""Experiments that fit many classifiers: one per segment, or one per period of history."""
+"""Experiments that fit many classifiers: one per segment, per fold or per period of history."""
 
 from __future__ import annotations
 
@@ -37,6 +37,24 @@ def refit_segments(rows: DataFrame, key: str, shared: Classifier, min_rows: int)
     return refitted.join(fits, key).unionByName(segments.where("NOT own_fit").withColumns(shared.columns()))
 
 
+def _fit_and_score(records: DataFrame, key: str, blocks: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """Each key's ``train_loss``, and the records of each key scored by its fit."""
+    fits = materialize(fit_blocks(blocks, width).withColumnsRenamed({"key": key, "log_loss": "train_loss"}))
+    weights = Lookup(fits.select(key, "intercept", "coefficients"), [key])
+    return fits.select(key, "train_loss"), apply_weights(weights.join(records), width)
+
+
+def cross_validate(records: DataFrame, fold: str, n_folds: int, width: int) -> DataFrame:
+    """For each ``fold``, from 0, the quality on its records of a fit on all the others'.
+
+    Records are packed once, and one pass over the blocks advances all the fits.
+    """
+    records = materialize(records.select(fold, "positive", "features"))
+    others = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(n_folds - 1)), F.col("key"))).alias("key")
+    fits, scored = _fit_and_score(records, fold, pack_blocks(records, fold).select(others, "block"), width)
+    return fits.join(quality(scored, [fold]), fold)
+
+
 def _testable_periods(records: DataFrame, period: str, known_in: str) -> list[dict]:
     """``n_train`` and ``n_test`` of the periods that have both labels on both sides, from four counts a period."""
     roles = records.selectExpr("positive", f"stack(2, true, {period}, false, {known_in}) AS (tested, start)")
@@ -60,11 +78,7 @@ def backtest(records: DataFrame, period: str, known_in: str, served: Classifier)
     periods = _testable_periods(records, period, known_in)
     calendar = constant([str(row[period]) for row in periods], "array<date>")
     later = F.explode(F.filter(calendar, lambda start: start > F.col("key"))).alias("key")
-    fits = fit_blocks(pack_blocks(records, known_in).select(later, "block"), served.width)
-    fits = materialize(fits.withColumnsRenamed({"key": period, "log_loss": "train_loss"}))
-
-    weights = fits.select(period, "intercept", "coefficients")
-    retrained = apply_weights(Lookup(weights, [period]).join(records), served.width)
+    fits, retrained = _fit_and_score(records, period, pack_blocks(records, known_in).select(later, "block"), served.width)
     both = served.score(retrained.withColumnRenamed("margin", "retrained"))
     margins = both.selectExpr(period, "positive", "stack(2, true, retrained, false, margin) AS (is_retrained, margin)")
     areas = quality(margins, [period, "is_retrained"]).groupBy(period)
@@ -72,4 +86,4 @@ def backtest(records: DataFrame, period: str, known_in: str, served: Classifier)
         F.max_by("auc", "is_retrained").alias("auc_retrained"), F.min_by("auc", "is_retrained").alias("auc_production")
     )
     sizes = local_table(records.sparkSession, periods, f"{period} date, n_train bigint, n_test bigint")
-    return sizes.join(fits.select(period, "train_loss"), period).join(paired, period)
+    return sizes.join(fits, period).join(paired, period)

@@ -25,10 +25,20 @@ def _side(draw: Column, test_ratio: float) -> Column:
     return F.when(F.pmod(draw, F.lit(_LOTS)) < round(test_ratio * _LOTS), "test").otherwise("train")
 
 
-def split_by_customer(identifier: str, test_ratio: float = TEST_RATIO, seed: int = SEED) -> Column:
-    """Keep all of a customer's rows on one side. It uses MD5 so that other systems can work out the side too."""
+def _customer_draw(identifier: str, seed: int) -> Column:
+    """MD5, so that other systems can work out a customer's side too."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.coalesce(as_text(identifier), F.lit(""))))
-    return _side(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), test_ratio)
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def split_by_customer(identifier: str, test_ratio: float = TEST_RATIO, seed: int = SEED) -> Column:
+    """Keep all of a customer's rows on one side."""
+    return _side(_customer_draw(identifier, seed), test_ratio)
+
+
+def fold_by_customer(identifier: str, n_folds: int, seed: int = SEED) -> Column:
+    """A fold from 0 that all of a customer's rows share."""
+    return (_customer_draw(identifier, seed) % n_folds).cast("int")
 
 
 def split_by_row(row_id: str, test_ratio: float = TEST_RATIO, seed: int = SEED) -> Column:

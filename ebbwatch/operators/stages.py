@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import ticks
 from ebbwatch.operators.intervals import END_OF_TIME, highest_covering
+from ebbwatch.operators.joins import as_of_join
 from ebbwatch.operators.models import PRODUCTION, STAGE_TAG
+from ebbwatch.operators.reshaping import once
+from ebbwatch.runtime import materialize, side_by_side
 
 VERSION_KEYS = ["model_name", "version"]
 
@@ -117,3 +120,29 @@ def server_status(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
         F.coalesce("n_failed", F.lit(0)).alias("n_failed"),
         F.coalesce("n_requests", F.lit(0)).alias("n_requests"),
     )
+
+
+def staleness(requests: DataFrame, loads: DataFrame, versions: DataFrame, events: DataFrame, model_name: str) -> DataFrame:
+    """Per server, its requests by what it held when they came, against the pick of that moment.
+
+    It held the pick itself, a lower version (outdated), one that had left Production (withdrawn), or none.
+    """
+    versions = versions.where(F.col("model_name") == model_name)
+    held = held_models(load_outcomes(loads, versions, events, model_name)).select("server_id", "since", "model_version")
+    first_pick = picks(versions).selectExpr("model_name", "timestamp_ntz'0001-01-01' AS since", "version AS pick")
+    picked = first_pick.union(pick_changes(versions, events).select("model_name", "changed_at", "new_version"))
+    held, picked = side_by_side(
+        requests.sparkSession,
+        lambda: materialize(held.withColumn("model_name", F.lit(model_name))),
+        lambda: materialize(picked),
+    )
+    arrivals = once(requests, "request_id", "server_id", "received_at")
+    placed = as_of_join(as_of_join(arrivals, "received_at", held, "server_id"), "received_at", picked, "model_name")
+    version, pick = F.col("model_version"), F.col("pick")
+    return placed.groupBy("server_id").agg(
+        F.count("*").alias("n_requests"),
+        F.count_if(version == pick).alias("n_current"),
+        F.count_if(version < pick).alias("n_outdated"),
+        F.count_if(version.isNotNull() & (pick.isNull() | (version > pick))).alias("n_withdrawn"),
+        F.count_if(version.isNull()).alias("n_no_model"),
+    )

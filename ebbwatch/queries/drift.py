@@ -14,6 +14,7 @@ from ebbwatch.errors import InputError
 from ebbwatch.functions import stability
 from ebbwatch.functions.literals import constant
 from ebbwatch.operators import drift
+from ebbwatch.operators.attribution import effects
 from ebbwatch.operators.cleaning import all_finite, complete_rows, finite_values
 from ebbwatch.operators.drift import Baseline, numeric_features, slot_name
 from ebbwatch.operators.drift_replay import replay_daily_checks
@@ -203,3 +204,17 @@ def retrain_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     records = feed.where(all_finite(feed, NUMERICS)).select("record_id", "changed_at", *numbers)
     calendar = replay_daily_checks(baseline, records, NUMERICS)
     return calendar.select("change_date", "n_current", "psi", "decision", "baseline_date")
+
+
+def drift_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which drift matters: how far each attribute has moved the served model's average margin, week by week.
+
+    A stability index is high for any change, even in an attribute that the model ignores. A week's shifts add up
+    to the difference between its average margin and that of the train table.
+    """
+    model = served_model(spark, data_dir)
+    shifts = effects(model, vectors(spark, data_dir, "train"))
+    records = model.encoder.transform_once(complete_rows(dated_feed(spark, data_dir)), "record_id", "week_start")
+    means = [F.avg(shift).alias(name) for name, shift in shifts.items()]
+    weeks = records.groupBy("week_start").agg(F.count("*").alias("n_records"), *means)
+    return weeks.unpivot(["week_start", "n_records"], list(shifts), "column_name", "margin_shift")

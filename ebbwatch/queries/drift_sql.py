@@ -10,6 +10,7 @@ from ebbwatch.queries.inputs_sql import (
     categories,
     dense,
     drift,
+    effects,
     encoded,
     last_member,
     numbers,
@@ -156,3 +157,7 @@ RETRAIN_CALENDAR = f"""
         SELECT s.* FROM chain c JOIN scores s ON s.day_no = c.day_no + 1 AND s.base = if(c.psi > 0.2, c.day_no, c.base))
     SELECT d.change_date, n_current, psi, if(psi > 0.2, 'retrain', 'stop') AS decision, b.change_date AS baseline_date
     FROM chain JOIN days d USING (day_no) LEFT JOIN days b ON b.day_no = base"""
+
+DRIFT_ATTRIBUTION = f"""
+    SELECT week_start, count(*) AS n_records, column_name, avg(effect) AS margin_shift
+    FROM {RECORDS} JOIN {effects(RECORDS)} USING (id) WHERE week_start IS NOT NULL GROUP BY ALL"""

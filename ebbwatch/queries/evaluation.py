@@ -7,17 +7,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.customers import CUSTOMER
 from ebbwatch.errors import InputError
+from ebbwatch.functions.logistic import log_loss
 from ebbwatch.operators import curves
 from ebbwatch.operators.cleaning import labelled_rows
-from ebbwatch.operators.models import CLASSIFIER_NAME, score_with_each
+from ebbwatch.operators.models import CLASSIFIER_NAME, STAGE_TAG, STAGING, score_with_each
+from ebbwatch.operators.ordering import first_rows
 from ebbwatch.operators.reshaping import once
 from ebbwatch.queries.inputs import dated_feed, served_model, vectors
-from ebbwatch.runtime import side_by_side
+from ebbwatch.runtime import materialize, side_by_side
 from ebbwatch.sources.artifacts import loadable_models
 from ebbwatch.sources.feature_tables import labelled
 from ebbwatch.sources.tables import read_table
 
+MIN_STANDARD_ERRORS = 2
+
 
 def _scored(spark: SparkSession, data_dir: str, split: str = "test") -> DataFrame:
     return served_model(spark, data_dir).classifier.score_stored(labelled(vectors(spark, data_dir, split)))
@@ -61,6 +66,7 @@ def version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         raise InputError("no customer row is both complete and labelled")
     models = loadable_models(read_table(spark, data_dir, "model_versions").where(F.col("model_name") == CLASSIFIER_NAME))
     measured = curves.quality(score_with_each(customers, models, ["positive"]), ["version"])
+    # One row per version is left, and all share one n.
     place = F.row_number().over(Window.partitionBy("n").orderBy(F.desc("auc"), F.desc("version")))
     return measured.select("version", "n", "auc", "pr", "log_loss", place.alias("place"))
 
@@ -76,3 +82,26 @@ def daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = served_model(spark, data_dir).score_complete(labelled_rows(dated_feed(spark, data_dir)))
     measured = curves.quality(once(scored, "record_id", "change_date", "margin", "positive"), ["change_date"])
     return measured.select("change_date", "n", "n_positive", "accuracy", "auc", "log_loss")
+
+
+def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each Staging version beats the served one by more than chance, on each customer's latest outcome.
+
+    ``gain`` is the mean fall in log loss. Both models score the same records, so its standard error comes from
+    the paired differences, and a customer counts once, so that no frequent sender decides the result.
+    """
+    versions = read_table(spark, data_dir, "model_versions").where(F.col("model_name") == CLASSIFIER_NAME)
+    candidates = loadable_models(versions.where(F.col("tags")[STAGE_TAG] == STAGING))
+    known = labelled_rows(dated_feed(spark, data_dir).where("customer_id IS NOT NULL"))
+    latest = first_rows(known, ["customer_id"], [F.desc("changed_at"), F.desc("record_id")])
+    served = served_model(spark, data_dir).score_complete(latest)
+    served = materialize(served.select(*CUSTOMER.attributes, "positive", log_loss().alias("served_loss")))
+    gain = F.col("served_loss") - log_loss()
+    compared = score_with_each(served, candidates, ["positive", "served_loss"]).groupBy("version")
+    gains = compared.agg(
+        F.count("*").alias("n"),
+        F.avg(gain).alias("gain"),
+        (F.stddev_samp(gain) / F.sqrt(F.count("*"))).alias("standard_error"),
+    )
+    convincing = F.col("gain") > MIN_STANDARD_ERRORS * F.col("standard_error")
+    return gains.withColumn("decision", F.when(convincing, "promote").otherwise("hold"))

@@ -47,3 +47,17 @@ AREA_PERFORMANCE = f"""
 DAILY_PERFORMANCE = f"""
     SELECT g AS change_date, n, n_positive, accuracy, auc, log_loss
     FROM {areas(scored_customers(_LABELLED_RECORDS), "change_date")}"""
+
+_STAGED = f"(FROM {_LOADABLE} WHERE tags['stage'] = 'Staging')"
+_LOSS = "greatest(if(positive, -margin, margin), 0) + ln(1 + exp(-abs(margin)))"
+
+PROMOTION_GATE = f"""
+    WITH latest AS (
+        FROM {_LABELLED_RECORDS} WHERE customer_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, record_id DESC) = 1)
+    SELECT version, count(*) AS n, avg(served_loss - loss) AS gain,
+        stddev_samp(served_loss - loss) / sqrt(n) AS standard_error,
+        if(gain > 2 * standard_error, 'promote', 'hold') AS decision
+    FROM (SELECT id, {_LOSS} AS served_loss FROM {scored_customers("latest")})
+    JOIN (SELECT id, version, {_LOSS} AS loss FROM {scored_customers("latest", _STAGED)}) USING (id)
+    GROUP BY version"""

@@ -83,3 +83,10 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [{"model_name": model.name, "version": model.version, "width": model.classifier.width} for model in models]
     listed = local_table(spark, rows, "model_name string, version bigint, width int")
     return listed.join(totals, stages.VERSION_KEYS, "left").fillna(0, ["n_scored", "n_churn"])
+
+
+def stale_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per server, the requests that met an outdated or a rolled-back model because it had not refreshed yet."""
+    names = "server_loads", "model_versions", "stage_events", "predict_requests"
+    loads, versions, events, requests = (read_table(spark, data_dir, name) for name in names)
+    return stages.staleness(requests, loads, versions, events, CLASSIFIER_NAME)

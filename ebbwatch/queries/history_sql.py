@@ -73,3 +73,14 @@ MODEL_SAVE_LOAD = f"""
         avg(probability) AS mean_probability
     FROM (SELECT model_name, version, len(artifact.coefficients)::INT AS width FROM {_SAVED})
     LEFT JOIN {scored_customers(CUSTOMERS, _SAVED)} USING (model_name, version) GROUP BY ALL"""
+
+STALE_SERVING = f"""
+    WITH placed AS (
+        SELECT r.server_id, l.version AS held, {pick("'churn_log_reg'", "e.changed_at <= r.received_at")} AS picked
+        FROM {REQUESTS} r LEFT JOIN (FROM {LOADS} WHERE version IS NOT NULL OR cause = 'startup') l
+            ON l.server_id = r.server_id AND tried_at <= received_at
+        QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY tried_at DESC, load_id DESC) = 1)
+    SELECT server_id, count(*) AS n_requests, count(*) FILTER (held = picked) AS n_current,
+        count(*) FILTER (held < picked) AS n_outdated, count(held) - n_current - n_outdated AS n_withdrawn,
+        count(*) - count(held) AS n_no_model
+    FROM placed GROUP BY server_id"""

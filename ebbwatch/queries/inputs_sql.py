@@ -103,6 +103,19 @@ def scored_customers(rows: str, models: str = SERVED) -> str:
             USING (model_name, version))"""
 
 
+def effects(rows: str) -> str:
+    """What each attribute adds to the served margin of each complete row, beyond its average in the train table."""
+    return f"""(
+        WITH weights AS (
+            SELECT generate_subscripts(artifact.coefficients, 1) - 1 AS slot, unnest(artifact.coefficients) AS weight,
+                unnest(flatten(list_transform(artifact.encoder,
+                    lambda e: repeat([e.column_name], if(e.kind = 'one_hot', len(e.categories) - 1, 1))))) AS column_name
+            FROM {SERVED}),
+        means AS (SELECT slot, avg(x) AS mean FROM {slot_values(dense("train_vectors"))} GROUP BY slot)
+        SELECT id, column_name, sum(weight * (x - mean)) AS effect
+        FROM {slot_values(encoded(rows))} JOIN weights USING (slot) JOIN means USING (slot) GROUP BY ALL)"""
+
+
 def acceptable(width: str) -> str:
     good_row = f"len(r) = {width} AND len(list_filter(r, lambda x: isfinite(x))) = {width}"
     return f"coalesce(len(features) > 0 AND len(list_filter(features, lambda r: {good_row})) = len(features), false)"

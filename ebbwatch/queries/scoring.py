@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ebbwatch.customers import CUSTOMER
 from ebbwatch.errors import ModelUnavailable
 from ebbwatch.functions.logistic import probability
+from ebbwatch.operators.attribution import effects, strongest
+from ebbwatch.operators.cleaning import complete_rows
 from ebbwatch.operators.models import CLASSIFIER_NAME
 from ebbwatch.operators.ordering import first_rows, top_rows
 from ebbwatch.operators.requests import accepted_rows
@@ -19,6 +21,7 @@ from ebbwatch.sources.artifacts import production_models
 from ebbwatch.sources.tables import read_table
 
 CALL_LIST_LENGTH = 20
+N_REASONS = 3
 
 
 def logistic_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +93,16 @@ def rollback_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("flip") < 0).alias("n_to_stay"),
         F.avg("shift").alias("mean_shift"),
     )
+
+
+def churn_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each customer row predicted to leave, the three attributes that raise its risk most: what a call should address.
+
+    ``effect`` is what the attribute adds to the margin, compared with the average training row.
+    """
+    model = served_model(spark, data_dir)
+    reasons = strongest(effects(model, vectors(spark, data_dir, "train")), N_REASONS)
+    encoded = model.encoder.transform(complete_rows(read_table(spark, data_dir, "subscribers")))
+    at_risk = model.classifier.score(encoded).withColumn("reasons", F.when(F.col("margin") > 0, reasons))
+    listed = at_risk.select("row_id", "customer_id", "probability", F.posexplode("reasons").alias("place", "reason"))
+    return listed.select("row_id", (F.col("place") + 1).alias("place"), "customer_id", "probability", "reason.*")

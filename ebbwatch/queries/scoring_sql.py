@@ -7,6 +7,7 @@ from ebbwatch.queries.inputs_sql import (
     REQUESTS,
     SERVED,
     dense,
+    effects,
     request_rows,
     scored,
     scored_customers,
@@ -48,3 +49,8 @@ ROLLBACK_IMPACT = f"""
         avg(abs(c.probability - p.probability)) AS mean_shift
     FROM {scored(request_rows())} c JOIN {scored(request_rows(), _PREVIOUS)} p USING (caller_id, request_id, position)
     GROUP BY ALL"""
+
+CHURN_REASONS = f"""
+    SELECT row_id, row_number() OVER (PARTITION BY row_id ORDER BY effect DESC, column_name)::INT AS place,
+        customer_id, probability, column_name, effect
+    FROM {scored_customers(CUSTOMERS)} JOIN {effects(CUSTOMERS)} USING (id) WHERE margin > 0 QUALIFY place <= 3"""

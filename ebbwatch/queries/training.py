@@ -11,7 +11,8 @@ from ebbwatch.operators.cleaning import labelled_rows
 from ebbwatch.operators.models import CLASSIFIER_NAME
 from ebbwatch.operators.ordering import number_rows
 from ebbwatch.operators.preparation import Preparation
-from ebbwatch.operators.refitting import backtest, refit_segments
+from ebbwatch.operators.refitting import backtest, cross_validate, refit_segments
+from ebbwatch.operators.splitting import fold_by_customer
 from ebbwatch.operators.training import CONVERGED_FIT, fit_classifier
 from ebbwatch.plans.retraining import run_daily_training, run_retrain_on_drift
 from ebbwatch.plans.training import run_training_job
@@ -21,6 +22,7 @@ from ebbwatch.sources.feature_tables import labelled, read_vectors
 from ebbwatch.sources.tables import read_table, table_path
 
 MIN_AREA_ROWS = 100
+N_FOLDS = 5
 
 
 def _weight_rows(models: DataFrame) -> DataFrame:
@@ -100,3 +102,15 @@ def weekly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = labelled_rows(dated_feed(spark, data_dir))
     records = model.require_encoder().transform_once(feed, "record_id", "week_start", known_in, "positive")
     return backtest(records, "week_start", "known_in", model.classifier)
+
+
+def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five fits, each tested on the fifth of the customers that it left out, to show how much one split's score is luck.
+
+    All use the served model's preprocessing.
+    """
+    encoder = served_model(spark, data_dir).require_encoder()
+    customers = labelled_rows(read_table(spark, data_dir, "subscribers"))
+    records = encoder.transform(customers.withColumn("fold", fold_by_customer(CUSTOMER.identifier, N_FOLDS)))
+    folds = cross_validate(records, "fold", N_FOLDS, encoder.width)
+    return folds.selectExpr("fold", "n AS n_test", "train_loss", "log_loss AS test_loss", "auc", "pr")

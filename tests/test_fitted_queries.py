@@ -1,5 +1,7 @@
 """The queries that fit models, against converged NumPy fits on rows that DuckDB prepares."""
 
+import hashlib
+
 import numpy as np
 import pyarrow.compute as pc
 import pytest
@@ -133,7 +135,21 @@ def check_backtest(spark, folder):
     assert not result
 
 
-@pytest.mark.parametrize("check", [check_area_models, check_backtest])
+def check_cross_validation(spark, folder):
+    rows, customers = sorted(training.cross_validation(spark, folder).collect()), encoded_examples(folder, CUSTOMERS)
+    digests = [hashlib.md5(f"42:{name or ''}".encode()).hexdigest() for name in customers["customer_id"].to_pylist()]
+    folds, (features, labels) = np.array([int(digest[:8], 16) % 5 for digest in digests]), examples(customers)
+    assert [row.fold for row in rows] == list(range(5))
+    for row in rows:
+        train, test = ((features[chosen], labels[chosen]) for chosen in (folds != row.fold, folds == row.fold))
+        weights = brute.best_weights(*train)
+        assert row.n_test == len(test[1])
+        assert row.train_loss == approx(brute.log_loss(weights, *train), abs=1e-5)
+        assert row.test_loss == approx(brute.log_loss(weights, *test), abs=1e-3)
+        assert row.auc == approx(brute.roc_area(brute.margins(weights, test[0]), test[1]), abs=0.002)
+
+
+@pytest.mark.parametrize("check", [check_area_models, check_backtest, check_cross_validation])
 def test_many_fits_at_once(spark, any_dir, check):
     check(spark, any_dir)
 
