@@ -30,6 +30,7 @@ from ebbwatch.plans.scoring import DailyScores, run_batch_predict, run_customer_
 from ebbwatch.plans.workspace import Workspace
 from ebbwatch.queries import catalogue
 from ebbwatch.runtime import build_session
+from ebbwatch.sources.baselines import read_drift_results
 from ebbwatch.sources.csv_files import read_inferred, read_lines
 from ebbwatch.sources.tables import read_as
 from ebbwatch.streaming.batches import Pace
@@ -129,6 +130,15 @@ def _drift(spark: SparkSession, args: Namespace) -> dict:
     return asdict(run_drift_job(Workspace(spark, args.workspace), *paths, n_bins=args.bins, run_key=args.run_key))
 
 
+@_command("decide", "result --threshold")
+def _decide(spark: SparkSession, args: Namespace) -> dict:
+    """Read a drift result file and say whether to retrain, for a scheduler that branches on it."""
+    row = read_drift_results(spark, args.result, args.threshold).drop("file_path").first()
+    if row is None or row.decision is None:
+        raise InputError(f"{args.result} holds no readable drift result")
+    return row.asDict()
+
+
 @_command("daily", f"source train test {_FEATURE_RULES}")
 def _daily(spark: SparkSession, args: Namespace) -> dict:
     """Build features, then train."""

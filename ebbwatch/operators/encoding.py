@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +76,13 @@ class Entry:
         number = f"try_cast({quoted(self.column_name)} AS double)"
         return [f"({number} - {double_sql(self.mean)}) / {double_sql(self.stddev)}"]
 
+    def weighted_expression(self, first_slot: int) -> str:
+        """SQL for this entry's slots times their ``coefficients``. A one-hot block only has to look one up."""
+        if self.kind == "one_hot":
+            index = quoted(self.index_column)
+            return f"if({index} < {self.width}, coefficients[{first_slot} + {index}], 0D)"
+        return f"({self.slot_expressions()[0]}) * coefficients[{first_slot}]"
+
 
 @dataclass(frozen=True)
 class Encoder:
@@ -142,7 +150,7 @@ class Encoder:
         lookups = {}
         for entry in (entry for entry in self.entries if entry.needs_table):
             known = self.vocabulary.where(F.col("column_name") == entry.column_name)
-            renamed = known.select(F.col("category").alias("_category"), F.col("category_index").alias(entry.index_column))
+            renamed = known.select("category", "category_index").toDF("_category", entry.index_column)
             lookups[entry] = Lookup(materialize(renamed), ["_category"])
         return lookups
 
@@ -159,14 +167,24 @@ class Encoder:
             indices[entry.index_column] = F.coalesce(position, F.lit(entry.n_categories))
         return rows.withColumns(indices)
 
+    def _finish(self, indexed: DataFrame, name: str, expression: str) -> DataFrame:
+        unseen = [f"int({quoted(entry.index_column)} = {entry.n_categories})" for entry in self.categoricals]
+        finished = indexed.withColumns({name: F.expr(expression), "n_unseen": F.expr(" + ".join(["0", *unseen]))})
+        return finished.drop(*[entry.index_column for entry in self.categoricals])
+
     def assemble(self, indexed: DataFrame) -> DataFrame:
         """Turn index columns and numerics into ``features`` and ``n_unseen``."""
         values = ", ".join(slot for entry in self.entries for slot in entry.slot_expressions())
-        unseen = [f"int({quoted(entry.index_column)} = {entry.n_categories})" for entry in self.categoricals]
-        encoded = indexed.withColumns(
-            {"features": F.expr(f"array({values})"), "n_unseen": F.expr(" + ".join(["0", *unseen]))}
-        )
-        return encoded.drop(*[entry.index_column for entry in self.categoricals])
+        return self._finish(indexed, "features", f"array({values})")
+
+    def weigh(self, indexed: DataFrame) -> DataFrame:
+        """Turn them, with a row's ``intercept`` and ``coefficients``, into ``margin`` and ``n_unseen``.
+
+        The margin is exactly that of the assembled vector, which is never built.
+        """
+        first_slots = accumulate((entry.width for entry in self.entries), initial=0)
+        terms = " + ".join(["0D", *(entry.weighted_expression(slot) for entry, slot in zip(self.entries, first_slots))])
+        return self._finish(indexed, "margin", f"intercept + ({terms})").drop("intercept", "coefficients")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the array ``features`` and ``n_unseen``, the number of categories that the fit did not see.

@@ -63,7 +63,8 @@ def parse_exports(lines: DataFrame) -> DataFrame:
         "if(reason IS NULL, null, line) AS line",
         *[f"nullif(get(fields, get(positions, {no})), '') AS {name}" for no, name in enumerate(COLUMN_NAMES)],
     )
-    return texts.withColumns({name: _PARSERS[dtype](F.col(name)) for name, _, dtype in CUSTOMER_COLUMNS if dtype in _PARSERS})
+    typed = {name: _PARSERS[dtype](F.col(name)) for name, _, dtype in CUSTOMER_COLUMNS if dtype in _PARSERS}
+    return texts.withColumns(typed)
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -78,9 +79,11 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     """For each file and header field: its number of values, the narrowest type that holds them, and its role."""
     headers = _headers(lines).where("names IS NOT NULL")
     layouts = headers.select("file_id", "header", F.size("names").alias("n_fields"))
-    fields = lookup_join(lines, layouts, ["file_id"]).where(_holds_data()).withColumn("fields", split_fields(F.col("line")))
     values = (
-        fields.selectExpr("file_id", "posexplode(if(size(fields) = n_fields, fields, null)) AS (position, text)")
+        lookup_join(lines, layouts, ["file_id"])
+        .where(_holds_data())
+        .withColumn("fields", split_fields(F.col("line")))
+        .selectExpr("file_id", "posexplode(if(size(fields) = n_fields, fields, null)) AS (position, text)")
         .where("text != ''")
         .select("file_id", "position", numbers.narrowest_type(F.col("text")).alias("type"))
     )

@@ -21,7 +21,7 @@ def highest_covering(moments: DataFrame, spans: DataFrame, key: str, value: str)
     levels = F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL)))
     blocks = (
         spans.withColumn("level", levels)
-        .selectExpr(key, value, "level", "shiftright(start - 1, level) + 1 AS low", "shiftright(end, level) - 1 AS high")
+        .selectExpr("*", "shiftright(start - 1, level) + 1 AS low", "shiftright(end, level) - 1 AS high")
         .where("low <= high")
         .selectExpr(key, value, "level", "explode(array(low, high)) AS block")
         .groupBy(key, "level", "block")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.errors import ModelUnavailable
 from ebbwatch.functions import logistic
-from ebbwatch.functions.literals import constant
+from ebbwatch.functions.literals import constant, quoted
 from ebbwatch.functions.times import utc_now
 from ebbwatch.operators.cleaning import is_complete
 from ebbwatch.operators.encoding import Encoder
@@ -78,7 +78,8 @@ class Model:
 
     def score_complete(self, customers: DataFrame) -> DataFrame:
         """Score raw rows that are known to be complete, keeping unseen categories and counting them in ``n_unseen``."""
-        return self.classifier.score(self.require_encoder().transform(customers)).drop("features")
+        encoder = self.require_encoder()
+        return with_verdict(encoder.weigh(encoder.index(customers).withColumns(self.classifier.columns())))
 
     def score_customers(self, customers: DataFrame) -> DataFrame:
         """Score any raw rows. Those that are not complete stay, with nulls in the new columns."""
@@ -92,7 +93,7 @@ class Model:
         return {"model_version": version, "model_stage": F.lit(PRODUCTION), "scored_at": utc_now()}
 
 
-def score_with_each(customers: DataFrame, models: Sequence[Model], keep: Sequence[str] = ()) -> DataFrame:
+def score_with_each(customers: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Score complete rows with every model, adding its ``model_name`` and ``version``.
 
     Models that share an encoder share a scan. Their weights are data to the plan, so its generated code does
@@ -105,6 +106,7 @@ def score_with_each(customers: DataFrame, models: Sequence[Model], keep: Sequenc
     weights_type = "array<struct<model_name string, version bigint, intercept double, coefficients array<double>>>"
     scans = []
     for encoder, weights in (by_encoder or {Encoder(()): []}).items():
-        paired = encoder.transform(customers).select(*keep, "features", F.inline(constant(weights, weights_type)))
-        scans.append(apply_weights(paired, encoder.width).drop("features"))
-    return reduce(lambda upper, lower: upper.unionByName(lower), scans)
+        numbers = {name: F.col(quoted(name)).try_cast("double") for name in encoder.spec.numeric}
+        indexed = encoder.index(customers).withColumns(numbers)
+        scans.append(encoder.weigh(indexed.select("*", F.inline(constant(weights, weights_type)))))
+    return with_verdict(reduce(lambda upper, lower: upper.unionByName(lower), scans))

@@ -13,7 +13,7 @@ from ebbwatch.functions.literals import quoted
 from ebbwatch.operators.cleaning import first_defect, is_complete, is_labelled, labelled_rows
 from ebbwatch.operators.encoding import Encoder
 from ebbwatch.operators.profiles import profile
-from ebbwatch.operators.reshaping import as_text
+from ebbwatch.operators.reshaping import as_text, filter_computed
 from ebbwatch.operators.splitting import SEED, TEST_RATIO, split_by_customer
 from ebbwatch.runtime import materialize, side_by_side
 
@@ -68,9 +68,9 @@ class Preparation:
         """The rows of one split, with ``features`` and with ``positive`` true for class 1."""
         rows = self._encoded(customers, encoder, split)
         if split == "test" and self.unseen == "skip":
-            rows = rows.where("n_unseen = 0")
+            rows = filter_computed(rows, "n_unseen = 0")
         elif split == "test" and self.unseen == "error":
-            rows = rows.where("assert_true(n_unseen = 0, 'a test row has a category unseen in training') IS NULL")
+            rows = filter_computed(rows, "n_unseen = 0 OR raise_error('a test row has a category unseen in training')")
         return rows.withColumn("positive", as_text(self.spec.label) == encoder.labels[1])
 
     def dropped(self, customers: DataFrame, encoder: Encoder) -> DataFrame:

@@ -78,7 +78,8 @@ def backtest(records: DataFrame, period: str, known_in: str, served: Classifier)
     periods = _testable_periods(records, period, known_in)
     calendar = constant([str(row[period]) for row in periods], "array<date>")
     later = F.explode(F.filter(calendar, lambda start: start > F.col("key"))).alias("key")
-    fits, retrained = _fit_and_score(records, period, pack_blocks(records, known_in).select(later, "block"), served.width)
+    blocks = pack_blocks(records, known_in).select(later, "block")
+    fits, retrained = _fit_and_score(records, period, blocks, served.width)
     both = served.score(retrained.withColumnRenamed("margin", "retrained"))
     margins = both.selectExpr(period, "positive", "stack(2, true, retrained, false, margin) AS (is_retrained, margin)")
     areas = quality(margins, [period, "is_retrained"]).groupBy(period)

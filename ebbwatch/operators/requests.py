@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import json_text
-from ebbwatch.operators.models import apply_weights
+from ebbwatch.operators.models import Classifier, apply_weights
 from ebbwatch.operators.reshaping import once
 from ebbwatch.runtime import materialize
 
@@ -64,10 +64,8 @@ def check_signatures(requests: DataFrame, widths: DataFrame) -> DataFrame:
     Requests are counted once by their own shape, so the work does not grow with the number of models.
     """
     shape = [_is_empty().alias("is_empty"), _common_width().alias("width"), _all_finite().alias("is_finite")]
-    by_width = once(requests, "request_id", *shape).groupBy("width")
-    counts = materialize(
-        by_width.agg(F.count("*").alias("n"), F.count_if("is_empty").alias("empty"), F.count_if("is_finite").alias("finite"))
-    )
+    tallies = [F.count("*").alias("n"), F.count_if("is_empty").alias("empty"), F.count_if("is_finite").alias("finite")]
+    counts = materialize(once(requests, "request_id", *shape).groupBy("width").agg(*tallies))
     n_requests, n_empty = (F.lit(n or 0).cast("bigint") for n in counts.agg(F.sum("n"), F.sum("empty")).first())
     n_matching, n_finite = F.coalesce("n", F.lit(0)), F.coalesce("finite", F.lit(0))
     return widths.join(counts, "width", "left").select(
@@ -105,6 +103,10 @@ def answer(requests: DataFrame, width: int | None) -> DataFrame:
     return apply_weights(spread, width).drop("features", "margin").fillna(-1, ["position"])
 
 
+def answer_with(classifier: Classifier, requests: DataFrame) -> DataFrame:
+    return answer(requests.withColumns(classifier.columns()), classifier.width)
+
+
 def traffic_counts() -> list[Column]:
     """Aggregates over distinct answers. Every request has exactly one row at position 0 or -1."""
     return [

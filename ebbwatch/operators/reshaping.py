@@ -29,6 +29,14 @@ def once(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     return rows.select(key, *columns).distinct()
 
 
+def filter_computed(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on costly computed columns. ``where`` would be pushed below them, and so compute them twice."""
+    return rows.selectExpr("*", f"explode(if({condition}, array(true), null)) AS _kept").drop("_kept")
+
+
 def slots(rows: DataFrame, *keep: Column | str) -> DataFrame:
-    """One ``slot`` and ``value`` per entry of the ``features`` array."""
-    return rows.select(*keep, F.posexplode("features").alias("slot", "value"))
+    """One ``slot`` and ``value`` per entry of the ``features`` array.
+
+    Before an inner explode Spark adds a filter on the array's size, which would compute the array a second time.
+    """
+    return rows.select(*keep, F.posexplode_outer("features").alias("slot", "value")).where("slot IS NOT NULL")

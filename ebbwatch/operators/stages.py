@@ -122,7 +122,9 @@ def server_status(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def staleness(requests: DataFrame, loads: DataFrame, versions: DataFrame, events: DataFrame, model_name: str) -> DataFrame:
+def staleness(
+    requests: DataFrame, loads: DataFrame, versions: DataFrame, events: DataFrame, model_name: str
+) -> DataFrame:
     """Per server, its requests by what it held when they came, against the pick of that moment.
 
     It held the pick itself, a lower version (outdated), one that had left Production (withdrawn), or none.

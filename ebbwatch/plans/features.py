@@ -53,7 +53,8 @@ def run_feature_job(
     came from, or the customer's identifier if there are none.
     """
     spark, registry = workspace.spark, workspace.registry
-    files.require_apart(spark, [train_path, test_path], [workspace.root, *([source] if isinstance(source, str) else [])])
+    source_paths = [source] if isinstance(source, str) else []
+    files.require_apart(spark, [train_path, test_path], [workspace.root, *source_paths])
     preparation = Preparation(test_ratio=test_ratio, **rules)
 
     def work(run: Run) -> None:
@@ -77,9 +78,9 @@ def run_feature_job(
             lambda: write("test", test_path),
             lambda: overwrite(preparation.dropped(customers, encoder), f"{quarantine}/rows"),
         )
-        version = registry.register(PREPROCESSING_NAME, run.run_id, encoder=encoder)
         run.params = vars(preparation) | {"positive_label": encoder.labels[1]}
-        run.metrics = {"n_input": n_input, "n_train": n_train, "n_test": n_test, "width": encoder.width, "version": version}
+        run.metrics = {"n_input": n_input, "n_train": n_train, "n_test": n_test, "width": encoder.width}
+        run.metrics["version"] = registry.register(PREPROCESSING_NAME, run.run_id, encoder=encoder)
 
     run = workspace.runs.run_once(EXPERIMENT, "FeatureEngineering", run_key, work, PREPROCESSING_NAME)
     return run.result(FeatureResult)

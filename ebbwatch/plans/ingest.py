@@ -15,6 +15,9 @@ from ebbwatch.sources.csv_files import read_lines
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.tables import SCHEMAS, overwrite
 
+# From this share of the stored rows on, changes are cheaper to apply by rewriting the table.
+REWRITE_SHARE = 0.25
+
 
 def read_customers(spark: SparkSession, source: str | DataFrame, quarantine_path: str) -> DataFrame:
     """Customer rows from a table, from headed CSV files, or from a table that holds such files line by line.
@@ -34,7 +37,8 @@ class ExportStore:
     """The typed rows of all CSV exports loaded so far, and their rejected lines."""
 
     def __init__(self, spark: SparkSession, root: str):
-        typed, rejected = f"file_id bigint, line_no bigint, {CUSTOMER_SCHEMA}", f"{SCHEMAS['export_lines']}, reason string"
+        typed = f"file_id bigint, line_no bigint, {CUSTOMER_SCHEMA}"
+        rejected = f"{SCHEMAS['export_lines']}, reason string"
         self.spark = spark
         self.customers = KeyedTable(spark, f"{root}/customers", typed, ["file_id"], hot_keys=True)
         self.quarantine = KeyedTable(spark, f"{root}/quarantine", rejected, ["file_id"], hot_keys=True)
@@ -77,17 +81,19 @@ class CurrentCustomers:
     def _merge(self, rows: DataFrame, reason: Column) -> None:
         side_by_side(
             self.spark,
-            lambda: self.table.upsert(self._newer_than_stored(rows.where(reason.isNull()))),
+            lambda: self._keep_latest(rows.where(reason.isNull())),
             lambda: self.quarantine.upsert(rows.withColumn("reason", reason).dropna(subset=["reason"]).distinct()),
         )
 
-    def _newer_than_stored(self, rows: DataFrame) -> DataFrame:
-        latest = first_rows(rows, ["customer_id"], [F.desc("changed_at"), F.desc("sequence")])
-        if not self.table.exists():
-            return latest
-        latest, place = materialize(latest), F.struct("changed_at", "sequence")
+    def _keep_latest(self, rows: DataFrame) -> None:
+        newest_first, place = [F.desc("changed_at"), F.desc("sequence")], F.struct("changed_at", "sequence")
+        if not self.table.exists() or rows.count() >= REWRITE_SHARE * self.table.n_written():
+            self.table.replace(first_rows(self.table.read().unionByName(rows), ["customer_id"], newest_first))
+            return
+        latest = materialize(first_rows(rows, ["customer_id"], newest_first))
         stored = self.table.read(only=latest).select("customer_id", place.alias("stored"))
-        return latest.join(stored, "customer_id", "left").where(F.isnull("stored") | (place > F.col("stored")))
+        is_newer = F.isnull("stored") | (place > F.col("stored"))
+        self.table.upsert(latest.join(stored, "customer_id", "left").where(is_newer))
 
 
 def load_request_bodies(bodies: DataFrame, accepted_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:

@@ -32,7 +32,13 @@ class DriftOutcome:
 
 
 def run_daily_training(
-    workspace: Workspace, source: str | DataFrame, train_path: str, test_path: str, *, run_key: str | None = None, **rules
+    workspace: Workspace,
+    source: str | DataFrame,
+    train_path: str,
+    test_path: str,
+    *,
+    run_key: str | None = None,
+    **rules,
 ) -> NewModel:
     """From raw customers, such as a folder of CSV exports, to a registered model. ``rules`` go to the feature job."""
     features = run_feature_job(workspace, source, train_path, test_path, run_key=run_key, **rules)

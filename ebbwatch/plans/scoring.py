@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.models import CLASSIFIER_NAME, Model
-from ebbwatch.operators.requests import answer
+from ebbwatch.operators.requests import answer_with
 from ebbwatch.operators.reshaping import once
 from ebbwatch.runtime import materialize, side_by_side
 from ebbwatch.sources.artifacts import production_model
@@ -31,9 +31,8 @@ def run_batch_predict(
 ) -> DataFrame:
     """Answer encoded requests, each once, into ``predictions`` and ``quarantine`` below the output path."""
     model = production_model(versions, model_name)
-    answers = answer(requests.withColumns(model.classifier.columns()), model.classifier.width)
-    stamped = materialize(answers.distinct()).withColumns(model.stamp())
-    return write_answers(stamped, f"{output_path}/predictions", f"{output_path}/quarantine")
+    answers = materialize(answer_with(model.classifier, requests).distinct()).withColumns(model.stamp())
+    return write_answers(answers, f"{output_path}/predictions", f"{output_path}/quarantine")
 
 
 def run_customer_scoring(

@@ -40,12 +40,14 @@ def _aligned(baseline: str, current: str, key: str, bounds: str) -> str:
             count(*) FILTER (is_new AND NOT below AND NOT above) AS n_current,
             n_baseline / nullif(sum(n_baseline) OVER w, 0) AS baseline_share,
             n_current / nullif(sum(n_current) OVER w, 0) AS current_share,
-            sum(count(*) FILTER (below)) OVER w::BIGINT AS n_below, sum(count(*) FILTER (above)) OVER w::BIGINT AS n_above
+            sum(count(*) FILTER (below)) OVER w::BIGINT AS n_below,
+            sum(count(*) FILTER (above)) OVER w::BIGINT AS n_above
         FROM (FROM bounds, {TEN_BINS}) LEFT JOIN placed USING ({key}, bin)
         GROUP BY {key}, bin WINDOW w AS (PARTITION BY {key}))"""
 
 
-DRIFT_JOB = f"SELECT slot, psi, n_outside, max(psi) OVER () AS overall_psi FROM {drift(_TRAIN_SLOTS, _TEST_SLOTS, 'slot')}"
+DRIFT_JOB = f"""
+    SELECT slot, psi, n_outside, max(psi) OVER () AS overall_psi FROM {drift(_TRAIN_SLOTS, _TEST_SLOTS, "slot")}"""
 
 BASELINE_HISTOGRAM = f"""
     WITH bins AS (
@@ -83,7 +85,8 @@ TENURE_BAND_DRIFT = f"""
     GROUP BY week_start, n_inside, n_outside"""
 
 CATEGORY_DRIFT = f"""
-    WITH both_sides AS (SELECT *, false AS is_new FROM subscribers UNION ALL BY NAME SELECT *, true AS is_new FROM {RECORDS}),
+    WITH both_sides AS (
+        SELECT *, false AS is_new FROM subscribers UNION ALL BY NAME SELECT *, true AS is_new FROM {RECORDS}),
     bins AS (
         SELECT column_name, count(*) FILTER (NOT is_new) AS e, count(*) FILTER (is_new) AS a,
             e / nullif(sum(e) OVER w, 0) AS old_share, a / nullif(sum(a) OVER w, 0) AS new_share
@@ -102,7 +105,8 @@ ROLLING_DRIFT = f"""
             count(*) FILTER (days_later > 0) AS e, count(*) FILTER (days_later = 0) AS a
         FROM {numbers(RECORDS)} JOIN {_NUMERIC_BOUNDS} USING (column_name), range(8) offsets(days_later)
         WHERE change_date IS NOT NULL GROUP BY ALL),
-    totals AS (SELECT day, column_name, sum(e)::BIGINT AS n_baseline, sum(a)::BIGINT AS n_current FROM bins GROUP BY ALL)
+    totals AS (
+        SELECT day, column_name, sum(e)::BIGINT AS n_baseline, sum(a)::BIGINT AS n_current FROM bins GROUP BY ALL)
     SELECT day AS change_date, column_name, n_baseline, n_current,
         {psi_sum("e / n_baseline", "a / n_current")} AS psi, psi > 0.2 AS drifted
     FROM bins JOIN totals USING (day, column_name) WHERE n_baseline > 0 AND n_current > 0
@@ -111,7 +115,8 @@ ROLLING_DRIFT = f"""
 _FEED_SLOTS = slot_values(f"(SELECT week_start, vector FROM {RECORDS} JOIN {encoded(RECORDS)} USING (id))")
 
 FEED_DRIFT_CHECK = f"""
-    SELECT g AS week_start, slot, n_current, psi, if(max(psi) OVER (PARTITION BY g) > 0.2, 'retrain', 'stop') AS decision
+    SELECT g AS week_start, slot, n_current, psi,
+        if(max(psi) OVER (PARTITION BY g) > 0.2, 'retrain', 'stop') AS decision
     FROM {drift(_TRAIN_SLOTS, _FEED_SLOTS, "slot", "week_start")}"""
 
 SCORE_DRIFT = f"""

@@ -24,6 +24,10 @@ from ebbwatch.sources.tables import read_table
 MIN_STANDARD_ERRORS = 2
 
 
+def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "model_versions").where(F.col("model_name") == CLASSIFIER_NAME)
+
+
 def _scored(spark: SparkSession, data_dir: str, split: str = "test") -> DataFrame:
     return served_model(spark, data_dir).classifier.score_stored(labelled(vectors(spark, data_dir, split)))
 
@@ -64,8 +68,8 @@ def version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = labelled_rows(read_table(spark, data_dir, "subscribers"))
     if customers.isEmpty():
         raise InputError("no customer row is both complete and labelled")
-    models = loadable_models(read_table(spark, data_dir, "model_versions").where(F.col("model_name") == CLASSIFIER_NAME))
-    measured = curves.quality(score_with_each(customers, models, ["positive"]), ["version"])
+    models = loadable_models(_versions(spark, data_dir))
+    measured = curves.quality(score_with_each(customers, models), ["version"])
     # One row per version is left, and all share one n.
     place = F.row_number().over(Window.partitionBy("n").orderBy(F.desc("auc"), F.desc("version")))
     return measured.select("version", "n", "auc", "pr", "log_loss", place.alias("place"))
@@ -90,14 +94,13 @@ def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     ``gain`` is the mean fall in log loss. Both models score the same records, so its standard error comes from
     the paired differences, and a customer counts once, so that no frequent sender decides the result.
     """
-    versions = read_table(spark, data_dir, "model_versions").where(F.col("model_name") == CLASSIFIER_NAME)
-    candidates = loadable_models(versions.where(F.col("tags")[STAGE_TAG] == STAGING))
+    candidates = loadable_models(_versions(spark, data_dir).where(F.col("tags")[STAGE_TAG] == STAGING))
     known = labelled_rows(dated_feed(spark, data_dir).where("customer_id IS NOT NULL"))
     latest = first_rows(known, ["customer_id"], [F.desc("changed_at"), F.desc("record_id")])
     served = served_model(spark, data_dir).score_complete(latest)
     served = materialize(served.select(*CUSTOMER.attributes, "positive", log_loss().alias("served_loss")))
     gain = F.col("served_loss") - log_loss()
-    compared = score_with_each(served, candidates, ["positive", "served_loss"]).groupBy("version")
+    compared = score_with_each(served, candidates).groupBy("version")
     gains = compared.agg(
         F.count("*").alias("n"),
         F.avg(gain).alias("gain"),

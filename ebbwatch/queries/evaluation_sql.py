@@ -18,7 +18,8 @@ ROC_PR_CURVE = f"""
     FROM points"""
 
 THRESHOLD_CONFUSION = f"""
-    SELECT threshold_pct, count(*) FILTER (flagged AND positive) AS tp, count(*) FILTER (flagged AND NOT positive) AS fp,
+    SELECT threshold_pct,
+        count(*) FILTER (flagged AND positive) AS tp, count(*) FILTER (flagged AND NOT positive) AS fp,
         count(*) FILTER (NOT flagged AND positive) AS fn, count(*) FILTER (NOT flagged AND NOT positive) AS tn,
         tp / nullif(tp + fp, 0) AS ppv, tp / nullif(tp + fn, 0) AS tpr, 2 * tp / nullif(2 * tp + fp + fn, 0) AS f1
     FROM (SELECT range::INT AS threshold_pct, positive, probability > range / 100 AS flagged

@@ -38,7 +38,8 @@ def feature_rows(customers: str) -> str:
                 list(category ORDER BY category_index) AS categories, NULL AS mean, NULL AS stddev
             FROM {_vocabulary("train", CATEGORICALS)} GROUP BY column_name
             UNION ALL
-            SELECT column_name, 'numeric', NULL, avg(x), {_deviation("x")} FROM {numbers("train")} GROUP BY column_name),
+            SELECT column_name, 'numeric', NULL, avg(x), {_deviation("x")}
+            FROM {numbers("train")} GROUP BY column_name),
         model AS (
             SELECT '' AS model_name, 0 AS version,
                 {{'encoder': list(fitted ORDER BY list_position({CATEGORICALS + NUMERICS}, column_name))}} AS artifact

@@ -56,7 +56,8 @@ def production_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every promotion, rollback and withdrawal: the instants at which retagging changed what serving would pick."""
-    return stages.pick_changes(read_table(spark, data_dir, "model_versions"), read_table(spark, data_dir, "stage_events"))
+    versions, events = (read_table(spark, data_dir, name) for name in ("model_versions", "stage_events"))
+    return stages.pick_changes(versions, events)
 
 
 def model_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,11 +21,12 @@ def _typed(header: str, dtype: str) -> str:
     return finite_decimal(text) if dtype == "double" else text
 
 
+_COLUMNS = [f"{_typed(header, dtype)} AS {name}" for name, header, dtype in CUSTOMER_COLUMNS]
+_NAMED_ONCE = [f"len(list_filter(names, lambda n: n = '{column.header}')) = 1" for column in CUSTOMER_COLUMNS]
+
 CSV_INGEST = f"""
     WITH {_SPLIT_LINES}
-    SELECT file_id, line_no, {", ".join(f"{_typed(header, dtype)} AS {name}" for name, header, dtype in CUSTOMER_COLUMNS)}
-    FROM data_lines
-    WHERE {" AND ".join(f"len(list_filter(names, lambda n: n = '{column.header}')) = 1" for column in CUSTOMER_COLUMNS)}"""
+    SELECT file_id, line_no, {", ".join(_COLUMNS)} FROM data_lines WHERE {" AND ".join(_NAMED_ONCE)}"""
 
 CSV_SCHEMA_ROLES = f"""
     WITH {_SPLIT_LINES},
@@ -55,7 +56,8 @@ INPUT_VALIDATION_REPORT = f"""
             WHEN 'churn' THEN churn NOT IN ('Yes', 'No')
             WHEN 'customer_id' THEN count(*) OVER (PARTITION BY column_name, category) > 1 ELSE false END AS invalid
         FROM {categories(CUSTOMERS, list(COLUMN_NAMES))})
-    SELECT column_name, count(*) AS n_rows, count(*) - count(category) AS n_null, count(*) FILTER (invalid) AS n_invalid,
+    SELECT column_name, count(*) AS n_rows, count(*) - count(category) AS n_null,
+        count(*) FILTER (invalid) AS n_invalid,
         CASE WHEN column_name NOT IN ('tenure', 'monthly_charges', 'total_charges')
             THEN count(DISTINCT category) END AS n_distinct,
         min(row_id) FILTER (invalid OR category IS NULL) AS first_bad_row
@@ -94,4 +96,5 @@ SUBSCRIBER_UPSERT = f"""
     SELECT {", ".join(COLUMN_NAMES)}, changed_at
     FROM (FROM subscriber_feed WHERE changed_at IS NOT NULL UNION ALL BY NAME FROM subscribers)
     WHERE customer_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC NULLS LAST, record_id DESC, row_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY changed_at DESC NULLS LAST, record_id DESC, row_id DESC) = 1"""

@@ -109,7 +109,8 @@ def effects(rows: str) -> str:
         WITH weights AS (
             SELECT generate_subscripts(artifact.coefficients, 1) - 1 AS slot, unnest(artifact.coefficients) AS weight,
                 unnest(flatten(list_transform(artifact.encoder,
-                    lambda e: repeat([e.column_name], if(e.kind = 'one_hot', len(e.categories) - 1, 1))))) AS column_name
+                    lambda e: repeat([e.column_name], if(e.kind = 'one_hot', len(e.categories) - 1, 1))
+                ))) AS column_name
             FROM {SERVED}),
         means AS (SELECT slot, avg(x) AS mean FROM {slot_values(dense("train_vectors"))} GROUP BY slot)
         SELECT id, column_name, sum(weight * (x - mean)) AS effect
@@ -173,7 +174,8 @@ def drift(baseline: str, current: str, keys: str, group: str = "0") -> str:
     return f"""(
         WITH old_values AS (FROM {baseline}), new_values AS MATERIALIZED (FROM {current}),
         bounds AS {ranges("old_values", keys)},
-        old_bins AS (SELECT {keys}, {BIN} AS bin, count(*) AS e FROM old_values JOIN bounds USING ({keys}) GROUP BY ALL),
+        old_bins AS (
+            SELECT {keys}, {BIN} AS bin, count(*) AS e FROM old_values JOIN bounds USING ({keys}) GROUP BY ALL),
         new_bins AS (
             SELECT {keys}, {group} AS g, {BIN} AS bin, count(*) AS a, count(*) FILTER (x < lo OR x > hi) AS outside
             FROM new_values JOIN bounds USING ({keys}) WHERE g IS NOT NULL GROUP BY {keys}, g, bin),
@@ -199,7 +201,8 @@ def pick(name: str, happened: str) -> str:
 LOADS = f"""(
     SELECT l.*, m.version, m.artifact.intercept, m.artifact.coefficients
     FROM (SELECT *, {pick("'churn_log_reg'", "e.changed_at <= s.tried_at")} AS wanted FROM server_loads s) l
-    LEFT JOIN (FROM model_versions WHERE model_name = 'churn_log_reg' AND artifact IS NOT NULL) m ON m.version = wanted)"""
+    LEFT JOIN (FROM model_versions WHERE model_name = 'churn_log_reg' AND artifact IS NOT NULL) m
+        ON m.version = wanted)"""
 
 
 def last_member(bodies: str, key: str, non_finite: bool = False) -> str:

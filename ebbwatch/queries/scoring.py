@@ -13,7 +13,7 @@ from ebbwatch.operators.cleaning import complete_rows
 from ebbwatch.operators.models import CLASSIFIER_NAME
 from ebbwatch.operators.ordering import first_rows, top_rows
 from ebbwatch.operators.requests import accepted_rows
-from ebbwatch.operators.reshaping import once
+from ebbwatch.operators.reshaping import filter_computed, once
 from ebbwatch.plans.scoring import DailyScores, run_batch_predict, run_customer_scoring
 from ebbwatch.queries.inputs import served_model, vectors
 from ebbwatch.runtime import local_table, scratch_folder
@@ -96,13 +96,13 @@ def rollback_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each customer row predicted to leave, the three attributes that raise its risk most: what a call should address.
+    """What a retention call should address: the three attributes that raise each predicted leaver's risk most.
 
     ``effect`` is what the attribute adds to the margin, compared with the average training row.
     """
     model = served_model(spark, data_dir)
     reasons = strongest(effects(model, vectors(spark, data_dir, "train")), N_REASONS)
     encoded = model.encoder.transform(complete_rows(read_table(spark, data_dir, "subscribers")))
-    at_risk = model.classifier.score(encoded).withColumn("reasons", F.when(F.col("margin") > 0, reasons))
-    listed = at_risk.select("row_id", "customer_id", "probability", F.posexplode("reasons").alias("place", "reason"))
+    at_risk = filter_computed(model.classifier.score(encoded), "margin > 0")
+    listed = at_risk.select("row_id", "customer_id", "probability", F.posexplode(reasons).alias("place", "reason"))
     return listed.select("row_id", (F.col("place") + 1).alias("place"), "customer_id", "probability", "reason.*")

@@ -38,7 +38,8 @@ def stream_customer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, rejections and predicted churn per hour, kept current from the request stream."""
-    return _caught_up(HourlyPredictions(spark, scratch_folder(spark, "hourly"), served_model(spark, data_dir)), data_dir)
+    model = served_model(spark, data_dir)
+    return _caught_up(HourlyPredictions(spark, scratch_folder(spark, "hourly"), model), data_dir)
 
 
 def stream_encoder_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ def weekly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five fits, each tested on the fifth of the customers that it left out, to show how much one split's score is luck.
+    """Five fits, each tested on the customers that it left out, to show how much of one split's score is luck.
 
     All use the served model's preprocessing.
     """

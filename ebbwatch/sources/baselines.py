@@ -40,7 +40,8 @@ def decide_on_results(results: DataFrame, threshold: float = stability.DRIFT_THR
     """
     parsed, entry = F.col("_parsed"), F.col("_entry")
     text = json_text.string_value(entry["value"])
-    value = F.coalesce(json_text.number_value(entry["value"]), F.when(numbers.is_decimal(text), text.try_cast("double")))
+    quoted_number = F.when(numbers.is_decimal(text), text.try_cast("double"))
+    value = F.coalesce(json_text.number_value(entry["value"]), quoted_number)
     read = (
         results.withColumn("_parsed", json_text.parse_object(F.col("body"), non_finite=True))
         .withColumn("_entry", json_text.member(parsed, "psi"))

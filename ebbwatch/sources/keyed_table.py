@@ -45,6 +45,10 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._live())
 
+    def n_written(self) -> int:
+        """The rows that a read has to scan, replaced ones included. Parquet's footers are enough to tell."""
+        return sum(self._scan(commit).count() for commit in self._live())
+
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those with the keys in ``only``, which is read more than once."""
         live = self._live()

@@ -74,9 +74,9 @@ class ModelRegistry:
         encoder: Encoder | None = None,
         input_example: list[dict] | None = None,
     ) -> int:
-        """Save a run's model and only then list it as the next version. A run gets one version, however often it asks."""
-        own_version = F.when(F.col("run_id") == run_id, F.col("version"))
-        highest, own = self.versions().where(F.col("model_name") == name).agg(F.max("version"), F.max(own_version)).first()
+        """Save a run's model, and only then list it as the next version. Asking again gives the same version."""
+        named = self.versions().where(F.col("model_name") == name)
+        highest, own = named.agg(F.max("version"), F.max(F.when(F.col("run_id") == run_id, F.col("version")))).first()
         if own is not None:
             return own
         version = (highest or 0) + 1

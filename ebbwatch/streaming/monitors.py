@@ -22,7 +22,7 @@ from ebbwatch.operators.histograms import pooled_counts
 from ebbwatch.operators.models import PREPROCESSING_NAME, Model
 from ebbwatch.operators.ordering import top_rows
 from ebbwatch.operators.profiles import PROFILE_KEYS, merge_profiles, profile, sample_deviation, vocabularies
-from ebbwatch.operators.requests import answer, traffic_counts
+from ebbwatch.operators.requests import answer_with, traffic_counts
 from ebbwatch.runtime import materialize
 from ebbwatch.sources.artifacts import save_model
 from ebbwatch.sources.baselines import load_baseline, save_baseline
@@ -133,7 +133,7 @@ class HourlyPredictions(Monitor):
         self.classifier = model.classifier
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        answers = answer(batch.withColumns(self.classifier.columns()), self.classifier.width)
+        answers = answer_with(self.classifier, batch)
         return answers.select("request_id", "received_at", "position", "probability", "prediction")
 
     def summarise(self, records: DataFrame) -> DataFrame:

@@ -132,9 +132,10 @@ class RetrainingLoop:
         slots = baseline.compare(records).select("n", "psi").collect()
         n_records = max((slot.n for slot in slots), default=0)
         psi = max((slot.psi for slot in slots if slot.psi is not None), default=None)
-        review = {"week_start": week, "n_records": n_records, "psi": psi, "decision": "too_little_data", "promoted": False}
+        review = {"week_start": week, "n_records": n_records, "psi": psi, "promoted": False}
+        too_little_data = review | {"decision": "too_little_data"}, baseline
         if psi is None or n_records < MIN_WEEK_RECORDS:
-            return review, baseline
+            return too_little_data
         if psi <= self.threshold:
             return review | {"decision": "stop"}, baseline
         try:
@@ -144,7 +145,7 @@ class RetrainingLoop:
                 lambda: Baseline.fit(records, self.encoder.width),
             )
         except InputError:
-            return review, baseline
+            return too_little_data
         save_baseline(self.spark, baseline, self._baseline_path(week))
         return review | vars(trial) | {"decision": "retrain", "promoted": trial.new_loss < trial.old_loss}, baseline
 
@@ -171,7 +172,8 @@ class RetrainingLoop:
 
         replaced = dict(self.reviews.read().where("promoted").select("week_start", "old_version").collect())
         versions = self.registry.versions().where(F.col("model_name") == self.model_name)
-        retired = {model.version: model for model in loadable_models(versions.where(F.col("version").isin(*replaced.values())))}
+        versions = versions.where(F.col("version").isin(list(replaced.values())))
+        retired = {model.version: model for model in loadable_models(versions)}
         in_force = weights(self.served.refresh())
         for week in sorted(replaced, reverse=True):
             before_swap = F.to_date("received_at") < week + timedelta(weeks=1)

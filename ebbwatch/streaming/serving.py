@@ -18,7 +18,7 @@ from ebbwatch.errors import ModelUnavailable
 from ebbwatch.functions.times import utc_now
 from ebbwatch.operators.joins import as_of_join
 from ebbwatch.operators.models import CLASSIFIER_NAME, PRODUCTION, Model
-from ebbwatch.operators.requests import answer
+from ebbwatch.operators.requests import answer, answer_with
 from ebbwatch.operators.stages import held_models, load_outcomes
 from ebbwatch.plans.scoring import write_answers
 from ebbwatch.runtime import materialize
@@ -37,7 +37,8 @@ ANSWER_SCHEMA = (
 
 def stamped(answers: DataFrame) -> DataFrame:
     """Add stage and time to answers that each carry their own ``model_version``."""
-    return answers.withColumns({"model_stage": F.when(F.isnotnull("model_version"), PRODUCTION), "scored_at": utc_now()})
+    stage = F.when(F.isnotnull("model_version"), PRODUCTION)
+    return answers.withColumns({"model_stage": stage, "scored_at": utc_now()})
 
 
 class ServedModel:
@@ -55,7 +56,7 @@ class ServedModel:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         model = self.refresh()
-        return answer(requests.withColumns(model.classifier.columns()), model.classifier.width).withColumns(model.stamp())
+        return answer_with(model.classifier, requests).withColumns(model.stamp())
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,8 @@ class RequestScoring:
         deliveries = Deliveries(self.spark, self.path, "request_id", "received_at")
 
         def write(answers: DataFrame, batch_id: int) -> None:
-            write_answers(answers, *(f"{self.path}/{name}/batch_id={batch_id}" for name in ("predictions", "quarantine")))
+            folder = f"batch_id={batch_id}"
+            write_answers(answers, f"{self.path}/predictions/{folder}", f"{self.path}/quarantine/{folder}")
 
         def handle(requests: DataFrame, batch_id: int) -> None:
             deliveries.pass_on_new(answer_batch(requests), batch_id, write)

@@ -18,14 +18,15 @@ from pyspark.sql.types import StructType
 from ebbwatch.customers import CUSTOMER, CUSTOMER_COLUMNS
 from ebbwatch.sources.tables import SCHEMAS
 
-VECTORS = "row_id bigint, features struct<type tinyint, size int, indices array<int>, values array<double>>, churn double"
+VECTOR = "struct<type tinyint, size int, indices array<int>, values array<double>>"
+VECTORS = f"row_id bigint, features {VECTOR}, churn double"
 START = datetime(2025, 3, 3)
 
 CATEGORIES = {
     "payment_method": ["card", "invoice, paper", 'the "usual"'],
     "contract": ["monthly", "annual", "Monthly"],
     "internet_service": ["fibre", "dsl"],
-    "area": ["North", "North ", "Ésk", "Ésk", "\U0001f3d4", "Ａ"],
+    "area": ["North", "North ", "Ésk", "E\u0301sk", "\U0001f3d4", "\uff21"],
     "senior": [0, 1],
     "household": ["single", "", " "],
     "phone_lines": [2, 10, -1],
@@ -51,7 +52,8 @@ ODD_BODIES = [
     *['{"features": [[123456789012345678901234567890]], "a": {"b": 1, "b": 2}}', '{"features": [[1]], "a": "open'],
 ]
 ODD_RESULTS = [
-    *[None, "", "0.5", "null", "[]", '[{"psi": 1}]', "{}", '{"PSI": 1}', '{"a": {"psi": 1}}', '{"psi": 1', '{"psi": 1} x'],
+    *[None, "", "0.5", "null", "[]", '[{"psi": 1}]', "{}", '{"PSI": 1}', '{"a": {"psi": 1}}'],
+    *['{"psi": 1', '{"psi": 1} x'],
     *['{"psi": 0.2}', '{"psi": 0.2001}', '{\n"psi": 3e-1\n}\n', '{"psi": 1}', '{"psi": -1}', '{"psi": 1,}'],
     *['{"psi": NaN}', '{"psi": Infinity}', '{"psi": -Infinity}', '{"psi": +Infinity}', '{"psi": -INF}', '{"psi": nan}'],
     *['{"psi": "NaN"}', '{"psi": "Infinity"}', '{"psi": " .5 "}', '{"psi": "1d"}', '{"psi": ""}', '{"psi": null}'],
@@ -82,7 +84,8 @@ def customer(rng, shift=0.0, dirt=0.015):
     row["total_charges"] = rng.choice(ODD_AMOUNTS) if rng.random() < 8 * dirt else f"{rng.uniform(0, 2000):.2f}"
     risk = 0.03 * row["monthly_charges"] - 0.02 * row["tenure"] + (row["contract"] == "monthly") - 2
     row["churn"] = "Yes" if rng.random() < 1 / (1 + math.exp(-risk)) else "No"
-    odd = {"handset": f"one-off {rng.random()}", "churn": "yes", "monthly_charges": rng.choice([math.nan, -math.inf, -0.0])}
+    odd_charge = rng.choice([math.nan, -math.inf, -0.0])
+    odd = {"handset": f"one-off {rng.random()}", "churn": "yes", "monthly_charges": odd_charge}
     row |= {name: value for name, value in odd.items() if rng.random() < 3 * dirt}
     return {name: None if rng.random() < dirt else value for name, value in row.items()}
 
@@ -162,7 +165,7 @@ def versions(rng):
         ("untagged", 1, {}, artifact(rng)),
     ]
     return [
-        {"model_name": name, "version": n, "run_id": n if n > 1 else None, "created_at": START, "tags": tags, "artifact": saved}
+        dict(model_name=name, version=n, run_id=n if n > 1 else None, created_at=START, tags=tags, artifact=saved)
         for name, n, tags, saved in listed
     ]
 
@@ -172,14 +175,15 @@ def stage_events(rng):
         name = rng.choice(["churn_log_reg"] * 6 + ["Churn_Log_Reg", "untagged", "unknown"])
         stage = rng.choice(["Production", "Production", "Archived", "Archived", "Production ", None])
         version = rng.choice([1, 2, 9, 10, 10, 13, 77])
-        return {"event_id": event_id, "changed_at": some_time(rng), "model_name": name, "version": version, "stage": stage}
+        return dict(event_id=event_id, changed_at=some_time(rng), model_name=name, version=version, stage=stage)
 
     return with_redeliveries(rng, [event(event_id) for event_id in range(70)])
 
 
 def server_loads(rng):
+    causes = ["startup", "refresh"]
     return [
-        {"load_id": i, "tried_at": some_time(rng), "server_id": rng.randrange(1, 6), "cause": rng.choice(["startup", "refresh"])}
+        {"load_id": i, "tried_at": some_time(rng), "server_id": rng.randrange(1, 6), "cause": rng.choice(causes)}
         for i in range(70)
     ]
 
@@ -187,7 +191,8 @@ def server_loads(rng):
 def run_reports(rng):
     def metric():
         value = rng.choice([0.7, 0.8, 0.8, math.nan, math.inf, rng.random()])
-        return {"name": rng.choice(["auc", "auc", "pr", "AUC"]), "value": value, "logged_at": rng.choice([START, some_time(rng)])}
+        name = rng.choice(["auc", "auc", "pr", "AUC"])
+        return {"name": name, "value": value, "logged_at": rng.choice([START, some_time(rng)])}
 
     def report(run_id):
         params = {key: rng.choice(["0", "0.0", "", None]) for key in rng.sample(["tol", "Tol", ""], rng.randrange(4))}
@@ -228,7 +233,8 @@ def export_file(rng, headers, n_rows, quoting=csv.QUOTE_MINIMAL, dirt=0.25):
         if rng.random() < dirt:
             row["tenure"] = rng.choice([" 7 ", "+7", "7.0", "seven", "2147483648", "1e1", " "])
         line = csv_line([row[names[h]] if h in names else rng.choice(extras.get(h, ["x"])) for h in headers], quoting)
-        damaged = ["", " ", lines[0], line[: len(line) // 2], line + ",", line + '"', '"' + line, 'a"b' + line, '"a"b' + line]
+        misquoted = [line + '"', '"' + line, 'a"b' + line, '"a"b' + line]
+        damaged = ["", " ", lines[0], line[: len(line) // 2], line + ",", *misquoted]
         lines.append(rng.choice(damaged) if rng.random() < dirt else line)
     return lines
 
@@ -241,12 +247,16 @@ def export_lines(rng):
         export_file(rng, ["int", "bigint", *headers, "double", "string", "empty", "", 'a,"b"', "int"], 80),
         export_file(rng, headers[1:], 5),
         export_file(rng, [*headers, "Churn"], 5),
-        export_file(rng, ["﻿" + headers[0], *headers[1:]], 5),
+        export_file(rng, ["\ufeff" + headers[0], *headers[1:]], 5),
         export_file(rng, headers, 0),
         ['"broken,header', "1,2"],
         export_file(rng, headers, 5),
     ]
-    rows = [{"file_id": i - 1, "line_no": n, "line": line} for i, file in enumerate(files) for n, line in enumerate(file, 1)]
+    rows = [
+        {"file_id": file_id, "line_no": line_no, "line": line}
+        for file_id, file in enumerate(files, -1)
+        for line_no, line in enumerate(file, 1)
+    ]
     lost = {(7, 1), (-1, 5), (-1, 6)}
     return rng.sample([row for row in rows if (row["file_id"], row["line_no"]) not in lost], len(rows) - len(lost))
 

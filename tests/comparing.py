@@ -24,7 +24,7 @@ def _in_order(table):
 def assert_same_rows(result, expected):
     """Equal names, types and rows in any order; doubles may differ by rounding."""
     actual = result if isinstance(result, pa.Table) else result.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:

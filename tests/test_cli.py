@@ -24,7 +24,8 @@ def run(spark, monkeypatch, capsys):
 
 def test_from_a_csv_with_other_columns_to_scores(run, tmp_path):
     rng = random.Random(12)
-    lines = ["customerID,Paperless.Billing,Loyalty Tier,tenure,InternetService,Contract,PaymentMethod,MonthlyCharges,TotalCharges,Churn"]
+    known = "tenure,InternetService,Contract,PaymentMethod,MonthlyCharges,TotalCharges,Churn"
+    lines = [f"customerID,Paperless.Billing,Loyalty Tier,{known}"]
     for number in range(400):
         contract, tenure = rng.choice(["monthly", "annual"]), rng.randrange(40)
         churn = "Yes" if rng.random() < (0.7 if contract == "monthly" else 0.1) else "No"
@@ -47,9 +48,11 @@ def test_from_a_csv_with_other_columns_to_scores(run, tmp_path):
 def test_commands_on_the_operators_tables(spark, run, workspace, awkward_dir, tmp_path):
     workspace.registry.adopt(read_table(spark, awkward_dir, "model_versions"))
     options = f"--workspace {workspace.root}"
-    assert set(run(f"predict {awkward_dir}/predict_requests.parquet {tmp_path}/answers {options}")) == {"ok", "rejected"}
+    statuses = run(f"predict {awkward_dir}/predict_requests.parquet {tmp_path}/answers {options}")
+    assert set(statuses) == {"ok", "rejected"}
     assert run(f"encode {awkward_dir}/subscriber_feed.parquet {tmp_path}/new {options}")["n_encoded"] > 0
-    assert run(f"drift {awkward_dir}/train_vectors.parquet {tmp_path}/new/features {tmp_path}/psi.json {options}")["psi"] > 0
+    drift = run(f"drift {awkward_dir}/train_vectors.parquet {tmp_path}/new/features {tmp_path}/psi.json {options}")
+    assert run(f"decide {tmp_path}/psi.json") == {"status": "ok", "psi": drift["psi"], "decision": "retrain"}
     assert run(f"query best_runs {awkward_dir} --to {tmp_path}/best")["n_rows"] > 0
     run(f"stream-hourly {awkward_dir}/predict_requests.parquet {tmp_path}/hourly {options}")
     assert (tmp_path / "hourly" / "table").is_dir()

@@ -27,7 +27,8 @@ def test_areas_equal_mllibs_without_binning(spark):
         BinaryClassificationEvaluator(rawPredictionCol="margin", metricName=name, numBins=0)
         for name in ("areaUnderROC", "areaUnderPR")
     ]
-    assert list(quality(rows).select("auc", "pr").first()) == approx([evaluator.evaluate(rows) for evaluator in evaluators])
+    row = quality(rows).first()
+    assert [row.auc, row.pr] == approx([evaluator.evaluate(rows) for evaluator in evaluators])
 
 
 @pytest.mark.parametrize("measure", [quality, approximate_areas])
@@ -62,4 +63,5 @@ def test_rates_without_positives_are_null(spark):
     rows = scored(spark, [-3, -4, -5], [0, 0, 0]).selectExpr("*", "1 / (1 + exp(-margin)) AS probability")
     assert {(row.tpr, row.ppv) for row in curve(rows).collect()} == {(None, 0)}
     assert {(row.tn, row.ppv, row.tpr, row.f1) for row in confusion(rows).collect()} == {(3, None, None, None)}
-    assert {(row.decile, row.lift, row.captured) for row in deciles(rows, "id").collect()} == {(d, None, None) for d in (1, 4, 7)}
+    tenths = deciles(rows, "id").collect()
+    assert {(row.decile, row.lift, row.captured) for row in tenths} == {(decile, None, None) for decile in (1, 4, 7)}

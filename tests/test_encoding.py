@@ -29,9 +29,10 @@ def vectors(rows):
 
 def test_vectors_equal_those_of_the_mllib_transformers(customers):
     rows = complete_rows(customers).withColumn("total_charges", F.col("total_charges").cast("double"))
+    indices = [f"{name}_no" for name in CUSTOMER.categoricals]
     blocks = [f"{name}_hot" for name in CUSTOMER.one_hot]
     stages = [
-        StringIndexer(inputCols=list(CUSTOMER.categoricals), outputCols=[f"{name}_no" for name in CUSTOMER.categoricals]),
+        StringIndexer(inputCols=list(CUSTOMER.categoricals), outputCols=indices),
         OneHotEncoder(inputCols=[f"{name}_no" for name in CUSTOMER.one_hot], outputCols=blocks),
         VectorAssembler(inputCols=list(CUSTOMER.numeric), outputCol="numbers"),
         StandardScaler(inputCol="numbers", outputCol="z", withMean=True),
@@ -62,16 +63,16 @@ def test_ties_constants_and_single_categories(spark):
     encoder = Encoder.fit(rows, spec)
     assert [entry.categories for entry in encoder.categoricals] == [("d", "a", "b", "c"), ("x",), ("10", "2")]
     assert encoder.slot_names == ["letter=d", "letter=a", "letter=b", "a.number", "rising", "flat"]
-    assert encoder.transform(rows).where("letter = 'c'").first().features == pytest.approx([0, 0, 0, 1, (7 / 8) ** 0.5, 0])
+    rarest = encoder.transform(rows).where("letter = 'c'").first()
+    assert rarest.features == pytest.approx([0, 0, 0, 1, (7 / 8) ** 0.5, 0])
 
 
 def test_test_rows_and_partitioning_leave_the_fit_alone(customers):
     preparation = Preparation()
     fitted = preparation.fit(customers)
     is_test = split_by_customer("customer_id") == "test"
-    changed = customers.withColumns(
-        {"area": F.when(is_test, "moved").otherwise(F.col("area")), "tenure": F.col("tenure") + is_test.cast("int") * 500}
-    )
+    changed = customers.withColumn("area", F.when(is_test, "moved").otherwise(F.col("area")))
+    changed = changed.withColumn("tenure", F.col("tenure") + is_test.cast("int") * 500)
     for before, after in zip(fitted.entries, preparation.fit(changed.repartition(7)).entries):
         assert after == replace(before, mean=pytest.approx(before.mean), stddev=pytest.approx(before.stddev))
 

@@ -29,7 +29,8 @@ def test_vocabulary_growth_is_within_five_percent(spark, any_dir):
         any_dir,
         f"""WITH v AS {values}
             SELECT week_start, column_name, count(*), count(DISTINCT category), (
-                SELECT count(DISTINCT category) FROM v e WHERE e.column_name = v.column_name AND e.week_start <= v.week_start)
+                SELECT count(DISTINCT category) FROM v e
+                WHERE e.column_name = v.column_name AND e.week_start <= v.week_start)
             FROM v GROUP BY week_start, column_name ORDER BY ALL""",
     )
     rows = sorted(features.vocabulary_growth_approx(spark, any_dir).collect())
@@ -53,7 +54,8 @@ def test_quantile_drift_counts_exactly_between_nearly_right_deciles(spark, any_d
     result = drift.quantile_drift_approx(spark, any_dir).orderBy("bin").collect()
     for name in NUMERICS:
         rows = [row for row in result if row.column_name == name]
-        old, new = (duck(any_dir, f"SELECT x_{name} FROM {side}")[0].drop_null().to_numpy() for side in (CUSTOMERS, RECORDS))
+        sides = (duck(any_dir, f"SELECT x_{name} FROM {side}")[0] for side in (CUSTOMERS, RECORDS))
+        old, new = (side.drop_null().to_numpy() for side in sides)
         first, *edges = [row.lower_edge for row in rows]
         assert first is None and len(edges) == 9 and edges == sorted(edges)
         for decile, edge in enumerate(edges, 1):

@@ -124,7 +124,8 @@ def check_backtest(spark, folder):
     assert result
     for week in set(records["week_start"].drop_null().to_pylist()):
         known = (pc.field("change_date") < week) & (pc.field("published_at").cast("date32") < week)
-        train, (features, labels) = examples(records.filter(known)), examples(records.filter(pc.field("week_start") == week))
+        train = examples(records.filter(known))
+        features, labels = examples(records.filter(pc.field("week_start") == week))
         if len(set(train[1])) < 2 or len(set(labels)) < 2:
             continue
         row, weights = result.pop(week), brute.best_weights(*train)

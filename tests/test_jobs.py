@@ -53,6 +53,10 @@ def recorded(workspace):
     return sorted(map(tuple, workspace.runs.reports().select("experiment", "status").collect()))
 
 
+def reasons(quarantine):
+    return {row.reason for row in quarantine.collect()}
+
+
 def files_in(*folders):
     return {(path, path.stat().st_mtime_ns) for folder in folders for path in Path(folder).rglob("*")}
 
@@ -64,8 +68,7 @@ def test_feature_job_accounts_for_every_row_and_saves_its_preprocessing(spark, w
     ids = [row.row_id for table in (train, test, dropped) for row in table.select("row_id").collect()]
     assert len(ids) == len(set(ids)) == result.n_input == 900
     assert train.columns == ["row_id", "features", "churn"] and train.schema["features"].dataType == VectorUDT()
-    reasons = {row.reason for row in dropped.collect()}
-    assert reasons >= {"missing area", "invalid total_charges", "invalid churn", "unseen category"}
+    assert reasons(dropped) >= {"missing area", "invalid total_charges", "invalid churn", "unseen category"}
 
     manifest = read_manifest(spark, workspace.registry.folder("feature_engineering", result.version))
     assert len(manifest["signature"]["slots"]) == result.width
@@ -83,7 +86,8 @@ def test_feature_job_fails_on_a_missing_column(spark, workspace, awkward_dir, ta
 
 
 def test_feature_job_never_overwrites_its_own_input(workspace, tables, tmp_path):
-    for paths in ((f"{tables[0]}/raw.csv", *tables), ("raw.csv", tables[0], tables[0]), ("raw.csv", str(tmp_path), "test")):
+    train, test = tables
+    for paths in ((f"{train}/raw.csv", train, test), ("raw.csv", train, train), ("raw.csv", str(tmp_path), "test")):
         with pytest.raises(InputError, match="would destroy"):
             run_feature_job(workspace, *paths)
 
@@ -91,7 +95,7 @@ def test_feature_job_never_overwrites_its_own_input(workspace, tables, tmp_path)
 def test_training_job_records_and_saves_everything(spark, workspace, stored_tables):
     result = run_training_job(workspace, *stored_tables, "spring", regParam=0.01)
     [report] = workspace.runs.reports().collect()
-    assert (report.params["regParam"], report.params["maxIter"], report.params["standardization"]) == ("0.01", "10", "True")
+    assert report.params.items() >= {"regParam": "0.01", "maxIter": "10", "standardization": "True"}.items()
     best = best_finished(workspace.runs.reports(), 1).first()
     assert (best.experiment, best.run_id, best.auc, best.pr) == ("spring", result.run_id, result.auc, result.pr)
 
@@ -110,7 +114,8 @@ def test_training_job_registers_nothing_from_unreadable_input(workspace, stored_
 
 def test_drift_job_refuses_empty_and_mismatched_tables(spark, workspace, stored_tables, tmp_path):
     baseline = read_arrays(spark, stored_tables[0])
-    for other, complaint in ((baseline.limit(0), "empty"), (baseline.withColumn("features", F.array(F.lit(1.0))), "has 1$")):
+    narrow = baseline.withColumn("features", F.array(F.lit(1.0)))
+    for other, complaint in ((baseline.limit(0), "empty"), (narrow, "has 1$")):
         other.write.mode("overwrite").parquet(f"{tmp_path}/other")
         with pytest.raises(InputError, match=complaint):
             run_drift_job(workspace, stored_tables[0], f"{tmp_path}/other", f"{tmp_path}/psi.json")
@@ -118,7 +123,7 @@ def test_drift_job_refuses_empty_and_mismatched_tables(spark, workspace, stored_
 
 
 @pytest.mark.parametrize("failed_step", [1, 2])
-def test_daily_training_from_a_csv_folder_resumes_after_a_stop(spark, workspace, tables, tmp_path, stop_once, failed_step):
+def test_daily_training_from_csv_resumes_after_a_stop(spark, workspace, tables, tmp_path, stop_once, failed_step):
     (exports := tmp_path / "exports").mkdir()
     for name, headers in (("monday.csv", HEADERS), ("tuesday.csv", HEADERS[::-1]), ("other.csv", ["a", "b"])):
         (exports / name).write_text("\n".join(export_file(random.Random(name), headers, 150)), encoding="utf-8")
@@ -135,18 +140,19 @@ def test_daily_training_from_a_csv_folder_resumes_after_a_stop(spark, workspace,
     assert [name for name, status in recorded(workspace) if status == "FINISHED"] == ["feature_engineering", "training"]
     assert workspace.registry.load("churn_log_reg", 1).encoder.width == result.features.width
     rejected = spark.read.parquet(f"{workspace.quarantine(result.features.run_id)}/lines")
-    assert {row.reason for row in rejected.collect()} == {"header lacks a column", "broken quoting", "wrong field count"}
+    assert reasons(rejected) == {"header lacks a column", "broken quoting", "wrong field count"}
 
 
 def test_without_drift_nothing_is_touched(workspace, awkward_dir, stored_tables, tmp_path):
     before, baseline = files_in(*stored_tables), stored_tables[0]
-    outcome = run_retrain_on_drift(workspace, table_path(awkward_dir, "subscribers"), baseline, baseline, f"{tmp_path}/psi.json")
+    source = table_path(awkward_dir, "subscribers")
+    outcome = run_retrain_on_drift(workspace, source, baseline, baseline, f"{tmp_path}/psi.json")
     assert (outcome.decision, outcome.new_model) == ("stop", None)
     assert json.loads((tmp_path / "psi.json").read_text()) == {"psi": 0}
     assert (files_in(*stored_tables), registered(workspace)) == (before, [])
 
 
-def test_a_retry_keeps_the_decision_although_the_baseline_is_gone(spark, workspace, awkward_dir, stored_tables, tmp_path, stop_once):
+def test_a_retry_keeps_the_drift_decision(spark, workspace, awkward_dir, stored_tables, tmp_path, stop_once):
     paths = table_path(awkward_dir, "subscribers"), *stored_tables, f"{tmp_path}/psi.json"
     stop_once(ModelRegistry, "register")
     with pytest.raises(Exception, match="on purpose"):
@@ -168,7 +174,7 @@ def test_batch_predict_stamps_answers_and_gives_reasons(spark, awkward_dir, tmp_
     stamps = spark.read.parquet(f"{tmp_path}/predictions").select("model_version", "model_stage", "scored_at")
     [(version, stage, scored_at)] = stamps.distinct().collect()
     assert (version, stage) == (10, "Production") and scored_at
-    assert {row.reason for row in spark.read.parquet(f"{tmp_path}/quarantine").collect()} == {"empty", "wrong_width", "bad_value"}
+    assert reasons(spark.read.parquet(f"{tmp_path}/quarantine")) == {"empty", "wrong_width", "bad_value"}
 
 
 def test_every_record_is_encoded_or_quarantined_once(spark, awkward_dir, tmp_path):
@@ -183,14 +189,17 @@ def test_a_file_sent_again_replaces_its_rows_and_its_rejects(spark, tmp_path):
     def load(files):
         rows = [{"file_id": i, "line_no": n, "line": line} for i in files for n, line in enumerate(files[i], 1)]
         store.load(local_table(spark, rows, SCHEMAS["export_lines"]))
-        return [dict(table.read().groupBy("file_id").count().collect()) for table in (store.customers, store.quarantine)]
+        both = store.customers.read(), store.quarantine.read()
+        return [dict(table.groupBy("file_id").count().collect()) for table in both]
 
     store, good = ExportStore(spark, str(tmp_path)), export_file(random.Random(1), HEADERS, 3, dirt=0)
     assert load({1: [*good, "cut off"], 2: good, 3: good}) == [{1: 3, 2: 3, 3: 3}, {1: 1}]
     assert load({1: good[:3], 2: good[:1]}) == [{1: 2, 3: 3}, {}]
 
 
-def test_the_feed_may_be_merged_in_pieces_twice_and_before_the_load(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("rewrite_share", [0, 100])
+def test_the_feed_may_be_merged_in_pieces_and_twice(spark, awkward_dir, tmp_path, monkeypatch, rewrite_share):
+    monkeypatch.setattr("ebbwatch.plans.ingest.REWRITE_SHARE", rewrite_share)
     customers, feed = CurrentCustomers(spark, str(tmp_path)), read_table(spark, awkward_dir, "subscriber_feed")
     customers.merge_feed(feed.where("record_id % 2 = 0"))
     customers.load(read_table(spark, awkward_dir, "subscribers"))
@@ -215,6 +224,7 @@ def test_loading_run_reports_again_adds_nothing(spark, awkward_dir, tmp_path):
     for piece in (reports.where("run_id < 120"), reports):
         history.load_metrics(piece)
         history.load_params(piece)
-    expected = reports.dropDuplicates(["run_id"]).selectExpr("sum(array_size(metrics))", "sum(cardinality(params))").first()
+    runs = reports.dropDuplicates(["run_id"])
+    expected = runs.selectExpr("sum(array_size(metrics))", "sum(cardinality(params))").first()
     assert (history.metrics.read().count(), history.params.read().count()) == tuple(expected)
     assert len({name.lower() for name in history.metrics.partitions()}) == 6

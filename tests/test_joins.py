@@ -41,9 +41,8 @@ def test_as_of_join(spark, either_way):
     changes = {(key, since): rng.choice([None, since]) for key in (1, 2) for since in rng.sample(range(5, 40), 8)}
     rows = [{"id": i, "key": rng.choice([1, 1, 2, 3]), "at": rng.randrange(45)} for i in range(300)]
     table = [{"key": key, "since": since, "value": value} for (key, since), value in changes.items()]
-    joined = as_of_join(
-        local_table(spark, rows, "id int, key int, at int"), "at", local_table(spark, table, "key int, since int, value int"), "key"
-    )
+    history = local_table(spark, table, "key int, since int, value int")
+    joined = as_of_join(local_table(spark, rows, "id int, key int, at int"), "at", history, "key")
 
     def in_force(row):
         return changes.get(max((c for c in changes if c[0] == row["key"] and c[1] <= row["at"]), default=None))
@@ -54,11 +53,12 @@ def test_as_of_join(spark, either_way):
 def test_highest_covering_span(spark, either_way):
     rng = random.Random(3)
     ticks = [0, 1, *(2**55 + offset for offset in range(-40, 40))]
-    spans = [{"key": "a", "start": t, "end": t + rng.choice([0, 1, 2, 7, 16]), "value": rng.randrange(99)} for t in ticks[::3]]
+    spans = [dict(key="a", start=t, end=t + rng.choice([0, 1, 2, 7, 16]), value=rng.randrange(99)) for t in ticks[::3]]
     spans.append({"key": "b", "start": 1, "end": END_OF_TIME, "value": 7})
     moments = local_table(spark, [{"key": key, "tick": t} for key in "abc" for t in ticks], "key string, tick bigint")
-    found = highest_covering(moments, local_table(spark, spans, "key string, start bigint, end bigint, value int"), "key", "value")
-    rows = found.collect()
+    table = local_table(spark, spans, "key string, start bigint, end bigint, value int")
+    rows = highest_covering(moments, table, "key", "value").collect()
     assert len(rows) == 3 * len(ticks)
     for key, tick, value in rows:
-        assert value == max((s["value"] for s in spans if s["key"] == key and s["start"] <= tick < s["end"]), default=None)
+        covering = [span["value"] for span in spans if span["key"] == key and span["start"] <= tick < span["end"]]
+        assert value == max(covering, default=None)

@@ -14,7 +14,7 @@ from ebbwatch.runtime import local_table
 def rows(spark):
     rng = random.Random(1)
     keys = ["hot"] * 12 + [None] * 6 + ["a", "z"]
-    drawn = [{"id": i, "key": rng.choice(keys), "x": rng.randrange(5), "y": rng.choice([None, None, i])} for i in range(600)]
+    drawn = [dict(id=i, key=rng.choice(keys), x=rng.randrange(5), y=rng.choice([None, None, i])) for i in range(600)]
     return local_table(spark, drawn, "id int, key string, x int, y int").repartition(3)
 
 
@@ -44,7 +44,8 @@ def test_a_hot_group_is_numbered_by_several_tasks(rows):
 
 def test_top_rows_are_limited_before_the_shuffle(rows, capsys):
     top_rows(rows, ["key"], ["id"], 2).explain()
-    assert "Partial" in next(line for line in reversed(capsys.readouterr().out.splitlines()) if "WindowGroupLimit" in line)
+    limits = [line for line in capsys.readouterr().out.splitlines() if "WindowGroupLimit" in line]
+    assert "Partial" in limits[-1]
 
 
 @pytest.mark.parametrize("k", [3, 5000])

@@ -17,7 +17,6 @@ CASES = {
 WITH_A_PATH_FOR_LARGE_TABLES = [
     "csv_ingest",
     "csv_schema_roles",
-    "subscriber_upsert",
     "feature_job",
     "unseen_categories",
     "encode_with_saved",
@@ -26,6 +25,7 @@ WITH_A_PATH_FOR_LARGE_TABLES = [
     "retrain_calendar",
     "model_register",
     "model_save_load",
+    "stale_serving",
     "stream_predict",
     "stream_customer_risk",
     "stream_encoder_fit",

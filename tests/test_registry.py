@@ -52,7 +52,7 @@ def test_there_is_no_falling_back_past_a_lost_version(adopted):
 
 def test_a_late_event_does_not_undo_a_newer_one(spark, adopted):
     for day, stage in ((5, "Archived"), (4, "Production")):
-        event = {"event_id": 9 - day, "changed_at": datetime(2025, 3, day), "model_name": NAME, "version": 10, "stage": stage}
+        event = dict(event_id=9 - day, changed_at=datetime(2025, 3, day), model_name=NAME, version=10, stage=stage)
         adopted.apply_events(local_table(spark, [event], SCHEMAS["stage_events"]))
     assert adopted.production().version == 9
 

@@ -68,7 +68,8 @@ def test_monitors(spark, awkward_dir, tmp_path, stop_once, name, committed):
 
 def test_fleet_serving(spark, awkward_dir, tmp_path, stop_once):
     fleet = Fleet(*(table_path(awkward_dir, name) for name in ("model_versions", "stage_events", "server_loads")))
-    scoring, landing = RequestScoring(spark, f"{tmp_path}/out"), land_in_pieces(awkward_dir, "predict_requests", tmp_path / "in")
+    scoring = RequestScoring(spark, f"{tmp_path}/out")
+    landing = land_in_pieces(awkward_dir, "predict_requests", tmp_path / "in")
     stop_once(PartitionedTable, "append", call=2)
     run_through_a_stop(lambda: scoring.start(landing, fleet.answer, FILE_BY_FILE))
     expected = duck(awkward_dir, streams_sql.STREAM_PREDICT)
@@ -97,13 +98,16 @@ def test_export_scoring(spark, awkward_dir, tmp_path, stop_once):
     headers, model = [column.header for column in CUSTOMER_COLUMNS], served_model(spark, awkward_dir)
     (landing := tmp_path / "in").mkdir()
     for number, names in enumerate([headers, headers[::-1], headers[1:]]):
-        (landing / f"{number}.csv").write_text("\n".join(export_file(random.Random(number), names, 40)), encoding="utf-8")
+        lines = export_file(random.Random(number), names, 40)
+        (landing / f"{number}.csv").write_text("\n".join(lines), encoding="utf-8")
     scoring = exports.ExportScoring(spark, f"{tmp_path}/out")
     stop_once(exports, "overwrite", call=3)
     run_through_a_stop(lambda: scoring.start(str(landing), model, FILE_BY_FILE))
     parsed, columns = parse_exports(read_lines(spark, str(landing))), ["file_id", "line_no", "probability"]
-    assert_same_rows(scoring.read().select(columns), model.score_customers(accepted_lines(parsed)).select(columns).toArrow())
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").drop("batch_id"), rejected_lines(parsed).toArrow())
+    in_one_go = model.score_customers(accepted_lines(parsed)).select(columns)
+    assert_same_rows(scoring.read().select(columns), in_one_go.toArrow())
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").drop("batch_id")
+    assert_same_rows(quarantine, rejected_lines(parsed).toArrow())
 
 
 @pytest.fixture(scope="module")
@@ -125,7 +129,7 @@ def test_the_loop_swaps_in_the_models_that_do_better_on_held_out_customers(spark
     assert pc.sum(loop_report["n_requests"]) == n_requests
 
 
-def test_the_loop_gives_the_same_result_in_pieces_and_through_a_stop(spark, data_dir, workspace, tmp_path, stop_once, loop_report):
+def test_the_loop_in_pieces_and_through_a_stop(spark, data_dir, workspace, tmp_path, stop_once, loop_report):
     def start():
         loop = RetrainingLoop(workspace, f"{tmp_path}/out", read_table(spark, data_dir, "subscribers"))
         [stream] = loop.start(f"{tmp_path}/subscriber_feed", f"{tmp_path}/predict_requests")

@@ -28,7 +28,8 @@ def test_amounts(spark):
 
 
 def test_integers(spark):
-    assert apply(spark, numbers.parse_int, [" +7 ", "-2147483648", "2147483648", "7.0", "\t7"]) == [7, -(2**31), None, None, None]
+    texts = [" +7 ", "-2147483648", "2147483648", "7.0", "\t7"]
+    assert apply(spark, numbers.parse_int, texts) == [7, -(2**31), None, None, None]
 
 
 @settings(max_examples=15, deadline=None, database=None)
@@ -38,7 +39,8 @@ def test_csv_lines_round_trip(spark, records):
 
 
 def test_broken_quoting_is_noticed(spark):
-    assert apply(spark, split_fields, ['"a', 'a"', '"a"b', 'a"b"c', '"a" ,b', ' "a"', '"a""', 'a,""""",b']) == [None] * 8
+    lines = ['"a', 'a"', '"a"b', 'a"b"c', '"a" ,b', ' "a"', '"a""', 'a,""""",b']
+    assert apply(spark, split_fields, lines) == [None] * len(lines)
 
 
 def test_very_long_fields_do_not_exhaust_the_stack(spark):
@@ -61,7 +63,7 @@ def judged_by_python(body):
     except (TypeError, ValueError):
         return "bad_json", None
     rows = value.get("features") if isinstance(value, dict) else None
-    if not isinstance(rows, list) or not all(isinstance(r, list) and all(isinstance(x, float) for x in r) for r in rows):
+    if type(rows) is not list or not all(type(row) is list and set(map(type, row)) <= {float} for row in rows):
         return "bad_schema", None
     return ("ok", rows) if len({len(row) for row in rows}) == 1 and rows[0] else ("bad_shape", None)
 
