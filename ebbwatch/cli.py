@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +25,7 @@ from ebbwatch.operators.stages import picks
 from ebbwatch.plans import training
 from ebbwatch.plans.drift import run_drift_job
 from ebbwatch.plans.features import encode_records, run_feature_job
+from ebbwatch.plans.history import RunHistory
 from ebbwatch.plans.ingest import CurrentCustomers, ExportStore, read_customers
 from ebbwatch.plans.retraining import run_daily_training, run_retrain_on_drift
 from ebbwatch.plans.scoring import DailyScores, run_batch_predict, run_customer_scoring
@@ -51,6 +53,7 @@ _ARGUMENTS = {
     "current": {"help": "a feature table of new data, encoded in the same way"},
     "result": {"help": "the JSON file for the drift score"},
     "output": {"help": "the folder to write to"},
+    "versions": {"help": "a table of model versions with their artifacts, as Parquet"},
     "version": {"type": int},
     "stage": {"nargs": "?", "help": "such as Production or Archived; leave it out to remove the tag"},
     "query": {"help": "the name of a query; see the queries command"},
@@ -66,6 +69,8 @@ _ARGUMENTS = {
     "--preprocessing": {"type": int, "help": "the version that made the tables, to be saved with the model"},
     "--bins": {"type": int, "default": N_BINS},
     "--threshold": {"type": float, "default": DRIFT_THRESHOLD},
+    "--events": {"help": "a table of stage changes, as Parquet"},
+    "--reports": {"help": "a table of run reports, as Parquet (default: the workspace's own runs)"},
     "--load": {"help": "a customer table to load before the feed is merged"},
     "--first-day": {"type": date.fromisoformat, "default": date.min},
     "--last-day": {"type": date.fromisoformat, "default": date.max},
@@ -161,6 +166,26 @@ def _stage(spark: SparkSession, args: Namespace) -> dict:
     return _status(spark, args)
 
 
+@_command("adopt", "versions --events --workspace")
+def _adopt(spark: SparkSession, args: Namespace) -> dict:
+    """Take over the versions of another registry, and any later changes of their stages."""
+    registry = Workspace(spark, args.workspace).registry
+    registry.adopt(read_as(spark, args.versions, "model_versions"))
+    if args.events:
+        registry.apply_events(read_as(spark, args.events, "stage_events"))
+    return _status(spark, args)
+
+
+@_command("history", "output --reports --workspace")
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Add run reports to the history tables of metrics and parameters."""
+    own_reports = Workspace(spark, args.workspace).runs.reports
+    reports = read_as(spark, args.reports, "run_reports") if args.reports else own_reports()
+    history = RunHistory(spark, args.output)
+    history.load_metrics(reports)
+    history.load_params(reports)
+
+
 @_command("status", "--workspace")
 def _status(spark: SparkSession, args: Namespace) -> dict:
     """Show the version that serving would pick for each model name."""
@@ -292,7 +317,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         result = _COMMANDS[args.command][0](build_session(f"ebbwatch {args.command}"), args)
-    except (InputError, ModelUnavailable) as error:
+    except (InputError, ModelUnavailable, AnalysisException) as error:
         print(f"ebbwatch {args.command}: {error}", file=sys.stderr)
         return 1
     if result is not None:

@@ -38,6 +38,9 @@ CUSTOMER_SCHEMA = ", ".join(f"{column.name} {column.dtype}" for column in CUSTOM
 # Columns that say where a row came from. They travel with it and are never features.
 ORIGIN_COLUMNS = ("row_id", "record_id", "file_id", "line_no", "changed_at", "published_at")
 
+# Columns that encoding and scoring add, and that would silently replace an attribute of the same name.
+ADDED_COLUMNS = "split positive features n_unseen reason intercept coefficients margin probability prediction".split()
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -80,6 +83,8 @@ class FeatureSpec:
         missing = [name for name in (self.identifier, *self.attributes, self.label) if name not in present]
         if missing:
             raise InputError(f"the customer table lacks required columns: {', '.join(missing)}")
+        if taken := [name for name in self.attributes if name.lower() in ADDED_COLUMNS]:
+            raise InputError(f"these attributes have reserved names and must be renamed: {', '.join(taken)}")
 
 
 CUSTOMER = FeatureSpec()

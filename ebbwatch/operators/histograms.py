@@ -24,6 +24,8 @@ N_BINS = 10
 
 def equal_width_edges(low: float | None, high: float | None, n_bins: int = N_BINS) -> tuple[float, ...]:
     """Without values the range is 0 to 1, and a single value gets half a unit on either side."""
+    if n_bins < 2:
+        raise InputError(f"a histogram needs at least two bins to show any drift, not {n_bins}")
     if low is None:
         low, high = 0.0, 1.0
     elif not (math.isfinite(low) and math.isfinite(high)):

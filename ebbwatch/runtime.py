@@ -15,20 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The JVM never compiles a longer method, which fused code for a wide model can be. Spark then splits it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Without the cleaner, a long-running stream would fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and micro-batches run many small plans, so reuse generated classes and skip call-site capture.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str) -> SparkSession:
-    """A session for command-line runs. Master, memory and partition counts are left to ``spark-submit``.
-
-    The JVM never compiles a method of more than 8000 bytes, which fused code for a wide model can reach; the
-    limit makes Spark split such a stage instead. Streams would fill the shared folder without the cleaner.
-    """
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.codegen.hugeMethodLimit", "8000")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    """A session for command-line runs. Master, memory and partition counts are left to ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

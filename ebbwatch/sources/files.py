@@ -13,7 +13,7 @@ _PARQUET_MAGIC = b"PAR1"
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -54,7 +54,9 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
         finally:
             stream.close()
     visible = [name for name in child_names(spark, path) if not name.startswith(("_", "."))]
-    return holds_parquet(spark, f"{path}/{visible[0]}") if visible else path.endswith(".parquet")
+    if visible:
+        return holds_parquet(spark, f"{path}/{visible[0]}")
+    return path.endswith(".parquet") and not exists(spark, path)
 
 
 def read_json(spark: SparkSession, path: str) -> dict | None:

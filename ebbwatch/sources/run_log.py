@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators.runs import FAILED, FINISHED
 from ebbwatch.runtime import local_table, now
-from ebbwatch.sources import files
-from ebbwatch.sources.tables import SCHEMAS, read_as, read_batches
+from ebbwatch.sources.tables import SCHEMAS, read_batches
 
 Result = TypeVar("Result")
 
@@ -63,7 +62,7 @@ class RunLog:
         """
         run = Run(_run_id(experiment, run_name, run_key or uuid.uuid4().hex), experiment, run_name, model_name)
         folder = f"{self.path}/{run.run_id}"
-        if files.exists(self.spark, folder) and (report := read_as(self.spark, folder, "run_reports").first()):
+        if run_key and (report := read_batches(self.spark, folder, SCHEMAS["run_reports"]).first()):
             run.metrics, run.params = {entry.name: entry.value for entry in report.metrics}, report.params
             return run
         try:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.customers import CUSTOMER_SCHEMA
+from ebbwatch.errors import InputError
 from ebbwatch.runtime import local_table
 from ebbwatch.sources import files
 
@@ -37,13 +38,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read Parquet from anywhere with the schema of the named table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_as(spark, table_path(data_dir, name), name)
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet from anywhere as the named table. Spark would fill a missing column with nulls, so look first."""
+    rows, present = spark.read.schema(SCHEMAS[name]).parquet(path), spark.read.parquet(path).columns
+    if missing := [column for column in rows.columns if column not in present]:
+        raise InputError(f"{path} is no {name} table: it lacks {', '.join(missing)}")
+    return rows
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:

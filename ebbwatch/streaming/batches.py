@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from ebbwatch.runtime import materialize, side_by_side
 from ebbwatch.sources import files
 from ebbwatch.sources.partitioned_table import PartitionedTable
-from ebbwatch.sources.tables import SCHEMAS
+from ebbwatch.sources.tables import SCHEMAS, read_as
 
 BYTES_PER_CORE = 512 * 2**20
 
@@ -37,8 +37,11 @@ class Pace:
         return reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
     def read(self, spark: SparkSession, path: str, table: str) -> DataFrame:
-        """Stream Parquet with the named table's schema. A single file must be given to Spark as a pattern."""
+        """Stream Parquet with the named table's schema. Files that are there already must have its columns."""
+        if files.holds_parquet(spark, path):
+            read_as(spark, path, table)
         if files.is_file(spark, path):
+            # Spark streams folders and patterns only.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
         return self.reader(spark).schema(SCHEMAS[table]).parquet(path)

@@ -10,6 +10,8 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,7 +52,7 @@ class ServedModel:
     def refresh(self) -> Model:
         try:
             self.model = self.registry.production(self.model.name)
-        except ModelUnavailable as error:
+        except (ModelUnavailable, PySparkException, Py4JJavaError) as error:
             log.warning("still serving version %d: %s", self.model.version, error)
         return self.model
 

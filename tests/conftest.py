@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from ebbwatch.operators import drift_replay, encoding, grouped_training, joins
 from ebbwatch.plans.workspace import Workspace
+from ebbwatch.runtime import SESSION_SETTINGS
 from tests.awkward_tables import write_tables
 
 
@@ -15,11 +16,11 @@ def spark():
     that code which depends on the session's zone or on a single partition fails here."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -7,7 +7,6 @@ import pytest
 
 from ebbwatch import cli
 from ebbwatch.queries import catalogue
-from ebbwatch.sources.tables import read_table
 
 
 @pytest.fixture
@@ -45,19 +44,29 @@ def test_from_a_csv_with_other_columns_to_scores(run, tmp_path):
     assert checked["decision"] == "stop"
 
 
-def test_commands_on_the_operators_tables(spark, run, workspace, awkward_dir, tmp_path):
-    workspace.registry.adopt(read_table(spark, awkward_dir, "model_versions"))
-    options = f"--workspace {workspace.root}"
+def test_commands_on_the_operators_tables(run, awkward_dir, tmp_path):
+    options = f"--workspace {tmp_path}/w"
+    assert run(f"adopt {awkward_dir}/model_versions.parquet {options}")["churn_log_reg"]["version"] == 10
     statuses = run(f"predict {awkward_dir}/predict_requests.parquet {tmp_path}/answers {options}")
     assert set(statuses) == {"ok", "rejected"}
     assert run(f"encode {awkward_dir}/subscriber_feed.parquet {tmp_path}/new {options}")["n_encoded"] > 0
     drift = run(f"drift {awkward_dir}/train_vectors.parquet {tmp_path}/new/features {tmp_path}/psi.json {options}")
     assert run(f"decide {tmp_path}/psi.json") == {"status": "ok", "psi": drift["psi"], "decision": "retrain"}
     assert run(f"query best_runs {awkward_dir} --to {tmp_path}/best")["n_rows"] > 0
+    run(f"history {tmp_path}/history {options}")
+    assert (tmp_path / "history" / "metrics" / "experiment_folder=drift").is_dir()
     run(f"stream-hourly {awkward_dir}/predict_requests.parquet {tmp_path}/hourly {options}")
     assert (tmp_path / "hourly" / "table").is_dir()
 
 
+def test_wrong_input_is_refused_in_one_line(run, awkward_dir, tmp_path):
+    options, vectors = f"--workspace {tmp_path}/w", f"{awkward_dir}/train_vectors.parquet"
+    assert "two bins" in run(f"drift {vectors} {vectors} {tmp_path}/psi.json --bins 0 {options}", status=1)
+    assert "lacks request_id" in run(f"predict {vectors} {tmp_path}/out {options}", status=1)
+    assert "lacks record_id" in run(f"stream-encoder {vectors} {tmp_path}/out", status=1)
+    assert "does not exist" in run(f"train {tmp_path}/absent {vectors} {options}", status=1)
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert cli.main(["queries"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(catalogue())

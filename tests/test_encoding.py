@@ -100,3 +100,6 @@ def test_bad_rules_and_missing_columns_are_refused(customers):
         Preparation(test_ratio=30).fit(customers)
     with pytest.raises(InputError, match="contract, tenure"):
         Preparation().fit(customers.drop("tenure", "contract"))
+    clashing = customers.withColumnRenamed("household", "Margin")
+    with pytest.raises(InputError, match="must be renamed: Margin"):
+        Preparation(CUSTOMER.for_columns(clashing.columns)).fit(clashing)

@@ -1,6 +1,8 @@
 """Every query that has a statement in SQL returns exactly what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from operator import itemgetter
 
 import pytest
 
@@ -37,14 +39,21 @@ def check(spark, name, folder):
     assert_same_rows(query(spark, folder), duck(folder, sql))
 
 
-@pytest.mark.parametrize("name", CASES)
-def test_on_the_operators_tables(spark, data_dir, name):
-    check(spark, name, data_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run several at a time: on tables this small, one alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (name, tables): pool.submit(check, spark, name, request.getfixturevalue(tables))
+            for name, tables in map(itemgetter("name", "tables"), selected)
+        }
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
+def test_query_equals_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", WITH_A_PATH_FOR_LARGE_TABLES)
