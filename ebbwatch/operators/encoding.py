@@ -25,6 +25,9 @@ from ebbwatch.runtime import materialize
 MAX_INLINE_CATEGORIES = 1024
 MAX_INLINE_BYTES = 256 * 2**10
 
+# How many of the commonest categories are looked up apart, in a vocabulary too large to broadcast.
+N_COMMON_CATEGORIES = 10_000
+
 
 def fits_inline(n_categories: Column, n_bytes: Column) -> Column:
     return (n_categories <= MAX_INLINE_CATEGORIES) & (n_bytes <= MAX_INLINE_BYTES)
@@ -84,6 +87,25 @@ class Entry:
         return f"({self.slot_expressions()[0]}) * coefficients[{first_slot}]"
 
 
+class _LongVocabulary:
+    """One column's vocabulary as a table, stored and measured once however often it is applied."""
+
+    def __init__(self, entry: Entry, vocabulary: DataFrame):
+        own = vocabulary.where(F.col("column_name") == entry.column_name).select("category", "category_index")
+        table = materialize(own.toDF("_category", entry.index_column))
+        self.entry, self.whole, self.common = entry, Lookup(table, ["_category"]), None
+        if not self.whole.fits_broadcast:
+            self.common = Lookup(table.where(F.col(quoted(entry.index_column)) < N_COMMON_CATEGORIES), ["_category"])
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """Most rows have a common category and are settled where they lie, so only the others are shuffled."""
+        keyed = rows.withColumn("_category", as_text(self.entry.column_name))
+        if self.common is None or not self.common.fits_broadcast:
+            return self.whole.join(keyed, "left").drop("_category")
+        rare = self.whole.join(self.common.join(keyed, "anti"), "left")
+        return self.common.join(keyed).unionByName(rare).drop("_category")
+
+
 @dataclass(frozen=True)
 class Encoder:
     """``entries`` are in slot order, ``vocabulary`` is the table (column_name, category, category_index) of the
@@ -145,25 +167,18 @@ class Encoder:
         return FeatureSpec(**{kind: tuple(e.column_name for e in self.entries if e.kind == kind) for kind in kinds})
 
     @cached_property
-    def _long_vocabularies(self) -> dict[Entry, Lookup]:
-        """Each is stored and measured once, however many tables it is applied to."""
-        lookups = {}
-        for entry in (entry for entry in self.entries if entry.needs_table):
-            known = self.vocabulary.where(F.col("column_name") == entry.column_name)
-            renamed = known.select("category", "category_index").toDF("_category", entry.index_column)
-            lookups[entry] = Lookup(materialize(renamed), ["_category"])
-        return lookups
+    def _long_vocabularies(self) -> dict[Entry, _LongVocabulary]:
+        return {entry: _LongVocabulary(entry, self.vocabulary) for entry in self.entries if entry.needs_table}
 
     def index(self, rows: DataFrame) -> DataFrame:
         """Add each categorical's ``index_column``. Unseen and null values get the number of categories."""
         indices = {}
         for entry in self.categoricals:
-            text = as_text(entry.column_name)
             if entry.needs_table:
-                rows = self._long_vocabularies[entry].join(rows.withColumn("_category", text), "left").drop("_category")
+                rows = self._long_vocabularies[entry].join(rows)
                 position = F.col(quoted(entry.index_column))
             else:
-                position = position_in(entry.categories, text)
+                position = position_in(entry.categories, as_text(entry.column_name))
             indices[entry.index_column] = F.coalesce(position, F.lit(entry.n_categories))
         return rows.withColumns(indices)
 

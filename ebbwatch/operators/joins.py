@@ -34,7 +34,7 @@ class Lookup:
         return self.n_bytes <= MAX_BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner", hot_keys: bool = True) -> DataFrame:
-        """An inner or left join that stays even when one key holds most of ``rows``, unless told that none does.
+        """An inner, left or anti join that stays even if one key holds most ``rows``, unless told that none does.
 
         Beyond the broadcast limit rows are salted with the partition they are in, and the table's row is
         fetched once for each partition that asks for it: a hot key is spread and a rare one is not copied.

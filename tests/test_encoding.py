@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from ebbwatch.customers import CUSTOMER, FeatureSpec
 from ebbwatch.errors import InputError
+from ebbwatch.operators import encoding, joins
 from ebbwatch.operators.cleaning import complete_rows
 from ebbwatch.operators.encoding import Encoder
+from ebbwatch.operators.models import Classifier, Model
 from ebbwatch.operators.preparation import Preparation
 from ebbwatch.operators.splitting import split_by_customer
 from ebbwatch.runtime import local_table
@@ -52,6 +54,29 @@ def test_long_vocabularies_stay_tables_and_encode_alike(customers, request):
     np.testing.assert_allclose(vectors(joined.transform(rows)), vectors(inline.transform(rows)))
 
 
+def test_beyond_the_broadcast_limit_only_rows_with_rare_categories_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(encoding, "N_COMMON_CATEGORIES", 5)
+    rows = spark.range(20_000).selectExpr("id", "if(id % 10 = 0, 'one-off ' || id, string(id % 3)) AS handset")
+    encoder = Encoder.fit(rows.where("id >= 100"), FeatureSpec(one_hot=(), indexed=("handset",), numeric=()))
+    expected = dict(encoder.vocabulary.select("category", "category_index").collect())
+
+    salted = []
+    monkeypatch.setattr(joins, "materialize", lambda frame: salted.append(frame) or frame.checkpoint())
+    encoded = encoder.transform(rows.unionByName(spark.range(1), allowMissingColumns=True)).collect()
+    assert len(encoded) == 20_001
+    assert all(row.features == [expected.get(row.handset, len(expected))] for row in encoded)
+    assert [frame.count() for frame in salted] == [sum(row.features[0] >= 5 for row in encoded)] == [1999]
+
+
+def test_a_one_hot_column_with_very_many_values(spark):
+    rows = spark.range(1500).selectExpr("id", "format_string('%04d', id) AS plan")
+    encoder = Encoder.fit(rows, FeatureSpec(one_hot=("plan",), indexed=(), numeric=()))
+    model = Model("wide", 1, Classifier(0.5, tuple(map(float, range(1499)))), encoder)
+    for scored in (model.classifier.score(encoder.transform(rows)), model.score_customers(rows)):
+        assert dict(scored.select("id", "margin").collect()) == {i: i % 1499 + 0.5 for i in range(1500)}
+
+
 def test_ties_constants_and_single_categories(spark):
     spec = FeatureSpec(one_hot=("letter", "only"), indexed=("a.number",), numeric=("rising", "flat"))
     values = zip("bbaacddd", [2, 10] * 4, [1, 1, 1, 1, 3, 3, 3, 3])
