@@ -7,7 +7,7 @@ import json
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -64,6 +64,7 @@ _ARGUMENTS = {
     "--infer-columns": {"action": "store_true", "help": "read a CSV with other attributes, and use them all"},
     "--test-ratio": {"type": float, "default": TEST_RATIO},
     "--unseen": {"choices": UNSEEN_POLICIES, "default": "skip", "help": "for test rows with an untrained category"},
+    "--labels": {"nargs": 2, "metavar": ("STAYED", "LEFT"), "default": (CUSTOMER.stayed, CUSTOMER.left)},
     "--positive-label": {"help": "the label of class 1 (default: the rarer one)"},
     "--experiment": {"default": training.EXPERIMENT},
     "--preprocessing": {"type": int, "help": "the version that made the tables, to be saved with the model"},
@@ -78,7 +79,7 @@ _ARGUMENTS = {
     "--max-files": {"type": int, "help": "the most files in one micro-batch"},
     "--to": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
-_FEATURE_RULES = "--workspace --run-key --infer-columns --test-ratio --unseen --positive-label"
+_FEATURE_RULES = "--workspace --run-key --infer-columns --test-ratio --unseen --labels --positive-label"
 _COMMANDS: dict[str, tuple[Callable, list[str]]] = {}
 
 
@@ -96,10 +97,11 @@ def _production(spark: SparkSession, args: Namespace) -> Model:
 
 def _feature_options(spark: SparkSession, args: Namespace) -> tuple[str | DataFrame, dict]:
     options = {name: getattr(args, name) for name in ("test_ratio", "unseen", "positive_label", "run_key")}
+    spec = replace(CUSTOMER, stayed=args.labels[0], left=args.labels[1])
     if not args.infer_columns:
-        return args.source, options
+        return args.source, options | {"spec": spec}
     customers = read_inferred(spark, args.source)
-    return customers, options | {"spec": CUSTOMER.for_columns(customers.columns)}
+    return customers, options | {"spec": spec.for_columns(customers.columns)}
 
 
 def _pace(args: Namespace) -> Pace:

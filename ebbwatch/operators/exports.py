@@ -50,13 +50,13 @@ def parse_exports(lines: DataFrame) -> DataFrame:
     line_fault = F.when(F.isnull("fields"), "broken quoting").when(
         F.size("fields") != F.col("n_fields"), "wrong field count"
     )
-    judged = (
+    classified = (
         lookup_join(lines, layouts, ["file_id"], "left")
         .where(file_fault.isNotNull() | _holds_data())
         .withColumn("fields", split_fields(F.col("line")))
         .withColumn("reason", F.coalesce(file_fault, line_fault))
     )
-    texts = judged.selectExpr(
+    texts = classified.selectExpr(
         "file_id",
         "line_no",
         "reason",

@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.operators.joins import Lookup, lookup_join
+from ebbwatch.operators.joins import Lookup
 from ebbwatch.runtime import materialize
 
 # The task functions below travel with the job, so executors need no copy of this package.
@@ -143,7 +143,7 @@ def fit_blocks(blocks: DataFrame, width: int) -> DataFrame:
         return pa.Table.from_batches([search.as_batch(key[0])])
 
     sizes = materialize(blocks.groupBy("key").agg((F.sum(F.length("block")) <= MAX_TASK_BYTES).alias("small")))
-    small = lookup_join(blocks, sizes.where("small"), ["key"])
+    small = Lookup(sizes.where("small"), ["key"]).join(blocks)
     fits = small.groupBy("key").applyInArrow(solve, f"{key_field}, {_FIT_FIELDS}")
 
     searching = Lookup(sizes.where("NOT small").select("key", F.lit(start.dumps()).alias("search")), ["key"])

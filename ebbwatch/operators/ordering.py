@@ -19,16 +19,21 @@ _CELL = ["_group", "_range"]
 
 
 def _cut_into_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The cuts come from a sample, so the result is stored: both of its readers must see the same ones."""
+    """The cuts come from a sample, so the result is stored: both of its readers must see the same ones.
+
+    Sorting on one column is a cheap radix sort, and leaves the window's full sort much less to do.
+    """
     group = F.struct(*keys) if keys else F.lit(0)
-    ranged = rows.repartitionByRange(*keys, *order)
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(order[0])
     return materialize(ranged.withColumns({"_group": group, "_range": F.spark_partition_id()}))
 
 
-def _one_task_per_range(ranged: DataFrame) -> DataFrame:
-    """Hashing the range number would give some tasks several ranges and others none."""
-    n_tasks = int(ranged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return ranged.repartitionById(n_tasks, "_range")
+def _with_carry(ranged: DataFrame, carry: DataFrame) -> DataFrame:
+    """Give each range its carry and a task of its own, which hashing its number would not."""
+    n_ranges = ranged.rdd.getNumPartitions()
+    if n_ranges <= 1:
+        return ranged.join(carry.limit(0), _CELL, "left")
+    return ranged.repartitionById(n_ranges, "_range").join(F.broadcast(carry), _CELL, "left")
 
 
 def running_sums(
@@ -56,8 +61,7 @@ def running_sums(
     for name in columns:
         sums[f"{name}_so_far"] = F.sum(name).over(so_far) + F.coalesce(F.col("_earlier")[name], F.lit(0))
         sums[f"{name}_total"] = F.coalesce(F.col("_total")[name], F.sum(name).over(whole))
-    joined = _one_task_per_range(ranged).join(F.broadcast(carry), _CELL, "left")
-    return joined.withColumns(sums).select(*rows.columns, *sums)
+    return _with_carry(ranged, carry).withColumns(sums).select(*rows.columns, *sums)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -78,8 +82,8 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
         .where(F.col("_earlier").isNotNull())
     )
     earlier_rows = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    joined = _one_task_per_range(ranged).join(F.broadcast(carry), _CELL, "left")
-    return joined.select(*rows.columns, F.coalesce(last_value.over(earlier_rows), "_earlier").alias("previous"))
+    previous = F.coalesce(last_value.over(earlier_rows), "_earlier").alias("previous")
+    return _with_carry(ranged, carry).select(*rows.columns, previous)
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

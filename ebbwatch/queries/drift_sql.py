@@ -60,7 +60,7 @@ BASELINE_HISTOGRAM = f"""
 ALIGNED_HISTOGRAM = "FROM " + _aligned(numbers(CUSTOMERS), numbers(RECORDS), "column_name", _NUMERIC_BOUNDS)
 
 PSI_STRICT = f"""
-    WITH judged AS (
+    WITH classified AS (
         SELECT slot, max(n_below + n_above) AS n_outside,
             CASE WHEN min(n_baseline + n_current) = 0 OR sum(n_current) = 0 THEN 'undefined'
                 WHEN min(least(n_baseline, n_current)) = 0 THEN 'infinite' ELSE 'finite' END AS outcome,
@@ -68,7 +68,7 @@ PSI_STRICT = f"""
         FROM {_aligned(_TRAIN_SLOTS, _TEST_SLOTS, "slot", ranges(_TRAIN_SLOTS, "slot"))} GROUP BY slot)
     SELECT slot, CASE outcome WHEN 'undefined' THEN 'NaN' WHEN 'infinite' THEN 'Infinity' ELSE plain END AS psi,
         outcome, n_outside, outcome != 'undefined' AND psi > 0.2 AS drifted
-    FROM judged"""
+    FROM classified"""
 
 _BAND = "CASE WHEN tenure BETWEEN 0 AND 84 THEN len(list_filter([6, 12, 24, 48], lambda edge: tenure >= edge)) END"
 

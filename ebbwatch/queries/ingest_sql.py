@@ -50,7 +50,7 @@ CLEAN_CHARGES = f"""
     WHERE regexp_full_match(total_charges, {DECIMAL}) OR regexp_full_match(total_charges, '(?i) *[+-]?inf(inity)? *')"""
 
 INPUT_VALIDATION_REPORT = f"""
-    WITH judged AS (
+    WITH classified AS (
         SELECT row_id, column_name, category, category IS NOT NULL AND CASE column_name
             WHEN 'monthly_charges' THEN x_monthly_charges IS NULL WHEN 'total_charges' THEN x_total_charges IS NULL
             WHEN 'churn' THEN churn NOT IN ('Yes', 'No')
@@ -61,7 +61,7 @@ INPUT_VALIDATION_REPORT = f"""
         CASE WHEN column_name NOT IN ('tenure', 'monthly_charges', 'total_charges')
             THEN count(DISTINCT category) END AS n_distinct,
         min(row_id) FILTER (invalid OR category IS NULL) AS first_bad_row
-    FROM judged GROUP BY column_name"""
+    FROM classified GROUP BY column_name"""
 
 REQUEST_PARSE = rf"""
     WITH matrices AS (
@@ -79,7 +79,7 @@ REQUEST_PARSE = rf"""
     FROM matrices"""
 
 SIGNATURE_CHECK = f"""
-    WITH judged AS (
+    WITH classified AS (
         SELECT version, width, CASE WHEN coalesce(len(features), 0) = 0 THEN 'empty'
             WHEN len(list_filter(features, lambda r: len(r) = width)) < len(features) THEN 'wrong_width'
             WHEN len(list_filter(flatten(features), lambda x: isfinite(x))) < width * len(features) THEN 'bad_value'
@@ -90,7 +90,7 @@ SIGNATURE_CHECK = f"""
     SELECT version, width, count(*) FILTER (fault = 'empty') AS n_empty,
         count(*) FILTER (fault = 'wrong_width') AS n_wrong_width, count(*) FILTER (fault = 'bad_value') AS n_bad_value,
         count(*) FILTER (fault IS NULL) AS n_accepted
-    FROM judged GROUP BY ALL"""
+    FROM classified GROUP BY ALL"""
 
 SUBSCRIBER_UPSERT = f"""
     SELECT {", ".join(COLUMN_NAMES)}, changed_at

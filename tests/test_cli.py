@@ -27,13 +27,13 @@ def test_from_a_csv_with_other_columns_to_scores(run, tmp_path):
     lines = [f"customerID,Paperless.Billing,Loyalty Tier,{known}"]
     for number in range(400):
         contract, tenure = rng.choice(["monthly", "annual"]), rng.randrange(40)
-        churn = "Yes" if rng.random() < (0.7 if contract == "monthly" else 0.1) else "No"
+        churn = int(rng.random() < (0.7 if contract == "monthly" else 0.1))
         attributes = [rng.choice("YN"), rng.randrange(3), tenure, rng.choice(["dsl", "fibre"]), contract, "card", 30.5]
         lines.append(",".join(map(str, [f"c{number}", *attributes, 30.5 * tenure or " ", churn])))
     (tmp_path / "customers.csv").write_text("\n".join(lines))
     source, options = f"{tmp_path}/customers.csv", f"--workspace {tmp_path}/w"
 
-    trained = run(f"daily {source} {tmp_path}/train {tmp_path}/test --infer-columns {options}")
+    trained = run(f"daily {source} {tmp_path}/train {tmp_path}/test --infer-columns --labels 0 1 {options}")
     assert trained["features"]["width"] == 7 and trained["training"]["auc"] > 0.7
     assert "no Production version" in run(f"score {source} {tmp_path}/out --infer-columns {options}", status=1)
     assert run(f"stage 1 Production {options}")["churn_log_reg"] == {"version": 1, "n_production": 1, "loadable": True}

@@ -54,5 +54,14 @@ def test_top_rows_with_small_and_large_limits(rows, k):
     assert same(top_rows(rows, ["key"], ["x", "id"], k), plain.where(F.col("place") <= k))
 
 
+def test_a_single_range_needs_no_carry(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    numbered = number_rows(session.range(5), [], [F.desc("id")])
+    assert sorted(numbered.collect()) == [(i, 5 - i, 5) for i in range(5)]
+    numbered.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_no_rows(rows):
     assert number_rows(rows.where("id < 0"), [], ["id"]).collect() == []

@@ -54,7 +54,7 @@ def test_positions_in_short_and_long_vocabularies(spark):
         assert found == [*range(len(values)), None, None]
 
 
-def judged_by_python(body):
+def parsed_by_python(body):
     def refuse(word):
         raise ValueError(word)
 
@@ -68,7 +68,7 @@ def judged_by_python(body):
     return ("ok", rows) if len({len(row) for row in rows}) == 1 and rows[0] else ("bad_shape", None)
 
 
-def test_request_bodies_are_judged_as_by_a_strict_parser(spark):
+def test_request_bodies_are_read_as_by_a_strict_parser(spark):
     rng = random.Random(4)
 
     def mutated(body):
@@ -79,4 +79,4 @@ def test_request_bodies_are_judged_as_by_a_strict_parser(spark):
     bodies = [*ODD_BODIES, huge, '{"features": [[1e999, -0]]}', *(mutated(body) for body in ODD_BODIES * 100 if body)]
     parsed = parse_bodies(local_table(spark, [{"body": body} for body in bodies], "body string").repartition(2))
     for body, status, features in parsed.collect():
-        assert (status, features) == judged_by_python(body), body
+        assert (status, features) == parsed_by_python(body), body
