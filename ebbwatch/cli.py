@@ -312,6 +312,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. Faults in the input are reported in a line, with exit status 1."""
     args = _parser().parse_args(argv)
     if args.command == "queries":
         for name, query in catalogue().items():

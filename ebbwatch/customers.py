@@ -79,6 +79,7 @@ class FeatureSpec:
         return replace(self, indexed=tuple(others))
 
     def require(self, columns: Iterable[str]) -> None:
+        """Fail unless the table has every column that this spec names."""
         present = set(columns)
         missing = [name for name in (self.identifier, *self.attributes, self.label) if name not in present]
         if missing:

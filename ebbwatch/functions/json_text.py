@@ -43,6 +43,7 @@ def parse_object(body: Column, non_finite: bool = False) -> Column:
 
 
 def is_object(parsed: Column) -> Column:
+    """Whether the body was exactly one JSON object."""
     return F.get(parsed, 0).isNotNull() & F.get(parsed, 1)["end"].isNotNull()
 
 

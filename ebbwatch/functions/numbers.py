@@ -34,6 +34,7 @@ def is_finite_decimal(text: Column) -> Column:
 
 
 def parse_finite(text: Column) -> Column:
+    """Finite decimal text as a double, or null."""
     return F.when(is_finite_decimal(text), text.try_cast("double"))
 
 
@@ -43,6 +44,7 @@ def parse_amount(text: Column) -> Column:
 
 
 def parse_int(text: Column) -> Column:
+    """Optionally signed digits that fit 32 bits, between optional spaces, or null."""
     return F.when(F.trim(text).rlike(_INTEGER), text.try_cast("int"))
 
 

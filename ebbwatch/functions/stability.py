@@ -21,6 +21,7 @@ def total(counts: str) -> Column:
 
 
 def psi_term(expected_share: Column, actual_share: Column, floor: float = SHARE_FLOOR) -> Column:
+    """One bin's part of the index. A null share counts as the floor."""
     expected, actual = F.greatest(expected_share, F.lit(floor)), F.greatest(actual_share, F.lit(floor))
     return (expected - actual) * F.log(F.try_divide(expected, actual))
 
@@ -55,4 +56,5 @@ def has_drifted(score: Column, threshold: float = DRIFT_THRESHOLD) -> Column:
 
 
 def decision(score: Column, threshold: float = DRIFT_THRESHOLD) -> Column:
+    """Either retrain or stop, or null without a score."""
     return F.when(has_drifted(score, threshold), "retrain").when(score.isNotNull(), "stop")

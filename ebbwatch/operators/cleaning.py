@@ -46,6 +46,7 @@ def is_complete(rows: DataFrame, spec: FeatureSpec = CUSTOMER) -> Column:
 
 
 def is_labelled(spec: FeatureSpec = CUSTOMER) -> Column:
+    """Whether the label is exactly one of its two values. Never null."""
     return as_text(spec.label).isin(spec.stayed, spec.left).eqNullSafe(True)
 
 

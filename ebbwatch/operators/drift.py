@@ -24,6 +24,7 @@ def numeric_features(customers: DataFrame, *keep: Column | str, names: Sequence[
 
 
 def slot_name(names: Sequence[str]) -> Column:
+    """``slot`` as the ``column_name`` that it was made from."""
     return constant(names, "array<string>")[F.col("slot")].alias("column_name")
 
 
@@ -36,10 +37,12 @@ class Baseline:
 
     @classmethod
     def fit(cls, rows: DataFrame, width: int, n_bins: int = N_BINS) -> Baseline:
+        """Equal-width bins over each slot's range: one scan for the ranges and one for the counts."""
         return cls.over(rows, Bins.equal_width(rows, width, n_bins))
 
     @classmethod
     def over(cls, rows: DataFrame, bins: Bins) -> Baseline:
+        """Count the baseline in bins that are already chosen."""
         counts = dict(bins.count(rows).select("slot", "counts").collect())
         return cls(bins, tuple(tuple(counts.get(slot, [0] * bins.n_bins)) for slot in range(len(bins.edges))))
 

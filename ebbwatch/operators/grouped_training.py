@@ -157,4 +157,5 @@ def fit_blocks(blocks: DataFrame, width: int) -> DataFrame:
 
 
 def fit_by_group(rows: DataFrame, key: str, width: int) -> DataFrame:
+    """``fit_blocks`` for plain rows, each of which trains the model of its own ``key``."""
     return fit_blocks(pack_blocks(rows, key), width).withColumnRenamed("key", key)

@@ -88,6 +88,7 @@ class Bins:
 
     @classmethod
     def given(cls, *edges: Sequence[float]) -> Bins:
+        """The caller's own edges, one sequence per slot."""
         if len({len(slot) for slot in edges}) != 1 or any(len(slot) < 2 or sorted(slot) != [*slot] for slot in edges):
             raise InputError("every slot needs the same number of edges, at least two, in rising order")
         return cls(tuple(tuple(map(float, slot)) for slot in edges))

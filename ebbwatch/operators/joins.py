@@ -55,6 +55,7 @@ class Lookup:
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``Lookup.join`` for a table that is still a plan, and would otherwise be computed twice."""
     return Lookup(materialize(table), keys).join(rows, how)
 
 

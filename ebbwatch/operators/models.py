@@ -39,6 +39,8 @@ def apply_weights(rows: DataFrame, width: int | None) -> DataFrame:
 
 @dataclass(frozen=True)
 class Classifier:
+    """The weights of a logistic regression, one coefficient per slot."""
+
     intercept: float
     coefficients: tuple[float, ...]
 

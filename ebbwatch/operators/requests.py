@@ -104,6 +104,7 @@ def answer(requests: DataFrame, width: int | None) -> DataFrame:
 
 
 def answer_with(classifier: Classifier, requests: DataFrame) -> DataFrame:
+    """``answer`` with the same model for every request."""
     return answer(requests.withColumns(classifier.columns()), classifier.width)
 
 

@@ -22,6 +22,7 @@ def metric_entries(reports: DataFrame) -> DataFrame:
 
 
 def final_metrics(entries: DataFrame) -> DataFrame:
+    """Each run's last value of each metric. Of entries logged at the same time, the later in the report wins."""
     return entries.groupBy("run_id", "metric", "experiment", "run_name").agg(
         F.max_by("value", F.struct("logged_at", "position")).alias("value"),
         F.max("logged_at").alias("logged_at"),

@@ -20,6 +20,8 @@ CONVERGED_FIT = {"maxIter": 2**31 - 1, "tol": 1e-7}
 
 @dataclass(frozen=True)
 class Fit:
+    """A classifier with the number of rows it saw, its loss on them and every hyperparameter, defaults included."""
+
     classifier: Classifier
     n: int
     log_loss: float

@@ -74,6 +74,7 @@ class CurrentCustomers:
         self._merge(rows, F.when(F.isnull("customer_id"), "loaded row without customer_id"))
 
     def merge_feed(self, feed: DataFrame) -> None:
+        """Update known customers and insert new ones. Changes without an id or a time are quarantined."""
         rows = feed.selectExpr(*COLUMN_NAMES, "changed_at", "record_id AS sequence")
         reason = F.when(F.isnull("customer_id"), "change without customer_id")
         self._merge(rows, reason.when(F.isnull("changed_at"), "change without changed_at"))

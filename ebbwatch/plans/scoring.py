@@ -72,6 +72,7 @@ class DailyScores:
         self.table.append_missing(scores.withColumns(model.stamp()))
 
     def summary(self) -> DataFrame:
+        """Per change day: its records, how many came late, and what the model made of them."""
         days = self.table.read().groupBy("change_date")
         return days.agg(
             F.count("*").alias("n_records"),

@@ -17,4 +17,5 @@ class Workspace:
         self.runs = RunLog(spark, f"{root}/runs")
 
     def quarantine(self, run_id: int) -> str:
+        """The folder for the lines and rows that a run drops."""
         return f"{self.root}/quarantine/{run_id}"

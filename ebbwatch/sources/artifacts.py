@@ -47,6 +47,7 @@ def save_model(spark: SparkSession, model: Model, folder: str, input_example: li
 
 
 def read_manifest(spark: SparkSession, folder: str) -> dict:
+    """A saved model's description, with its signature and input example."""
     manifest = files.read_json(spark, f"{folder}/{_MANIFEST}")
     if manifest is None:
         state = "was only half written" if files.exists(spark, folder) else "does not exist"
@@ -60,6 +61,7 @@ def _entry(fields: dict) -> Entry:
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:
+    """Load what ``save_model`` wrote. A missing or half-written folder raises ``ModelUnavailable``."""
     manifest = read_manifest(spark, folder)
     classifier = encoder = None
     if saved := manifest["classifier"]:
@@ -125,4 +127,5 @@ def production_models(versions: DataFrame, name: str, count: int) -> list[Model]
 
 
 def production_model(versions: DataFrame, name: str = CLASSIFIER_NAME) -> Model:
+    """The version to serve. Raises ``ModelUnavailable`` if none is in Production, or if that one is lost."""
     return production_models(versions, name, 1)[0]

@@ -23,6 +23,7 @@ def save_baseline(spark: SparkSession, baseline: Baseline, path: str) -> DataFra
 
 
 def load_baseline(spark: SparkSession, path: str) -> Baseline | None:
+    """The saved baseline, or None if there is none yet."""
     rows = sorted(spark.read.schema(_SCHEMA).parquet(path).collect()) if files.exists(spark, path) else []
     if not rows:
         return None

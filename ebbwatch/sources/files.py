@@ -12,8 +12,13 @@ from ebbwatch.errors import InputError
 _PARQUET_MAGIC = b"PAR1"
 
 
+def _java(spark: SparkSession, class_name: str):
+    """PySpark has no API of its own for Hadoop's file systems. This is the only module that reaches past it."""
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -38,10 +43,15 @@ def require_apart(spark: SparkSession, outputs: Sequence[str], others: Sequence[
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The listing leaves the JVM as one string: a call per entry would take minutes for an old stream's folder."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    children = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    if not len(children):
+        return []
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(children)
+    return sorted(f",{listing[1:-1]}".split(f",{children[0].toString().rpartition('/')[0]}/")[1:])
 
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:

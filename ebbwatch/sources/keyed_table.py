@@ -80,12 +80,14 @@ class KeyedTable:
         self._commit("upsert", rows, batch_id)
 
     def has_batch(self, batch_id: int) -> bool:
+        """Whether a stream's batch is committed already. Spark only ever replays the last one."""
         live = self._live()
         if live and live[-1].number > batch_id:
             raise RuntimeError(f"{self.path} is ahead of its stream, whose checkpoint must have been lost")
         return bool(live) and live[-1].number == batch_id
 
     def superseded(self) -> list[str]:
+        """The folders before the current snapshot, which new readers no longer open."""
         live = self._live()
         return [self._path_of(commit) for commit in self._listed() if live and commit.number < live[0].number]
 

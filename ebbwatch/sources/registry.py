@@ -42,11 +42,13 @@ class ModelRegistry:
         return f"{self.root}/models/{name}/{version}"
 
     def save(self, model: Model, input_example: list[dict] | None = None) -> str:
+        """Write the model's folder and return its path, without listing it as a version."""
         folder = self.folder(model.name, model.version)
         artifacts.save_model(self.spark, model, folder, input_example)
         return folder
 
     def load_saved(self, name: str, version: int) -> Model:
+        """Load straight from the model's folder, whether or not it is listed."""
         return artifacts.load_model(self.spark, self.folder(name, version))
 
     def _find(self, name: str, condition: Column) -> Model | None:
@@ -61,6 +63,7 @@ class ModelRegistry:
         return model
 
     def registered_by(self, name: str, run_id: int) -> Model | None:
+        """The version that an earlier attempt of this run registered, if any."""
         return self._find(name, F.col("run_id") == run_id)
 
     def production(self, name: str = CLASSIFIER_NAME) -> Model:

@@ -20,6 +20,8 @@ Result = TypeVar("Result")
 
 @dataclass
 class Run:
+    """One execution of a job, as it will be recorded."""
+
     run_id: int
     experiment: str
     run_name: str
@@ -45,6 +47,7 @@ class RunLog:
         self.spark, self.path = spark, path
 
     def reports(self) -> DataFrame:
+        """All recorded runs, failed attempts included."""
         return read_batches(self.spark, self.path, SCHEMAS["run_reports"])
 
     def run_once(

@@ -37,6 +37,8 @@ _DELIVERY_COLUMNS = {
 
 
 class Monitor(ABC):
+    """A stream from ``input_table`` into a table of ``schema`` with one row per ``keys``."""
+
     input_table: str
     schema: str
     keys: list[str]

@@ -86,6 +86,8 @@ class Fleet:
 
 
 class RequestScoring:
+    """Answers each request of a stream once. ``read`` gives answers and rejections together."""
+
     def __init__(self, spark: SparkSession, output_path: str):
         self.spark, self.path = spark, output_path
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.runtime import local_table, scratch_folder
-from ebbwatch.sources import keyed_table
+from ebbwatch.sources import files, keyed_table
 from ebbwatch.sources.csv_files import read_lines
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.partitioned_table import PartitionedTable
@@ -93,6 +93,14 @@ def test_two_files_cannot_share_an_id(spark, tmp_path):
         read_lines(spark, str(tmp_path))
 
 
+def test_listing_keeps_awkward_names_whole(spark, tmp_path):
+    names = ["a,b", "c, d", "e%20f", "{g}"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert files.child_names(spark, str(tmp_path)) == names
+    assert files.child_names(spark, f"{tmp_path}/a,b") == files.child_names(spark, f"{tmp_path}/absent") == []
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "trial"), scratch_folder(spark, "trial")
     assert first != second
