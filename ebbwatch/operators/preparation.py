@@ -41,9 +41,11 @@ class Preparation:
         if self.positive_label not in (None, self.spec.stayed, self.spec.left):
             raise InputError(f"the positive label must be {self.spec.stayed!r} or {self.spec.left!r}")
 
+    def _split(self, customers: DataFrame) -> DataFrame:
+        return customers.withColumn("split", split_by_customer(self.spec.identifier, self.test_ratio, self.seed))
+
     def _usable(self, customers: DataFrame) -> DataFrame:
-        split = split_by_customer(self.spec.identifier, self.test_ratio, self.seed)
-        return labelled_rows(customers, self.spec).withColumn("split", split)
+        return self._split(labelled_rows(customers, self.spec))
 
     def fit(self, customers: DataFrame) -> Encoder:
         """Fit attributes on the training rows and count labels on all rows, in one scan."""
@@ -61,12 +63,9 @@ class Preparation:
         positive = self.positive_label or (spec.stayed if most_left else spec.left)
         return replace(encoder, labels=(spec.stayed if positive == spec.left else spec.left, positive))
 
-    def _encoded(self, customers: DataFrame, encoder: Encoder, split: str) -> DataFrame:
-        return encoder.transform(self._usable(customers).where(F.col("split") == split))
-
     def encode(self, customers: DataFrame, encoder: Encoder, split: str) -> DataFrame:
         """The rows of one split, with ``features`` and with ``positive`` true for class 1."""
-        rows = self._encoded(customers, encoder, split)
+        rows = encoder.transform(self._usable(customers).where(F.col("split") == split))
         if split == "test" and self.unseen == "skip":
             rows = filter_computed(rows, "n_unseen = 0")
         elif split == "test" and self.unseen == "error":
@@ -74,11 +73,13 @@ class Preparation:
         return rows.withColumn("positive", as_text(self.spec.label) == encoder.labels[1])
 
     def dropped(self, customers: DataFrame, encoder: Encoder) -> DataFrame:
-        """The rows that reach neither split, unchanged, with a ``reason``."""
-        reason = F.coalesce(first_defect(customers, self.spec), F.lit(f"invalid {self.spec.label}"))
-        usable = is_labelled(self.spec) & is_complete(customers, self.spec)
-        unusable = customers.where(~usable).withColumn("reason", reason)
-        if self.unseen != "skip":
-            return unusable
-        unseen = self._encoded(customers, encoder, "test").where("n_unseen > 0")
-        return unusable.union(unseen.select(*map(quoted, customers.columns), F.lit("unseen category")))
+        """The rows that reach neither split, unchanged, with a ``reason``, from one scan."""
+        rows = self._split(customers).withColumn("_usable", is_labelled(self.spec) & is_complete(customers, self.spec))
+        if self.unseen == "skip":
+            suspects = encoder.transform(filter_computed(rows, "NOT _usable OR split = 'test'"))
+            rows = filter_computed(suspects, "NOT _usable OR n_unseen > 0")
+        else:
+            rows = filter_computed(rows, "NOT _usable")
+        defect = F.coalesce(first_defect(customers, self.spec), F.lit(f"invalid {self.spec.label}"))
+        reason = F.when(F.col("_usable"), "unseen category").otherwise(defect)
+        return rows.select(*map(quoted, customers.columns), reason.alias("reason"))

@@ -114,6 +114,8 @@ def test_unseen_test_categories_are_skipped_kept_or_refused(customers):
     n_unseen = kept.where("n_unseen > 0").count()
     assert n_unseen == Preparation().dropped(customers, encoder).where("reason = 'unseen category'").count() > 0
     assert Preparation().encode(customers, encoder, "test").count() == kept.count() - n_unseen
+    dropped = [Preparation(unseen=policy).dropped(customers, encoder).count() for policy in ("skip", "keep")]
+    assert dropped[0] - dropped[1] == n_unseen
     with pytest.raises(Exception, match="unseen in training"):
         Preparation(unseen="error").encode(customers, encoder, "test").count()
 
