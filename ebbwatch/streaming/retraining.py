@@ -13,7 +13,7 @@ from ebbwatch.errors import InputError
 from ebbwatch.functions.logistic import log_loss
 from ebbwatch.functions.stability import DRIFT_THRESHOLD
 from ebbwatch.functions.times import week_start
-from ebbwatch.operators.cleaning import complete_rows, is_labelled
+from ebbwatch.operators.cleaning import complete_rows
 from ebbwatch.operators.drift import Baseline
 from ebbwatch.operators.models import CLASSIFIER_NAME, PRODUCTION, Model
 from ebbwatch.operators.requests import answer, traffic_counts
@@ -106,13 +106,13 @@ class RetrainingLoop:
         return pace.start(pace.read(self.spark, feed_path, "subscriber_feed"), self.path, handle)
 
     def _encode(self, feed: DataFrame) -> DataFrame:
-        spec = self.encoder.spec
+        spec, labels = self.encoder.spec, self.encoder.labels
         return self.encoder.transform_once(
             complete_rows(feed, spec),
             "record_id",
             week_start("published_at").alias("week_start"),
             split_by_customer(spec.identifier).alias("split"),
-            F.when(is_labelled(spec), F.col(spec.label) == self.encoder.labels[1]).alias("positive"),
+            F.when(F.col(spec.label).isin(*labels), F.col(spec.label) == labels[1]).alias("positive"),
         )
 
     def _review_closed_weeks(self) -> None:
@@ -152,7 +152,7 @@ class RetrainingLoop:
     def _retrain(self, week: date, labelled: DataFrame) -> _Trial:
         def work(run: Run) -> None:
             old, fit = self.served.refresh(), fit_classifier(labelled.where("split = 'train'"))
-            held_out = old.classifier.score(labelled.where("split = 'test'")).withColumn("old_loss", log_loss())
+            held_out = old.classifier.score_stored(labelled.where("split = 'test'")).withColumn("old_loss", log_loss())
             losses = fit.classifier.score(held_out).agg(F.avg("old_loss"), F.avg(log_loss())).first()
             if losses[0] is None:
                 raise InputError("no held-out customer has a label")

@@ -1,9 +1,11 @@
 """With no rows to work on, a query gives its empty answer or says what is missing."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
-from ebbwatch.errors import InputError
+from ebbwatch.errors import InputError, ModelUnavailable
 from ebbwatch.queries import catalogue
 from ebbwatch.sources.tables import SCHEMAS, table_path
 
@@ -34,6 +36,16 @@ def empty_dir(awkward_dir, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def no_models_dir(awkward_dir, tmp_path_factory):
+    """Only the registry has no rows."""
+    folder = str(tmp_path_factory.mktemp("no-models"))
+    shutil.copytree(awkward_dir, folder, dirs_exist_ok=True)
+    registry = table_path(folder, "model_versions")
+    pq.write_table(pq.read_table(registry).slice(0, 0), registry)
+    return folder
+
+
 @pytest.mark.parametrize("name", N_ROWS)
 def test_empty_answer(spark, empty_dir, name):
     assert len(catalogue()[name](spark, empty_dir).collect()) == N_ROWS[name]
@@ -43,3 +55,19 @@ def test_empty_answer(spark, empty_dir, name):
 def test_clear_refusal(spark, empty_dir, name):
     with pytest.raises(InputError):
         catalogue()[name](spark, empty_dir)
+
+
+@pytest.mark.parametrize("name", ["rollback_impact", "version_leaderboard", "model_save_load", "signature_check"])
+def test_no_versions_to_report_on(spark, no_models_dir, name):
+    assert catalogue()[name](spark, no_models_dir).collect() == []
+
+
+@pytest.mark.parametrize("name", ["batch_predict", "score_customers", "roc_pr_areas_approx", "stream_customer_risk"])
+def test_no_model_to_serve(spark, no_models_dir, name):
+    with pytest.raises(ModelUnavailable, match="no Production version"):
+        catalogue()[name](spark, no_models_dir)
+
+
+def test_servers_without_any_model_turn_every_request_away(spark, no_models_dir):
+    answers = catalogue()["stream_predict"](spark, no_models_dir).collect()
+    assert [row.status for row in answers] == ["no_model"] * 400

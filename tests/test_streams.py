@@ -21,7 +21,7 @@ from ebbwatch.sources.tables import read_table, table_path
 from ebbwatch.streaming import exports
 from ebbwatch.streaming.batches import Pace
 from ebbwatch.streaming.monitors import CustomerRisk, DailyDrift, EncoderFit, HourlyPredictions
-from ebbwatch.streaming.retraining import RetrainingLoop
+from ebbwatch.streaming.retraining import MIN_WEEK_RECORDS, RetrainingLoop
 from ebbwatch.streaming.serving import Fleet, RequestScoring, ServedModel
 from tests.awkward_tables import export_file
 from tests.comparing import assert_same_rows, duck
@@ -129,6 +129,19 @@ def test_the_loop_swaps_in_the_models_that_do_better_on_held_out_customers(spark
     assert pc.sum(loop_report["n_requests"]) == n_requests
 
 
+def test_the_loop_keeps_serving_when_drifted_weeks_have_no_labels(spark, awkward_dir, workspace, tmp_path):
+    workspace.registry.adopt(read_table(spark, awkward_dir, "model_versions"))
+    unlabelled = read_table(spark, awkward_dir, "subscriber_feed").replace(["Yes", "No"], "unknown", "churn")
+    unlabelled.write.parquet(f"{tmp_path}/feed")
+    loop = RetrainingLoop(workspace, f"{tmp_path}/out", read_table(spark, awkward_dir, "subscribers"), threshold=0)
+    [stream] = loop.start(f"{tmp_path}/feed", table_path(awkward_dir, "predict_requests"))
+    stream.awaitTermination()
+    weeks = loop.report().collect()
+    assert {week.decision for week in weeks} - {None} == {"too_little_data"}
+    assert max(week.n_records or 0 for week in weeks) >= MIN_WEEK_RECORDS
+    assert sum(week.n_requests for week in weeks if week.model_version == 10) == 400
+
+
 def test_the_loop_in_pieces_and_through_a_stop(spark, data_dir, workspace, tmp_path, stop_once, loop_report):
     def start():
         loop = RetrainingLoop(workspace, f"{tmp_path}/out", read_table(spark, data_dir, "subscribers"))
