@@ -22,6 +22,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that Spark would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -34,8 +40,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def require_apart(spark: SparkSession, outputs: Sequence[str], others: Sequence[str]) -> None:
     """Refuse outputs that, by being overwritten, would take each other or one of ``others`` with them."""
-    located = [_locate(spark, path) for path in (*outputs, *others)]
-    paths = [f"{file_system.makeQualified(location).toString().rstrip('/')}/" for file_system, location in located]
+    paths = [f"{qualify(spark, path).rstrip('/')}/" for path in (*outputs, *others)]
     for position, output in enumerate(paths[: len(outputs)]):
         for other in paths[:position] + paths[position + 1 :]:
             if other.startswith(output):
