@@ -31,16 +31,21 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
-def word_lists(text: bytes) -> Iterator[list[bytes]]:
-    """All words between ASCII white space, in several lists if the text is too long to split at once."""
+def sections(text: bytes) -> Iterator[bytes]:
+    """The whole text, cut at ASCII white space if it is too long to split into words at once."""
     start = 0
     while start < len(text):
         space = _SPACE.search(text, start + SLICE_BYTES)
         stop = space.end() if space else len(text)
-        yield text[start:stop].split()
+        yield text[start:stop]
         start = stop
 
 
+def word_lists(text: bytes) -> Iterator[list[bytes]]:
+    """All words between ASCII white space, section by section."""
+    return map(bytes.split, sections(text))
+
+
 def hash_words(texts: Sequence[bytes], hasher=xxh3_64_intdigest) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, text after text, and the number of words in each text."""
     hashes, counts = [np.empty(0, np.uint64)], np.zeros(len(texts), np.int64)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import InputError
-from ebbwatch.llm.arrays import SLICE_BYTES, pack, unpack
+from ebbwatch.llm.arrays import SLICE_BYTES, offsets_of, pack, unpack
 from ebbwatch.llm.tasks import map_texts
 
 # The split pattern of the public 50k byte-level vocabularies.
@@ -66,9 +66,7 @@ SELECT word, token FROM tokens WHERE done ORDER BY word, position
 """
 
 DECODE_TOKENS = """
-SELECT text, unhex(string_agg(hex, '' ORDER BY position)) AS bytes
-FROM text_tokens JOIN vocabulary USING (token)
-GROUP BY text
+SELECT unhex(string_agg(hex, '' ORDER BY position)) AS bytes FROM text_tokens JOIN vocabulary USING (token)
 """
 
 # No match of the split pattern reaches across a space between two visible characters.
@@ -191,18 +189,17 @@ class BytePairCodec:
         return pa.array(ids, pa.binary())
 
     def decode(self, ids: pa.Array) -> pa.Array:
+        """The batch is decoded as one sequence, which the tokens' lengths then cut into texts."""
         ids = ids.fill_null(b"")
         counts, surplus = np.divmod(pc.binary_length(ids).to_numpy(), ID_BYTES)
-        if surplus.any() or (self._widths.take(unpack(ids, "<u4"), mode="clip") < 0).any():
+        if surplus.any() or ((widths := self._widths.take(unpack(ids, "<u4"), mode="clip")) < 0).any():
             raise InputError("some ids are cut off or are not in the vocabulary")
-        tokens, texts = unpack(ids, "<i4"), np.arange(len(ids), dtype=np.int32).repeat(counts)
-        decoded = [[] for _ in range(len(ids))]
+        tokens, decoded = unpack(ids, "<i4"), bytearray()
         for start in range(0, len(tokens), TOKENS_PER_QUERY):
-            part = slice(start, start + TOKENS_PER_QUERY)
-            rows = {"text": texts[part], "position": np.arange(len(texts[part]), dtype=np.int32), "token": tokens[part]}
-            for row in self._query(DECODE_TOKENS, "text_tokens", rows).to_pylist():
-                decoded[row["text"]].append(row["bytes"])
-        return pa.array([b"".join(parts) for parts in decoded], pa.binary())
+            part = tokens[start : start + TOKENS_PER_QUERY]
+            rows = {"position": np.arange(len(part), dtype=np.int32), "token": part}
+            decoded += self._query(DECODE_TOKENS, "text_tokens", rows)["bytes"][0].as_py()
+        return pack(np.frombuffer(decoded, np.uint8), offsets_of(widths)[offsets_of(counts)])
 
 
 def encode_documents(docs: DataFrame, ranks_file: str, decode_again: bool = False) -> DataFrame:

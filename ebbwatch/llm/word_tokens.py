@@ -5,15 +5,15 @@ from __future__ import annotations
 import json
 import re
 import struct
+from collections.abc import Callable
 from functools import cached_property
 
-import regex
 from tokenizers import Tokenizer
 
-from ebbwatch.llm.arrays import word_lists
+from ebbwatch.llm.arrays import sections
 
 MAX_REMEMBERED_BYTES = 96 * 2**20
-_ENTRY_OVERHEAD_BYTES = 100
+_ENTRY_OVERHEAD_BYTES = 110
 
 # The steps of a tokenizer that works in lower case and drops white space, so that no word affects another.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -25,10 +25,13 @@ _WORDWISE_STEPS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Byte-level vocabularies spell visible Latin-1 bytes as themselves and number the others from U+0100.
-_VISIBLE = re.compile("[!-~¡-¬®-ÿ]+")
-_SPELLING = {byte: 256 + at for at, byte in enumerate(byte for byte in range(256) if not _VISIBLE.match(chr(byte)))}
-_split = regex.compile(_SPLIT_PATTERN).findall
+# Latin-1's visible characters, its small letters and its numbers.
+_VISIBLE, _LETTERS, _NUMBERS = "!-~¡-¬®-ÿ", "a-zªµºß-öø-ÿ", "0-9²³¹¼-¾"
+_split_latin = re.compile(_SPLIT_PATTERN.replace(r"\p{L}", _LETTERS).replace(r"\p{N}", _NUMBERS), re.ASCII).findall
+
+# Byte-level vocabularies spell a visible byte as itself, and number the others from U+0100.
+_INVISIBLE_BYTES = [byte for byte in range(256) if not re.match(f"[{_VISIBLE}]", chr(byte))]
+_SPELLING = [256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -37,43 +40,50 @@ def pack_ids(ids: list[int]) -> bytes:
 
 
 def _is_wordwise(definition: dict) -> bool:
-    steps = [step for kind in ("normalizer", "pre_tokenizer") for step in _steps(definition[kind] or {})]
-    plain_extras = all(_VISIBLE.fullmatch(each["content"]) and not each["normalized"] for each in definition["added_tokens"])
-    return steps == _WORDWISE_STEPS and plain_extras and not definition["model"].get("dropout")
-
-
-def _steps(stage: dict) -> list[dict]:
-    return stage.get("normalizers") or stage.get("pretokenizers") or [stage]
+    stages = definition["normalizer"] or {}, definition["pre_tokenizer"] or {}
+    steps = [step for stage in stages for step in stage.get("normalizers") or stage.get("pretokenizers") or [stage]]
+    extras = definition["added_tokens"]
+    within_words = all(re.fullmatch(f"[{_VISIBLE}]+", each["content"]) and not each["normalized"] for each in extras)
+    return steps == _WORDWISE_STEPS and within_words and not definition["model"].get("dropout")
 
 
-class _WordIds(dict):
-    """Packed ids by word. It starts afresh when it is full."""
+class _Remembered(dict):
+    """A function's results, looked up at the speed of a dictionary. It starts afresh when it is full."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.tokenize, self.n_bytes = tokenizer, tokenizer.model.tokenize, 0
-        extras = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
-        self.find_unusual = re.compile("|".join([*extras, "[^!-~¡-¬®-ÿ]"])).search
+    def __init__(self, compute: Callable):
+        self.compute, self.n_bytes = compute, 0
 
-    def __missing__(self, word: bytes) -> bytes:
-        """Visible Latin-1 only needs lower case and splitting, and goes straight to the library's merges."""
-        text = word.decode()
-        if self.find_unusual(text):
-            ids = pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        elif text.isalpha() and text.islower():
-            ids = self._merge(text)
-        else:
-            pieces = _split(text.lower())
-            ids = b"".join([self[each.encode()] if each.isalpha() and each != text else self._merge(each) for each in pieces])
+    def __missing__(self, key: str | bytes) -> bytes:
         if self.n_bytes > MAX_REMEMBERED_BYTES:
             self.clear()
             self.n_bytes = 0
-        self[word] = ids
-        self.n_bytes += len(word) + len(ids) + _ENTRY_OVERHEAD_BYTES
+        ids = self[key] = self.compute(key)
+        self.n_bytes += len(key) + len(ids) + _ENTRY_OVERHEAD_BYTES
         return ids
 
-    def _merge(self, piece: str) -> bytes:
+
+def _wordwise_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
+    """Visible Latin-1 needs only lower case and splitting, so its pieces go straight to the library's merges.
+
+    Any other word, and any that holds an added token, goes through all of the library's steps.
+    """
+    extras = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    is_latin, tokenize = re.compile(rf"[\s{_VISIBLE}]*+", re.ASCII).fullmatch, tokenizer.model.tokenize
+
+    def merge(piece: str) -> bytes:
         spelt = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_SPELLING)
-        return pack_ids([token.id for token in self.tokenize(spelt)])
+        return pack_ids([token.id for token in tokenize(spelt)])
+
+    def encode(section: bytes) -> bytes:
+        text = section.decode()
+        if is_latin(text) and not any(extra in text for extra in extras):
+            return b"".join(map(by_piece.__getitem__, _split_latin(text.lower())))
+        if len(words := section.split()) > 1:
+            return b"".join(map(by_word.__getitem__, words))
+        return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    by_piece, by_word = _Remembered(merge), _Remembered(encode)
+    return lambda text: b"".join(map(encode, sections(text)))
 
 
 class TextTokenizer:
@@ -86,13 +96,11 @@ class TextTokenizer:
         self.definition, self.is_wordwise = definition, _is_wordwise(json.loads(definition))
 
     @cached_property
-    def _known(self) -> _WordIds:
+    def packed_ids(self) -> Callable[[bytes], bytes]:
+        """The function from a text in UTF-8 to its packed ids."""
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return _WordIds(tokenizer)
-
-    def packed_ids(self, text: bytes) -> bytes:
         if self.is_wordwise:
-            return b"".join([b"".join(map(self._known.__getitem__, words)) for words in word_lists(text)])
-        return pack_ids(self._known.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+            return _wordwise_encoder(tokenizer)
+        return lambda text: pack_ids(tokenizer.encode(text.decode(), add_special_tokens=False).ids)

@@ -63,7 +63,7 @@ def test_without_class_evidence_both_models_are_plain_kneser_ney(spark):
 def test_words_and_pairs_are_caught_anywhere_and_their_parts_are_not(spark, scorer):
     toxic = [(n, text_with(f"new{n}", [insult] * 2)) for n, insult in enumerate([*INSULTS, "“GRELK”!"])]
     toxic.append((4, prose("long", 500_000) + " " + text_with("end", ["snorv"] * 15_000, 1000)))
-    clean = [(10 + n, text_with(f"new{n}", ["sock wet", "sock"])) for n in range(20)] + [(30, "never seen before")]
+    clean = [(10 + n, text_with(f"new{n}", ["wet ba", "sock"])) for n in range(20)] + [(30, "never seen before")]
     docs = documents(spark, toxic + clean)
     assert {row.doc_id for row in scorer.score(docs).collect() if row.predicted} == {0, 1, 2, 3, 4}
     kept = scorer.drop_toxic(docs)
