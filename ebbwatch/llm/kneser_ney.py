@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.arrays import extend_hash, hash_words, offsets_of, text_slices, utf8
+from ebbwatch.llm.arrays import offsets_of, text_slices, utf8
 from ebbwatch.llm.tasks import Batches, map_partitions
+from ebbwatch.llm.words import Words, extend_hash
 
 # With a whole count as the discount, a bigram that was seen once goes to the backoff entirely and needs no entry.
 DISCOUNT = 1
@@ -39,7 +40,8 @@ _BLANK_SEPARATORS = bytes(byte if byte >= 128 or chr(byte).isalnum() else ord("
 def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, the preceding word and the word, for each run of letters and digits in lower case."""
     spaced = utf8(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "))
-    words, counts = hash_words([text.translate(_BLANK_SEPARATORS) for text in spaced])
+    split = Words.of([text.translate(_BLANK_SEPARATORS) for text in spaced])
+    words, counts = split.hashes(), split.counts
     contexts = np.roll(words, 1)
     contexts[offsets_of(counts)[:-1][counts > 0]] = START
     return np.arange(len(counts)).repeat(counts), contexts, words

@@ -5,8 +5,6 @@ Copies share a fingerprint and are searched once. Only ids and fingerprints are
 
 from __future__ import annotations
 
-from itertools import repeat
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,28 +12,47 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ebbwatch.errors import InputError
-from ebbwatch.llm.arrays import utf8, word_lists
+from ebbwatch.llm.arrays import SLICE_BYTES, offsets_of, ranges, utf8
 from ebbwatch.llm.components import component_minima
 from ebbwatch.llm.pigeonhole import N_BITS, bits_of, hamming_links
 from ebbwatch.llm.tasks import map_texts
+from ebbwatch.llm.words import Words, sections, xxh64
 from ebbwatch.operators.joins import Lookup, lookup_join
 from ebbwatch.runtime import materialize
 
 HASH_SEED = 42
 
 
-def fingerprint(text: bytes, shingle_words: int) -> int:
+def _votes(texts: list[bytes], shingle_words: int) -> np.ndarray:
+    """For each text and bit: the shingles whose hash has the bit, less those whose hash lacks it."""
+    words = Words.of(texts).single_spaced()
+    counts = np.maximum(words.counts - shingle_words + 1, 0)
+    firsts = ranges(offsets_of(words.counts)[:-1], counts)
+    hashes = xxh64(words.data, words.starts[firsts], words.stops[firsts + shingle_words - 1], HASH_SEED)
+    cells, signs = 256 * np.arange(len(texts)).repeat(counts), 2.0 * bits_of(np.arange(256))[:, :8] - 1
+    tallies = (np.bincount(cells + byte, minlength=256 * len(texts)) for byte in hashes.view(np.uint8).reshape(-1, 8).T)
+    return np.hstack([tally.reshape(-1, 256) @ signs for tally in tallies])
+
+
+def _long_votes(text: bytes, shingle_words: int) -> np.ndarray:
+    """Section by section, each after the words that began no whole shingle before it."""
+    votes, carried = np.zeros(N_BITS), []
+    for section in sections(text):
+        section = b" ".join([*carried, section])
+        votes += _votes([section], shingle_words)[0]
+        last_words = section.rsplit(None, shingle_words - 1)
+        carried = last_words[len(last_words) == shingle_words :]
+    return votes
+
+
+def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     """The bits set in over half of the shingles' XXH64 values, with A to Z in lower case and repeats counted."""
-    votes, n_shingles, carried = np.zeros(N_BITS, np.int64), 0, []
-    for words in word_lists(text.lower()):
-        words = carried + words
-        shingles = map(b" ".join, zip(*(words[skipped:] for skipped in range(shingle_words))))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-        votes += bits_of(hashes).sum(axis=0, dtype=np.int32)
-        n_shingles, carried = n_shingles + len(hashes), words[len(hashes) :]
-    if carried and not n_shingles:
-        return xxh64_intdigest(b" ".join(carried), HASH_SEED)
-    return int.from_bytes(np.packbits(2 * votes > n_shingles, bitorder="little"), "little")
+    texts = [text.lower() for text in utf8(texts)]
+    votes = _votes([text if len(text) <= SLICE_BYTES else b"" for text in texts], shingle_words)
+    for row in np.flatnonzero(~votes.any(axis=1)):
+        if first_words := texts[row].split(None, shingle_words - 1):
+            votes[row] = _long_votes(texts[row], len(first_words))
+    return np.packbits(votes > 0, bitorder="little").view("<u8")
 
 
 def _identity() -> Column:
@@ -48,10 +65,10 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, n_part
     if shingle_words < 1:
         raise InputError("a shingle needs at least one word")
 
-    def fingerprints(texts: pa.Array) -> dict:
-        return {"node": np.array([fingerprint(text, shingle_words) for text in utf8(texts)], np.uint64).view(np.int64)}
+    def as_nodes(texts: pa.Array) -> dict:
+        return {"node": fingerprints(texts, shingle_words).view(np.int64)}
 
-    node = map_texts(docs.sparkSession, F.col("text"), fingerprints, "node long")["node"]
+    node = map_texts(docs.sparkSession, F.col("text"), as_nodes, "node long")["node"]
     rows = materialize(docs.select(_identity().alias("identity"), node.alias("node")))
     nodes = materialize(rows.groupBy("node").agg(F.min("identity").alias("value"), F.count("*").alias("n_rows")))
     linked = component_minima(nodes.drop("n_rows"), hamming_links(nodes, max_distance, n_parts))

@@ -10,7 +10,7 @@ from functools import cached_property
 
 from tokenizers import Tokenizer
 
-from ebbwatch.llm.arrays import sections
+from ebbwatch.llm.words import sections
 
 MAX_REMEMBERED_BYTES = 96 * 2**20
 _ENTRY_OVERHEAD_BYTES = 110

@@ -2,13 +2,14 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ebbwatch.llm import arrays, pigeonhole
 from ebbwatch.llm import components as contraction
-from ebbwatch.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
+from ebbwatch.llm import pigeonhole
+from ebbwatch.llm.simhash import drop_near_duplicates, fingerprints, near_duplicates
 from ebbwatch.operators import joins
 from ebbwatch.runtime import local_table
 from tests.llm.corpora import components, documents, id_order, in_order, odd_rows, prose, words_of
@@ -51,13 +52,16 @@ def test_one_row_of_each_component_stays_also_when_nothing_is_broadcast(spark, m
 
 
 def test_shingles_are_hashed_as_spark_hashes_strings(spark):
-    assert fingerprint("Ab é c".encode(), 3) == spark.range(1).select(F.xxhash64(F.lit("ab é c"))).first()[0] % 2**64
+    hashed = spark.range(70).selectExpr("'é b ' || left(sha2('a', 512), id + 1) AS text").select("text", F.xxhash64("text"))
+    texts, wanted = hashed.toArrow().columns
+    assert fingerprints(texts.combine_chunks(), 3).view(np.int64).tolist() == wanted.to_pylist()
 
 
 @pytest.mark.parametrize("slice_bytes", [1, 50])
 def test_a_text_too_long_to_split_at_once_loses_no_shingle(monkeypatch, slice_bytes):
-    monkeypatch.setattr(arrays, "SLICE_BYTES", slice_bytes)
-    assert [fingerprint((text or "").encode(), 3) for _, text in ROWS] == PRINTS
+    for module in ("simhash", "words"):
+        monkeypatch.setattr(f"ebbwatch.llm.{module}.SLICE_BYTES", slice_bytes)
+    assert fingerprints(pa.array([text for _, text in ROWS]), 3).tolist() == PRINTS
 
 
 def test_no_rows_give_no_rows(spark):
