@@ -222,5 +222,7 @@ def encode_documents(docs: DataFrame, ranks_file: str, decode_again: bool = Fals
 def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """For every row of ``doc_id`` and ``ids``: the bytes ``decoded``. Null ids are none; unknown ids fail the job."""
     codec = encoded.sparkSession.sparkContext.broadcast(BytePairCodec(ranks_file))
-    plain = map_texts(encoded.sparkSession, F.col("ids"), lambda ids: {"bytes": codec.value.decode(ids)}, "bytes binary")
+    plain = map_texts(
+        encoded.sparkSession, F.col("ids"), lambda ids: {"bytes": codec.value.decode(ids)}, "bytes binary"
+    )
     return encoded.select("doc_id", plain["bytes"].alias("decoded"))

@@ -135,7 +135,9 @@ def similar_embeddings(
         .withColumn("node", F.monotonically_increasing_id())
     )
     search = _Search(threshold, confidence, choose_bands(points.count(), BUCKET_ROWS, threshold, miss_rate, seed), seed)
-    coded = materialize(map_partitions(points.select("node", "embedding"), search.encode, f"{_CODED}, keys array<long>"))
+    coded = materialize(
+        map_partitions(points.select("node", "embedding"), search.encode, f"{_CODED}, keys array<long>")
+    )
     banded = coded.select("*", F.posexplode("keys").alias("band", "key")).drop("keys")
     suspects = map_tiles(cut_into_tiles(banded, _BUCKET, "node", STRIP_ROWS), _BUCKET, search.screen, _SUSPECTS)
     fetched = suspects.join(points.drop("value").hint("merge"), "node")

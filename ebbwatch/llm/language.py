@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import InputError
-from ebbwatch.llm.arrays import starts_run, text_slices, utf8
+from ebbwatch.llm.arrays import SLICE_BYTES, starts_run, text_slices, utf8
 from ebbwatch.llm.samples import lowest_levels, measure_texts, sample_level
 from ebbwatch.llm.tasks import map_texts, sum_batches
 from ebbwatch.operators.ordering import top_rows
@@ -131,9 +132,10 @@ class LanguageClassifier:
         if not levels:
             return cls([], np.empty(0, np.uint32), np.empty((0, 0), np.float32))
         languages = sorted(levels)
-        floors = local_table(spark, [{"lang": name, "floor": levels[name]} for name in levels], "lang string, floor long")
-        sample = rows.join(F.broadcast(floors), "lang").where(sample_level(text, max_bytes_per_language) >= F.col("floor"))
-        sample = materialize(sample.select("lang", "text").distinct())
+        floors = [{"lang": name, "floor": level} for name, level in levels.items()]
+        rows = rows.join(F.broadcast(local_table(spark, floors, "lang string, floor long")), "lang")
+        drawn = rows.where(sample_level(text, max_bytes_per_language) >= F.col("floor"))
+        sample = materialize(drawn.select("lang", "text").distinct())
 
         landmark_texts = _choose_landmarks(sample, max(MIN_LANDMARKS_PER_LANGUAGE, n_landmarks // len(languages)))
         landmarks = Landmarks.of(landmark_texts)
@@ -144,7 +146,9 @@ class LanguageClassifier:
             targets = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages)).to_numpy()]
             return kernel.T @ np.hstack([kernel, targets])
 
-        totals = sum_batches(sample, moments, (landmarks.count, landmarks.count + len(languages)))
+        # Every task returns a matrix, so each gets enough text to be worth one.
+        tasks = sample.coalesce(ceil(len(languages) * max_bytes_per_language / SLICE_BYTES))
+        totals = sum_batches(tasks, moments, (landmarks.count, landmarks.count + len(languages)))
         shared.unpersist()
         products, correlations = np.hsplit(totals, [landmarks.count])
         penalty = ridge * landmarks.kernel(landmark_texts) + 1e-6 * np.eye(landmarks.count)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -91,10 +93,12 @@ LICENCES = {
     "MPL-2.0": ("copyleft", ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"]),
 }
 
-# A one-line notice is a subject, a verb, "under", an article and a name, with or without the word "License".
-_SUBJECTS = ("", "This work is", "This project is", "This software is")
-_VERBS = ("licensed", "released", "distributed")
-_ARTICLES = ("", "a", "the", "the terms of the")
+# A one-line notice is a subject, a verb, an article and a name, with or without the word "License".
+_NOTICE_OPENING = (
+    ("", "This work is", "This project is", "This software is"),
+    ("licensed under", "released under", "distributed under"),
+    ("", "a", "the", "the terms of the"),
+)
 
 RESERVED = {"licence": "LicenseRef-All-Rights-Reserved", "kind": "restricted", "text": "All rights reserved."}
 
@@ -104,8 +108,7 @@ def known_texts() -> list[dict]:
     rows = [RESERVED]
     for licence, (kind, other_names) in LICENCES.items():
         names = [name + ending for name in (licence, *other_names) for ending in ("", " License")]
-        openings = [f"{subject} {verb} under {article}" for subject in _SUBJECTS for verb in _VERBS for article in _ARTICLES]
-        texts = [f"SPDX-License-Identifier: {licence}", *(f"{opening} {name}" for opening in openings for name in names)]
+        texts = [f"SPDX-License-Identifier: {licence}", *map(" ".join, product(*_NOTICE_OPENING, names))]
         if licence in WORDINGS:
             texts += [f"{title}\n{WORDINGS[licence]}" for title in ("", *names, f"The {licence} License ({licence})")]
         rows += [{"licence": licence, "kind": kind, "text": text} for text in texts]

@@ -80,10 +80,11 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         .groupBy(canonical_digest(lines).alias("digest"))
         .agg(F.collect_set("licence").alias("names"), F.max(strictness).alias("strictness"))
     )
+    # Before an inner explode Spark adds a filter on the array, which would compute the canonical form twice.
     parts = (
         docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
         .select("doc_id", canonical_digest(lines).alias("canonical_sha256"), F.split(lines, "\n").alias("lines"))
-        .select("doc_id", "canonical_sha256", F.posexplode(lines).alias("number", "line"))
+        .select("doc_id", "canonical_sha256", F.posexplode_outer(lines).alias("number", "line"))
     )
     # The canonical form begins with an empty line, whose row stands for the entire text.
     is_entire = F.col("number") == 0

@@ -143,7 +143,9 @@ class ProbePlan:
         radii = range(self.distance + 1)
         costs = np.zeros((len(self.parts), len(bits), len(radii) + 1))
         for number, part in enumerate(self.parts):
-            joint, *others = [shares[_project(bits, each)] for each, shares in zip(_sections(part), self.shares[number])]
+            joint, *others = [
+                shares[_project(bits, each)] for each, shares in zip(_sections(part), self.shares[number])
+            ]
             for other in others:
                 joint = np.stack([(joint[:, : at + 1] * other[:, at::-1]).sum(axis=1) for at in radii], axis=1)
             probes = np.array([_ball_size(len(part), radius) for radius in radii])

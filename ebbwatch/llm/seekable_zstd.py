@@ -41,7 +41,8 @@ class SeekableWriter:
 
     def finish(self) -> None:
         self._end_frame()
-        table = b"".join(_ENTRY.pack(*sizes) for sizes in self._sizes) + _FOOTER.pack(len(self._sizes), 0, SEEKABLE_MAGIC)
+        table = b"".join(_ENTRY.pack(*sizes) for sizes in self._sizes)
+        table += _FOOTER.pack(len(self._sizes), 0, SEEKABLE_MAGIC)
         self.stream.write(_HEADER.pack(SKIPPABLE_MAGIC, len(table)) + table)
 
 

@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from ebbwatch.errors import InputError
 from ebbwatch.llm.arrays import SLICE_BYTES, offsets_of, ranges, utf8

@@ -28,7 +28,7 @@ from ebbwatch.runtime import materialize, now
 from ebbwatch.sources import files
 
 INDEX_SCHEMA = "record_id string, page_id long, bundle string, frame int, offset long, length long"
-FRAMES_PER_TASK = 64
+FRAMES_IN_A_ROW = 8
 _INDEX_ROWS_PER_BATCH = 10_000
 
 
@@ -128,9 +128,9 @@ class Archive:
         return self.spark.read.schema(INDEX_SCHEMA).parquet(f"{self.folder}/index")
 
     def _read(self, frames: DataFrame) -> DataFrame:
-        stretch = F.floor(F.col("frame") / FRAMES_PER_TASK)
-        frames = frames.repartition(shuffle_partitions(frames), "bundle", stretch).sortWithinPartitions("bundle", "frame")
-        return map_partitions(frames, partial(_read_frames, f"{self.folder}/bundles"), RECORD_SCHEMA)
+        dealt = frames.repartition(shuffle_partitions(frames), "bundle", F.floor(F.col("frame") / FRAMES_IN_A_ROW))
+        in_order = dealt.sortWithinPartitions("bundle", "frame")
+        return map_partitions(in_order, partial(_read_frames, f"{self.folder}/bundles"), RECORD_SCHEMA)
 
     def read(self) -> DataFrame:
         """All records. Many tasks share a large bundle, and a damaged one fails the job.

@@ -64,7 +64,9 @@ def xxh64(data: bytes, starts: np.ndarray, stops: np.ndarray, seed: int) -> np.n
         step = slice(first, first + _HASHES_PER_STEP)
         hashes[step] = _short_xxh64(data, starts[step], lengths[step], seed)
     long = np.flatnonzero(lengths >= _STRIPE_BYTES)
-    hashes[long] = [xxh64_intdigest(data[start:stop], seed) for start, stop in zip(starts[long].tolist(), stops[long].tolist())]
+    hashes[long] = [
+        xxh64_intdigest(data[start:stop], seed) for start, stop in zip(starts[long].tolist(), stops[long].tolist())
+    ]
     return hashes
 
 

@@ -38,7 +38,11 @@ def assert_encodes_and_decodes(texts, codec=CODEC, library=LIBRARY):
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.lists(st.text(st.one_of(st.sampled_from("ab' \n\ts1=é"), st.characters(codec="utf-8", exclude_categories=["Cn"])))))
+@given(
+    st.lists(
+        st.text(st.one_of(st.sampled_from("ab' \n\ts1=é"), st.characters(codec="utf-8", exclude_categories=["Cn"])))
+    )
+)
 def test_any_text_gets_the_librarys_ids(texts):
     assert_encodes_and_decodes(texts)
 
@@ -85,7 +89,12 @@ def test_odd_rows_are_encoded_and_decoded_by_separate_jobs(spark):
 
 def test_the_query_digests_the_librarys_ids_and_the_original_text(spark, small_dir):
     wanted = [
-        (row.doc_id, len(ids := library_ids(row.text)) // 4, sha256(ids).hexdigest(), sha256(row.text.encode()).hexdigest())
+        (
+            row.doc_id,
+            len(ids := library_ids(row.text)) // 4,
+            sha256(ids).hexdigest(),
+            sha256(row.text.encode()).hexdigest(),
+        )
         for row in read_corpus(spark, small_dir).collect()
     ]
     assert in_order(queries.byte_bpe(spark, small_dir).collect()) == in_order(wanted)

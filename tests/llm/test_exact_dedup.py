@@ -39,7 +39,9 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     docs = documents(spark, ROWS)
     kept = drop_exact_duplicates(docs, n_ranges=11)
     assert kept.dtypes == docs.dtypes
-    assert in_order(row[:2] for row in kept.collect()) == in_order((row[0], text) for row, text in expected(ROWS) if row[3])
+    assert in_order(row[:2] for row in kept.collect()) == in_order(
+        (row[0], text) for row, text in expected(ROWS) if row[3]
+    )
     plan = final_plan(kept)
     assert "ReusedExchange" in plan and "Python" not in plan and "Arrow" not in plan
 

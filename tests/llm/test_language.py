@@ -25,7 +25,9 @@ def grams(text):
 
 
 def plain_kernel(texts, others):
-    return np.array([[len(grams(a) & grams(b)) / max(len(grams(a)) * len(grams(b)), 1) ** 0.5 for b in others] for a in texts])
+    return np.array(
+        [[len(grams(a) & grams(b)) / max(len(grams(a)) * len(grams(b)), 1) ** 0.5 for b in others] for a in texts]
+    )
 
 
 @pytest.mark.parametrize("cells", [7, 2**22])

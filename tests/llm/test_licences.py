@@ -30,7 +30,9 @@ def test_case_punctuation_copyright_lines_and_spellings_do_not_matter(spark):
     texts = [
         f"The MIT License (MIT)\n\nCopyright (c) 2019-2024 Example Ltd.\n© Another Holder\n\n{MIT}\n",
         "// COPYRIGHT 2001 Nobody\n" + MIT.upper().replace('"', "“").replace("SUBLICENSE", "SUB-LICENCE"),
-        MIT.replace("COPYRIGHT HOLDERS", "copyright\nowners").replace("software and associated", "software & associated"),
+        MIT.replace("COPYRIGHT HOLDERS", "copyright\nowners").replace(
+            "software and associated", "software & associated"
+        ),
     ]
     assert scan(spark, texts) == [("MIT", ["MIT"], "permissive")] * 3
     bullets = WORDINGS["BSD-3-Clause"].replace("1. ", "* ").replace("2. ", "(b) ").replace("3. ", "iii) ")
@@ -56,22 +58,32 @@ def test_another_catalogue_may_have_ties_and_blanks_and_be_too_large_to_broadcas
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     entries = [("B", "copyleft", "Do as you like."), ("A", "permissive", "do as you LIKE"), ("C", "restricted", None)]
     catalogue = local_table(
-        spark, [dict(zip(("licence", "kind", "text"), entry)) for entry in entries], "licence string, kind string, text string"
+        spark, [
+            dict(zip(("licence", "kind", "text"), entry)) for entry in entries
+        ], "licence string, kind string, text string"
     )
-    assert scan(spark, ["Do as\nyou like", "", MIT], catalogue) == [("A", ["A", "B"], "copyleft"), *[(None, [], "unknown")] * 2]
+    assert scan(spark, ["Do as\nyou like", "", MIT], catalogue) == [
+        ("A", ["A", "B"], "copyleft"), *[(None, [], "unknown")] * 2
+    ]
 
 
 def test_odd_rows_match_nothing_and_no_python_runs(spark):
     result = scan_licences(documents(spark, odd_rows()))
-    assert in_order((row.doc_id, row.kind) for row in result.collect()) == in_order((row[0], "unknown") for row in set(odd_rows()))
+    assert in_order((row.doc_id, row.kind) for row in result.collect()) == in_order(
+        (row[0], "unknown") for row in set(odd_rows())
+    )
     plan = final_plan(result)
     assert "BroadcastHashJoin" in plan and "Python" not in plan and "Arrow" not in plan
     assert scan(spark, []) == []
 
 
 def test_the_query_finds_the_notices_of_the_documents(spark, data_dir):
-    names = {"MIT License": "MIT", "Apache License": "Apache-2.0", "General Public": "GPL-3.0", "CC BY-NC": "CC-BY-NC-4.0"}
+    names = {
+        "MIT License": "MIT", "Apache License": "Apache-2.0", "General Public": "GPL-3.0", "CC BY-NC": "CC-BY-NC-4.0"
+    }
     rows = queries.licence_scan(spark, data_dir).join(read_corpus(spark, data_dir), "doc_id").collect()
     for phrase, name in names.items():
-        mentions, matches = {row.doc_id for row in rows if phrase in row.text}, {row.doc_id for row in rows if name in row.licences}
+        mentions, matches = {row.doc_id for row in rows if phrase in row.text}, {
+            row.doc_id for row in rows if name in row.licences
+        }
         assert matches and len(matches & mentions) >= 0.8 * len(matches | mentions)

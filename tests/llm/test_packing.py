@@ -25,7 +25,11 @@ def library_ids(text, tokenizer=LIBRARY, end=()):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.text(st.one_of(st.characters(max_codepoint=0x17F), st.sampled_from("'sStTdlvre .́Σ"), st.characters(codec="utf-8"))))
+@given(
+    st.text(
+        st.one_of(st.characters(max_codepoint=0x17F), st.sampled_from("'sStTdlvre .́Σ"), st.characters(codec="utf-8"))
+    )
+)
 def test_remembered_words_give_the_librarys_ids(text):
     assert OWN.is_wordwise and OWN.packed_ids(text.encode()) == library_ids(text)
 
@@ -39,7 +43,9 @@ def test_every_latin_character_and_a_full_memory_change_nothing(monkeypatch):
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts():
     path = tokenizer_file("byte_bpe_50k.json")
     own, library = TextTokenizer(Path(path).read_text()), Tokenizer.from_file(path)
-    assert [own.packed_ids(text.encode()) for text in ODD_TEXTS[1:]] == [library_ids(text, library) for text in ODD_TEXTS[1:]]
+    assert [own.packed_ids(text.encode()) for text in ODD_TEXTS[1:]] == [
+        library_ids(text, library) for text in ODD_TEXTS[1:]
+    ]
 
 
 def test_lengths_are_the_binary_digits():

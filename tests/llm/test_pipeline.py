@@ -18,7 +18,9 @@ def insulting(seed):
 
 
 def write_tables(spark, folder, rows, labels):
-    documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(
+        f"{folder}/documents.parquet"
+    )
     local_table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
 
 

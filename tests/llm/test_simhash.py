@@ -52,7 +52,9 @@ def test_one_row_of_each_component_stays_also_when_nothing_is_broadcast(spark, m
 
 
 def test_shingles_are_hashed_as_spark_hashes_strings(spark):
-    hashed = spark.range(70).selectExpr("'é b ' || left(sha2('a', 512), id + 1) AS text").select("text", F.xxhash64("text"))
+    hashed = spark.range(70).selectExpr(
+        "'é b ' || left(sha2('a', 512), id + 1) AS text"
+    ).select("text", F.xxhash64("text"))
     texts, wanted = hashed.toArrow().columns
     assert fingerprints(texts.combine_chunks(), 3).view(np.int64).tolist() == wanted.to_pylist()
 

@@ -43,7 +43,9 @@ def test_removals_equal_those_of_a_dictionary_of_all_windows(spark, monkeypatch,
         (90, f"{PASSAGE} and again {PASSAGE}"),
         (300, PASSAGE.upper()),
     ]
-    assert in_order(found(spark, rows, window_words=window, first_length=first_length)) == in_order(expected(rows, window))
+    assert in_order(
+        found(spark, rows, window_words=window, first_length=first_length)
+    ) == in_order(expected(rows, window))
 
 
 def test_buckets_that_are_worked_through_in_steps_give_the_same(spark, monkeypatch):
@@ -62,11 +64,15 @@ def test_a_very_long_text_is_searched_to_its_end(spark):
 
 
 def test_dropping_keeps_the_layout_and_all_columns_and_shuffles_the_texts_once(spark):
-    rows = [(1, f" {PASSAGE}\n"), (2, f"Title\n\n{PASSAGE}\nEnd  here"), (3, PASSAGE), (4, None), (5, f"Hi {PASSAGE}\n")]
+    rows = [
+        (1, f" {PASSAGE}\n"), (2, f"Title\n\n{PASSAGE}\nEnd  here"), (3, PASSAGE), (4, None), (5, f"Hi {PASSAGE}\n")
+    ]
     docs = documents(spark, rows)
     kept = drop_repeated_passages(docs)
     assert kept.dtypes == docs.dtypes
-    assert {row.doc_id: row.text for row in kept.collect()} == {1: rows[0][1], 2: "Title\n\nEnd  here", 4: None, 5: "Hi"}
+    assert {row.doc_id: row.text for row in kept.collect()} == {
+        1: rows[0][1], 2: "Title\n\nEnd  here", 4: None, 5: "Hi"
+    }
     assert {row[2:] for row in kept.collect()} == {docs.first()[2:]}
     # The first level reads the stored blocks; the other two and the removal share one shuffle of them.
     plan = final_plan(kept)

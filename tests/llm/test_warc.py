@@ -74,7 +74,9 @@ def test_the_same_when_nothing_is_broadcast(spark, tmp_path, monkeypatch):
 def test_bundles_are_plain_zstandard_and_the_index_points_at_each_record(written):
     archive, folder = written
     bundles, index = list(folder.glob("bundles/*.warc.zst")), archive.index().collect()
-    streams = [zstandard.ZstdDecompressor().stream_reader(path.read_bytes(), read_across_frames=True) for path in bundles]
+    streams = [
+        zstandard.ZstdDecompressor().stream_reader(path.read_bytes(), read_across_frames=True) for path in bundles
+    ]
     assert len(bundles) > 2 and sum(len(list(parse_records(stream.read()))) for stream in streams) == len(PAGES)
     assert max(row.frame for row in index) > 0 and max(row.offset for row in index) > 0
     for row in index:
