@@ -5,5 +5,9 @@ class InputError(ValueError):
     """The input cannot be used: a column is missing, a table is empty or widths disagree."""
 
 
+class TooLittleData(InputError):
+    """The input is well formed, but has no rows to fit on, or lacks one of the two labels."""
+
+
 class ModelUnavailable(LookupError):
     """The model asked for is not registered, not in Production, lost or only half written."""

@@ -3,16 +3,15 @@
 MLlib fits one model per job, and ``applyInPandas`` alone would give the largest group to one task. So rows are
 packed into numeric blocks where they lie, and groups are counted. A group of checked small size is gathered
 and solved in a task. The others take Newton steps together: each pass sends the weights to the blocks, and
-only a loss, a gradient and a Hessian per task and group are shuffled back.
+only losses, gradients and Hessians per task and group are shuffled back.
 """
 
 from __future__ import annotations
 
-import pickle
 import sys
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,77 +19,24 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.operators import newton
 from ebbwatch.operators.joins import Lookup
+from ebbwatch.operators.models import Classifier
+from ebbwatch.operators.newton import Search, Sums, block_sums, dumps, loads
 from ebbwatch.runtime import materialize
 
-# The task functions below travel with the job, so executors need no copy of this package.
+# The task functions travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(newton)
 
-MAX_TASK_BYTES = 8 * 2**20
-
-# A fit ends when a full Newton step promises less than this, which is about twice the loss left to gain.
-TOLERANCE = 1e-7
+MAX_TASK_BYTES = 32 * 2**20
 
 _FIT_FIELDS = "intercept double, coefficients array<double>, log_loss double, done boolean, search binary"
 
 
-@dataclass(frozen=True)
-class _Search:
-    """Damped Newton's method between two passes. The intercept is weight 0."""
-
-    trial: np.ndarray
-    best: np.ndarray | None = None
-    loss: float = np.inf
-    promised: float = np.inf
-
-    @property
-    def done(self) -> bool:
-        return not self.promised > TOLERANCE
-
-    def advance(self, sums: np.ndarray) -> _Search:
-        """Step on from the trial weights if they lowered the loss, and otherwise go half way back."""
-        size = len(self.trial)
-        means = sums[1:] / sums[0]
-        loss, gradient, hessian = means[0], means[1 : size + 1], means[size + 1 :].reshape(size, size)
-        if not loss < self.loss:
-            return _Search((self.trial + self.best) / 2, self.best, self.loss, self.promised / 2)
-        step = _newton_step(gradient, hessian)
-        return _Search(self.trial - step, self.trial, loss, gradient @ step)
-
-    def as_batch(self, key: pa.Scalar) -> pa.RecordBatch:
-        fit = {"intercept": [self.best[0]], "coefficients": [self.best[1:]], "log_loss": [self.loss]}
-        return pa.record_batch({"key": pa.array([key]), **fit, "done": [self.done], "search": [self.dumps()]})
-
-    def dumps(self) -> bytes:
-        return pickle.dumps(vars(self))
-
-    @classmethod
-    def loads(cls, saved: bytes) -> _Search:
-        return cls(**pickle.loads(saved))
-
-
-def _newton_step(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-    """Solve on centred, scaled slots. Constant slots keep weight 0, and collinear ones share theirs."""
-    centre = hessian[0, 1:] / hessian[0, 0]
-    spread = hessian[1:, 1:] - np.outer(centre, hessian[0, 1:])
-    varies = np.diag(spread) > 1e-12 * np.diag(hessian)[1:]
-    scale = np.zeros(len(centre))
-    scale[varies] = np.diag(spread)[varies] ** -0.5
-    slope = scale * (gradient[1:] - centre * gradient[0])
-    step = scale * np.linalg.lstsq(spread * np.outer(scale, scale), slope, rcond=1e-12)[0]
-    return np.concatenate(([gradient[0] / hessian[0, 0] - centre @ step], step))
-
-
-def _sums(block: bytes, weights: np.ndarray) -> np.ndarray:
-    """Row count, loss, gradient and Hessian of a block, whose rows are a sign followed by the features."""
-    rows = np.frombuffer(block).reshape(-1, len(weights))
-    sign, design = rows[:, 0], rows.copy()
-    design[:, 0] = 1.0
-    agreement = sign * (design @ weights)
-    loss = np.logaddexp(0.0, -agreement)
-    right, wrong = np.exp(-loss), -np.expm1(-loss)
-    hessian = (design.T * (right * wrong)) @ design
-    return np.concatenate(([len(rows), loss.sum()], -(sign * wrong) @ design, hessian.ravel()))
+def _as_batch(key: pa.Scalar, search: Search) -> pa.RecordBatch:
+    fit = {"intercept": [search.best[0]], "coefficients": [search.best[1:]], "log_loss": [search.loss]}
+    return pa.record_batch({"key": pa.array([key]), **fit, "done": [search.done], "search": [dumps(search)]})
 
 
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, ...]]:
@@ -98,6 +44,10 @@ def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, ...
         yield from zip(*batch.columns)
 
 
+def _add_up(pairs: Iterable[Sequence[Sums]]) -> Sequence[Sums]:
+    return reduce(lambda total, pair: (total[0] + pair[0], total[1] + pair[1]), pairs)
+
+
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         features = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
@@ -107,46 +57,53 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"key": batch["key"].take(starts), "block": blocks})
 
 
+def _solve(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+    block, [search] = b"".join(group["block"].to_pylist()), loads(Search, group["search"][0].as_py())
+    while not search.done:
+        search = search.advance(*block_sums(block, search))
+    return pa.Table.from_batches([_as_batch(key[0], search)])
+
+
 def _sum_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (key, search), run in groupby(_records(batches), key=lambda record: record[:2]):
-        trial = _Search.loads(search.as_py()).trial
-        sums = sum(_sums(block.as_py(), trial) for _, _, block in run)
-        yield pa.record_batch({"key": pa.array([key]), "search": pa.array([search]), "sums": [sums.tobytes()]})
+    for (key, saved), run in groupby(_records(batches), key=lambda record: record[:2]):
+        [search] = loads(Search, saved.as_py())
+        sums = _add_up(block_sums(block.as_py(), search) for _, _, block in run)
+        yield pa.record_batch({"key": pa.array([key]), "search": pa.array([saved]), "sums": [dumps(*sums)]})
 
 
 def _take_step(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = 0.0
-    for _, search, sums in _records(batches):
-        total = total + np.frombuffer(sums.as_py())
-    yield _Search.loads(search.as_py()).advance(total).as_batch(key[0])
+    records = _records(batches)
+    first = next(records)
+    [search] = loads(Search, first[1].as_py())
+    yield _as_batch(key[0], search.advance(*_add_up(loads(Sums, each[2].as_py()) for each in chain([first], records))))
 
 
 def pack_blocks(rows: DataFrame, key: str) -> DataFrame:
-    """Store rows of a non-null ``key``, ``features`` and ``positive`` as (key, block), without a shuffle."""
+    """Rows of a non-null ``key``, ``features`` and ``positive`` as (key, block), without a shuffle."""
     signed = rows.select(F.col(key).alias("key"), F.expr("if(positive, 1D, -1D) AS sign"), "features")
-    schema = f"key {signed.dtypes[0][1]}, block binary"
-    return materialize(signed.sortWithinPartitions("key").mapInArrow(_pack, schema))
+    return signed.sortWithinPartitions("key").mapInArrow(_pack, f"key {signed.dtypes[0][1]}, block binary")
 
 
-def fit_blocks(blocks: DataFrame, width: int) -> DataFrame:
-    """Fit to convergence, without penalty: ``intercept``, ``coefficients`` and mean ``log_loss`` per ``key``.
+def fit_blocks(
+    blocks: DataFrame, start: Classifier, penalty_roots: Mapping[object, Sequence[float]] | None = None
+) -> DataFrame:
+    """Fit stored blocks to convergence: ``intercept``, ``coefficients`` and mean ``log_loss`` per ``key``.
 
-    A block may be listed under several keys, so overlapping training sets are stored once.
+    A block may be listed under several keys, so overlapping training sets are stored once. A key that has
+    ``penalty_roots`` adds ``sum((root * coefficient) ** 2) / 2`` to its loss.
     """
-    key_field = f"key {dict(blocks.dtypes)['key']}"
-    start = _Search(np.zeros(width + 1))
-
-    def solve(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        block, search = b"".join(group["block"].to_pylist()), start
-        while not search.done:
-            search = search.advance(_sums(block, search.trial))
-        return pa.Table.from_batches([search.as_batch(key[0])])
+    key_field, weights = f"key {dict(blocks.dtypes)['key']}", np.array([start.intercept, *start.coefficients])
+    search = F.lit(dumps(Search.starting(weights, np.zeros(start.width))))
+    for key, roots in (penalty_roots or {}).items():
+        search = F.when(F.col("key") == key, dumps(Search.starting(weights, np.array(roots)))).otherwise(search)
 
     sizes = materialize(blocks.groupBy("key").agg((F.sum(F.length("block")) <= MAX_TASK_BYTES).alias("small")))
-    small = Lookup(sizes.where("small"), ["key"]).join(blocks)
-    fits = small.groupBy("key").applyInArrow(solve, f"{key_field}, {_FIT_FIELDS}")
+    small = Lookup(sizes.where("small"), ["key"]).join(blocks).withColumn("search", search)
+    # A fit costs far more than its bytes suggest, so adaptive execution must not merge these partitions.
+    small = small.repartition(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
+    fits = small.groupBy("key").applyInArrow(_solve, f"{key_field}, {_FIT_FIELDS}")
 
-    searching = Lookup(sizes.where("NOT small").select("key", F.lit(start.dumps()).alias("search")), ["key"])
+    searching = Lookup(sizes.where("NOT small").select("key", search.alias("search")), ["key"])
     while not searching.is_empty:
         paired = searching.join(blocks).select("key", "search", "block")
         sums = paired.mapInArrow(_sum_blocks, f"{key_field}, search binary, sums binary")
@@ -157,5 +114,5 @@ def fit_blocks(blocks: DataFrame, width: int) -> DataFrame:
 
 
 def fit_by_group(rows: DataFrame, key: str, width: int) -> DataFrame:
-    """``fit_blocks`` for plain rows, each of which trains the model of its own ``key``."""
-    return fit_blocks(pack_blocks(rows, key), width).withColumnRenamed("key", key)
+    """``fit_blocks`` from zero for plain rows, each of which trains the model of its own ``key``."""
+    return fit_blocks(materialize(pack_blocks(rows, key)), Classifier.zero(width)).withColumnRenamed("key", key)

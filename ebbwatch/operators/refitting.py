@@ -37,21 +37,21 @@ def refit_segments(rows: DataFrame, key: str, shared: Classifier, min_rows: int)
     return refitted.join(fits, key).unionByName(segments.where("NOT own_fit").withColumns(shared.columns()))
 
 
-def _fit_and_score(records: DataFrame, key: str, blocks: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+def _fit_and_score(records: DataFrame, key: str, blocks: DataFrame, start: Classifier) -> tuple[DataFrame, DataFrame]:
     """Each key's ``train_loss``, and the records of each key scored by its fit."""
-    fits = materialize(fit_blocks(blocks, width).withColumnsRenamed({"key": key, "log_loss": "train_loss"}))
+    fits = materialize(fit_blocks(blocks, start).withColumnsRenamed({"key": key, "log_loss": "train_loss"}))
     weights = Lookup(fits.select(key, "intercept", "coefficients"), [key])
-    return fits.select(key, "train_loss"), apply_weights(weights.join(records), width)
+    return fits.select(key, "train_loss"), apply_weights(weights.join(records), start.width)
 
 
-def cross_validate(records: DataFrame, fold: str, n_folds: int, width: int) -> DataFrame:
+def cross_validate(records: DataFrame, fold: str, n_folds: int, start: Classifier) -> DataFrame:
     """For each ``fold``, from 0, the quality on its records of a fit on all the others'.
 
     Records are packed once, and one pass over the blocks advances all the fits.
     """
-    records = materialize(records.select(fold, "positive", "features"))
+    records = records.select(fold, "positive", "features")
     others = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(n_folds - 1)), F.col("key"))).alias("key")
-    fits, scored = _fit_and_score(records, fold, pack_blocks(records, fold).select(others, "block"), width)
+    fits, scored = _fit_and_score(records, fold, materialize(pack_blocks(records, fold)).select(others, "block"), start)
     return fits.join(quality(scored, [fold]), fold)
 
 
@@ -72,14 +72,14 @@ def backtest(records: DataFrame, period: str, known_in: str, served: Classifier)
     """For each ``period``, a date, fit on the records known before it and compare with ``served`` on its own.
 
     The training sets are nested, so records are packed once by the period in which they became known, and each
-    block serves all later fits in the same pass.
+    block serves all later fits in the same pass. Every fit starts from the served weights.
     """
     records = materialize(records.select(period, known_in, "positive", "features"))
     periods = _testable_periods(records, period, known_in)
     calendar = constant([str(row[period]) for row in periods], "array<date>")
     later = F.explode(F.filter(calendar, lambda start: start > F.col("key"))).alias("key")
-    blocks = pack_blocks(records, known_in).select(later, "block")
-    fits, retrained = _fit_and_score(records, period, blocks, served.width)
+    blocks = materialize(pack_blocks(records, known_in)).select(later, "block")
+    fits, retrained = _fit_and_score(records, period, blocks, served)
     both = served.score(retrained.withColumnRenamed("margin", "retrained"))
     margins = both.selectExpr(period, "positive", "stack(2, true, retrained, false, margin) AS (is_retrained, margin)")
     areas = quality(margins, [period, "is_retrained"]).groupBy(period)

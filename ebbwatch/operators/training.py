@@ -1,22 +1,34 @@
-"""Fitting one logistic regression with MLlib."""
+"""Fitting one logistic regression: in a few iterations of MLlib, or to convergence by Newton steps."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ebbwatch.errors import InputError
+from ebbwatch.errors import InputError, TooLittleData
+from ebbwatch.functions.literals import constant
+from ebbwatch.operators.grouped_training import fit_blocks, pack_blocks
 from ebbwatch.operators.models import Classifier
+from ebbwatch.operators.newton import TOLERANCE
+from ebbwatch.operators.reshaping import slots
+from ebbwatch.runtime import materialize
 
 # The daily fit stops after ten passes. Without that limit it runs until the gradient vanishes.
 DAILY_FIT = {"maxIter": 10}
 CONVERGED_FIT = {"maxIter": 2**31 - 1, "tol": 1e-7}
 
+# A Newton step needs a matrix of slots by slots in every task.
+MAX_NEWTON_WIDTH = 1024
+_NEWTON_PARAMS = {
+    "solver": "newton", "tol": TOLERANCE, "elasticNetParam": 0.0, "fitIntercept": True, "standardization": True
+}
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -28,17 +40,24 @@ class Fit:
     params: dict[str, object]
 
 
+def count_both_labels(rows: DataFrame, purpose: str = "training") -> int:
+    n, n_positive = rows.agg(F.count("*"), F.count_if("positive")).first()
+    if not 0 < n_positive < n:
+        raise TooLittleData(f"{purpose} needs both labels, but {n_positive} of {n} rows are positive")
+    return n
+
+
+def _has_arrays(rows: DataFrame) -> bool:
+    return isinstance(rows.schema["features"].dataType, ArrayType)
+
+
 def fit_classifier(rows: DataFrame, **hyperparameters) -> Fit:
     """Fit on ``features``, an array or a vector, and the boolean ``positive``.
 
     Unless ``hyperparameters`` of MLlib's LogisticRegression say otherwise, the fit is unpenalised, has an
     intercept and stops after ten iterations. ``log_loss`` is the final objective, with the penalty if any.
     """
-    is_array = isinstance(rows.schema["features"].dataType, ArrayType)
-    vectors = array_to_vector("features") if is_array else F.col("features")
-    n, n_positive = rows.agg(F.count("*"), F.count_if("positive")).first()
-    if not 0 < n_positive < n:
-        raise InputError(f"training needs both labels, but {n_positive} of {n} rows are positive")
+    vectors, n = array_to_vector("features") if _has_arrays(rows) else F.col("features"), count_both_labels(rows)
     estimator = LogisticRegression(**(DAILY_FIT | hyperparameters))
     model = estimator.fit(rows.select(vectors.alias("features"), F.col("positive").cast("double").alias("label")))
     return Fit(
@@ -47,3 +66,34 @@ def fit_classifier(rows: DataFrame, **hyperparameters) -> Fit:
         model.summary.objectiveHistory[-1],
         {param.name: value for param, value in estimator.extractParamMap().items()},
     )
+
+
+def _deviations(arrays: DataFrame) -> list[float]:
+    """Each slot's sample standard deviation. Values are scaled down first, so that no square overflows."""
+    values = slots(arrays).groupBy("slot")
+    largest = [row[1] or 1.0 for row in sorted(values.agg(F.max(F.abs("value"))).collect())]
+    scaled = F.col("value") / constant(largest, "array<double>")[F.col("slot")]
+    return [largest[slot] * deviation for slot, deviation in sorted(values.agg(F.stddev_samp(scaled)).collect())]
+
+
+def fit_converged(rows: DataFrame, penalties: Sequence[float] = (0.0,)) -> list[Fit]:
+    """The best weights for each L2 penalty, which applies to standardised slots as MLlib's ``regParam`` does.
+
+    One pass over the rows advances all the fits. Vectors too wide for Newton's method are left to MLlib.
+    """
+    if not penalties or not all(0 <= penalty < float("inf") for penalty in penalties):
+        raise InputError("give at least one penalty, each finite and not negative")
+    arrays = rows if _has_arrays(rows) else rows.withColumn("features", vector_to_array("features"))
+    n, width = count_both_labels(rows), arrays.select(F.size("features")).first()[0]
+    if width > MAX_NEWTON_WIDTH:
+        return [fit_classifier(rows, regParam=penalty, **CONVERGED_FIT) for penalty in penalties]
+    deviations = _deviations(arrays) if any(penalties) else [0.0] * width
+    roots = {key: [penalty**0.5 * deviation for deviation in deviations] for key, penalty in enumerate(penalties)}
+    blocks = materialize(pack_blocks(arrays.withColumn("_all", F.lit(0)), "_all"))
+    shared = blocks.select(F.explode(constant(list(roots), "array<int>")).alias("key"), "block")
+    return [
+        Fit(
+            Classifier(fit.intercept, tuple(fit.coefficients)), n, fit.log_loss, {"regParam": penalty, **_NEWTON_PARAMS}
+        )
+        for fit, penalty in zip(sorted(fit_blocks(shared, Classifier.zero(width), roots).collect()), penalties)
+    ]

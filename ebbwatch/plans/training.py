@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from ebbwatch.operators.curves import quality
+from pyspark.sql import DataFrame
+
+from ebbwatch.operators.curves import approximate_areas
 from ebbwatch.operators.encoding import Encoder
 from ebbwatch.operators.models import CLASSIFIER_NAME
-from ebbwatch.operators.training import fit_classifier
+from ebbwatch.operators.training import Fit, fit_classifier
 from ebbwatch.plans.workspace import Workspace
+from ebbwatch.runtime import side_by_side
 from ebbwatch.sources.feature_tables import as_arrays, labelled, read_vectors
 from ebbwatch.sources.run_log import Run
 
@@ -27,6 +30,20 @@ class TrainingResult:
     version: int
 
 
+def evaluate_and_register(
+    workspace: Workspace, run: Run, fit: Fit, train: DataFrame, test: DataFrame, encoder: Encoder | None
+) -> None:
+    """Test a fit on rows with arrays, register it with some training rows as its example, and fill in the run."""
+    tested, example = side_by_side(
+        workspace.spark,
+        lambda: approximate_areas(fit.classifier.score_stored(test)).first(),
+        lambda: [row.asDict() for row in train.select("features").take(N_EXAMPLE_ROWS)],
+    )
+    run.params = fit.params
+    run.metrics = {"n_train": fit.n, "n_test": tested.n, "train_loss": fit.log_loss, "auc": tested.auc, "pr": tested.pr}
+    run.metrics["version"] = workspace.registry.register(run.model_name, run.run_id, fit.classifier, encoder, example)
+
+
 def run_training_job(
     workspace: Workspace,
     train_path: str,
@@ -46,16 +63,6 @@ def run_training_job(
     def work(run: Run) -> None:
         train, test = (labelled(read_vectors(workspace.spark, path)) for path in (train_path, test_path))
         fit = fit_classifier(train, **hyperparameters)
-        tested = quality(fit.classifier.score_stored(as_arrays(test))).select("n", "auc", "pr").first()
-        example = [row.asDict() for row in as_arrays(train).select("features").take(N_EXAMPLE_ROWS)]
-        run.params = fit.params
-        run.metrics = {
-            "n_train": fit.n,
-            "n_test": tested.n,
-            "train_loss": fit.log_loss,
-            "auc": tested.auc,
-            "pr": tested.pr,
-            "version": workspace.registry.register(model_name, run.run_id, fit.classifier, encoder, example),
-        }
+        evaluate_and_register(workspace, run, fit, as_arrays(train), as_arrays(test), encoder)
 
     return workspace.runs.run_once(experiment, "LogisticRegression", run_key, work, model_name).result(TrainingResult)

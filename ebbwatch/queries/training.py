@@ -13,12 +13,13 @@ from ebbwatch.operators.ordering import number_rows
 from ebbwatch.operators.preparation import Preparation
 from ebbwatch.operators.refitting import backtest, cross_validate, refit_segments
 from ebbwatch.operators.splitting import fold_by_customer
-from ebbwatch.operators.training import CONVERGED_FIT, fit_classifier
+from ebbwatch.operators.training import fit_classifier, fit_converged
 from ebbwatch.plans.retraining import run_daily_training, run_retrain_on_drift
 from ebbwatch.plans.training import run_training_job
+from ebbwatch.plans.tuning import run_tuning_job
 from ebbwatch.queries.inputs import dated_feed, served_model, trial_workspace
-from ebbwatch.runtime import local_table
-from ebbwatch.sources.feature_tables import labelled, read_vectors
+from ebbwatch.runtime import local_table, materialize
+from ebbwatch.sources.feature_tables import as_arrays, labelled, read_vectors
 from ebbwatch.sources.tables import read_table, table_path
 
 MIN_AREA_ROWS = 100
@@ -70,7 +71,7 @@ def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_fit_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights and loss of a fit without iteration limit, to see what ten iterations leave unreached."""
-    fit = fit_classifier(labelled(read_vectors(spark, table_path(data_dir, "train_vectors"))), **CONVERGED_FIT)
+    [fit] = fit_converged(labelled(read_vectors(spark, table_path(data_dir, "train_vectors"))))
     summary = local_table(spark, [vars(fit)], "n bigint, log_loss double")
     return _weight_rows(summary.withColumns(fit.classifier.columns()))
 
@@ -79,9 +80,9 @@ def holdout_churn_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw customers to an answer in one run: the held-out customers, ranked by their risk of leaving."""
     customers = read_table(spark, data_dir, "subscribers")
     preparation = Preparation(positive_label=CUSTOMER.left)
-    encoder = preparation.fit(customers)
-    classifier = fit_classifier(preparation.encode(customers, encoder, "train")).classifier
-    scored = classifier.score(preparation.encode(customers, encoder, "test"))
+    rows = preparation.sort_out(customers, preparation.fit(customers))
+    rows = materialize(rows.select("row_id", "customer_id", "churn", "split", "features", "positive"))
+    scored = fit_classifier(rows.where("split = 'train'")).classifier.score(as_arrays(rows.where("split = 'test'")))
     risks = scored.select("row_id", "customer_id", "churn", "probability", "prediction")
     ranked = number_rows(risks, [], [F.desc("probability"), "row_id"])
     return ranked.select(*risks.columns, F.col("ordinal").alias("risk_rank"))
@@ -109,8 +110,22 @@ def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All use the served model's preprocessing.
     """
-    encoder = served_model(spark, data_dir).require_encoder()
+    model = served_model(spark, data_dir)
     customers = labelled_rows(read_table(spark, data_dir, "subscribers"))
-    records = encoder.transform(customers.withColumn("fold", fold_by_customer(CUSTOMER.identifier, N_FOLDS)))
-    folds = cross_validate(records, "fold", N_FOLDS, encoder.width)
+    records = model.require_encoder().transform(customers).withColumn("fold", fold_by_customer("customer_id", N_FOLDS))
+    folds = cross_validate(records, "fold", N_FOLDS, model.classifier)
     return folds.selectExpr("fold", "n AS n_test", "train_loss", "log_loss AS test_loss", "auc", "pr")
+
+
+def tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try five penalties on the stored train table, register the best, and list every trial's weights and score."""
+    workspace = trial_workspace(spark, data_dir, "tuning")
+    result = run_tuning_job(workspace, table_path(data_dir, "train_vectors"), table_path(data_dir, "test_vectors"))
+    winner = {"n_fit": result.winner.n_train, "test_auc": result.winner.auc, "version": result.winner.version}
+    trials = local_table(
+        spark,
+        [vars(trial) | winner | {"trial": number} for number, trial in enumerate(result.trials, 1)],
+        "trial int, reg_param double, intercept double, coefficients array<double>, n_fit bigint, n_validation bigint,"
+        " validation_auc double, chosen boolean, test_auc double, version bigint",
+    )
+    return _weight_rows(trials).select("trial", "slot", "reg_param", "weight", *trials.columns[4:])

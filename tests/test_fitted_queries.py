@@ -75,6 +75,27 @@ def test_converged_fit_reaches_the_lowest_loss(spark, any_dir):
     assert not weights[1:][np.ptp(features, axis=0) == 0].any()
 
 
+def test_every_tuning_trial_minimises_its_penalised_loss_and_the_best_is_chosen(spark, any_dir):
+    result = training.tuning_job(spark, any_dir).collect()
+    rows = duck(any_dir, f"SELECT row_id, vector, churn AS label FROM {dense('train_vectors')} WHERE churn IN (0, 1)")
+    draws = [int(hashlib.md5(f"42:{row_id}".encode()).hexdigest()[:8], 16) for row_id in rows["row_id"].to_pylist()]
+    held = np.array(draws) % 10_000 < 3000
+    (features, labels), validation = examples(rows.filter(~held)), examples(rows.filter(held))
+    deviations, test = features.std(axis=0, ddof=1), stored_examples(any_dir, "test_vectors")
+    best = max((row.validation_auc, row.reg_param) for row in result)
+    for number, penalty in enumerate([0, 0.001, 0.01, 0.1, 1], 1):
+        trial = [row for row in result if row.trial == number]
+        weights, row = weights_of(trial), trial[0]
+        errors = brute.probabilities(weights, features) - labels
+        slopes = errors @ (features - features.mean(axis=0)) / len(labels) + penalty * deviations**2 * weights[1:]
+        assert abs(errors.mean()) < 5e-4 and (np.abs(slopes) <= 5e-4 * deviations).all()
+        assert (row.reg_param, row.n_fit, row.n_validation) == (penalty, len(labels), held.sum())
+        assert row.validation_auc == approx(brute.roc_area(brute.margins(weights, validation[0]), validation[1]))
+        assert (row.chosen, row.version) == (penalty == best[1], next_version(any_dir))
+        if row.chosen:
+            assert row.test_auc == approx(brute.roc_area(brute.margins(weights, test[0]), test[1]))
+
+
 def test_daily_training_job_matches_a_converged_fit_on_the_parsed_exports(spark, data_dir):
     [row] = training.daily_training_job(spark, data_dir).collect()
     train, test = prepared(data_dir, checked(f"({CSV_INGEST})", "[file_id, line_no]"))

@@ -1,6 +1,7 @@
 """Fitting and scoring on small cases with known answers."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -8,10 +9,10 @@ from pytest import approx
 
 from ebbwatch.errors import InputError
 from ebbwatch.operators import grouped_training
-from ebbwatch.operators.grouped_training import fit_by_group
+from ebbwatch.operators.grouped_training import fit_blocks, fit_by_group, pack_blocks
 from ebbwatch.operators.models import Classifier
-from ebbwatch.operators.training import CONVERGED_FIT, fit_classifier
-from ebbwatch.runtime import local_table
+from ebbwatch.operators.training import CONVERGED_FIT, fit_classifier, fit_converged
+from ebbwatch.runtime import local_table, materialize
 from tests import brute_force as brute
 
 
@@ -30,6 +31,26 @@ def test_separable_classes_converge_to_no_loss(spark):
     features = np.random.default_rng(5).normal(size=(3000, 6))
     rows = table(spark, features, features.sum(axis=1) > 0.3).coalesce(2)
     assert fit_classifier(rows, **CONVERGED_FIT).log_loss < 1e-6
+    assert fit_converged(rows)[0].log_loss < 1e-6
+
+
+@pytest.mark.parametrize(("task_bytes", "distances"), [(2**20, [1e5, 2e9, 1e30, 1e200, 1.7e308]), (0, [1e8])])
+def test_one_far_row_neither_stops_nor_breaks_a_fit(spark, monkeypatch, task_bytes, distances):
+    """The expected losses come from fits without the far row.
+
+    If it agrees with the slot's trend, it costs nothing. If not, it holds the slot's weight at 0.
+    """
+    monkeypatch.setattr(grouped_training, "MAX_TASK_BYTES", task_bytes)
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(2000, 3))
+    y = (x[:, 0] + x[:, 1] + rng.normal(size=2000) > 0).astype(float)
+    lowest = {1: brute.lowest_loss(x, y) * 2000 / 2001, 0: brute.lowest_loss(x[:, 1:], y) * 2000 / 2001}
+    rows, expected = table(spark, [], []), {}
+    for distance, label in product(distances, lowest):
+        rows = rows.union(table(spark, np.vstack([x, [distance, 0, 0]]), np.append(y, label), f"{distance} {label}"))
+        expected[f"{distance} {label}"] = lowest[label]
+    fits = fit_blocks(materialize(pack_blocks(rows.coalesce(2), "key")), Classifier(0.0, (1.0, 1.0, 0.0)))
+    assert dict(fits.select("key", "log_loss").collect()) == approx(expected, abs=2e-5)
 
 
 @pytest.mark.parametrize("labels", [[], [1, 1], [0, 0]])
