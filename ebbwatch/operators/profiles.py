@@ -44,21 +44,20 @@ def profile(rows: DataFrame, categoricals: Sequence[str], numerics: Sequence[str
     )
 
 
-def merge_profiles(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Variances are pooled around the two means (Chan, Golub and LeVeque), which avoids cancellation."""
+def merge_profiles(profiles: DataFrame) -> DataFrame:
+    """Merge the rows of a few profiles. Variances are pooled around the common mean, which avoids cancellation."""
     n, n_all = F.col("n"), F.sum("n")
-    between = (F.max("mean") - F.min("mean")) ** 2 * (F.min("n") / n_all) * (F.max("n") / n_all)
-    return (
-        first.unionByName(second)
-        .groupBy(*PROFILE_KEYS)
-        .agg(
-            n_all.alias("n"),
-            (F.sum(n * F.col("mean")) / n_all).alias("mean"),
-            (F.sum(n * F.col("variance")) / n_all + between).alias("variance"),
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-        )
+    mean, parts = F.sum(n * F.col("mean")) / n_all, F.collect_list(F.when(F.isnull("category"), F.struct("n", "mean")))
+    between = F.aggregate("parts", F.lit(0.0), lambda total, part: total + part.n * (part.mean - F.col("mean")) ** 2)
+    merged = profiles.groupBy(*PROFILE_KEYS).agg(
+        n_all.alias("n"),
+        mean.alias("mean"),
+        (F.sum(n * F.col("variance")) / n_all).alias("variance"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        parts.alias("parts"),
     )
+    return merged.withColumn("variance", F.col("variance") + between / n).drop("parts")
 
 
 def sample_deviation() -> Column:

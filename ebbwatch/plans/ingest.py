@@ -5,30 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.customers import COLUMN_NAMES, CUSTOMER_SCHEMA
+from ebbwatch.customers import COLUMN_NAMES, CUSTOMER, CUSTOMER_SCHEMA, FeatureSpec
 from ebbwatch.operators.exports import accepted_lines, parse_exports, rejected_lines
 from ebbwatch.operators.ordering import first_rows
 from ebbwatch.operators.requests import parse_bodies
 from ebbwatch.runtime import materialize, side_by_side
 from ebbwatch.sources import files
 from ebbwatch.sources.csv_files import read_lines
-from ebbwatch.sources.keyed_table import KeyedTable
+from ebbwatch.sources.keyed_table import KeyedTable, SummaryTable
 from ebbwatch.sources.tables import SCHEMAS, overwrite
 
-# From this share of the stored rows on, changes are cheaper to apply by rewriting the table.
-REWRITE_SHARE = 0.25
 
-
-def read_customers(spark: SparkSession, source: str | DataFrame, quarantine_path: str) -> DataFrame:
+def read_customers(
+    spark: SparkSession,
+    source: str | DataFrame,
+    quarantine_path: str,
+    spec: FeatureSpec = CUSTOMER,
+    needs_label: bool = True,
+) -> DataFrame:
     """Customer rows from a table, from headed CSV files, or from a table that holds such files line by line.
 
-    Rejected CSV files and lines are written to ``quarantine_path``.
+    CSV files must have the columns of ``spec``. Rejected files and lines are written to ``quarantine_path``.
     """
     if isinstance(source, str):
         source = spark.read.parquet(source) if files.holds_parquet(spark, source) else read_lines(spark, source)
     if set(source.columns) != {"file_id", "line_no", "line"}:
         return source
-    parsed = materialize(parse_exports(source))
+    spec.require(column.name for column in spec.export_columns)
+    parsed = materialize(parse_exports(source, spec, needs_label))
     overwrite(rejected_lines(parsed), quarantine_path)
     return accepted_lines(parsed)
 
@@ -57,13 +61,14 @@ class ExportStore:
 class CurrentCustomers:
     """One row per customer: their latest change, or their last loaded row if they never changed.
 
-    Each stored row remembers its place in that order, so the feed may be merged in any pieces, and twice.
+    Each stored row remembers its place in that order, so the feed may be merged in any pieces, and twice,
+    and a merge only has to write its own rows.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         schema = f"{CUSTOMER_SCHEMA}, changed_at timestamp_ntz, sequence bigint"
         self.spark = spark
-        self.table = KeyedTable(spark, f"{root}/customers", schema, ["customer_id"])
+        self.table = SummaryTable(spark, f"{root}/customers", schema, ["customer_id"], self._latest)
         self.quarantine = KeyedTable(spark, f"{root}/quarantine", f"{schema}, reason string", ["reason", "sequence"])
 
     def read(self) -> DataFrame:
@@ -82,19 +87,13 @@ class CurrentCustomers:
     def _merge(self, rows: DataFrame, reason: Column) -> None:
         side_by_side(
             self.spark,
-            lambda: self._keep_latest(rows.where(reason.isNull())),
+            lambda: self.table.add(self._latest(rows.where(reason.isNull()))),
             lambda: self.quarantine.upsert(rows.withColumn("reason", reason).dropna(subset=["reason"]).distinct()),
         )
 
-    def _keep_latest(self, rows: DataFrame) -> None:
-        newest_first, place = [F.desc("changed_at"), F.desc("sequence")], F.struct("changed_at", "sequence")
-        if not self.table.exists() or rows.count() >= REWRITE_SHARE * self.table.n_written():
-            self.table.replace(first_rows(self.table.read().unionByName(rows), ["customer_id"], newest_first))
-            return
-        latest = materialize(first_rows(rows, ["customer_id"], newest_first))
-        stored = self.table.read(only=latest).select("customer_id", place.alias("stored"))
-        is_newer = F.isnull("stored") | (place > F.col("stored"))
-        self.table.upsert(latest.join(stored, "customer_id", "left").where(is_newer))
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
+        return first_rows(rows, ["customer_id"], [F.desc("changed_at"), F.desc("sequence")])
 
 
 def load_request_bodies(bodies: DataFrame, accepted_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:

@@ -38,6 +38,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at and below the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def require_apart(spark: SparkSession, outputs: Sequence[str], others: Sequence[str]) -> None:
     """Refuse outputs that, by being overwritten, would take each other or one of ``others`` with them."""
     paths = [f"{qualify(spark, path).rstrip('/')}/" for path in (*outputs, *others)]

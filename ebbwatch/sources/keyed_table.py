@@ -1,140 +1,84 @@
-"""A Parquet table that can be updated by key and is readable whenever a writer stops.
-
-It is a snapshot followed by a few changes, each in its own numbered folder that counts once Spark has put its
-``_SUCCESS`` marker there. An update writes only the changed rows, and every ``MAX_CHANGES`` updates are folded
-into a new snapshot. A table has one writer at a time. Nothing is ever deleted, since a reader may still be
-scanning it; ``superseded`` lists what a retention job may remove.
-"""
+"""Stored tables with a key: one whose rows are replaced, and one whose rows are combined."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ebbwatch.operators.joins import Lookup
-from ebbwatch.runtime import local_table, materialize
+from ebbwatch.runtime import materialize
 from ebbwatch.sources import files
+from ebbwatch.sources.layered_table import Layer, LayeredTable
 
-MAX_CHANGES = 8
-
-_FOLDER = re.compile(r"(\d+)-(snapshot|append|upsert)")
-
+# Below this share of the snapshot's size, it pays to combine only the changed keys.
+FEW_CHANGES = 0.25
 
-class _Commit(NamedTuple):
-    number: int
-    kind: str
 
-    @property
-    def folder(self) -> str:
-        return f"{self.number:010d}-{self.kind}"
-
-
-class KeyedTable:
+class KeyedTable(LayeredTable):
     """A key has one row, or with ``hot_keys`` any number, which are then replaced together."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], hot_keys: bool = False):
-        self.spark, self.path, self.schema, self.keys, self.hot_keys = spark, path, schema, list(keys), hot_keys
-        self.columns = StructType.fromDDL(schema).names
-
-    def exists(self) -> bool:
-        return bool(self._live())
-
-    def n_written(self) -> int:
-        """The rows that a read has to scan, replaced ones included. Parquet's footers are enough to tell."""
-        return sum(self._scan(commit).count() for commit in self._live())
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those with the keys in ``only``, which is read more than once."""
-        live = self._live()
-        if not live:
-            return local_table(self.spark, [], self.schema)
-        parts = {commit: self._scan(commit) for commit in live}
-        if only is not None:
-            wanted = Lookup(only.select(*self.keys), self.keys)
-            parts = {commit: wanted.restrict(rows) for commit, rows in parts.items()}
-        return self._resolve(parts)
-
-    def replace(self, rows: DataFrame) -> None:
-        self._commit("snapshot", rows)
+        super().__init__(spark, path, schema, keys)
+        self.hot_keys = hot_keys
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are new."""
         self._commit("append", rows)
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None, batch_id: int | None = None) -> None:
-        """Replace all stored rows that have a key of ``rows`` or of ``cleared`` by ``rows``.
-
-        A stream passes its ``batch_id``, and a batch that is replayed after a stop then changes nothing.
-        """
-        if batch_id is not None and self.has_batch(batch_id):
-            return
-        if cleared is not None:
-            markers = cleared.select(*self.keys, F.lit(True).alias("_cleared"))
+        """Replace all stored rows that have a key of ``rows`` or of ``cleared`` by ``rows``."""
+        if self.exists():
+            markers = (rows.limit(0) if cleared is None else cleared).select(*self.keys, F.lit(True).alias("_cleared"))
             rows = rows.unionByName(markers, allowMissingColumns=True)
         self._commit("upsert", rows, batch_id)
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream's batch is committed already. Spark only ever replays the last one."""
-        live = self._live()
-        if live and live[-1].number > batch_id:
-            raise RuntimeError(f"{self.path} is ahead of its stream, whose checkpoint must have been lost")
-        return bool(live) and live[-1].number == batch_id
-
-    def superseded(self) -> list[str]:
-        """The folders before the current snapshot, which new readers no longer open."""
-        live = self._live()
-        return [self._path_of(commit) for commit in self._listed() if live and commit.number < live[0].number]
-
-    def _path_of(self, commit: _Commit) -> str:
-        return f"{self.path}/{commit.folder}"
-
-    def _listed(self) -> list[_Commit]:
-        matches = map(_FOLDER.fullmatch, files.child_names(self.spark, self.path))
-        return [_Commit(int(match[1]), match[2]) for match in matches if match]
-
-    def _live(self) -> list[_Commit]:
-        live = []
-        for commit in reversed(self._listed()):
-            if files.exists(self.spark, f"{self._path_of(commit)}/_SUCCESS"):
-                live.insert(0, commit)
-                if commit.kind == "snapshot":
-                    break
-        return live
-
-    def _scan(self, commit: _Commit) -> DataFrame:
-        schema = f"{self.schema}, _cleared boolean" if commit.kind == "upsert" else self.schema
-        return self.spark.read.schema(schema).parquet(self._path_of(commit))
-
-    def _resolve(self, parts: dict[_Commit, DataFrame]) -> DataFrame:
+    def _schema_of(self, layer: Layer) -> str:
+        return f"{self.schema}, _cleared boolean" if layer.kind == "upsert" else self.schema
+
+    def _fold(self, layers: list[Layer]) -> DataFrame:
         """Drop every row whose key a later upsert mentions. While those keys are few, nothing else is shuffled."""
 
-        def stacked(commits: list[_Commit]) -> DataFrame:
-            numbered = [parts[commit].withColumn("_commit", F.lit(commit.number)) for commit in commits]
+        def stacked(chosen: list[Layer]) -> DataFrame:
+            numbered = [self._scan(layer).withColumn("_layer", F.lit(layer.last)) for layer in chosen]
             return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), numbered)
 
-        rows, key = stacked(list(parts)), F.struct(*self.keys)
-        if upserts := [commit for commit in parts if commit.kind == "upsert"]:
-            newest = stacked(upserts).groupBy(key.alias("_key")).agg(F.max("_commit").alias("_newest"))
+        rows, key = stacked(layers), F.struct(*self.keys)
+        if upserts := [layer for layer in layers if layer.kind == "upsert"]:
+            newest = stacked(upserts).groupBy(key.alias("_key")).agg(F.max("_layer").alias("_newest"))
             rows = Lookup(materialize(newest), ["_key"]).join(rows.withColumn("_key", key), "left", self.hot_keys)
-            rows = rows.where("_newest IS NULL OR _commit >= _newest")
-        if "_cleared" in rows.columns:
-            rows = rows.where("_cleared IS NULL")
-        return rows.select(*self.columns)
-
-    def _commit(self, kind: str, rows: DataFrame, number: int | None = None) -> None:
-        live = self._live()
-        if number is None:
-            number = live[-1].number + 1 if live else 0
-        schema = f"{self.schema}, _cleared boolean" if "_cleared" in rows.columns else self.schema
-        commit, rows = _Commit(number, kind if live else "snapshot"), rows.to(StructType.fromDDL(schema))
-        if kind != "snapshot" and not 0 < len(live) <= MAX_CHANGES:
-            rows = self._resolve({old: self._scan(old) for old in live} | {commit: rows})
-            commit = _Commit(number, "snapshot")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._path_of(commit))
+            rows = rows.where("_newest IS NULL OR _layer >= _newest")
+        return rows.where("_cleared IS NULL") if upserts and layers[0].kind == "snapshot" else rows
+
+
+class SummaryTable(LayeredTable):
+    """One row per key, made by ``combine`` from all rows that were added for it. Adding never reads the table.
+
+    ``combine`` must give the same result however its input was combined before, as sums and maxima do.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], combine: Callable[
+            [DataFrame], DataFrame
+        ]
+    ):
+        super().__init__(spark, path, schema, keys)
+        self.combine = combine
+
+    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows with distinct keys."""
+        self._commit("append", rows, batch_id)
+
+    def _fold(self, layers: list[Layer]) -> DataFrame:
+        paths = list(map(self._path_of, layers))
+        oldest, changes = self._scan(layers[0]), self.spark.read.schema(self.schema).parquet(*paths[1:])
+        sizes = [files.size(self.spark, path) for path in paths]
+        if sum(sizes[1:]) < FEW_CHANGES * sizes[0]:
+            key = F.struct(*self.keys).alias("_key")
+            changed, keyed = Lookup(changes.select(key).distinct(), ["_key"]), oldest.select("*", key)
+            if changed.fits_broadcast:
+                touched, untouched = (changed.join(keyed, how).drop("_key") for how in ("inner", "anti"))
+                return untouched.unionByName(self.combine(touched.unionByName(changes)).select(*self.columns))
+        return self.combine(oldest.unionByName(changes))

@@ -1,7 +1,7 @@
 """Streams that keep a summary table current.
 
-Each adds a batch's new records to the stored rows that they touch and commits those under the batch's number,
-so a late record revises its own day or hour and a replayed batch changes nothing.
+Each stores the summary of a batch's new records under the batch's number, without reading what is there. The table
+combines the summaries, so a late record revises its own day or hour, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ from ebbwatch.operators.requests import answer_with, traffic_counts
 from ebbwatch.runtime import materialize
 from ebbwatch.sources.artifacts import save_model
 from ebbwatch.sources.baselines import load_baseline, save_baseline
-from ebbwatch.sources.keyed_table import KeyedTable
+from ebbwatch.sources.keyed_table import SummaryTable
 from ebbwatch.streaming.batches import CATCH_UP, Deliveries, Pace
+from ebbwatch.streaming.serving import ServedModel, in_force
 
 # For each input: the id that redeliveries repeat, and a time that they repeat too.
 _DELIVERY_COLUMNS = {
@@ -45,7 +46,7 @@ class Monitor(ABC):
 
     def __init__(self, spark: SparkSession, output_path: str):
         self.spark, self.path = spark, output_path
-        self.table = KeyedTable(spark, f"{output_path}/table", self.schema, self.keys)
+        self.table = SummaryTable(spark, f"{output_path}/table", self.schema, self.keys, self.combine)
 
     @abstractmethod
     def prepare(self, batch: DataFrame) -> DataFrame:
@@ -56,17 +57,11 @@ class Monitor(ABC):
         """The table's rows for these records alone."""
 
     @abstractmethod
-    def merge(self, stored: DataFrame, added: DataFrame) -> DataFrame:
-        """The table's rows for the records of both summaries."""
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        """The table's rows for the records of all these summaries, of which a key has only a few."""
 
     def update(self, records: DataFrame, batch_id: int) -> None:
-        if self.table.has_batch(batch_id):
-            return
-        rows = self.summarise(records)
-        if self.table.exists():
-            added = materialize(rows)
-            rows = self.merge(self.table.read(only=added), added)
-        self.table.upsert(rows, batch_id=batch_id)
+        self.table.add(self.summarise(records), batch_id)
 
     def start(self, input_path: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         deliveries = Deliveries(self.spark, self.path, *_DELIVERY_COLUMNS[self.input_table])
@@ -104,9 +99,8 @@ class DailyDrift(Monitor):
     def summarise(self, records: DataFrame) -> DataFrame:
         return self.baseline.compare(numeric_features(records, "change_date"), ["change_date"])
 
-    def merge(self, stored: DataFrame, added: DataFrame) -> DataFrame:
-        both = stored.unionByName(added, allowMissingColumns=True)
-        return self.baseline.score(both.groupBy(*self.keys).agg(*pooled_counts(self.baseline.bins.n_bins)))
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        return self.baseline.score(summaries.groupBy(*self.keys).agg(*pooled_counts(self.baseline.bins.n_bins)))
 
     def read(self) -> DataFrame:
         scored = self.table.read().where("psi IS NOT NULL")
@@ -130,21 +124,21 @@ class HourlyPredictions(Monitor):
     )
     keys = ["hour_start"]
 
-    def __init__(self, spark: SparkSession, output_path: str, model: Model):
+    def __init__(self, spark: SparkSession, output_path: str, model: Model | ServedModel):
         super().__init__(spark, output_path)
-        self.classifier = model.classifier
+        self.served = model
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        answers = answer_with(self.classifier, batch)
+        answers = answer_with(in_force(self.served).classifier, batch)
         return answers.select("request_id", "received_at", "position", "probability", "prediction")
 
     def summarise(self, records: DataFrame) -> DataFrame:
         hours = records.groupBy(hour_start("received_at").alias("hour_start"))
         return hours.agg(*traffic_counts(), F.sum("probability").alias("probability_sum"))
 
-    def merge(self, stored: DataFrame, added: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in stored.columns if name not in self.keys]
-        return stored.unionByName(added).groupBy(*self.keys).agg(*sums)
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in summaries.columns if name not in self.keys]
+        return summaries.groupBy(*self.keys).agg(*sums)
 
     def read(self) -> DataFrame:
         mean = F.try_divide("probability_sum", "n_rows")
@@ -162,36 +156,34 @@ class CustomerRisk(Monitor):
     schema = f"customer_id string, n_records bigint, latest {_RECORD}, previous {_RECORD}"
     keys = ["customer_id"]
 
-    def __init__(self, spark: SparkSession, output_path: str, model: Model):
+    def __init__(self, spark: SparkSession, output_path: str, model: Model | ServedModel):
         super().__init__(spark, output_path)
-        self.model = model
+        self.served = model
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        usable = complete_rows(batch.dropna(subset=["customer_id", "changed_at"]), self.model.require_encoder().spec)
-        scored = self.model.score_complete(usable)
-        return scored.select("record_id", "published_at", "customer_id", "changed_at", "probability")
+        model = in_force(self.served)
+        usable = complete_rows(batch.dropna(subset=["customer_id", "changed_at"]), model.require_encoder().spec)
+        scored = model.score_complete(usable).withColumns(model.stamp())
+        return scored.select("record_id", "published_at", "customer_id", "changed_at", "probability", "model_version")
 
-    @staticmethod
-    def _last_two(records: DataFrame) -> DataFrame:
+    def summarise(self, records: DataFrame) -> DataFrame:
         """Each map task sends on two records per customer, even for a reseller with a third of the feed."""
-        place = F.col("place")
-        ranked = top_rows(records, ["customer_id"], [F.desc("record")], 2).groupBy("customer_id")
-        return ranked.agg(
-            F.max(F.when(place == 1, F.col("record"))).alias("latest"),
-            F.max(F.when(place == 2, F.col("record"))).alias("previous"),
+        record, place = F.struct("changed_at", "record_id", "probability", "model_version"), F.col("place")
+        ranked = top_rows(
+            records, ["customer_id"], [F.desc("changed_at"), F.desc("record_id")], 2
+        ).groupBy("customer_id")
+        last_two = ranked.agg(
+            F.max(F.when(place == 1, record)).alias("latest"), F.max(F.when(place == 2, record)).alias("previous")
+        )
+        return records.groupBy("customer_id").agg(F.count("*").alias("n_records")).join(last_two, "customer_id")
+
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        records = F.sort_array(F.concat(F.collect_list("latest"), F.collect_list("previous")), asc=False)
+        return summaries.groupBy("customer_id").agg(
+            F.sum("n_records").alias(
+                "n_records"
+            ), F.get(records, 0).alias("latest"), F.get(records, 1).alias("previous")
         )
-
-    def summarise(self, records: DataFrame) -> DataFrame:
-        version = self.model.stamp()["model_version"].alias("model_version")
-        record = F.struct("changed_at", "record_id", "probability", version).alias("record")
-        counts = records.groupBy("customer_id").agg(F.count("*").alias("n_records"))
-        return counts.join(self._last_two(records.select("customer_id", record)), "customer_id")
-
-    def merge(self, stored: DataFrame, added: DataFrame) -> DataFrame:
-        both = materialize(stored).unionByName(added)
-        counts = both.groupBy("customer_id").agg(F.sum("n_records").alias("n_records"))
-        records = both.select("customer_id", F.explode(F.array("latest", "previous")).alias("record"))
-        return counts.join(self._last_two(records), "customer_id")
 
     def read(self) -> DataFrame:
         previous = F.col("previous.probability").alias("previous_probability")
@@ -202,9 +194,13 @@ class CustomerRisk(Monitor):
 class EncoderFit(Monitor):
     """Vocabularies and scaling statistics of all complete records so far.
 
-    After each batch the preprocessing that they give is saved under ``preprocessing/<batch number>``.
+    Every batch saves its counts and moments, from which ``encoder`` makes the current preprocessing at any time.
+    Ranking all categories costs as much as the whole table, so a ranked copy goes to ``preprocessing/<batch number>``
+    only after the batches whose own write was a fair share of the table.
     """
 
+    RANK_FROM_SHARE = 1 / 8
+
     input_table = "subscriber_feed"
     schema = "column_name string, category string, n bigint, mean double, variance double, low double, high double"
     keys = PROFILE_KEYS
@@ -215,16 +211,18 @@ class EncoderFit(Monitor):
     def summarise(self, records: DataFrame) -> DataFrame:
         return profile(records, CUSTOMER.categoricals, CUSTOMER.numeric)
 
-    def merge(self, stored: DataFrame, added: DataFrame) -> DataFrame:
-        return merge_profiles(stored, added)
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        return merge_profiles(summaries)
 
     def update(self, records: DataFrame, batch_id: int) -> None:
         super().update(records, batch_id)
-        preprocessing = Model(PREPROCESSING_NAME, batch_id, encoder=self.encoder())
-        save_model(self.spark, preprocessing, f"{self.path}/preprocessing/{batch_id}")
+        sizes = self.table.layer_bytes()
+        if sizes[-1] >= self.RANK_FROM_SHARE * sum(sizes):
+            preprocessing = Model(PREPROCESSING_NAME, batch_id, encoder=self.encoder())
+            save_model(self.spark, preprocessing, f"{self.path}/preprocessing/{batch_id}")
 
     def encoder(self) -> Encoder:
-        return Encoder.from_profile(self.table.read())
+        return Encoder.from_profile(materialize(self.table.read()))
 
     def read(self) -> DataFrame:
         profiled = self.table.read()

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.runtime import local_table, scratch_folder
-from ebbwatch.sources import files, keyed_table
-from ebbwatch.sources.csv_files import read_lines
-from ebbwatch.sources.keyed_table import KeyedTable
+from ebbwatch.sources import files
+from ebbwatch.sources.csv_files import read_csv, read_lines
+from ebbwatch.sources.keyed_table import KeyedTable, SummaryTable
 from ebbwatch.sources.partitioned_table import PartitionedTable
 
 PAIRS = "key string, value int"
@@ -27,8 +27,7 @@ def contents(rows):
     return dict(collected)
 
 
-def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_CHANGES", 3)
+def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
     rng, table, expected = random.Random(10), KeyedTable(spark, str(tmp_path), PAIRS, ["key"]), {}
     assert contents(table.read()) == {}
     for step in range(10):
@@ -42,8 +41,32 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, m
             table.upsert(pairs(spark, changes), cleared=pairs(spark, {gone: 0}))
         expected |= changes
         assert contents(table.read()) == expected
-    assert contents(table.read(only=pairs(spark, changes))) == changes
-    assert len(table.superseded()) == 8
+    assert len(table.layer_bytes()) < 4
+    assert len(table.superseded()) + len(table.layer_bytes()) == len(list(tmp_path.iterdir()))
+
+
+def summed(rows):
+    return rows.groupBy("key").agg(F.sum("value").cast("int").alias("value"))
+
+
+@pytest.mark.parametrize("kind", ["replaced", "summed"])
+def test_small_batches_neither_scan_nor_rewrite_a_large_table(spark, tmp_path, monkeypatch, kind):
+    arguments = spark, str(tmp_path), PAIRS, ["key"]
+    table = KeyedTable(*arguments) if kind == "replaced" else SummaryTable(*arguments, summed)
+    large = spark.range(20_000).selectExpr("if(id < 9, string(id), md5(string(id))) AS key", "100 AS value")
+    table.replace(large)
+    scanned, scan, expected = set(), table._scan, contents(large)
+    monkeypatch.setattr(table, "_scan", lambda layer: scanned.add(layer.kind) or scan(layer))
+    for step in range(20):
+        key = str(step % 3) if step % 4 else None
+        if kind == "replaced":
+            table.upsert(pairs(spark, {key: step}), cleared=pairs(spark, {"8": 0}) if step == 1 else None)
+            expected.pop("8", None)
+        else:
+            table.add(pairs(spark, {key: step}))
+        expected[key] = step + (expected.get(key, 0) if kind == "summed" else 0)
+    assert "snapshot" not in scanned and len(list(tmp_path.glob("*snapshot"))) == 1 and len(table.layer_bytes()) < 6
+    assert contents(table.read()) == expected
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -114,3 +137,10 @@ def test_task_files_of_a_killed_job_are_not_committed_by_the_next(spark, tmp_pat
     rows.write.partitionBy("day").parquet(f"{tmp_path}/_temporary/0/task_202503010000_0001_m_000000")
     table.append_missing(rows)
     assert table.read().count() == 10
+
+
+def test_csv_columns_are_text_unless_a_schema_names_them(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("customerID,Tier,tenure\n007,01,3\n008,02,x\n")
+    assert list(map(tuple, read_csv(spark, str(tmp_path), "tenure int").collect())) == [
+        ("007", "01", 3), ("008", "02", None)
+    ]
