@@ -39,7 +39,9 @@ CUSTOMER_SCHEMA = ", ".join(f"{column.name} {column.dtype}" for column in CUSTOM
 ORIGIN_COLUMNS = ("row_id", "record_id", "file_id", "line_no", "changed_at", "published_at")
 
 # Columns that encoding and scoring add, and that would silently replace an attribute of the same name.
-ADDED_COLUMNS = "split positive features n_unseen reason intercept coefficients margin probability prediction".split()
+ADDED_COLUMNS = (
+    "line split positive features n_unseen reason intercept coefficients margin probability prediction".split()
+)
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,16 @@ class FeatureSpec:
         others = [name for name in columns if self.role_of(name) == "indexed" and name not in ORIGIN_COLUMNS]
         return replace(self, indexed=tuple(others))
 
+    @property
+    def export_columns(self) -> tuple[CustomerColumn, ...]:
+        """What to read from a CSV. Other attributes than the usual are all read as text, so that a value means the
+        same whichever other values its file happens to hold."""
+        names = (self.identifier, *self.attributes, self.label)
+        if set(names) == set(COLUMN_NAMES):
+            return CUSTOMER_COLUMNS
+        headers = {column.name: column.header for column in CUSTOMER_COLUMNS}
+        return tuple(CustomerColumn(name, headers.get(name, name), "string") for name in names)
+
     def require(self, columns: Iterable[str]) -> None:
         """Fail unless the table has every column that this spec names."""
         present = set(columns)

@@ -52,9 +52,11 @@ class Baseline:
         sides = {"expected": expected, "actual": clamped_counts(), "n_outside": F.expr("n_below + n_above")}
         return histograms.withColumns(sides).withColumn("psi", stability.psi("expected", "actual"))
 
-    def compare(self, rows: DataFrame, keys: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
+    def compare(
+        self, rows: DataFrame, keys: Sequence[str] = (), extra: Sequence[Column] = (), keep: Sequence[str] = ()
+    ) -> DataFrame:
         """A scored histogram per group and slot of ``features``."""
-        return self.score(self.bins.count(rows, keys, extra))
+        return self.score(self.bins.count(rows, keys, extra, keep))
 
     def align(self, rows: DataFrame) -> DataFrame:
         """A scored histogram for every slot of the baseline, even if there are no rows."""

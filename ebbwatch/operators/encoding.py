@@ -7,19 +7,24 @@ grows. Here a short vocabulary becomes a literal in the plan, and a long one sta
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ebbwatch.customers import CUSTOMER, FeatureSpec
 from ebbwatch.functions.literals import double_sql, position_in, quoted
 from ebbwatch.operators.joins import Lookup
 from ebbwatch.operators.profiles import profile, sample_deviation, vocabularies
 from ebbwatch.operators.reshaping import as_text, once
-from ebbwatch.runtime import materialize
+from ebbwatch.runtime import local_table, materialize
 
 # The largest vocabulary, in categories and in bytes, that is collected and written into a plan.
 MAX_INLINE_CATEGORIES = 1024
@@ -28,6 +33,9 @@ MAX_INLINE_BYTES = 256 * 2**10
 # How many of the commonest categories are looked up apart, in a vocabulary too large to broadcast.
 N_COMMON_CATEGORIES = 10_000
 
+# Up to this width a one-hot block is written out slot by slot, which keeps it inside generated code.
+_MAX_UNROLLED_WIDTH = 16
+
 
 def fits_inline(n_categories: Column, n_bytes: Column) -> Column:
     return (n_categories <= MAX_INLINE_CATEGORIES) & (n_bytes <= MAX_INLINE_BYTES)
@@ -62,29 +70,45 @@ class Entry:
         return f"_index_of_{self.column_name}"
 
     @property
-    def slot_names(self) -> list[str]:
+    def slot_names(self) -> list[str] | None:
+        """None where they are too many to hold here. ``Encoder.slot_table`` has them at any size."""
         if self.kind != "one_hot":
             return [self.column_name]
-        labels = self.categories or [f"#{index}" for index in range(self.width)]
-        return [f"{self.column_name}={label}" for label in labels[: self.width]]
+        return None if self.needs_table else [f"{self.column_name}={label}" for label in self.categories[: self.width]]
 
-    def slot_expressions(self) -> list[str]:
+    def value_expression(self) -> str:
+        """SQL for the one value that this entry may set: 1 for a one-hot block, unless the index has no slot."""
         index = quoted(self.index_column)
         if self.kind == "one_hot":
-            return [f"if({index} = {slot}, 1D, 0D)" for slot in range(self.width)]
+            return f"if({index} < {self.width}, 1D, 0D)"
         if self.kind == "indexed":
-            return [f"double({index})"]
+            return f"double({index})"
         if not self.stddev:
-            return ["0D"]
+            return "0D"
         number = f"try_cast({quoted(self.column_name)} AS double)"
-        return [f"({number} - {double_sql(self.mean)}) / {double_sql(self.stddev)}"]
+        return f"({number} - {double_sql(self.mean)}) / {double_sql(self.stddev)}"
+
+    def slot_expression(self, first_slot: int) -> str:
+        """SQL for the slot that holds that value."""
+        return f"int({first_slot} + {quoted(self.index_column)})" if self.kind == "one_hot" else str(first_slot)
+
+    def unrolled_expressions(self) -> list[str]:
+        if self.kind != "one_hot":
+            return [self.value_expression()]
+        return [f"if({quoted(self.index_column)} = {slot}, 1D, 0D)" for slot in range(self.width)]
+
+    def array_expression(self) -> str:
+        """SQL for all of this entry's slots, whose length does not depend on their number."""
+        if self.width <= _MAX_UNROLLED_WIDTH:
+            return f"array({', '.join(self.unrolled_expressions())})"
+        return f"transform(sequence(0, {self.width - 1}), _slot -> if({quoted(self.index_column)} = _slot, 1D, 0D))"
 
     def weighted_expression(self, first_slot: int) -> str:
         """SQL for this entry's slots times their ``coefficients``. A one-hot block only has to look one up."""
         if self.kind == "one_hot":
             index = quoted(self.index_column)
             return f"if({index} < {self.width}, coefficients[{first_slot} + {index}], 0D)"
-        return f"({self.slot_expressions()[0]}) * coefficients[{first_slot}]"
+        return f"({self.value_expression()}) * coefficients[{first_slot}]"
 
 
 class _LongVocabulary:
@@ -109,11 +133,13 @@ class _LongVocabulary:
 @dataclass(frozen=True)
 class Encoder:
     """``entries`` are in slot order, ``vocabulary`` is the table (column_name, category, category_index) of the
-    long vocabularies, and ``labels`` are the label values of class 0 and class 1."""
+    long vocabularies, and ``labels`` are the values of the column ``label`` for class 0 and class 1."""
 
     entries: tuple[Entry, ...]
     vocabulary: DataFrame | None = None
     labels: tuple[str, str] = (CUSTOMER.stayed, CUSTOMER.left)
+    identifier: str = CUSTOMER.identifier
+    label: str = CUSTOMER.label
 
     @classmethod
     def fit(cls, rows: DataFrame, spec: FeatureSpec = CUSTOMER) -> Encoder:
@@ -146,15 +172,53 @@ class Encoder:
             return Entry(name, kind, mean=0.0, stddev=0.0)
 
         table = materialize(vocabularies(profiled.where(F.col("column_name").isin(long)))) if long else None
-        return cls(tuple(entry(name) for name in spec.attributes), table)
+        return cls(tuple(map(entry, spec.attributes)), table, (spec.stayed, spec.left), spec.identifier, spec.label)
 
     @property
     def width(self) -> int:
         return sum(entry.width for entry in self.entries)
 
     @property
-    def slot_names(self) -> list[str]:
-        return [name for entry in self.entries for name in entry.slot_names]
+    def first_slots(self) -> list[int]:
+        return list(accumulate((entry.width for entry in self.entries), initial=0))[:-1]
+
+    @property
+    def slot_names(self) -> list[str] | None:
+        """None where they are too many to hold here."""
+        names = [entry.slot_names for entry in self.entries]
+        return None if None in names else [name for block in names for name in block]
+
+    def slot_table(self, spark: SparkSession) -> DataFrame:
+        """Every ``slot`` with its ``slot_name``: the column, and for a one-hot slot ``=`` and the category."""
+        blocks = list(zip(self.entries, self.first_slots))
+        named = [pair for entry, first in blocks for pair in enumerate(entry.slot_names or [], first)]
+        rows = [{"slot": slot, "slot_name": name} for slot, name in named]
+        table = local_table(spark, rows, "slot int, slot_name string").coalesce(1)
+        for entry, first in (block for block in blocks if block[0].slot_names is None):
+            index, name = F.col("category_index"), F.concat_ws("=", "column_name", "category")
+            own = self.vocabulary.where((F.col("column_name") == entry.column_name) & (index < entry.width))
+            table = table.union(own.select((first + index).cast("int"), name))
+        return table
+
+    @cached_property
+    def _vocabulary_hashes(self) -> dict[str, int]:
+        if self.vocabulary is None:
+            return {}
+        hashed = F.xxhash64("category", F.col("category_index").cast("bigint"))
+        return dict(self.vocabulary.groupBy("column_name").agg(F.bit_xor(hashed)).collect())
+
+    @property
+    def layout(self) -> list:
+        """Equal for encoders whose slots have the same names in the same order, which is what a caller relies on."""
+        names = [(entry.column_name, entry.slot_names) for entry in self.entries]
+        return [
+            (name, self._vocabulary_hashes[name] if slots is None else slots) for name, slots in names if slots != []
+        ]
+
+    @property
+    def digest(self) -> str:
+        """Equal for encoders that give every row the same vector, however they were saved and loaded."""
+        return hashlib.sha256(repr((self.entries, sorted(self._vocabulary_hashes.items()))).encode()).hexdigest()[:32]
 
     @property
     def categoricals(self) -> list[Entry]:
@@ -164,16 +228,17 @@ class Encoder:
     def spec(self) -> FeatureSpec:
         """The columns that this encoder reads."""
         kinds = ("one_hot", "indexed", "numeric")
-        return FeatureSpec(**{kind: tuple(e.column_name for e in self.entries if e.kind == kind) for kind in kinds})
+        roles = {kind: tuple(entry.column_name for entry in self.entries if entry.kind == kind) for kind in kinds}
+        return FeatureSpec(self.identifier, self.label, **roles)
 
     @cached_property
     def _long_vocabularies(self) -> dict[Entry, _LongVocabulary]:
         return {entry: _LongVocabulary(entry, self.vocabulary) for entry in self.entries if entry.needs_table}
 
-    def index(self, rows: DataFrame) -> DataFrame:
+    def index(self, rows: DataFrame, only: Sequence[Entry] | None = None) -> DataFrame:
         """Add each categorical's ``index_column``. Unseen and null values get the number of categories."""
         indices = {}
-        for entry in self.categoricals:
+        for entry in only or self.categoricals:
             if entry.needs_table:
                 rows = self._long_vocabularies[entry].join(rows)
                 position = F.col(quoted(entry.index_column))
@@ -188,17 +253,37 @@ class Encoder:
         return finished.drop(*[entry.index_column for entry in self.categoricals])
 
     def assemble(self, indexed: DataFrame) -> DataFrame:
-        """Turn index columns and numerics into ``features`` and ``n_unseen``."""
-        values = ", ".join(slot for entry in self.entries for slot in entry.slot_expressions())
+        """Turn index columns and numerics into the array ``features`` and ``n_unseen``."""
+        if any(entry.width > _MAX_UNROLLED_WIDTH for entry in self.entries):
+            blocks = ", ".join(entry.array_expression() for entry in self.entries)
+            return self._finish(indexed, "features", f"concat({blocks})")
+        values = ", ".join(slot for entry in self.entries for slot in entry.unrolled_expressions())
         return self._finish(indexed, "features", f"array({values})")
 
+    def vectorize(self, indexed: DataFrame) -> DataFrame:
+        """The same as an MLlib vector, which is sparse where that is smaller, by MLlib's own rule.
+
+        A row then grows with the number of columns and not with their vocabularies. SQL has no constructor for sparse
+        vectors, but it can parse their stored form.
+        """
+        if 1.5 * (len(self.entries) + 1) >= self.width:
+            return self.assemble(indexed).withColumn("features", array_to_vector("features"))
+        cells = ", ".join(
+            f"named_struct('slot', {entry.slot_expression(first)}, 'value', {entry.value_expression()})"
+            for entry, first in zip(self.entries, self.first_slots)
+        )
+        stored = f"named_struct('type', 0Y, 'size', {self.width}, 'indices', features.slot, 'values', features.value)"
+        set_cells = self._finish(indexed, "features", f"filter(array({cells}), _cell -> _cell.value != 0)")
+        return set_cells.withColumn(
+            "features", F.from_json(F.expr(f"to_json(array({stored}))"), ArrayType(VectorUDT()))[0]
+        )
+
     def weigh(self, indexed: DataFrame) -> DataFrame:
         """Turn them, with a row's ``intercept`` and ``coefficients``, into ``margin`` and ``n_unseen``.
 
         The margin is exactly that of the assembled vector, which is never built.
         """
-        first_slots = accumulate((entry.width for entry in self.entries), initial=0)
-        terms = " + ".join(["0D", *(entry.weighted_expression(slot) for entry, slot in zip(self.entries, first_slots))])
+        terms = " + ".join(["0D", *map(Entry.weighted_expression, self.entries, self.first_slots)])
         return self._finish(indexed, "margin", f"intercept + ({terms})").drop("intercept", "coefficients")
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -208,10 +293,14 @@ class Encoder:
         """
         return self.assemble(self.index(rows))
 
-    def transform_once(self, records: DataFrame, key: str, *keep: Column | str) -> DataFrame:
-        """Like ``transform``, but drops redeliveries on the way, shuffling numbers in place of text."""
+    def index_once(self, records: DataFrame, key: str, *keep: Column | str) -> DataFrame:
+        """Like ``index``, but drops redeliveries on the way, shuffling numbers in place of text."""
         numbers = [
             quoted(entry.index_column) if entry.is_categorical else F.col(quoted(entry.column_name)).try_cast("double")
             for entry in self.entries
         ]
-        return self.assemble(once(self.index(records), key, *keep, *numbers)).drop(*self.spec.numeric)
+        return once(self.index(records), key, *keep, *numbers)
+
+    def transform_once(self, records: DataFrame, key: str, *keep: Column | str) -> DataFrame:
+        """``transform`` for each record once."""
+        return self.assemble(self.index_once(records, key, *keep)).drop(*self.spec.numeric)

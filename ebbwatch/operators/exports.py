@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.customers import COLUMN_NAMES, CUSTOMER, CUSTOMER_COLUMNS
+from ebbwatch.customers import CUSTOMER, CUSTOMER_COLUMNS, FeatureSpec
 from ebbwatch.functions import numbers
 from ebbwatch.functions.csv_text import split_fields
-from ebbwatch.functions.literals import constant
+from ebbwatch.functions.literals import constant, quoted
 from ebbwatch.operators.joins import lookup_join
 
 _PARSERS = {"int": numbers.parse_int, "double": numbers.parse_finite}
@@ -28,13 +28,18 @@ def _holds_data() -> Column:
     return (F.col("line") != "") & (F.col("line") != F.col("header"))
 
 
-def parse_exports(lines: DataFrame) -> DataFrame:
+def parse_exports(lines: DataFrame, spec: FeatureSpec = CUSTOMER, needs_label: bool = True) -> DataFrame:
     """One row per line that is not skipped: the typed customer columns, or a ``reason`` and the ``line`` itself.
 
     A file whose header does not name each customer column exactly once is rejected with all its lines. In other
-    files, empty lines and repeated headers are skipped. A number that cannot be read becomes null.
+    files, empty lines and repeated headers are skipped. A number that cannot be read becomes null, and so does a
+    label that is not needed and that the file lacks.
     """
-    wanted = constant([column.header for column in CUSTOMER_COLUMNS], "array<string>")
+    columns = spec.export_columns
+    wanted = constant([column.header for column in columns], "array<string>")
+    required = constant(
+        [column.header for column in columns if needs_label or column.name != spec.label], "array<string>"
+    )
     n_wanted = F.size(F.filter("names", lambda name: F.array_contains(wanted, name)))
     layouts = _headers(lines).select(
         "file_id",
@@ -42,8 +47,8 @@ def parse_exports(lines: DataFrame) -> DataFrame:
         F.array_size("names").alias("n_fields"),
         F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int")).alias("positions"),
         F.when(F.isnull("names"), "unreadable header")
-        .when(F.size(F.array_except(wanted, "names")) > 0, "header lacks a column")
-        .when(n_wanted > len(CUSTOMER_COLUMNS), "header repeats a column")
+        .when(F.size(F.array_except(required, "names")) > 0, "header lacks a column")
+        .when(n_wanted > F.size(F.array_intersect(wanted, "names")), "header repeats a column")
         .alias("header_fault"),
     )
     file_fault = F.when(F.isnull("header"), "no header").otherwise(F.col("header_fault"))
@@ -61,9 +66,9 @@ def parse_exports(lines: DataFrame) -> DataFrame:
         "line_no",
         "reason",
         "if(reason IS NULL, null, line) AS line",
-        *[f"nullif(get(fields, get(positions, {no})), '') AS {name}" for no, name in enumerate(COLUMN_NAMES)],
+        *[f"nullif(get(fields, get(positions, {no})), '') AS {quoted(each.name)}" for no, each in enumerate(columns)],
     )
-    typed = {name: _PARSERS[dtype](F.col(name)) for name, _, dtype in CUSTOMER_COLUMNS if dtype in _PARSERS}
+    typed = {name: _PARSERS[dtype](F.col(name)) for name, _, dtype in columns if dtype in _PARSERS}
     return texts.withColumns(typed)
 
 

@@ -76,7 +76,7 @@ def assign_cells(rows: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFr
     # Adding zero turns -0.0 into 0.0, which the search would otherwise tell apart.
     splits = [[-math.inf, *(cut + 0.0 for cut in cuts[name]), math.inf] for name in names]
     values = rows.withColumns({name: F.col(name) + 0.0 for name in names})
-    bucketed = Bucketizer(splitsArray=splits, inputCols=names, outputCols=cells).transform(values)
+    bucketed = Bucketizer(splitsArray=splits, inputCols=names, outputCols=cells, handleInvalid="keep").transform(values)
     return bucketed.withColumns({name: F.col(cell).cast("int") for name, cell in zip(names, cells)}).drop(*cells)
 
 
@@ -111,8 +111,13 @@ class Bins:
     def n_bins(self) -> int:
         return len(self.edges[0]) - 1
 
-    def count(self, rows: DataFrame, keys: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
-        """One histogram per group and slot. Map tasks shuffle counts, never values."""
+    def count(
+        self, rows: DataFrame, keys: Sequence[str] = (), extra: Sequence[Column] = (), keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """One histogram per group and slot. Map tasks shuffle counts, never values.
+
+        ``extra`` are further aggregates, over ``value`` and the columns in ``keep``.
+        """
         edges = constant(self.edges, "array<array<double>>")[F.col("slot")]
-        values = slots(rows, *keys).withColumns({"edges": edges, "value": F.expr("nanvl(value, null)")})
+        values = slots(rows, *keys, *keep).withColumns({"edges": edges, "value": F.expr("nanvl(value, null)")})
         return values.groupBy(*keys, "slot").agg(*bin_counts(self.n_bins), *extra)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.customers import CUSTOMER, FeatureSpec
-from ebbwatch.errors import InputError
+from ebbwatch.errors import InputError, TooLittleData
 from ebbwatch.functions.literals import quoted
 from ebbwatch.operators.cleaning import first_defect, is_complete, is_labelled, labelled_rows
 from ebbwatch.operators.encoding import Encoder
@@ -18,6 +19,7 @@ from ebbwatch.operators.splitting import SEED, TEST_RATIO, split_by_customer
 from ebbwatch.runtime import materialize, side_by_side
 
 UNSEEN_POLICIES = ("skip", "keep", "error")
+_UNSEEN_COMPLAINT = "a test row has a category unseen in training"
 
 
 @dataclass(frozen=True)
@@ -48,38 +50,52 @@ class Preparation:
         return self._split(labelled_rows(customers, self.spec))
 
     def fit(self, customers: DataFrame) -> Encoder:
-        """Fit attributes on the training rows and count labels on all rows, in one scan."""
+        """Fit attributes on the training rows and count labels on all rows, in one scan.
+
+        Raises ``TooLittleData`` if no training row is complete and labelled.
+        """
         spec = self.spec
         spec.require(customers.columns)
         training_only = [f"if(split = 'train', {quoted(name)}, null) AS {quoted(name)}" for name in spec.attributes]
-        rows = self._usable(customers).selectExpr(quoted(spec.label), *training_only)
-        profiled = materialize(profile(rows, (*spec.categoricals, spec.label), spec.numeric))
-        encoder, label_counts = side_by_side(
+        rows = self._usable(customers).selectExpr("split", quoted(spec.label), *training_only)
+        profiled = materialize(profile(rows, (*spec.categoricals, spec.label, "split"), spec.numeric))
+        tallies = profiled.where(F.col("column_name").isin(spec.label, "split"))
+        encoder, counts = side_by_side(
             customers.sparkSession,
             lambda: Encoder.from_profile(profiled, spec),
-            lambda: dict(profiled.where(F.col("column_name") == spec.label).select("category", "n").collect()),
+            lambda: Counter({(row.column_name, row.category): row.n for row in tallies.collect()}),
         )
-        most_left = label_counts.get(spec.left, 0) > label_counts.get(spec.stayed, 0)
+        if not counts["split", "train"]:
+            raise TooLittleData(f"no training row is complete and labelled {spec.stayed!r} or {spec.left!r}")
+        most_left = counts[spec.label, spec.left] > counts[spec.label, spec.stayed]
         positive = self.positive_label or (spec.stayed if most_left else spec.left)
         return replace(encoder, labels=(spec.stayed if positive == spec.left else spec.left, positive))
 
+    def sort_out(self, customers: DataFrame, encoder: Encoder) -> DataFrame:
+        """Every row with its fate, from one scan: a ``split``, or a null one and the ``reason`` why it is dropped.
+
+        Rows with a split have the vector ``features``, and ``positive`` true for class 1.
+        """
+        spec, usable = self.spec, F.col("_usable")
+        checked = self._split(customers).withColumn("_usable", is_labelled(spec) & is_complete(customers, spec))
+        # Vectors cannot hold nulls, so the numerics of the rows that will be dropped are set aside meanwhile.
+        numerics = F.struct(F.lit(0), *map(quoted, spec.numeric))
+        finite = {name: F.when(usable, F.col(quoted(name)).try_cast("double")).otherwise(0.0) for name in spec.numeric}
+        encoded = encoder.vectorize(encoder.index(checked).withColumns({"_numerics": numerics, **finite}))
+        positive = as_text(spec.label) == encoder.labels[1]
+        rows = encoded.withColumns({"positive": positive} | {name: F.col("_numerics")[name] for name in spec.numeric})
+
+        verdicts = {"skip": "unseen category", "keep": None, "error": F.raise_error(_UNSEEN_COMPLAINT)}
+        defect = F.coalesce(first_defect(customers, spec), F.lit(f"invalid {spec.label}"))
+        reason = F.when(~usable, defect).when(F.expr("split = 'test' AND n_unseen > 0"), verdicts[self.unseen])
+        kept = [F.when(F.isnull("reason"), F.col(name)).alias(name) for name in ("split", "features", "positive")]
+        return rows.withColumn("reason", reason).select(*map(quoted, customers.columns), *kept, "n_unseen", "reason")
+
     def encode(self, customers: DataFrame, encoder: Encoder, split: str) -> DataFrame:
-        """The rows of one split, with ``features`` and with ``positive`` true for class 1."""
-        rows = encoder.transform(self._usable(customers).where(F.col("split") == split))
-        if split == "test" and self.unseen == "skip":
-            rows = filter_computed(rows, "n_unseen = 0")
-        elif split == "test" and self.unseen == "error":
-            rows = filter_computed(rows, "n_unseen = 0 OR raise_error('a test row has a category unseen in training')")
-        return rows.withColumn("positive", as_text(self.spec.label) == encoder.labels[1])
+        """The rows of one split."""
+        return filter_computed(self.sort_out(customers, encoder), f"split = '{split}'").drop("reason")
 
     def dropped(self, customers: DataFrame, encoder: Encoder) -> DataFrame:
-        """The rows that reach neither split, unchanged, with a ``reason``, from one scan."""
-        rows = self._split(customers).withColumn("_usable", is_labelled(self.spec) & is_complete(customers, self.spec))
-        if self.unseen == "skip":
-            suspects = encoder.transform(filter_computed(rows, "NOT _usable OR split = 'test'"))
-            rows = filter_computed(suspects, "NOT _usable OR n_unseen > 0")
-        else:
-            rows = filter_computed(rows, "NOT _usable")
-        defect = F.coalesce(first_defect(customers, self.spec), F.lit(f"invalid {self.spec.label}"))
-        reason = F.when(F.col("_usable"), "unseen category").otherwise(defect)
-        return rows.select(*map(quoted, customers.columns), reason.alias("reason"))
+        """The rows that reach neither split, unchanged, with a ``reason``."""
+        rows = filter_computed(self.sort_out(customers, encoder), "split IS NULL")
+        return rows.select(*map(quoted, customers.columns), "reason")

@@ -1,19 +1,31 @@
-"""The drift job."""
+"""The drift jobs.
+
+Slots mean the same only under one fitted preprocessing. So raw data is always encoded with the baseline's own, and
+feature tables that are known to come from different ones are refused.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ebbwatch.errors import InputError
-from ebbwatch.functions.stability import SHARE_FLOOR
+from ebbwatch.functions.stability import DRIFT_THRESHOLD, SHARE_FLOOR, decision
+from ebbwatch.operators.cleaning import complete_rows, first_defect, is_complete
 from ebbwatch.operators.drift import Baseline
 from ebbwatch.operators.histograms import N_BINS
+from ebbwatch.operators.joins import Lookup
+from ebbwatch.plans.features import encode_records, preprocessing_of
+from ebbwatch.plans.ingest import read_customers
 from ebbwatch.plans.workspace import Workspace
+from ebbwatch.runtime import scratch_folder, side_by_side
+from ebbwatch.sources import files
 from ebbwatch.sources.baselines import write_drift_result
-from ebbwatch.sources.feature_tables import read_arrays, width_of
+from ebbwatch.sources.feature_tables import as_arrays, is_feature_table, provenance_of, read_arrays, width_of
 from ebbwatch.sources.run_log import Run
+from ebbwatch.sources.tables import overwrite
 
 EXPERIMENT = "drift"
 
@@ -26,6 +38,7 @@ class DriftResult:
     psi: float
     slot_psi: tuple[float, ...]
     n_outside: tuple[int, ...]
+    was_raw: bool
 
 
 def _score_slots(baseline: DataFrame, current: DataFrame, n_bins: int) -> list[Row]:
@@ -40,6 +53,20 @@ def _score_slots(baseline: DataFrame, current: DataFrame, n_bins: int) -> list[R
     return scores
 
 
+def _read_comparable(spark: SparkSession, baseline_path: str, current_path: str) -> DataFrame:
+    digests = {provenance_of(spark, path).digest for path in (baseline_path, current_path)}
+    if len(digests - {None}) > 1:
+        raise InputError(f"{current_path} was encoded by other preprocessing than the baseline: give the raw data")
+    return read_arrays(spark, current_path)
+
+
+def _encode_like(workspace: Workspace, baseline_path: str, raw_path: str, run: Run) -> DataFrame:
+    spark, quarantine = workspace.spark, workspace.quarantine(run.run_id)
+    encoder = preprocessing_of(workspace, baseline_path)
+    customers = read_customers(spark, raw_path, f"{quarantine}/lines", encoder.spec, needs_label=False)
+    return as_arrays(encode_records(customers, encoder, scratch_folder(spark, "encoded"), f"{quarantine}/rows"))
+
+
 def run_drift_job(
     workspace: Workspace,
     baseline_path: str,
@@ -49,13 +76,18 @@ def run_drift_job(
     n_bins: int = N_BINS,
     run_key: str | None = None,
 ) -> DriftResult:
-    """Score every slot of one feature table against another, record the scores and write ``{"psi": ...}``."""
+    """Score every slot of the current data against a feature table, record the scores and write ``{"psi": ...}``.
+
+    The current data is a feature table too, or raw customers as Parquet or CSV.
+    """
     spark = workspace.spark
 
     def work(run: Run) -> None:
-        scores = _score_slots(read_arrays(spark, baseline_path), read_arrays(spark, current_path), n_bins)
+        paths, was_raw = (baseline_path, current_path), not is_feature_table(spark, current_path)
+        current = _encode_like(workspace, *paths, run) if was_raw else _read_comparable(spark, *paths)
+        scores = _score_slots(read_arrays(spark, baseline_path), current, n_bins)
         run.params = {"bins": n_bins, "share_floor": SHARE_FLOOR}
-        run.metrics = {"psi": max(row.psi for row in scores), "width": len(scores)}
+        run.metrics = {"psi": max(row.psi for row in scores), "width": len(scores), "was_raw": was_raw}
         for row in scores:
             run.metrics |= {f"psi_{row.slot}": row.psi, f"n_outside_{row.slot}": row.n_outside}
         write_drift_result(spark, run.metrics["psi"], output_path)
@@ -67,4 +99,57 @@ def run_drift_job(
         run.metrics["psi"],
         tuple(run.metrics[f"psi_{slot}"] for slot in slots),
         tuple(int(run.metrics[f"n_outside_{slot}"]) for slot in slots),
+        bool(run.metrics.get("was_raw")),
     )
+
+
+def run_export_drift_job(
+    workspace: Workspace,
+    exports: str | DataFrame,
+    baseline_path: str,
+    result_path: str,
+    *,
+    threshold: float = DRIFT_THRESHOLD,
+    run_key: str | None = None,
+) -> DataFrame:
+    """Score each CSV export on its own against a table that the feature job wrote. An export needs no label.
+
+    Below ``result_path``, ``slots`` gets a Parquet row per file and slot, which is also what is returned, and ``files``
+    a line of JSON per file with its largest ``psi`` and its ``decision``. Each file's score is recorded as a run.
+    """
+    spark, slots_path, files_path = workspace.spark, f"{result_path}/slots", f"{result_path}/files"
+    inputs = [workspace.root, baseline_path, *([exports] if isinstance(exports, str) else [])]
+    files.require_apart(spark, [slots_path, files_path], inputs)
+
+    def work(run: Run) -> None:
+        encoder, quarantine = preprocessing_of(workspace, baseline_path), workspace.quarantine(run.run_id)
+        lines, baseline = side_by_side(
+            spark,
+            lambda: read_customers(spark, exports, f"{quarantine}/lines", encoder.spec, needs_label=False),
+            lambda: Baseline.fit(read_arrays(spark, baseline_path), encoder.width),
+        )
+        if "features" in lines.columns or "file_id" not in lines.columns:
+            raise InputError("this check takes CSV exports, not a table that may have been encoded in another way")
+        scored = baseline.compare(encoder.transform(complete_rows(lines, encoder.spec)), ["file_id"])
+        verdict = decision(F.max("psi").over(Window.partitionBy("file_id")), threshold).alias("decision")
+        named = Lookup(encoder.slot_table(spark), ["slot"]).join(scored, hot_keys=False)
+        report = named.select(
+            "file_id", "slot", "slot_name", F.col("n").alias("n_current"), "psi", "n_outside", verdict
+        )
+        unusable = lines.where(~is_complete(lines, encoder.spec)).withColumn(
+            "reason", first_defect(lines, encoder.spec)
+        )
+        stored, _ = side_by_side(
+            spark, lambda: overwrite(report, slots_path), lambda: overwrite(unusable, f"{quarantine}/rows")
+        )
+
+        largest = stored.groupBy("file_id").agg(F.max("psi").alias("psi"), F.max("decision").alias("decision"))
+        side_by_side(
+            spark,
+            lambda: largest.write.mode("overwrite").json(files_path),
+            lambda: workspace.runs.record_each(run, largest, "file_id", "psi"),
+        )
+        run.params = {"bins": N_BINS, "share_floor": SHARE_FLOOR, "threshold": threshold}
+
+    workspace.runs.run_once(EXPERIMENT, "ExportDriftCheck", run_key, work)
+    return spark.read.parquet(slots_path)

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.customers import ORIGIN_COLUMNS
-from ebbwatch.errors import InputError
+from ebbwatch.customers import ORIGIN_COLUMNS, FeatureSpec
+from ebbwatch.errors import InputError, TooLittleData
 from ebbwatch.functions.literals import quoted
 from ebbwatch.operators.cleaning import complete_rows, first_defect, is_complete
 from ebbwatch.operators.encoding import Encoder
@@ -17,9 +17,9 @@ from ebbwatch.operators.preparation import Preparation
 from ebbwatch.operators.splitting import TEST_RATIO
 from ebbwatch.plans.ingest import read_customers
 from ebbwatch.plans.workspace import Workspace
-from ebbwatch.runtime import side_by_side
+from ebbwatch.runtime import materialize, side_by_side
 from ebbwatch.sources import files
-from ebbwatch.sources.feature_tables import LABEL, write_vectors
+from ebbwatch.sources.feature_tables import LABEL, Provenance, provenance_of, write_vectors
 from ebbwatch.sources.run_log import Run
 from ebbwatch.sources.tables import overwrite
 
@@ -36,6 +36,10 @@ class FeatureResult:
     version: int
 
 
+def _origin(customers: DataFrame, spec: FeatureSpec) -> list[str]:
+    return [name for name in ORIGIN_COLUMNS if name in customers.columns] or [quoted(spec.identifier)]
+
+
 def run_feature_job(
     workspace: Workspace,
     source: str | DataFrame,
@@ -51,6 +55,9 @@ def run_feature_job(
     ``source`` is anything that ``read_customers`` takes, and ``rules`` are further fields of ``Preparation``.
     Dropped lines and rows go to the run's quarantine folder. Feature rows keep the columns that say where they
     came from, or the customer's identifier if there are none.
+
+    The source is scanned once to fit and once to encode, and only then is anything replaced. Without a usable
+    training row the job raises ``TooLittleData`` and leaves both tables and the registry as they were.
     """
     spark, registry = workspace.spark, workspace.registry
     source_paths = [source] if isinstance(source, str) else []
@@ -59,41 +66,63 @@ def run_feature_job(
 
     def work(run: Run) -> None:
         quarantine = workspace.quarantine(run.run_id)
-        customers = read_customers(spark, source, f"{quarantine}/lines")
-        n_input = customers.count()
-        if not n_input:
-            raise InputError(f"no customer rows: the input is empty or lacks required columns (see {quarantine})")
+        customers = read_customers(spark, source, f"{quarantine}/lines", preparation.spec)
         earlier_attempt = run_key and registry.registered_by(PREPROCESSING_NAME, run.run_id)
-        encoder = earlier_attempt.encoder if earlier_attempt else preparation.fit(customers)
-        origin = [name for name in ORIGIN_COLUMNS if name in customers.columns] or [quoted(preparation.spec.identifier)]
+        try:
+            encoder = earlier_attempt.encoder if earlier_attempt else preparation.fit(customers)
+        except TooLittleData as error:
+            raise TooLittleData(
+                f"{error}, or the input is empty or lacks required columns (see {quarantine})"
+            ) from None
+        origin, whole_row = _origin(customers, preparation.spec), F.struct(*map(quoted, customers.columns), "reason")
+        sorted_out = preparation.sort_out(customers, encoder).select(
+            *origin,
+            "split",
+            "features",
+            F.col("positive").cast("double").alias(LABEL),
+            F.when(F.isnull("split"), whole_row).alias("dropped"),
+        )
+        rows, digest = side_by_side(spark, lambda: materialize(sorted_out), lambda: encoder.digest)
 
         def write(split: str, path: str) -> int:
-            rows = preparation.encode(customers, encoder, split)
-            label = F.col("positive").cast("double").alias(LABEL)
-            return write_vectors(rows.select(*origin, "features", label), path).count()
+            table = rows.where(F.col("split") == split).select(*origin, "features", LABEL)
+            return write_vectors(table, path, Provenance(digest, run.run_id)).count()
 
-        n_train, n_test, _ = side_by_side(
+        n_train, n_test, n_dropped = side_by_side(
             spark,
             lambda: write("train", train_path),
             lambda: write("test", test_path),
-            lambda: overwrite(preparation.dropped(customers, encoder), f"{quarantine}/rows"),
+            lambda: overwrite(rows.where("split IS NULL").select("dropped.*"), f"{quarantine}/rows").count(),
         )
         run.params = vars(preparation) | {"positive_label": encoder.labels[1]}
-        run.metrics = {"n_input": n_input, "n_train": n_train, "n_test": n_test, "width": encoder.width}
+        run.metrics = {"n_input": n_train + n_test + n_dropped, "n_train": n_train, "n_test": n_test}
+        run.metrics["width"] = encoder.width
         run.metrics["version"] = registry.register(PREPROCESSING_NAME, run.run_id, encoder=encoder)
 
     run = workspace.runs.run_once(EXPERIMENT, "FeatureEngineering", run_key, work, PREPROCESSING_NAME)
     return run.result(FeatureResult)
 
 
+def preprocessing_of(workspace: Workspace, table_path: str) -> Encoder:
+    """The registered preprocessing with which the feature job wrote a table."""
+    provenance = provenance_of(workspace.spark, table_path)
+    model = provenance.run_id and workspace.registry.registered_by(PREPROCESSING_NAME, provenance.run_id)
+    if not model:
+        raise InputError(f"{table_path} was not written by a finished feature job of this workspace")
+    return model.encoder
+
+
 def encode_records(records: DataFrame, encoder: Encoder, output_path: str, quarantine_path: str) -> DataFrame:
-    """Write a feature table of feed records, each once, by saved preprocessing. Returns the written vectors."""
-    spec = encoder.spec
-    encoded = encoder.transform_once(complete_rows(records, spec), "record_id")
-    unusable = records.where(~is_complete(records, spec)).distinct().withColumn("reason", first_defect(records, spec))
+    """Write a feature table of raw rows by saved preprocessing, and return it. Feed records count once."""
+    spec, is_feed = encoder.spec, "record_id" in records.columns
+    spec.require([*records.columns, spec.label])
+    complete, unusable = complete_rows(records, spec), records.where(~is_complete(records, spec))
+    indexed = encoder.index_once(complete, "record_id") if is_feed else encoder.index(complete)
+    encoded = encoder.vectorize(indexed).select(*(["record_id"] if is_feed else _origin(records, spec)), "features")
+    unusable = (unusable.distinct() if is_feed else unusable).withColumn("reason", first_defect(records, spec))
     vectors, _ = side_by_side(
         records.sparkSession,
-        lambda: write_vectors(encoded.select("record_id", "features"), output_path),
+        lambda: write_vectors(encoded, output_path, Provenance(encoder.digest)),
         lambda: overwrite(unusable, quarantine_path),
     )
     return vectors

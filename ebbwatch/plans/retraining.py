@@ -62,11 +62,14 @@ def run_retrain_on_drift(
     """Measure drift, and if it is above the threshold, build new features from ``source`` and train on them.
 
     The new train and test tables replace the baseline and the current table, so that the next check compares
-    with what the new model saw. ``train_path`` and ``test_path`` send them elsewhere.
+    with what the new model saw. ``train_path`` and ``test_path`` send them elsewhere. Current data may also be raw,
+    and is then encoded as the baseline was. It is never replaced: the test table defaults to the baseline's path
+    with ``-test`` added.
     """
     run_key = run_key and f"retrain {run_key}"
     drift = run_drift_job(workspace, baseline_path, current_path, result_path, run_key=run_key)
     if not drift.psi > threshold:
         return DriftOutcome(drift, "stop")
-    tables = train_path or baseline_path, test_path or current_path
+    default_test_path = f"{baseline_path.rstrip('/')}-test" if drift.was_raw else current_path
+    tables = train_path or baseline_path, test_path or default_test_path
     return DriftOutcome(drift, "retrain", run_daily_training(workspace, source, *tables, run_key=run_key, **rules))

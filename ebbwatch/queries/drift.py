@@ -21,7 +21,8 @@ from ebbwatch.operators.drift_replay import replay_daily_checks
 from ebbwatch.operators.histograms import Bins
 from ebbwatch.operators.requests import accepted_rows
 from ebbwatch.operators.reshaping import once
-from ebbwatch.plans.drift import run_drift_job
+from ebbwatch.plans.drift import run_drift_job, run_export_drift_job
+from ebbwatch.plans.features import run_feature_job
 from ebbwatch.plans.workspace import Workspace
 from ebbwatch.queries.inputs import dated_feed, served_model, vectors
 from ebbwatch.runtime import local_table, scratch_folder
@@ -64,6 +65,14 @@ def drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, "slot int, psi double, n_outside bigint, overall_psi double")
 
 
+def export_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each CSV export against the customer table's training rows, under their preprocessing; a row per slot."""
+    workspace = Workspace(spark, scratch_folder(spark, "export-drift"))
+    train, test, result = (f"{workspace.root}/{name}" for name in ("train", "test", "result"))
+    run_feature_job(workspace, table_path(data_dir, "subscribers"), train, test)
+    return run_export_drift_job(workspace, table_path(data_dir, "export_lines"), train, result)
+
+
 def baseline_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save histograms of the customer table's numerics for later drift checks, and list their bins."""
     baseline = Baseline.fit(_customer_numerics(spark, data_dir), len(NUMERICS))

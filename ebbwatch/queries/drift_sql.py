@@ -1,13 +1,17 @@
 """What the drift queries return, in DuckDB SQL."""
 
+from ebbwatch.queries.features_sql import fitted_on
+from ebbwatch.queries.ingest_sql import LINES_WITH_OPTIONAL_LABEL
 from ebbwatch.queries.inputs_sql import (
     BIN,
     CUSTOMERS,
     DECIMAL,
     NUMERICS,
     RECORDS,
+    SLOT_NAMES,
     TEN_BINS,
     categories,
+    checked,
     dense,
     drift,
     effects,
@@ -166,3 +170,10 @@ RETRAIN_CALENDAR = f"""
 DRIFT_ATTRIBUTION = f"""
     SELECT week_start, count(*) AS n_records, column_name, avg(effect) AS margin_shift
     FROM {RECORDS} JOIN {effects(RECORDS)} USING (id) WHERE week_start IS NOT NULL GROUP BY ALL"""
+
+EXPORT_DRIFT_JOB = f"""
+    WITH {fitted_on(CUSTOMERS)},
+    lines AS {checked(f"({LINES_WITH_OPTIONAL_LABEL})", "[file_id, line_no]")}
+    SELECT g AS file_id, slot, (SELECT {SLOT_NAMES} FROM model)[slot + 1] AS slot_name, n_current, psi, n_outside,
+        if(max(psi) OVER (PARTITION BY g) > 0.2, 'retrain', 'stop') AS decision
+    FROM {drift(slot_values(encoded("train", "model")), slot_values(encoded("lines", "model")), "slot", "id[1]")}"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.customers import CUSTOMER
+from ebbwatch.errors import TooLittleData
 from ebbwatch.operators.cleaning import complete_rows, is_finite
 from ebbwatch.operators.encoding import Encoder
 from ebbwatch.operators.profiles import distinct_growth, profile, vocabularies
@@ -16,7 +17,7 @@ from ebbwatch.operators.splitting import split_by_row
 from ebbwatch.plans.features import encode_records, run_feature_job
 from ebbwatch.plans.workspace import Workspace
 from ebbwatch.queries.inputs import dated_feed, served_model, vectors
-from ebbwatch.runtime import scratch_folder
+from ebbwatch.runtime import local_table, scratch_folder
 from ebbwatch.sources.feature_tables import LABEL, as_arrays, read_arrays
 from ebbwatch.sources.tables import overwrite, read_table, table_path
 
@@ -25,7 +26,10 @@ def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feature job on the customer table and list every slot of the two tables that it wrote."""
     workspace = Workspace(spark, scratch_folder(spark, "features"))
     paths = {split: f"{workspace.root}/{split}" for split in ("train", "test")}
-    run_feature_job(workspace, table_path(data_dir, "subscribers"), paths["train"], paths["test"])
+    try:
+        run_feature_job(workspace, table_path(data_dir, "subscribers"), paths["train"], paths["test"])
+    except TooLittleData:
+        return local_table(spark, [], "row_id bigint, slot int, split string, label double, value double")
     train, test = (read_arrays(spark, path).withColumn("split", F.lit(split)) for split, path in paths.items())
     listed = slots(train.unionByName(test), "row_id", "split", F.col(LABEL).alias("label"))
     return listed.select("row_id", "slot", "split", "label", "value")

@@ -25,10 +25,10 @@ def _deviation(x: str) -> str:
     return f"CASE WHEN min({x}) < max({x}) THEN stddev_samp({x}) ELSE 0 END"
 
 
-def feature_rows(customers: str) -> str:
-    """The rows that the feature job keeps, each with its ``split``, ``label`` and ``vector``."""
-    return f"""(
-        WITH kept AS (
+def fitted_on(customers: str) -> str:
+    """Definitions of the ``kept`` rows, their ``train`` part, and the ``model`` whose encoder is fitted on that."""
+    return f"""
+        kept AS (
             SELECT *, CASE WHEN ('0x' || md5('42:' || coalesce(customer_id, ''))[:8])::BIGINT % 10000 < 3000
                 THEN 'test' ELSE 'train' END AS split
             FROM {customers} WHERE labelled),
@@ -43,7 +43,13 @@ def feature_rows(customers: str) -> str:
         model AS (
             SELECT '' AS model_name, 0 AS version,
                 {{'encoder': list(fitted ORDER BY list_position({CATEGORICALS + NUMERICS}, column_name))}} AS artifact
-            FROM fitted)
+            FROM fitted)"""
+
+
+def feature_rows(customers: str) -> str:
+    """The rows that the feature job keeps, each with its ``split``, ``label`` and ``vector``."""
+    return f"""(
+        WITH {fitted_on(customers)}
         SELECT kept.*, vector,
             (churn != (SELECT churn FROM kept GROUP BY churn ORDER BY count(*) DESC, churn LIMIT 1))::DOUBLE AS label
         FROM kept JOIN {encoded("kept", "model")} USING (id) WHERE n_unseen = 0)"""

@@ -28,6 +28,12 @@ CSV_INGEST = f"""
     WITH {_SPLIT_LINES}
     SELECT file_id, line_no, {", ".join(_COLUMNS)} FROM data_lines WHERE {" AND ".join(_NAMED_ONCE)}"""
 
+# The label is the last column.
+LINES_WITH_OPTIONAL_LABEL = f"""
+    WITH {_SPLIT_LINES}
+    SELECT file_id, line_no, {", ".join(_COLUMNS)} FROM data_lines
+    WHERE {" AND ".join(_NAMED_ONCE[:-1])} AND len(list_filter(names, lambda n: n = 'Churn')) <= 1"""
+
 CSV_SCHEMA_ROLES = f"""
     WITH {_SPLIT_LINES},
     cells AS (SELECT file_id, generate_subscripts(fields, 1) - 1 AS position, unnest(fields) AS cell FROM data_lines),

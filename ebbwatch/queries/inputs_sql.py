@@ -33,6 +33,8 @@ RECORDS = checked(
 REQUESTS = "(SELECT DISTINCT ON (request_id) * FROM predict_requests)"
 IN_PRODUCTION = "(FROM model_versions WHERE model_name = 'churn_log_reg' AND tags['stage'] = 'Production')"
 SERVED = f"(FROM {IN_PRODUCTION} ORDER BY version DESC LIMIT 1)"
+SLOT_NAMES = """flatten(list_transform(artifact.encoder, lambda e:
+    if(e.kind = 'one_hot', list_transform(e.categories[:-2], lambda c: e.column_name || '=' || c), [e.column_name])))"""
 
 
 def categories(rows: str, names: list[str] = CATEGORICALS) -> str:

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.errors import ModelUnavailable
+from ebbwatch.errors import InputError, ModelUnavailable
 from ebbwatch.operators.encoding import Encoder, Entry, fits_inline
 from ebbwatch.operators.models import CLASSIFIER_NAME, Classifier, Model
 from ebbwatch.operators.stages import in_production
+from ebbwatch.runtime import side_by_side
 from ebbwatch.sources import files
+from ebbwatch.sources.tables import overwrite
+
+# The most that the weights and short vocabularies of the models loaded together may take.
+MAX_LOADED_BYTES = 128 * 2**20
 
 _MANIFEST = "model.json"
 _VOCABULARY_SCHEMA = "column_name string, category string, category_index bigint"
@@ -23,7 +29,7 @@ def signature(model: Model) -> dict:
     if model.encoder:
         entries = model.encoder.entries
         described["raw_inputs"] = {e.column_name: "string" if e.is_categorical else "double" for e in entries}
-        described["slots"] = model.encoder.slot_names
+        described["slots"] = model.encoder.slot_names or {"table": "slots", "width": model.encoder.width}
     if model.classifier:
         described["inputs"] = {"features": "array<double>", "width": model.classifier.width}
         described["outputs"] = {"margin": "double", "probability": "double", "prediction": "double"}
@@ -31,10 +37,10 @@ def signature(model: Model) -> dict:
 
 
 def save_model(spark: SparkSession, model: Model, folder: str, input_example: list[dict] | None = None) -> None:
-    """Long vocabularies go to Parquet. The manifest is written last, so a folder that has one is whole."""
-    encoder = model.encoder
-    if encoder and encoder.vocabulary is not None:
-        encoder.vocabulary.write.mode("overwrite").parquet(f"{folder}/vocabulary")
+    """Slot names and long vocabularies go to Parquet. The manifest comes last, so a folder that has one is whole."""
+    if encoder := model.encoder:
+        tables = {"slots": encoder.slot_table(spark), "vocabulary": encoder.vocabulary}
+        side_by_side(spark, *[partial(overwrite, rows, f"{folder}/{name}") for name, rows in tables.items() if rows])
     manifest = {
         "name": model.name,
         "version": model.version,
@@ -113,8 +119,11 @@ def _model(versions: DataFrame, row: Row) -> Model:
 
 
 def loadable_models(versions: DataFrame) -> list[Model]:
-    """Every version in the table that is not lost."""
-    return [_model(versions, row) for row in _outlines(versions.where("artifact IS NOT NULL")).collect()]
+    """Every version in the table that is not lost. They are measured first, and refused if they are too many."""
+    outlines = _outlines(versions.where("artifact IS NOT NULL"))
+    if (outlines.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) > MAX_LOADED_BYTES:
+        raise InputError(f"these versions take over {MAX_LOADED_BYTES} bytes together: load fewer at a time")
+    return [_model(versions, row) for row in outlines.collect()]
 
 
 def production_models(versions: DataFrame, name: str, count: int) -> list[Model]:

@@ -1,4 +1,8 @@
-"""Headed CSV files in a folder."""
+"""Headed CSV files in a folder.
+
+A large export may come in parts that many writers produce at once. Each is the one file in a folder
+``file_id=<id>/from_line=<number>``, and holds the header followed by the export's lines from that number on.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from ebbwatch.customers import CUSTOMER_COLUMNS
+from ebbwatch.functions.literals import quoted
 from ebbwatch.operators.joins import lookup_join
 from ebbwatch.runtime import materialize
 
+_IN_FOLDER = r"/file_id=(-?\d+)/(?:from_line=(\d+)/)?[^/]+\z"
+
 
 def _file_id(path: Column) -> Column:
     """``7.csv`` and the one file in a folder ``file_id=7`` are file 7. Any other file goes by a hash of its path."""
-    numbered = [F.regexp_extract(path, pattern, 1) for pattern in (r"/file_id=(-?\d+)/[^/]+\z", r"/(\d+)\.csv\z")]
+    numbered = [F.regexp_extract(path, pattern, 1) for pattern in (_IN_FOLDER, r"/(\d+)\.csv\z")]
     return F.coalesce(*[number.try_cast("bigint") for number in numbered], F.xxhash64(path))
 
 
@@ -23,6 +31,7 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     file_path = F.col("_metadata.file_path")
     return reader.text(path, recursiveFileLookup=True).select(
         _file_id(file_path).alias("file_id"),
+        F.coalesce(F.regexp_extract(file_path, _IN_FOLDER, 2).try_cast("bigint"), F.lit(2)).alias("from_line"),
         F.xxhash64(file_path).alias("path_hash"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
@@ -35,25 +44,33 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     A large file is read in many splits. Each counts its own lines, and then adds those of the splits before it.
     The scan is stored first, because how files are split may change when the cluster does.
     """
-    split = ["file_id", "split_start"]
+    split = ["file_id", "from_line", "split_start"]
     stored = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
     sizes = stored.groupBy(*split, "path_hash").agg(F.min("position").alias("first"), F.count("*").alias("n"))
-    file = Window.partitionBy("file_id")
-    lines_before = F.sum("n").over(file.orderBy("split_start")) - F.col("n")
+    part = Window.partitionBy("file_id", "from_line")
+    lines_before = F.sum("n").over(part.orderBy("split_start")) - F.col("n")
     clash = F.raise_error(F.format_string("two files claim the id %d", "file_id"))
-    shift = F.when(F.min("path_hash").over(file) == F.col("path_hash"), lines_before - F.col("first") + 1)
-    shifted = lookup_join(stored, sizes.select(*split, shift.otherwise(clash).alias("shift")), split)
-    return shifted.select("file_id", (F.col("position") + F.col("shift")).alias("line_no"), "line")
+    shift = F.when(F.min("path_hash").over(part) == F.col("path_hash"), lines_before - F.col("first") + 1)
+    leads = F.min("from_line").over(Window.partitionBy("file_id")) == F.col("from_line")
+    shifted = lookup_join(
+        stored, sizes.select(*split, leads.alias("leads"), shift.otherwise(clash).alias("shift")), split
+    )
+    in_part = F.col("position") + F.col("shift")
+    line_no = F.when(in_part == 1, 1).otherwise(F.col("from_line") + in_part - 2)
+    return shifted.where(F.col("leads") | (in_part > 1)).select("file_id", line_no.alias("line_no"), "line")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(scan_text(spark.read, path))
 
 
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with any columns, inferring their types and giving the known headers their table names.
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read CSV files that share one header of any columns, giving the known headers their table names.
 
-    All files must share one header. Pair it with ``FeatureSpec.for_columns`` to model a table of other attributes.
+    The columns that ``schema`` names get its types, with null for a value that does not fit. All others stay text: an
+    inferred type would turn the category ``01`` into ``1`` in just those files whose values all look like numbers.
     """
-    rows = spark.read.csv(path, header=True, inferSchema=True, escape='"', enforceSchema=False)
-    return rows.withColumnsRenamed({column.header: column.name for column in CUSTOMER_COLUMNS})
+    rows = spark.read.csv(path, header=True, escape='"', enforceSchema=False, recursiveFileLookup=True)
+    rows = rows.withColumnsRenamed({column.header: column.name for column in CUSTOMER_COLUMNS})
+    types = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}
+    return rows.select(*[F.col(quoted(name)).try_cast(types.get(name, "string")).alias(name) for name in rows.columns])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +11,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from ebbwatch.errors import InputError
+from ebbwatch.sources import files
 from ebbwatch.sources.tables import overwrite
 
 LABEL = "churn"
 
 
+class Provenance(NamedTuple):
+    """The ``digest`` of the preprocessing that encoded a table, and the feature run that fitted it, where known.
+
+    It is stored as metadata of ``features``, so it is in every file and cannot outlive the data.
+    """
+
+    digest: str | None = None
+    run_id: int | None = None
+
+
+def is_feature_table(spark: SparkSession, path: str) -> bool:
+    return files.holds_parquet(spark, path) and "features" in spark.read.parquet(path).columns
+
+
+def provenance_of(spark: SparkSession, path: str) -> Provenance:
+    metadata = read_vectors(spark, path).schema["features"].metadata
+    return Provenance(*map(metadata.get, Provenance._fields))
+
+
 def read_vectors(spark: SparkSession, path: str) -> DataFrame:
     """Read ``features`` as vectors, whether MLlib wrote them, another tool wrote their struct, or they are arrays."""
     rows = spark.read.parquet(path)
@@ -21,7 +43,8 @@ def read_vectors(spark: SparkSession, path: str) -> DataFrame:
         raise InputError(f"{path} is no feature table: it has no features column")
     if isinstance(rows.schema["features"].dataType, ArrayType):
         return rows.withColumn("features", array_to_vector("features"))
-    fields = [StructField("features", VectorUDT()) if field.name == "features" else field for field in rows.schema]
+    vectors = StructField("features", VectorUDT(), metadata=rows.schema["features"].metadata)
+    fields = [vectors if field.name == "features" else field for field in rows.schema]
     return spark.read.schema(StructType(fields)).parquet(path)
 
 
@@ -33,8 +56,12 @@ def read_arrays(spark: SparkSession, path: str) -> DataFrame:
     return as_arrays(read_vectors(spark, path))
 
 
-def write_vectors(arrays: DataFrame, path: str) -> DataFrame:
-    return overwrite(arrays.withColumn("features", array_to_vector("features")), path)
+def write_vectors(rows: DataFrame, path: str, provenance: Provenance = Provenance()) -> DataFrame:
+    """Replace a feature table by rows whose ``features`` are vectors or arrays."""
+    is_array = isinstance(rows.schema["features"].dataType, ArrayType)
+    vectors = rows.withColumn("features", array_to_vector("features")) if is_array else rows
+    known = {name: value for name, value in provenance._asdict().items() if value is not None}
+    return overwrite(vectors.withMetadata("features", known), path)
 
 
 def labelled(rows: DataFrame) -> DataFrame:

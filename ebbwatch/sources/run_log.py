@@ -10,6 +10,7 @@ from datetime import datetime
 from typing import TypeVar, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbwatch.operators.runs import FAILED, FINISHED
 from ebbwatch.runtime import local_table, now
@@ -78,6 +79,24 @@ class RunLog:
         self._record(run, FINISHED)
         return run
 
+    def record_each(self, parent: Run, rows: DataFrame, key: str, metric: str) -> None:
+        """Record a finished run for every row, with its ``key`` and ``metric``, however many rows there are."""
+        started_at, ended_at = (F.lit(time.isoformat()).cast("timestamp_ntz") for time in (parent.started_at, now()))
+        entry = F.struct(F.lit(metric).alias("name"), F.col(metric).alias("value"), ended_at.alias("logged_at"))
+        params = F.lit(key), F.col(key).cast("string"), F.lit("parent_run"), F.lit(str(parent.run_id))
+        report = {
+            "run_id": F.shiftrightunsigned(F.xxhash64(F.lit(parent.run_id), key), 1),
+            "experiment": F.lit(parent.experiment),
+            "run_name": F.format_string(f"{parent.run_name} %s", key),
+            "status": F.lit(FINISHED),
+            "started_at": started_at,
+            "ended_at": ended_at,
+            "metrics": F.array(entry),
+            "params": F.create_map(*params),
+        }
+        reports = rows.select(*[value.alias(name) for name, value in report.items()])
+        reports.write.mode("overwrite").parquet(f"{self.path}/{parent.run_id}-parts")
+
     def _record(self, run: Run, status: str) -> None:
         ended_at = now()
         report = vars(run) | {

@@ -12,6 +12,8 @@ from ebbwatch.sources.tables import SCHEMAS, table_path
 N_ROWS = {
     "csv_ingest": 0,
     "subscriber_upsert": 0,
+    "feature_job": 0,
+    "prediction_outcomes": 0,
     "area_models": 0,
     "weekly_retrain_backtest": 0,
     "daily_scoring_backfill": 0,
@@ -51,7 +53,9 @@ def test_empty_answer(spark, empty_dir, name):
     assert len(catalogue()[name](spark, empty_dir).collect()) == N_ROWS[name]
 
 
-@pytest.mark.parametrize("name", ["feature_job", "training_job", "drift_job", "version_leaderboard", "caller_drift"])
+@pytest.mark.parametrize(
+    "name", ["training_job", "tuning_job", "drift_job", "export_drift_job", "version_leaderboard", "caller_drift"]
+)
 def test_clear_refusal(spark, empty_dir, name):
     with pytest.raises(InputError):
         catalogue()[name](spark, empty_dir)
@@ -71,3 +75,8 @@ def test_no_model_to_serve(spark, no_models_dir, name):
 def test_servers_without_any_model_turn_every_request_away(spark, no_models_dir):
     answers = catalogue()["stream_predict"](spark, no_models_dir).collect()
     assert [row.status for row in answers] == ["no_model"] * 400
+
+
+def test_records_are_set_aside_while_the_registry_is_empty(spark, no_models_dir):
+    records = catalogue()["stream_score_and_refresh"](spark, no_models_dir).collect()
+    assert [row.status for row in records] == ["no_model"] * 1500

@@ -10,15 +10,16 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import functions as F
 
 from ebbwatch.customers import CUSTOMER_COLUMNS
-from ebbwatch.errors import InputError, ModelUnavailable
+from ebbwatch.errors import InputError, ModelUnavailable, TooLittleData
 from ebbwatch.operators.runs import best_finished
-from ebbwatch.plans.drift import run_drift_job
+from ebbwatch.plans.drift import run_drift_job, run_export_drift_job
 from ebbwatch.plans.features import encode_records, run_feature_job
 from ebbwatch.plans.history import RunHistory
 from ebbwatch.plans.ingest import CurrentCustomers, ExportStore
 from ebbwatch.plans.retraining import run_daily_training, run_retrain_on_drift
 from ebbwatch.plans.scoring import DailyScores, run_batch_predict
 from ebbwatch.plans.training import run_training_job
+from ebbwatch.plans.tuning import run_tuning_job
 from ebbwatch.queries.ingest_sql import SUBSCRIBER_UPSERT
 from ebbwatch.queries.inputs import served_model
 from ebbwatch.queries.scoring_sql import DAILY_SCORING_BACKFILL
@@ -85,6 +86,36 @@ def test_feature_job_fails_on_a_missing_column(spark, workspace, awkward_dir, ta
     assert recorded(workspace) == [("feature_engineering", "FAILED")] * 2
 
 
+def test_an_export_without_usable_rows_leaves_tables_and_registry_alone(spark, workspace, awkward_dir, stored_tables):
+    before, customers = files_in(*stored_tables), read_table(spark, awkward_dir, "subscribers")
+    with pytest.raises(TooLittleData, match="labelled 'No' or 'Yes'"):
+        run_feature_job(workspace, customers.withColumn("churn", F.upper("churn")), *stored_tables)
+    with pytest.raises(Exception, match="unseen in training"):
+        run_feature_job(workspace, customers, *stored_tables, unseen="error")
+    assert (files_in(*stored_tables), registered(workspace)) == (before, [])
+
+
+def test_a_huge_one_hot_vocabulary_gives_sparse_vectors_with_true_slot_names(spark, workspace, tables):
+    customers = spark.range(50_000).selectExpr(
+        "id AS row_id",
+        "format_string('m%05d', id) AS payment_method",
+        "if(id % 3 = 0, 'Yes', 'No') AS churn",
+        "id % 2 AS tenure",
+        *[
+            f"'1' AS {column.name}"
+            for column in CUSTOMER_COLUMNS
+            if column.name not in ("payment_method", "churn", "tenure")
+        ],
+    )
+    result = run_feature_job(workspace, customers, *tables, test_ratio=0)
+    names = dict(spark.read.parquet(f"{workspace.registry.folder('feature_engineering', 1)}/slots").collect())
+    assert sorted(names) == list(range(result.width)) and result.width == 49_999 + 9
+    vectors = dict(spark.read.parquet(tables[0]).where("row_id IN (7, 49999)").select("row_id", "features").collect())
+    assert [names[slot] for slot in vectors[7].indices] == ["payment_method=m00007", "tenure"]
+    assert [names[slot] for slot in vectors[49_999].indices] == ["tenure"]
+    assert (vectors[7].size, vectors[7].values) == (result.width, pytest.approx([1, 1], abs=1e-4))
+
+
 def test_feature_job_never_overwrites_its_own_input(workspace, tables, tmp_path):
     train, test = tables
     for paths in ((f"{train}/raw.csv", train, test), ("raw.csv", train, train), ("raw.csv", str(tmp_path), "test")):
@@ -152,6 +183,60 @@ def test_without_drift_nothing_is_touched(workspace, awkward_dir, stored_tables,
     assert (files_in(*stored_tables), registered(workspace)) == (before, [])
 
 
+def test_shifted_raw_data_is_retrained_on_once_and_stale_encodings_are_refused(
+    spark, workspace, data_dir, tables, tmp_path
+):
+    customers, result = read_table(spark, data_dir, "subscribers"), f"{tmp_path}/psi.json"
+    run_feature_job(workspace, customers, *tables)
+    shifted = customers.withColumn("monthly_charges", F.col("monthly_charges") + 60)
+    in_csv = shifted.select(*[F.col(column.name).alias(column.header) for column in CUSTOMER_COLUMNS])
+    in_csv.write.csv(raw := f"{tmp_path}/shifted", header=True, escape='"')
+    before = files_in(raw)
+    assert [
+        run_retrain_on_drift(workspace, raw, tables[0], raw, result).decision for _ in range(2)
+    ] == ["retrain", "stop"]
+    assert files_in(raw) == before
+    with pytest.raises(InputError, match="other preprocessing"):
+        run_drift_job(workspace, *tables, result)
+
+
+def test_each_export_gets_its_own_score_with_or_without_labels(spark, workspace, awkward_dir, tables, tmp_path):
+    (exports := tmp_path / "exports").mkdir()
+    for number, headers in enumerate([HEADERS, HEADERS[-2::-1], HEADERS[1:], [*HEADERS, "Churn"]]):
+        (exports / f"{number}.csv").write_text("\n".join(export_file(random.Random(0), headers, 60, dirt=0)), "utf-8")
+    run_feature_job(workspace, table_path(awkward_dir, "subscribers"), *tables)
+    report = sorted(run_export_drift_job(workspace, str(exports), tables[0], f"{tmp_path}/result").collect())
+    assert [row[1:] for row in report if row.file_id == 0] == [row[1:] for row in report if row.file_id != 0] != []
+
+    largest = max(row.psi for row in report)
+    written = [
+        json.loads(line) for path in tmp_path.glob("result/files/*.json") for line in path.read_text().splitlines()
+    ]
+    logged = workspace.runs.reports().where("params.file_id >= 0").selectExpr("int(params.file_id)", "metrics[0].value")
+    assert {each["file_id"]: each["psi"] for each in written} == dict(logged.collect()) == {0: largest, 1: largest}
+    rejected = spark.read.parquet(f"{workspace.root}/quarantine/*/lines")
+    assert reasons(rejected) == {"header lacks a column", "header repeats a column"}
+    with pytest.raises(InputError, match="not written by a finished feature job"):
+        run_export_drift_job(workspace, str(exports), table_path(awkward_dir, "train_vectors"), f"{tmp_path}/result")
+
+
+def test_tuning_records_every_trial_and_a_retry_registers_the_winner_once(workspace, stored_tables, stop_once):
+    stop_once(ModelRegistry, "register")
+    with pytest.raises(Exception, match="on purpose"):
+        run_tuning_job(workspace, *stored_tables, "spring", [0.0, 0.5], run_key="monday")
+    result = run_tuning_job(workspace, *stored_tables, "spring", [0.0, 0.5], run_key="monday")
+    assert result == run_tuning_job(workspace, *stored_tables, "spring", [0.0, 0.5], run_key="monday")
+    assert registered(workspace) == [("churn_log_reg", 1)]
+    [chosen] = [trial for trial in result.trials if trial.chosen]
+    assert list(workspace.registry.load("churn_log_reg", 1).classifier.coefficients) == chosen.coefficients
+    trials = workspace.runs.reports().where("run_name LIKE 'Trial%'").collect()
+    logged = {float(run.params["regParam"]): {each.name: each.value for each in run.metrics} for run in trials}
+    assert [logged[trial.reg_param]["validation_auc"] for trial in result.trials] == [
+        t.validation_auc for t in result.trials
+    ]
+    assert len(trials) == 2
+
+
 def test_a_retry_keeps_the_drift_decision(spark, workspace, awkward_dir, stored_tables, tmp_path, stop_once):
     paths = table_path(awkward_dir, "subscribers"), *stored_tables, f"{tmp_path}/psi.json"
     stop_once(ModelRegistry, "register")
@@ -197,14 +282,15 @@ def test_a_file_sent_again_replaces_its_rows_and_its_rejects(spark, tmp_path):
     assert load({1: good[:3], 2: good[:1]}) == [{1: 2, 3: 3}, {}]
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 100])
-def test_the_feed_may_be_merged_in_pieces_and_twice(spark, awkward_dir, tmp_path, monkeypatch, rewrite_share):
-    monkeypatch.setattr("ebbwatch.plans.ingest.REWRITE_SHARE", rewrite_share)
+def test_the_feed_may_be_merged_in_pieces_and_twice(spark, awkward_dir, tmp_path):
     customers, feed = CurrentCustomers(spark, str(tmp_path)), read_table(spark, awkward_dir, "subscriber_feed")
     customers.merge_feed(feed.where("record_id % 2 = 0"))
     customers.load(read_table(spark, awkward_dir, "subscribers"))
     customers.merge_feed(feed.where("record_id % 4 != 0"))
     assert_same_rows(customers.read(), duck(awkward_dir, SUBSCRIBER_UPSERT))
+    customers.merge_feed(feed.where("record_id % 3 = 0"))
+    assert len(customers.table.layer_bytes()) == 1
+    assert_same_rows(customers.read(), duck(awkward_dir, SUBSCRIBER_UPSERT))
     unplaceable = feed.where("customer_id IS NULL OR changed_at IS NULL").select("record_id").distinct()
     assert customers.quarantine.read().where("reason LIKE 'change%'").count() == unplaceable.count()
 
