@@ -34,7 +34,7 @@ def effects(model: Model, training_rows: DataFrame) -> dict[str, Column]:
 
 
 def strongest(effects_by_name: dict[str, Column], k: int) -> Column:
-    """A row's ``k`` largest effects as an array of ``column_name`` and ``effect``, ties in name order."""
+    """A row's ``k`` largest positive effects as an array of ``column_name`` and ``effect``, ties in name order."""
     pairs = [F.struct((-effect).alias("key"), F.lit(name).alias("name")) for name, effect in effects_by_name.items()]
-    first = F.slice(F.sort_array(F.array(*pairs)), 1, k)
+    first = F.filter(F.slice(F.sort_array(F.array(*pairs)), 1, k), lambda pair: pair["key"] < 0)
     return F.transform(first, lambda pair: F.struct(pair["name"].alias("column_name"), (-pair["key"]).alias("effect")))

@@ -8,23 +8,69 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import logistic
 from ebbwatch.functions.literals import constant
 from ebbwatch.operators.histograms import assign_cells
 from ebbwatch.operators.ordering import number_rows, running_sums
+from ebbwatch.runtime import materialize
+
+CELLS_PER_TASK = 4
+SAMPLES_PER_CELL = 16
 
 
 def _class_counts() -> list[Column]:
     return [F.count_if("positive").alias("positives"), F.count_if(~F.col("positive")).alias("negatives")]
 
 
-def _points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Ties are counted first, so a mass of equal vectors becomes one row before anything is sorted."""
-    return scored.groupBy(*keys, "margin").agg(*_class_counts())
+def _cuts(quantiles: Sequence[float]) -> list[float]:
+    """A quantile that repeats is a large tie, and gets a cell to itself."""
+    above_ties = [math.nextafter(low, math.inf) for low, high in pairwise(quantiles) if low == high]
+    return sorted({cut for cut in (0.0, *quantiles, *above_ties) if math.isfinite(cut)})
+
+
+def _with_cells(scored: DataFrame, cuts: Sequence[float]) -> DataFrame:
+    return assign_cells(scored.withColumn("cell", F.col("margin")), {"cell": cuts})
+
+
+def _running(window: WindowSpec) -> dict[str, Column]:
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {f"{name}_so_far": F.sum(name).over(so_far) for name in ("positives", "negatives")}
+
+
+def _running_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's distinct margins with their class counts and the running ones from the top, in one shuffle of rows.
+
+    Cuts from a sample divide the margins into cells of bounded size. The totals of the cells come from a map-side
+    aggregate and give each cell its starting counts. They also stand in for the rows of a large tie.
+    """
+    stored = materialize(scored.select(*keys, "margin", "positive"))
+    n_cells = CELLS_PER_TASK * int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = stored.select("margin").sample(min(1.0, SAMPLES_PER_CELL * n_cells / max(stored.count(), 1)), seed=0)
+    cuts = _cuts(sorted(row.margin for row in drawn.dropna().collect())[::SAMPLES_PER_CELL])
+    ties = [cell for cell, (low, high) in enumerate(pairwise(cuts), 1) if high == math.nextafter(low, math.inf)]
+
+    rows, cell = _with_cells(stored, cuts).withColumn("group", F.struct(F.lit(0), *keys)), ["group", "cell"]
+    totals = rows.groupBy(*cell).agg(F.max("margin").alias("margin"), *_class_counts())
+    through = _running(Window.partitionBy("group").orderBy(F.desc("cell")))
+    before = [(value - F.col(name.removesuffix("_so_far"))).alias(name) for name, value in through.items()]
+    singles = rows.selectExpr(*cell, "margin", "bigint(positive) AS positives", "bigint(NOT positive) AS negatives")
+    is_tie = F.col("cell").isin(ties)
+    points = (
+        singles.where(~is_tie)
+        .unionByName(totals.where(is_tie))
+        .repartition(*cell)
+        .groupBy(*cell, "margin")
+        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
+        .join(totals.select(*cell, *before).hint("shuffle_hash"), cell)
+    )
+    within = _running(Window.partitionBy(*cell).orderBy(F.desc("margin")))
+    counts = [(F.col(name) + value).alias(name) for name, value in within.items()]
+    return points.select(*[F.col("group")[key].alias(key) for key in keys], "margin", "positives", "negatives", *counts)
 
 
 def _counts_and_areas() -> list[Column]:
@@ -49,7 +95,7 @@ def _counts_and_areas() -> list[Column]:
 
 def quality(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per group: counts, exact ``auc`` and ``pr``, ``log_loss``, ``accuracy`` and ``mean_probability``."""
-    points = running_sums(_points(scored, keys), keys, [F.desc("margin")], ["positives", "negatives"])
+    points = _running_points(scored, keys)
     margin, positives, negatives = F.col("margin"), F.col("positives"), F.col("negatives")
 
     def mean(per_positive: Column, per_negative: Column) -> Column:
@@ -67,20 +113,20 @@ def approximate_areas(scored: DataFrame, n_thresholds: int = 1000) -> DataFrame:
     """One row of exact counts and estimated areas, from two scans and no shuffle of rows.
 
     Both areas are integrals over the positives, so the thresholds are quantiles of their margins: however rare
-    they are, each step then spans about ``1 / n_thresholds`` of the recall. A quantile that repeats is a large
-    tie, and gets a step to itself.
+    they are, each step then spans about ``1 / n_thresholds`` of the recall. Each quantile also has a step to itself, so
+    a large tie stays whole, and with fewer positives than thresholds the areas are exact.
     """
     levels = constant([step / n_thresholds for step in range(n_thresholds + 1)], "array<double>")
     quantiles = scored.where("positive").agg(F.percentile_approx("margin", levels)).first()[0] or [0.0]
-    above_ties = [math.nextafter(low, math.inf) for low, high in zip(quantiles, quantiles[1:]) if low == high]
-    steps = assign_cells(scored.select("margin", "positive"), {"margin": sorted({*quantiles, *above_ties})})
-    points = running_sums(_points(steps, []), [], [F.desc("margin")], ["positives", "negatives"])
-    return points.agg(*_counts_and_areas())
+    placed = _with_cells(scored.select("margin", "positive"), _cuts(sorted(quantiles * 2)))
+    steps = placed.groupBy("cell").agg(*_class_counts())
+    # At most two rows per threshold are left, so one window may take them all.
+    return steps.withColumns(_running(Window.orderBy(F.desc("cell")))).agg(*_counts_and_areas())
 
 
 def curve(scored: DataFrame) -> DataFrame:
     """Every point of the ROC and precision-recall curves, numbered from the highest margin."""
-    points = _points(scored, []).withColumn("points", F.lit(1))
+    points = scored.groupBy("margin").agg(*_class_counts()).withColumn("points", F.lit(1))
     summed = running_sums(points, [], [F.desc("margin")], ["points", "positives", "negatives"])
     tp, fp = F.col("positives_so_far"), F.col("negatives_so_far")
     return summed.select(

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import ModelUnavailable
 from ebbwatch.functions import logistic
-from ebbwatch.functions.literals import constant, quoted
+from ebbwatch.functions.literals import constant
 from ebbwatch.functions.times import utc_now
 from ebbwatch.operators.cleaning import is_complete
 from ebbwatch.operators.encoding import Encoder
@@ -44,6 +41,10 @@ class Classifier:
     intercept: float
     coefficients: tuple[float, ...]
 
+    @classmethod
+    def zero(cls, width: int) -> Classifier:
+        return cls(0.0, (0.0,) * width)
+
     @property
     def width(self) -> int:
         return len(self.coefficients)
@@ -93,22 +94,3 @@ class Model:
         """The columns that say which Production model answered, and when."""
         version = F.lit(self.version).cast("bigint")
         return {"model_version": version, "model_stage": F.lit(PRODUCTION), "scored_at": utc_now()}
-
-
-def score_with_each(customers: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Score complete rows with every model, adding its ``model_name`` and ``version``.
-
-    Models that share an encoder share a scan. Their weights are data to the plan, so its generated code does
-    not grow with their number.
-    """
-    by_encoder = defaultdict(list)
-    for model in models:
-        weights = {"model_name": model.name, "version": model.version, **vars(model.classifier)}
-        by_encoder[model.require_encoder()].append(weights)
-    weights_type = "array<struct<model_name string, version bigint, intercept double, coefficients array<double>>>"
-    scans = []
-    for encoder, weights in (by_encoder or {Encoder(()): []}).items():
-        numbers = {name: F.col(quoted(name)).try_cast("double") for name in encoder.spec.numeric}
-        indexed = encoder.index(customers).withColumns(numbers)
-        scans.append(encoder.weigh(indexed.select("*", F.inline(constant(weights, weights_type)))))
-    return with_verdict(reduce(lambda upper, lower: upper.unionByName(lower), scans))

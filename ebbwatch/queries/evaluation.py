@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 
 from ebbwatch.customers import CUSTOMER
 from ebbwatch.errors import InputError
-from ebbwatch.functions.logistic import log_loss
 from ebbwatch.operators import curves
 from ebbwatch.operators.cleaning import labelled_rows
-from ebbwatch.operators.models import CLASSIFIER_NAME, STAGE_TAG, STAGING, score_with_each
+from ebbwatch.operators.model_sets import score_with_each
+from ebbwatch.operators.models import CLASSIFIER_NAME, STAGE_TAG, STAGING
 from ebbwatch.operators.ordering import first_rows
+from ebbwatch.operators.outcomes import with_next_label
+from ebbwatch.operators.promotion import gate
 from ebbwatch.operators.reshaping import once
 from ebbwatch.queries.inputs import dated_feed, served_model, vectors
-from ebbwatch.runtime import materialize, side_by_side
+from ebbwatch.runtime import side_by_side
 from ebbwatch.sources.artifacts import loadable_models
 from ebbwatch.sources.feature_tables import labelled
 from ebbwatch.sources.tables import read_table
 
-MIN_STANDARD_ERRORS = 2
-
 
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_versions").where(F.col("model_name") == CLASSIFIER_NAME)
@@ -91,20 +91,28 @@ def daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each Staging version beats the served one by more than chance, on each customer's latest outcome.
 
-    ``gain`` is the mean fall in log loss. Both models score the same records, so its standard error comes from
-    the paired differences, and a customer counts once, so that no frequent sender decides the result.
+    A customer counts once, so that no frequent sender decides the result. A version whose slots differ from the served
+    one's is held in any case, since it could not answer the vectors that callers send.
     """
     candidates = loadable_models(_versions(spark, data_dir).where(F.col("tags")[STAGE_TAG] == STAGING))
     known = labelled_rows(dated_feed(spark, data_dir).where("customer_id IS NOT NULL"))
     latest = first_rows(known, ["customer_id"], [F.desc("changed_at"), F.desc("record_id")])
-    served = served_model(spark, data_dir).score_complete(latest)
-    served = materialize(served.select(*CUSTOMER.attributes, "positive", log_loss().alias("served_loss")))
-    gain = F.col("served_loss") - log_loss()
-    compared = score_with_each(served, candidates).groupBy("version")
-    gains = compared.agg(
-        F.count("*").alias("n"),
-        F.avg(gain).alias("gain"),
-        (F.stddev_samp(gain) / F.sqrt(F.count("*"))).alias("standard_error"),
+    return gate(latest.select(*CUSTOMER.attributes, "positive"), served_model(spark, data_dir), candidates)
+
+
+def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether predictions came true: each score of a remaining customer, with the next label reported for them."""
+    feed = read_table(spark, data_dir, "subscriber_feed").dropna(subset=["customer_id", "changed_at"])
+    scored = served_model(spark, data_dir).score_customers(feed)
+    records = once(scored, "record_id", "customer_id", "changed_at", CUSTOMER.label, "probability", "prediction")
+    remains = F.isnotnull("probability") & ~F.col(CUSTOMER.label).eqNullSafe(CUSTOMER.left)
+    outcome = F.col("outcome")
+    return with_next_label(records, remains).select(
+        "record_id",
+        "customer_id",
+        "probability",
+        outcome["record_id"].alias("outcome_record_id"),
+        outcome[CUSTOMER.label].alias("outcome_churn"),
+        "outcome.wait_seconds",
+        ((F.col("prediction") == 1) == (outcome[CUSTOMER.label] == CUSTOMER.left)).alias("came_true"),
     )
-    convincing = F.col("gain") > MIN_STANDARD_ERRORS * F.col("standard_error")
-    return gains.withColumn("decision", F.when(convincing, "promote").otherwise("hold"))

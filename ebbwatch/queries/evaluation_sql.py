@@ -1,6 +1,6 @@
 """What the evaluation queries return, in DuckDB SQL."""
 
-from ebbwatch.queries.inputs_sql import CUSTOMERS, RECORDS, areas, dense, scored, scored_customers
+from ebbwatch.queries.inputs_sql import CUSTOMERS, RECORDS, SERVED, SLOT_NAMES, areas, dense, scored, scored_customers
 
 _TESTED = f"(FROM {scored(dense('test_vectors'))} WHERE churn IN (0, 1))"
 _LABELLED = f"(FROM {CUSTOMERS} WHERE labelled)"
@@ -58,7 +58,21 @@ PROMOTION_GATE = f"""
         QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, record_id DESC) = 1)
     SELECT version, count(*) AS n, avg(served_loss - loss) AS gain,
         stddev_samp(served_loss - loss) / sqrt(n) AS standard_error,
-        if(gain > 2 * standard_error, 'promote', 'hold') AS decision
+        if(bool_and(fits) AND gain > 2 * standard_error, 'promote', 'hold') AS decision,
+        CASE WHEN NOT bool_and(fits) THEN 'other_layout' WHEN decision = 'hold' THEN 'no_clear_gain' END AS reason
     FROM (SELECT id, {_LOSS} AS served_loss FROM {scored_customers("latest")})
     JOIN (SELECT id, version, {_LOSS} AS loss FROM {scored_customers("latest", _STAGED)}) USING (id)
+    JOIN (SELECT version, {SLOT_NAMES} = (SELECT {SLOT_NAMES} FROM {SERVED}) AS fits FROM {_STAGED}) USING (version)
     GROUP BY version"""
+
+PREDICTION_OUTCOMES = f"""
+    WITH placed AS (FROM {RECORDS} WHERE customer_id IS NOT NULL AND changed_at IS NOT NULL),
+    outcomes AS (
+        SELECT customer_id, changed_at, max(record_id) AS record_id, arg_max(churn, record_id) AS churn
+        FROM placed WHERE churn IN ('Yes', 'No') GROUP BY ALL)
+    SELECT s.record_id, s.customer_id, probability, o.record_id AS outcome_record_id, o.churn AS outcome_churn,
+        (epoch_us(o.changed_at) - epoch_us(s.changed_at)) // 1000000 AS wait_seconds,
+        (margin > 0) = (o.churn = 'Yes') AS came_true
+    FROM {scored_customers("placed")} s
+    ASOF LEFT JOIN outcomes o ON s.customer_id = o.customer_id AND s.changed_at < o.changed_at
+    WHERE s.churn IS DISTINCT FROM 'Yes'"""

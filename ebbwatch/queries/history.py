@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ebbwatch.operators import runs, stages
 from ebbwatch.operators.cleaning import complete_rows
-from ebbwatch.operators.models import CLASSIFIER_NAME, score_with_each
+from ebbwatch.operators.model_sets import score_with_each
+from ebbwatch.operators.models import CLASSIFIER_NAME
 from ebbwatch.plans.history import RunHistory
 from ebbwatch.queries.inputs import trial_workspace
 from ebbwatch.runtime import local_table, scratch_folder

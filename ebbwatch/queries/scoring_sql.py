@@ -53,4 +53,5 @@ ROLLBACK_IMPACT = f"""
 CHURN_REASONS = f"""
     SELECT row_id, row_number() OVER (PARTITION BY row_id ORDER BY effect DESC, column_name)::INT AS place,
         customer_id, probability, column_name, effect
-    FROM {scored_customers(CUSTOMERS)} JOIN {effects(CUSTOMERS)} USING (id) WHERE margin > 0 QUALIFY place <= 3"""
+    FROM {scored_customers(CUSTOMERS)} JOIN {effects(CUSTOMERS)} USING (id)
+    WHERE margin > 0 AND effect > 0 QUALIFY place <= 3"""

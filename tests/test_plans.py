@@ -85,3 +85,14 @@ def test_a_backfill_pushes_its_days_into_the_scan(spark, small_dir, tmp_path, ex
     feed, day = read_table(spark, small_dir, "subscriber_feed"), date(2025, 3, 5)
     DailyScores(spark, str(tmp_path)).load(served_model(spark, small_dir), feed, day, day)
     assert "GreaterThanOrEqual(published_at,2025-03-05T00:00)" in plans[0]
+
+
+def test_the_leaderboard_scans_its_customers_once_and_shuffles_their_scores_once(spark, small_dir, executed, explain):
+    leaderboard = catalogue()["version_leaderboard"](spark, small_dir)
+    assert sum(explain(rows, "simple").split("Initial Plan")[0].count("subscribers.parquet") for rows in executed) == 1
+    # The other exchanges follow an aggregate, and so carry only counts.
+    stages = explain(leaderboard, "simple").split("Exchange ")[1:]
+    assert len(
+        [stage for stage in stages if "Scan ExistingRDD" in stage and "partial_" not in stage.split("Scan")[0]]
+    ) == 1
+    assert not [stage for stage in stages if stage.startswith("rangepartitioning")]
