@@ -8,10 +8,11 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbwatch.customers import CUSTOMER
@@ -22,9 +23,9 @@ from ebbwatch.operators.models import CLASSIFIER_NAME, PREPROCESSING_NAME, Model
 from ebbwatch.operators.preparation import UNSEEN_POLICIES
 from ebbwatch.operators.splitting import TEST_RATIO
 from ebbwatch.operators.stages import picks
-from ebbwatch.plans import training
-from ebbwatch.plans.drift import run_drift_job
-from ebbwatch.plans.features import encode_records, run_feature_job
+from ebbwatch.plans import training, tuning
+from ebbwatch.plans.drift import run_drift_job, run_export_drift_job
+from ebbwatch.plans.features import encode_records, preprocessing_of, run_feature_job
 from ebbwatch.plans.history import RunHistory
 from ebbwatch.plans.ingest import CurrentCustomers, ExportStore, read_customers
 from ebbwatch.plans.retraining import run_daily_training, run_retrain_on_drift
@@ -33,12 +34,14 @@ from ebbwatch.plans.workspace import Workspace
 from ebbwatch.queries import catalogue
 from ebbwatch.runtime import build_session
 from ebbwatch.sources.baselines import read_drift_results
-from ebbwatch.sources.csv_files import read_inferred, read_lines
+from ebbwatch.sources.csv_files import read_csv, read_lines
+from ebbwatch.sources.load_log import serving_status
 from ebbwatch.sources.tables import read_as
 from ebbwatch.streaming.batches import Pace
 from ebbwatch.streaming.exports import ExportScoring
 from ebbwatch.streaming.monitors import CustomerRisk, DailyDrift, EncoderFit, HourlyPredictions
-from ebbwatch.streaming.retraining import RetrainingLoop
+from ebbwatch.streaming.records import RecordScoring, score_live
+from ebbwatch.streaming.retraining import GRACE, RetrainingLoop
 from ebbwatch.streaming.serving import RequestScoring, ServedModel
 
 _ARGUMENTS = {
@@ -50,7 +53,7 @@ _ARGUMENTS = {
     "train": {"help": "the train feature table"},
     "test": {"help": "the test feature table"},
     "baseline": {"help": "the feature table that the model was trained on"},
-    "current": {"help": "a feature table of new data, encoded in the same way"},
+    "current": {"help": "new data: raw customers, or a feature table that is encoded in the same way"},
     "result": {"help": "the JSON file for the drift score"},
     "output": {"help": "the folder to write to"},
     "versions": {"help": "a table of model versions with their artifacts, as Parquet"},
@@ -68,6 +71,10 @@ _ARGUMENTS = {
     "--positive-label": {"help": "the label of class 1 (default: the rarer one)"},
     "--experiment": {"default": training.EXPERIMENT},
     "--preprocessing": {"type": int, "help": "the version that made the tables, to be saved with the model"},
+    "--penalties": {"type": float, "nargs": "+", "default": tuning.PENALTIES, "help": "the L2 penalties to try"},
+    "--like": {"help": "use the preprocessing of this feature table (default: the Production model's)"},
+    "--test": {"help": "where the new test table goes (default: in place of current, or beside the baseline)"},
+    "--grace-hours": {"type": float, "default": GRACE / timedelta(hours=1), "help": "a week's wait for late records"},
     "--bins": {"type": int, "default": N_BINS},
     "--threshold": {"type": float, "default": DRIFT_THRESHOLD},
     "--events": {"help": "a table of stage changes, as Parquet"},
@@ -95,13 +102,19 @@ def _production(spark: SparkSession, args: Namespace) -> Model:
     return Workspace(spark, args.workspace).registry.production(args.model)
 
 
-def _feature_options(spark: SparkSession, args: Namespace) -> tuple[str | DataFrame, dict]:
+def _served(spark: SparkSession, args: Namespace) -> ServedModel:
+    return ServedModel(Workspace(spark, args.workspace).registry, args.model, scorer=args.output)
+
+
+def _feature_options(spark: SparkSession, args: Namespace) -> dict:
     options = {name: getattr(args, name) for name in ("test_ratio", "unseen", "positive_label", "run_key")}
     spec = replace(CUSTOMER, stayed=args.labels[0], left=args.labels[1])
-    if not args.infer_columns:
-        return args.source, options | {"spec": spec}
-    customers = read_inferred(spark, args.source)
-    return customers, options | {"spec": spec.for_columns(customers.columns)}
+    return options | {"spec": spec.for_columns(read_csv(spark, args.source).columns) if args.infer_columns else spec}
+
+
+def _training_options(workspace: Workspace, args: Namespace) -> dict:
+    encoder = workspace.registry.load(PREPROCESSING_NAME, args.preprocessing).encoder if args.preprocessing else None
+    return {"model_name": args.model, "encoder": encoder, "run_key": args.run_key}
 
 
 def _pace(args: Namespace) -> Pace:
@@ -117,26 +130,41 @@ def _wait_for(*streams: StreamingQuery) -> None:
 @_command("features", f"source train test {_FEATURE_RULES}")
 def _features(spark: SparkSession, args: Namespace) -> dict:
     """Build the train and test tables from raw customers, and register the preprocessing."""
-    source, options = _feature_options(spark, args)
-    return asdict(run_feature_job(Workspace(spark, args.workspace), source, args.train, args.test, **options))
+    options = _feature_options(spark, args)
+    return asdict(run_feature_job(Workspace(spark, args.workspace), args.source, args.train, args.test, **options))
 
 
 @_command("train", "train test --workspace --run-key --experiment --model --preprocessing")
 def _train(spark: SparkSession, args: Namespace) -> dict:
     """Train, evaluate and register the classifier."""
     workspace = Workspace(spark, args.workspace)
-    encoder = workspace.registry.load(PREPROCESSING_NAME, args.preprocessing).encoder if args.preprocessing else None
-    options = {"model_name": args.model, "encoder": encoder, "run_key": args.run_key}
+    options = _training_options(workspace, args)
     return asdict(training.run_training_job(workspace, args.train, args.test, args.experiment, **options))
 
 
+@_command("tune", "train test --workspace --run-key --experiment --model --preprocessing --penalties")
+def _tune(spark: SparkSession, args: Namespace) -> dict:
+    """Choose the penalty on held-out training rows, then test and register the winner."""
+    workspace = Workspace(spark, args.workspace)
+    options = _training_options(workspace, args)
+    return asdict(tuning.run_tuning_job(workspace, args.train, args.test, args.experiment, args.penalties, **options))
+
+
 @_command("drift", "baseline current result --workspace --run-key --bins")
 def _drift(spark: SparkSession, args: Namespace) -> dict:
-    """Measure drift between two feature tables."""
+    """Measure the drift of raw customers or of a feature table from the baseline."""
     paths = args.baseline, args.current, args.result
     return asdict(run_drift_job(Workspace(spark, args.workspace), *paths, n_bins=args.bins, run_key=args.run_key))
 
 
+@_command("drift-exports", "exports baseline output --workspace --run-key --threshold")
+def _drift_exports(spark: SparkSession, args: Namespace) -> dict:
+    """Measure the drift of each CSV export on its own, and count the files by decision."""
+    workspace, options = Workspace(spark, args.workspace), {"threshold": args.threshold, "run_key": args.run_key}
+    report = run_export_drift_job(workspace, args.exports, args.baseline, args.output, **options)
+    return dict(report.where("slot = 0").groupBy("decision").count().collect())
+
+
 @_command("decide", "result --threshold")
 def _decide(spark: SparkSession, args: Namespace) -> dict:
     """Read a drift result file and say whether to retrain, for a scheduler that branches on it."""
@@ -149,16 +177,17 @@ def _decide(spark: SparkSession, args: Namespace) -> dict:
 @_command("daily", f"source train test {_FEATURE_RULES}")
 def _daily(spark: SparkSession, args: Namespace) -> dict:
     """Build features, then train."""
-    source, options = _feature_options(spark, args)
-    return asdict(run_daily_training(Workspace(spark, args.workspace), source, args.train, args.test, **options))
+    options = _feature_options(spark, args)
+    return asdict(run_daily_training(Workspace(spark, args.workspace), args.source, args.train, args.test, **options))
 
 
-@_command("retrain", f"source baseline current result --threshold {_FEATURE_RULES}")
+@_command("retrain", f"source baseline current result --threshold --test {_FEATURE_RULES}")
 def _retrain(spark: SparkSession, args: Namespace) -> dict:
     """Measure drift and, above the threshold, replace both feature tables and train anew."""
-    source, options = _feature_options(spark, args)
+    options = _feature_options(spark, args)
     workspace, paths = Workspace(spark, args.workspace), (args.baseline, args.current, args.result)
-    return asdict(run_retrain_on_drift(workspace, source, *paths, threshold=args.threshold, **options))
+    options |= {"threshold": args.threshold, "test_path": args.test}
+    return asdict(run_retrain_on_drift(workspace, args.source, *paths, **options))
 
 
 @_command("stage", "version stage --workspace --model")
@@ -190,9 +219,12 @@ def _history(spark: SparkSession, args: Namespace) -> None:
 
 @_command("status", "--workspace")
 def _status(spark: SparkSession, args: Namespace) -> dict:
-    """Show the version that serving would pick for each model name."""
-    rows = [row.asDict() for row in picks(Workspace(spark, args.workspace).registry.versions()).collect()]
-    return {row.pop("model_name"): row for row in rows}
+    """Show the version that serving would pick for each model name, and what each scoring stream has loaded."""
+    registry = Workspace(spark, args.workspace).registry
+    tables = {"picks": picks(registry.versions()), "scorers": serving_status(registry.loads.attempts())}
+    return {
+        part: {row[0]: dict(zip(rows.columns[1:], row[1:])) for row in rows.collect()} for part, rows in tables.items()
+    }
 
 
 @_command("predict", "requests output --workspace --model")
@@ -203,21 +235,23 @@ def _predict(spark: SparkSession, args: Namespace) -> dict:
     return dict(answers.groupBy("status").count().collect())
 
 
-@_command("score", "source output --workspace --model --infer-columns")
+@_command("score", "source output --workspace --model")
 def _score(spark: SparkSession, args: Namespace) -> dict:
-    """Score raw customers with the Production model and its preprocessing."""
-    source = read_inferred(spark, args.source) if args.infer_columns else args.source
-    customers = read_customers(spark, source, f"{args.output}/quarantine")
+    """Score raw customers with the Production model, whose preprocessing says which columns to read."""
+    spec = _production(spark, args).require_encoder().spec
+    customers = read_customers(spark, args.source, f"{args.output}/quarantine", spec, needs_label=False)
     versions = Workspace(spark, args.workspace).registry.versions()
     scores = run_customer_scoring(versions, customers, f"{args.output}/scores", args.model)
     return scores.selectExpr("count(*) AS n_rows", "count(probability) AS n_scored").first().asDict()
 
 
-@_command("encode", "feed output --workspace --model")
+@_command("encode", "source output --workspace --model --like")
 def _encode(spark: SparkSession, args: Namespace) -> dict:
-    """Encode feed records with the Production model's preprocessing, ready for a drift check."""
-    feed, encoder = read_as(spark, args.feed, "subscriber_feed"), _production(spark, args).require_encoder()
-    return {"n_encoded": encode_records(feed, encoder, f"{args.output}/features", f"{args.output}/quarantine").count()}
+    """Encode raw customers or feed records with saved preprocessing."""
+    workspace = Workspace(spark, args.workspace)
+    encoder = preprocessing_of(workspace, args.like) if args.like else _production(spark, args).require_encoder()
+    rows = read_customers(spark, args.source, f"{args.output}/rejected_lines", encoder.spec, needs_label=False)
+    return {"n_encoded": encode_records(rows, encoder, f"{args.output}/features", f"{args.output}/quarantine").count()}
 
 
 @_command("ingest", "exports output")
@@ -244,15 +278,22 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 @_command("stream-requests", "requests output --workspace --model --every --max-files")
 def _stream_requests(spark: SparkSession, args: Namespace) -> None:
-    """Keep answering requests, following promotions and rollbacks."""
-    served = ServedModel(Workspace(spark, args.workspace).registry, args.model)
-    _wait_for(RequestScoring(spark, args.output).start(args.requests, served.answer, _pace(args)))
+    """Keep answering requests, following promotions and rollbacks. Without a model they are turned away."""
+    _wait_for(RequestScoring(spark, args.output).start(args.requests, _served(spark, args).answer, _pace(args)))
+
+
+@_command("stream-records", "feed output --workspace --model --every --max-files")
+def _stream_records(spark: SparkSession, args: Namespace) -> None:
+    """Keep scoring raw feed records, following promotions and rollbacks. Without a model they are set aside."""
+    _wait_for(
+        RecordScoring(spark, args.output).start(args.feed, partial(score_live, _served(spark, args)), _pace(args))
+    )
 
 
 @_command("stream-exports", "exports output --workspace --model --every --max-files")
 def _stream_exports(spark: SparkSession, args: Namespace) -> None:
     """Score CSV exports as they land."""
-    _wait_for(ExportScoring(spark, args.output).start(args.exports, _production(spark, args), _pace(args)))
+    _wait_for(ExportScoring(spark, args.output).start(args.exports, _served(spark, args), _pace(args)))
 
 
 @_command("stream-drift", "feed customers output --every --max-files")
@@ -265,13 +306,13 @@ def _stream_drift(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-risk", "feed output --workspace --model --every --max-files")
 def _stream_risk(spark: SparkSession, args: Namespace) -> None:
     """Keep each customer's current and previous churn risk."""
-    _wait_for(CustomerRisk(spark, args.output, _production(spark, args)).start(args.feed, _pace(args)))
+    _wait_for(CustomerRisk(spark, args.output, _served(spark, args)).start(args.feed, _pace(args)))
 
 
 @_command("stream-hourly", "requests output --workspace --model --every --max-files")
 def _stream_hourly(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly totals of requests, rejections and predicted churn."""
-    _wait_for(HourlyPredictions(spark, args.output, _production(spark, args)).start(args.requests, _pace(args)))
+    _wait_for(HourlyPredictions(spark, args.output, _served(spark, args)).start(args.requests, _pace(args)))
 
 
 @_command("stream-encoder", "feed output --every --max-files")
@@ -284,7 +325,8 @@ def _stream_encoder(spark: SparkSession, args: Namespace) -> None:
 def _stream_loop(spark: SparkSession, args: Namespace) -> None:
     """Watch for drift, retrain, promote and serve."""
     customers = read_as(spark, args.customers, "subscribers")
-    loop = RetrainingLoop(Workspace(spark, args.workspace), args.output, customers, args.model, args.threshold)
+    rules = args.model, args.threshold, timedelta(hours=args.grace_hours)
+    loop = RetrainingLoop(Workspace(spark, args.workspace), args.output, customers, *rules)
     _wait_for(*loop.start(args.feed, args.requests, _pace(args)))
 
 
@@ -324,5 +366,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"ebbwatch {args.command}: {error}", file=sys.stderr)
         return 1
     if result is not None:
-        print(json.dumps(result))
+        print(json.dumps(result, default=str))
     return 0

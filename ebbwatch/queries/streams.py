@@ -8,6 +8,7 @@ from ebbwatch.queries.inputs import served_model, trial_workspace
 from ebbwatch.runtime import scratch_folder
 from ebbwatch.sources.tables import read_table, table_path
 from ebbwatch.streaming.monitors import CustomerRisk, DailyDrift, EncoderFit, HourlyPredictions, Monitor
+from ebbwatch.streaming.records import EventFollower, RecordScoring
 from ebbwatch.streaming.retraining import RetrainingLoop
 from ebbwatch.streaming.serving import Fleet, RequestScoring
 
@@ -25,6 +26,15 @@ def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.read().select("request_id", "position", "status", "prediction", "model_version")
 
 
+def stream_score_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the raw feed with whichever version, and its preprocessing, was loaded when each record was published."""
+    scoring = RecordScoring(spark, scratch_folder(spark, "record-scoring"))
+    registry_tables = table_path(data_dir, "model_versions"), table_path(data_dir, "stage_events")
+    follower = EventFollower(*registry_tables, f"{scoring.path}/loads")
+    scoring.start(table_path(data_dir, "subscriber_feed"), follower.score).awaitTermination()
+    return scoring.read().select("record_id", "status", "model_version", "last_loaded", "probability", "prediction")
+
+
 def stream_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """A drift score per day and numeric against the customer table, kept current from the feed."""
     customers = read_table(spark, data_dir, "subscribers")

@@ -9,6 +9,7 @@ from ebbwatch.queries.inputs_sql import (
     categories,
     drift,
     numbers,
+    pick,
     request_rows,
     scored,
     scored_customers,
@@ -54,3 +55,17 @@ STREAM_ENCODER_FIT = f"""
     UNION ALL
     SELECT column_name, 0, NULL, count(*), avg(x), coalesce(stddev_samp(x), 0)
     FROM {numbers(RECORDS)} WHERE complete GROUP BY column_name"""
+
+STREAM_SCORE_AND_REFRESH = f"""
+    WITH instants AS (SELECT DISTINCT changed_at AS last_loaded FROM stage_events WHERE model_name = 'churn_log_reg'),
+    loadable AS (FROM model_versions WHERE model_name = 'churn_log_reg' AND artifact IS NOT NULL),
+    loads AS (
+        FROM (SELECT *, {pick("'churn_log_reg'", "e.changed_at <= i.last_loaded")} AS version FROM instants i)
+        SEMI JOIN loadable USING (version)),
+    routed AS (FROM {RECORDS} r ASOF LEFT JOIN loads ON r.published_at >= last_loaded)
+    SELECT record_id, CASE WHEN version IS NULL THEN 'no_model' WHEN complete THEN 'ok' ELSE 'rejected' END AS status,
+        version AS model_version, last_loaded, probability, prediction
+    FROM routed LEFT JOIN (
+        SELECT record_id, version, probability, prediction
+        FROM {scored_customers(RECORDS, "(FROM loadable SEMI JOIN loads USING (version))")}
+    ) USING (record_id, version)"""

@@ -16,6 +16,7 @@ from ebbwatch.operators.stages import VERSION_KEYS, retagged
 from ebbwatch.runtime import local_table, now
 from ebbwatch.sources import artifacts
 from ebbwatch.sources.keyed_table import KeyedTable
+from ebbwatch.sources.load_log import LoadLog
 from ebbwatch.sources.tables import SCHEMAS
 
 _SCHEMA = f"{SCHEMAS['model_versions']}, location string, last_event struct<changed_at timestamp_ntz, event_id bigint>"
@@ -27,6 +28,7 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self.table = KeyedTable(spark, f"{root}/versions", _SCHEMA, VERSION_KEYS)
+        self.loads = LoadLog(spark, f"{root}/loads")
 
     def versions(self) -> DataFrame:
         return self.table.read()

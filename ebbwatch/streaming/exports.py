@@ -11,6 +11,7 @@ from ebbwatch.runtime import materialize, side_by_side
 from ebbwatch.sources.csv_files import number_lines, scan_text
 from ebbwatch.sources.tables import overwrite, read_batches
 from ebbwatch.streaming.batches import CATCH_UP, Pace
+from ebbwatch.streaming.serving import ServedModel, in_force
 
 _SCHEMA = (
     "file_id bigint, line_no bigint, customer_id string, probability double, prediction double,"
@@ -24,11 +25,12 @@ class ExportScoring:
     def __init__(self, spark: SparkSession, output_path: str):
         self.spark, self.path = spark, output_path
 
-    def start(self, landing_path: str, model: Model, pace: Pace = CATCH_UP) -> StreamingQuery:
+    def start(self, landing_path: str, served: Model | ServedModel, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Files must be moved into the folder whole. A batch holds whole files, so each has its header."""
 
         def handle(text: DataFrame, batch_id: int) -> None:
-            parsed = materialize(parse_exports(number_lines(text)))
+            model = in_force(served)
+            parsed = materialize(parse_exports(number_lines(text), model.require_encoder().spec))
             scored = model.score_customers(accepted_lines(parsed))
             scores = scored.select("file_id", "line_no", "customer_id", "probability", "prediction")
             side_by_side(

@@ -2,62 +2,57 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from datetime import date, timedelta
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ebbwatch.errors import InputError
 from ebbwatch.functions.logistic import log_loss
 from ebbwatch.functions.stability import DRIFT_THRESHOLD
 from ebbwatch.functions.times import week_start
 from ebbwatch.operators.cleaning import complete_rows
 from ebbwatch.operators.drift import Baseline
 from ebbwatch.operators.models import CLASSIFIER_NAME, PRODUCTION, Model
+from ebbwatch.operators.promotion import paired_gain
 from ebbwatch.operators.requests import answer, traffic_counts
 from ebbwatch.operators.splitting import split_by_customer
 from ebbwatch.operators.training import fit_classifier
-from ebbwatch.plans.training import EXPERIMENT
+from ebbwatch.plans.training import EXPERIMENT, evaluate_and_register
 from ebbwatch.plans.workspace import Workspace
-from ebbwatch.runtime import local_table, side_by_side
+from ebbwatch.runtime import local_table, now, side_by_side
+from ebbwatch.sources import files
 from ebbwatch.sources.artifacts import load_model, loadable_models, save_model
 from ebbwatch.sources.baselines import load_baseline, save_baseline
-from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.partitioned_table import PartitionedTable
 from ebbwatch.sources.run_log import Run
 from ebbwatch.streaming.batches import CATCH_UP, Pace
 from ebbwatch.streaming.serving import RequestScoring, ServedModel, stamped
 
-# With fewer records than this, sampling noise alone can pass the drift threshold.
-MIN_WEEK_RECORDS = 200
+# How long after its end a week waits for records that are still on their way.
+GRACE = timedelta(hours=6)
 
-_RECORDS = "record_id bigint, split string, positive boolean, features array<double>, week_start date"
-_REVIEWS = (
+_RECORDS = "record_id bigint, split string, positive boolean, features array<double>, late_for int, week_start date"
+_CHECKS = (
     "week_start date, n_records bigint, psi double, decision string, old_version bigint, new_version bigint,"
-    " old_loss double, new_loss double, promoted boolean"
+    " old_loss double, new_loss double, standard_error double, auc double, pr double, promoted boolean"
 )
 
 
-@dataclass(frozen=True)
-class _Trial:
-    """The served and the retrained version, with their log losses on the same held-out customers."""
-
-    old_version: int
-    new_version: int
-    old_loss: float
-    new_loss: float
-
-
 class RetrainingLoop:
-    """Reviews each week of the feed as soon as a record of a later week is published.
+    """Checks every week of the feed, by publication time, once the clock is ``grace`` past the week's end.
 
-    If the week has drifted from the baseline, the classifier is refitted on its labelled records and registered,
-    and the week becomes the baseline. The new version is promoted if it beats the served one on held-out
-    customers, and answers the requests received after the week's end. Callers send vectors that are already
-    encoded, so the preprocessing stays that of the model served at the first start; only weights change.
+    If the week has drifted from the baseline, however few its records, the classifier is refitted on its labelled ones
+    and registered; the decision is ``cannot_fit`` only if its training rows lack a label. The new version is promoted
+    if it beats the served one on held-out customers by more than chance, and no later week's model was promoted
+    before. The week then becomes the baseline, and the version answers the requests received after the week's end.
+    Callers send vectors that are already encoded, so the preprocessing stays that of the model served at the first
+    start; only weights change.
 
+    A backlog is stored whole before any week is checked, so neither its order nor its batches matter. A record that
+    comes after its week's check joins the next one, and one that is dated in the future waits for its own week.
     Every step can be repeated without effect, so the loop may stop anywhere.
     """
 
@@ -68,100 +63,136 @@ class RetrainingLoop:
         baseline_customers: DataFrame,
         model_name: str = CLASSIFIER_NAME,
         threshold: float = DRIFT_THRESHOLD,
+        grace: timedelta = GRACE,
+        clock: Callable[[], datetime] = now,
     ):
         spark = self.spark = workspace.spark
-        self.registry, self.runs = workspace.registry, workspace.runs
-        self.path, self.model_name, self.threshold = output_path, model_name, threshold
-        self.served = ServedModel(self.registry, model_name)
+        self.workspace, self.path, self.model_name = workspace, output_path, model_name
+        self.threshold, self.grace, self.clock = threshold, grace, clock
+        self.served = ServedModel(workspace.registry, model_name, scorer=output_path)
         self.records = PartitionedTable(spark, f"{output_path}/records", _RECORDS, "week_start", ["record_id"])
-        self.reviews = KeyedTable(spark, f"{output_path}/reviews", _REVIEWS, ["week_start"])
         self.scoring = RequestScoring(spark, f"{output_path}/answers")
         if load_baseline(spark, self._baseline_path(None)) is None:
-            encoder = self.served.model.require_encoder()
-            save_model(spark, self.served.model, f"{output_path}/first_model")
+            encoder = (first := self.served.current()).require_encoder()
+            save_model(spark, first, f"{output_path}/first_model")
             encoded = encoder.transform(complete_rows(baseline_customers, encoder.spec))
             save_baseline(spark, Baseline.fit(encoded, encoder.width), self._baseline_path(None))
         self.encoder = load_model(spark, f"{output_path}/first_model").encoder
 
     def start(self, feed_path: str, requests_path: str, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
         """Work off the feed's backlog first, so that waiting requests meet the models of their time."""
-        self._watch(feed_path, replace(pace, every=None)).awaitTermination()
+
+        def store(feed: DataFrame, _batch_id: int) -> None:
+            self.records.append_missing(self._encode(feed))
+
+        def store_and_check(feed: DataFrame, batch_id: int) -> None:
+            store(feed, batch_id)
+            self._check_closed_weeks()
+
+        feed = pace.read(self.spark, feed_path, "subscriber_feed")
+        replace(pace, every=None).start(feed, self.path, store).awaitTermination()
+        self._check_closed_weeks()
         serving = self.scoring.start(requests_path, self._answer, pace)
-        return [serving, self._watch(feed_path, pace)] if pace.every else [serving]
+        return [serving, pace.start(feed, self.path, store_and_check)] if pace.every else [serving]
 
     def report(self) -> DataFrame:
-        """Per week and serving version: the traffic that it answered, and what the week's review found."""
+        """Per week and serving version: the traffic that it answered, and what the week's check found.
+
+        Every stored week is listed, as ``open`` if it has had no check yet. ``n_stored`` counts its own records and
+        ``n_late`` those that missed its check. ``n_records`` were checked with it, late ones of other weeks included.
+        """
         answers = self.scoring.read().withColumn("week_start", week_start("received_at"))
         traffic = answers.groupBy("week_start", "model_version").agg(*traffic_counts())
-        return traffic.join(self.reviews.read(), "week_start", "full").fillna(0, traffic.columns[2:])
+        counts = F.count("*").alias("n_stored"), F.count("late_for").alias("n_late")
+        checks = local_table(self.spark, self._checks(), _CHECKS)
+        weeks = self.records.read().groupBy("week_start").agg(*counts).join(checks, "week_start", "left")
+        weeks = weeks.fillna({"decision": "open", "promoted": False})
+        return traffic.join(weeks, "week_start", "full").fillna(0, [*traffic.columns[2:], "n_stored", "n_late"])
 
     def _baseline_path(self, week: date | None) -> str:
         return f"{self.path}/baselines/{week or 'first'}"
 
-    def _watch(self, feed_path: str, pace: Pace) -> StreamingQuery:
-        def handle(feed: DataFrame, _batch_id: int) -> None:
-            self.records.append_missing(self._encode(feed))
-            self._review_closed_weeks()
-
-        return pace.start(pace.read(self.spark, feed_path, "subscriber_feed"), self.path, handle)
+    def _checks(self) -> list[dict]:
+        """One small file per week. One that a stop cut off does not count, and is written again."""
+        folder = f"{self.path}/checks"
+        saved = (files.read_json(self.spark, f"{folder}/{name}") for name in files.child_names(self.spark, folder))
+        return [check | {"week_start": date.fromisoformat(check["week_start"])} for check in saved if check]
 
     def _encode(self, feed: DataFrame) -> DataFrame:
-        spec, labels = self.encoder.spec, self.encoder.labels
+        """A record of a week that has been checked is ``late_for`` the check with the next number."""
+        spec, labels, week = self.encoder.spec, self.encoder.labels, week_start("published_at")
+        checked = [check["week_start"] for check in self._checks()]
         return self.encoder.transform_once(
             complete_rows(feed, spec),
             "record_id",
-            week_start("published_at").alias("week_start"),
+            week.alias("week_start"),
+            F.when(week.isin(checked), len(checked)).alias("late_for"),
             split_by_customer(spec.identifier).alias("split"),
             F.when(F.col(spec.label).isin(*labels), F.col(spec.label) == labels[1]).alias("positive"),
         )
 
-    def _review_closed_weeks(self) -> None:
-        decisions = dict(self.reviews.read().select("week_start", "decision").collect())
-        last_retrained = max((week for week in decisions if decisions[week] == "retrain"), default=None)
-        baseline = load_baseline(self.spark, self._baseline_path(last_retrained))
-        closed_weeks = sorted(map(date.fromisoformat, self.records.partitions()))[:-1]
-        for week in (week for week in closed_weeks if week > max(decisions, default=date.min)):
-            review, baseline = self._review(week, baseline)
-            if review["promoted"]:
-                self.registry.set_stage(self.model_name, review["new_version"], PRODUCTION)
-            self.reviews.append(local_table(self.spark, [review], _REVIEWS))
-
-    def _review(self, week: date, baseline: Baseline) -> tuple[dict, Baseline]:
-        """The week's row for ``reviews``, and the baseline for the week after."""
-        records = self.records.read([week])
-        slots = baseline.compare(records).select("n", "psi").collect()
-        n_records = max((slot.n for slot in slots), default=0)
-        psi = max((slot.psi for slot in slots if slot.psi is not None), default=None)
-        review = {"week_start": week, "n_records": n_records, "psi": psi, "promoted": False}
-        too_little_data = review | {"decision": "too_little_data"}, baseline
-        if psi is None or n_records < MIN_WEEK_RECORDS:
-            return too_little_data
-        if psi <= self.threshold:
-            return review | {"decision": "stop"}, baseline
-        try:
-            trial, baseline = side_by_side(
-                self.spark,
-                lambda: self._retrain(week, records.where("positive IS NOT NULL")),
-                lambda: Baseline.fit(records, self.encoder.width),
-            )
-        except InputError:
-            return too_little_data
-        save_baseline(self.spark, baseline, self._baseline_path(week))
-        return review | vars(trial) | {"decision": "retrain", "promoted": trial.new_loss < trial.old_loss}, baseline
+    def _check_closed_weeks(self) -> None:
+        promoted = {check["week_start"]: check["promoted"] for check in self._checks()}
+        last_start = self.clock() - self.grace - timedelta(weeks=1)
+        unchecked = sorted(set(map(date.fromisoformat, self.records.partitions())) - set(promoted))
+        baseline_week = max(filter(promoted.get, promoted), default=None)
+        baseline = load_baseline(self.spark, self._baseline_path(baseline_week))
+        for position, week in enumerate(week for week in unchecked if datetime.combine(week, time()) <= last_start):
+            records = self.records.read([week])
+            if promoted and not position:
+                records = records.unionByName(self.records.read(list(promoted)).where(f"late_for = {len(promoted)}"))
+            try:
+                check = self._check(week, records.persist(), baseline)
+                check["promoted"] = check.pop("convincing", False) and week > (baseline_week or date.min)
+                if check["promoted"]:
+                    baseline_week, baseline = week, self._promote(week, records, check["new_version"])
+            finally:
+                records.unpersist()
+            files.write_json(self.spark, f"{self.path}/checks/{week}.json", check | {"week_start": str(week)})
+
+    def _check(self, week: date, records: DataFrame, baseline: Baseline) -> dict:
+        can_fit = F.expr(
+            "count_if(split = 'train' AND positive) * sign(count_if(split = 'train' AND NOT positive)) > 0"
+        )
+        slots = baseline.compare(records, extra=[can_fit.alias("can_fit")], keep=["split", "positive"])
+        worst = max(slots.select("n", "psi", "can_fit").collect(), key=lambda slot: slot.psi or 0)
+        check = {"n_records": worst.n, "psi": worst.psi}
+        if worst.psi is not None and worst.psi <= self.threshold:
+            return check | {"decision": "stop"}
+        if not worst.can_fit:
+            return check | {"decision": "cannot_fit"}
+        return check | {"decision": "retrain"} | self._retrain(week, records.where("positive IS NOT NULL"))
+
+    def _retrain(self, week: date, labelled: DataFrame) -> dict:
+        train, test = labelled.where("split = 'train'"), labelled.where("split = 'test'")
 
-    def _retrain(self, week: date, labelled: DataFrame) -> _Trial:
         def work(run: Run) -> None:
-            old, fit = self.served.refresh(), fit_classifier(labelled.where("split = 'train'"))
-            held_out = old.classifier.score_stored(labelled.where("split = 'test'")).withColumn("old_loss", log_loss())
-            losses = fit.classifier.score(held_out).agg(F.avg("old_loss"), F.avg(log_loss())).first()
-            if losses[0] is None:
-                raise InputError("no held-out customer has a label")
-            version = self.registry.register(self.model_name, run.run_id, fit.classifier, self.encoder)
-            run.params = fit.params
-            run.metrics = {"n_train": fit.n, "train_loss": fit.log_loss} | vars(_Trial(old.version, version, *losses))
-
-        run = self.runs.run_once(EXPERIMENT, "LogisticRegression", f"{self.path} {week}", work, self.model_name)
-        return run.result(_Trial)
+            old, fit = side_by_side(self.spark, self.served.current, lambda: fit_classifier(train))
+            both = fit.classifier.score(old.classifier.score_stored(test).withColumn("served_loss", log_loss()))
+            losses = both.agg(
+                F.avg("served_loss").alias("old_loss"), F.avg(log_loss()).alias("new_loss"), *paired_gain()
+            )
+            compared, _ = side_by_side(
+                self.spark, losses.first, lambda: evaluate_and_register(
+                    self.workspace, run, fit, train, test, self.encoder
+                )
+            )
+            run.metrics |= {name: value for name, value in compared.asDict().items() if value is not None}
+            run.metrics["old_version"] = old.version
+
+        run_key = f"{self.path} {week}"
+        metrics = self.workspace.runs.run_once(EXPERIMENT, "LogisticRegression", run_key, work, self.model_name).metrics
+        versions = {"old_version": int(metrics["old_version"]), "new_version": int(metrics["version"])}
+        return metrics | versions | {"convincing": bool(metrics["convincing"])}
+
+    def _promote(self, week: date, records: DataFrame, version: int) -> Baseline:
+        baseline, _ = side_by_side(
+            self.spark,
+            lambda: Baseline.fit(records, self.encoder.width),
+            lambda: self.workspace.registry.set_stage(self.model_name, version, PRODUCTION),
+        )
+        save_baseline(self.spark, baseline, self._baseline_path(week))
+        return baseline
 
     def _answer(self, requests: DataFrame) -> DataFrame:
         """Use the Production model, except for requests received before it replaced another."""
@@ -170,14 +201,14 @@ class RetrainingLoop:
             columns = {"model_version": model.stamp()["model_version"], **model.classifier.columns()}
             return F.struct(*[column.alias(name) for name, column in columns.items()])
 
-        replaced = dict(self.reviews.read().where("promoted").select("week_start", "old_version").collect())
-        versions = self.registry.versions().where(F.col("model_name") == self.model_name)
+        replaced = {check["week_start"]: check["old_version"] for check in self._checks() if check["promoted"]}
+        versions = self.workspace.registry.versions().where(F.col("model_name") == self.model_name)
         versions = versions.where(F.col("version").isin(list(replaced.values())))
-        retired = {model.version: model for model in loadable_models(versions)}
-        in_force = weights(self.served.refresh())
+        current, retired = self.served.current(), {model.version: model for model in loadable_models(versions)}
+        in_force = weights(current)
         for week in sorted(replaced, reverse=True):
             before_swap = F.to_date("received_at") < week + timedelta(weeks=1)
             in_force = F.when(before_swap, weights(retired[replaced[week]])).otherwise(in_force)
-        widths = {model.classifier.width for model in (self.served.model, *retired.values())}
+        widths = {model.classifier.width for model in (current, *retired.values())}
         routed = requests.withColumn("in_force", in_force).select(*requests.columns, "in_force.*")
         return stamped(answer(routed, widths.pop() if len(widths) == 1 else None))

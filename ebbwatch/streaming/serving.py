@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -23,7 +24,7 @@ from ebbwatch.operators.models import CLASSIFIER_NAME, PRODUCTION, Model
 from ebbwatch.operators.requests import answer, answer_with
 from ebbwatch.operators.stages import held_models, load_outcomes
 from ebbwatch.plans.scoring import write_answers
-from ebbwatch.runtime import materialize
+from ebbwatch.runtime import materialize, now
 from ebbwatch.sources.registry import ModelRegistry
 from ebbwatch.sources.tables import read_as, read_batches
 from ebbwatch.streaming.batches import CATCH_UP, Deliveries, Pace
@@ -44,21 +45,52 @@ def stamped(answers: DataFrame) -> DataFrame:
 
 
 class ServedModel:
-    """The Production model of a registry, looked up again on each use. A failed load keeps the old model."""
+    """The Production model of a registry, looked up again on each use.
 
-    def __init__(self, registry: ModelRegistry, name: str = CLASSIFIER_NAME):
-        self.registry, self.model = registry, registry.production(name)
+    It starts without one if none can be loaded, and a failed load keeps what it held. Every attempt with another
+    outcome than the last is recorded in the registry's load log, under the name of the ``scorer``.
+    """
 
-    def refresh(self) -> Model:
+    def __init__(self, registry: ModelRegistry, name: str = CLASSIFIER_NAME, scorer: str = "default"):
+        self.registry, self.name, self.scorer = registry, name, scorer
+        self.model: Model | None = None
+        self.last_loaded: datetime | None = None
+        self._outcome: dict | None = None
+        self.refresh()
+
+    def refresh(self) -> Model | None:
         try:
-            self.model = self.registry.production(self.model.name)
+            model = self.registry.production(self.name)
+            outcome = {"model_version": model.version}
         except (ModelUnavailable, PySparkException, Py4JJavaError) as error:
-            log.warning("still serving version %d: %s", self.model.version, error)
+            model, outcome = None, {"error": str(error)}
+        if outcome != self._outcome:
+            attempt = {"scorer": self.scorer, "tried_at": now(), "cause": "refresh" if self._outcome else "startup"}
+            self.registry.loads.record(attempt | outcome)
+            self._outcome = outcome
+            if model:
+                self.model, self.last_loaded = model, attempt["tried_at"]
+            else:
+                log.warning("%s keeps version %s: %s", self.scorer, self.model and self.model.version, outcome["error"])
+        return self.model
+
+    def current(self) -> Model:
+        """``refresh`` for work that cannot go on without a model."""
+        if self.refresh() is None:
+            raise ModelUnavailable(self._outcome["error"])
         return self.model
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        model = self.refresh()
-        return answer_with(model.classifier, requests).withColumns(model.stamp())
+        """Without a model, every request is turned away as ``no_model``."""
+        if model := self.refresh():
+            return answer_with(model.classifier, requests).withColumns(model.stamp())
+        types = {"model_version": "bigint", "intercept": "double", "coefficients": "array<double>"}
+        return stamped(answer(requests.withColumns({name: F.lit(None).cast(types[name]) for name in types}), None))
+
+
+def in_force(model: Model | ServedModel) -> Model:
+    """The model for the next batch of a stream, which was given a fixed one or one that follows the registry."""
+    return model.current() if isinstance(model, ServedModel) else model
 
 
 @dataclass(frozen=True)

@@ -21,24 +21,35 @@ def run(spark, monkeypatch, capsys):
     return command
 
 
-def test_from_a_csv_with_other_columns_to_scores(run, tmp_path):
+def test_from_a_csv_with_other_columns_to_scores(spark, run, tmp_path):
     rng = random.Random(12)
     known = "tenure,InternetService,Contract,PaymentMethod,MonthlyCharges,TotalCharges,Churn"
     lines = [f"customerID,Paperless.Billing,Loyalty Tier,{known}"]
     for number in range(400):
         contract, tenure = rng.choice(["monthly", "annual"]), rng.randrange(40)
-        churn = int(rng.random() < (0.7 if contract == "monthly" else 0.1))
-        attributes = [rng.choice("YN"), rng.randrange(3), tenure, rng.choice(["dsl", "fibre"]), contract, "card", 30.5]
+        churn, tier = int(rng.random() < (0.7 if contract == "monthly" else 0.1)), rng.choice(["01", "02", "X9"])
+        attributes = [rng.choice("YN"), tier, tenure, rng.choice(["dsl", "fibre"]), contract, "card", 30.5]
         lines.append(",".join(map(str, [f"c{number}", *attributes, 30.5 * tenure or " ", churn])))
     (tmp_path / "customers.csv").write_text("\n".join(lines))
     source, options = f"{tmp_path}/customers.csv", f"--workspace {tmp_path}/w"
 
     trained = run(f"daily {source} {tmp_path}/train {tmp_path}/test --infer-columns --labels 0 1 {options}")
     assert trained["features"]["width"] == 7 and trained["training"]["auc"] > 0.7
-    assert "no Production version" in run(f"score {source} {tmp_path}/out --infer-columns {options}", status=1)
-    assert run(f"stage 1 Production {options}")["churn_log_reg"] == {"version": 1, "n_production": 1, "loadable": True}
-    scored = run(f"score {source} {tmp_path}/out --infer-columns {options}")
+    assert "no Production version" in run(f"score {source} {tmp_path}/out {options}", status=1)
+    assert run(f"stage 1 Production {options}")["picks"]["churn_log_reg"] == {
+        "version": 1, "n_production": 1, "loadable": True
+    }
+    scored = run(f"score {source} {tmp_path}/out {options}")
     assert scored == {"n_rows": 400, "n_scored": trained["features"]["n_train"] + trained["features"]["n_test"]}
+
+    (tmp_path / "digits.csv").write_text("\n".join(line for line in lines if "X9" not in line))
+    run(f"score {tmp_path}/digits.csv {tmp_path}/part {options}")
+    part, whole = (spark.read.parquet(f"{tmp_path}/{name}/scores") for name in ("part", "out"))
+    assert set() < set(part["customer_id", "probability"].collect()) < set(
+        whole["customer_id", "probability"].collect()
+    )
+    assert run(f"drift-exports {tmp_path}/digits.csv {tmp_path}/train {tmp_path}/drift {options}") == {"retrain": 1}
+
     assert run(f"train {tmp_path}/train {tmp_path}/test --preprocessing 1 {options}")["version"] == 2
     checked = run(f"retrain {source} {tmp_path}/train {tmp_path}/test {tmp_path}/psi.json --threshold 5 {options}")
     assert checked["decision"] == "stop"
@@ -46,7 +57,7 @@ def test_from_a_csv_with_other_columns_to_scores(run, tmp_path):
 
 def test_commands_on_the_operators_tables(run, awkward_dir, tmp_path):
     options = f"--workspace {tmp_path}/w"
-    assert run(f"adopt {awkward_dir}/model_versions.parquet {options}")["churn_log_reg"]["version"] == 10
+    assert run(f"adopt {awkward_dir}/model_versions.parquet {options}")["picks"]["churn_log_reg"]["version"] == 10
     statuses = run(f"predict {awkward_dir}/predict_requests.parquet {tmp_path}/answers {options}")
     assert set(statuses) == {"ok", "rejected"}
     assert run(f"encode {awkward_dir}/subscriber_feed.parquet {tmp_path}/new {options}")["n_encoded"] > 0

@@ -29,6 +29,8 @@ WITH_A_PATH_FOR_LARGE_TABLES = [
     "model_save_load",
     "stale_serving",
     "stream_predict",
+    "stream_score_and_refresh",
+    "export_drift_job",
     "stream_customer_risk",
     "stream_encoder_fit",
 ]

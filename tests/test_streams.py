@@ -1,8 +1,10 @@
 """Each stream, fed in shuffled pieces and stopped in the middle of a batch, ends up with the batch answer."""
 
 import random
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -10,18 +12,22 @@ from pyspark.errors import StreamingQueryException
 
 from ebbwatch.customers import CUSTOMER_COLUMNS
 from ebbwatch.operators.exports import accepted_lines, parse_exports, rejected_lines
+from ebbwatch.operators.runs import best_finished
 from ebbwatch.queries import streams, streams_sql
 from ebbwatch.queries.inputs import served_model
-from ebbwatch.sources.artifacts import load_model
+from ebbwatch.queries.inputs_sql import RECORDS
+from ebbwatch.sources.artifacts import load_model, read_manifest
 from ebbwatch.sources.csv_files import read_lines
-from ebbwatch.sources.keyed_table import KeyedTable
+from ebbwatch.sources.keyed_table import SummaryTable
+from ebbwatch.sources.load_log import serving_status
 from ebbwatch.sources.partitioned_table import PartitionedTable
 from ebbwatch.sources.registry import ModelRegistry
 from ebbwatch.sources.tables import read_table, table_path
 from ebbwatch.streaming import exports
 from ebbwatch.streaming.batches import Pace
 from ebbwatch.streaming.monitors import CustomerRisk, DailyDrift, EncoderFit, HourlyPredictions
-from ebbwatch.streaming.retraining import MIN_WEEK_RECORDS, RetrainingLoop
+from ebbwatch.streaming.records import EventFollower, RecordScoring, score_live
+from ebbwatch.streaming.retraining import RetrainingLoop
 from ebbwatch.streaming.serving import Fleet, RequestScoring, ServedModel
 from tests.awkward_tables import export_file
 from tests.comparing import assert_same_rows, duck
@@ -59,7 +65,7 @@ MONITORS = {
 def test_monitors(spark, awkward_dir, tmp_path, stop_once, name, committed):
     monitor = MONITORS[name](spark, awkward_dir, f"{tmp_path}/out")
     landing = land_in_pieces(awkward_dir, monitor.input_table, tmp_path / "in")
-    stop_once(*((KeyedTable, "upsert") if committed else (type(monitor), "summarise")), call=2)
+    stop_once(*((SummaryTable, "add") if committed else (type(monitor), "summarise")), call=2)
     run_through_a_stop(lambda: MONITORS[name](spark, awkward_dir, monitor.path).start(landing, FILE_BY_FILE))
     assert_same_rows(monitor.read(), duck(awkward_dir, getattr(streams_sql, name)))
     if isinstance(monitor, EncoderFit):
@@ -94,6 +100,67 @@ def test_a_running_stream_follows_a_rollback_and_outlives_a_failed_load(spark, w
     assert {(row.request_id // 100, row.model_version) for row in scoring.read().collect()} == {(0, 10), (1, 9), (2, 9)}
 
 
+def test_a_stream_starts_without_a_model_and_recovers_after_a_promotion(spark, workspace, awkward_dir, tmp_path):
+    def status():
+        return serving_status(registry.loads.attempts()).first()
+
+    def catch_up(piece):
+        for name, scoring, work in (("predict_requests", answers, served.answer), ("subscriber_feed", scores, live)):
+            (tmp_path / name).mkdir(exist_ok=True)
+            rows = pq.read_table(table_path(awkward_dir, name)).slice(50 * piece, 50)
+            pq.write_table(rows, tmp_path / name / f"{piece}.parquet")
+            scoring.start(f"{tmp_path}/{name}", work).awaitTermination()
+
+    registry, answers, scores = workspace.registry, RequestScoring(spark, f"{tmp_path}/a"), RecordScoring(
+        spark, f"{tmp_path}/b"
+    )
+    live = partial(score_live, served := ServedModel(registry))
+    catch_up(0)
+    assert status()[1:4] == (False, None, None) and "no Production version" in status().last_error
+    registry.adopt(read_table(spark, awkward_dir, "model_versions"))
+    catch_up(1)
+    for scoring in (answers, scores):
+        outcomes = {(row.status, row.model_version) for row in scoring.read().collect()}
+        assert outcomes == {("no_model", None), ("ok", 10), ("rejected", 10)}
+    registry.set_stage("churn_log_reg", 13, "Production")
+    served.refresh()
+    assert status()[1:4] == (True, 10, served.last_loaded) and "is lost" in status().last_error
+
+
+def test_the_other_scoring_streams_follow_a_rollback(spark, workspace, awkward_dir, tmp_path):
+    workspace.registry.adopt(read_table(spark, awkward_dir, "model_versions"))
+    served, scoring = ServedModel(workspace.registry), exports.ExportScoring(spark, f"{tmp_path}/exports")
+    monitors = [kind(spark, f"{tmp_path}/{kind.__name__}", served) for kind in (CustomerRisk, HourlyPredictions)]
+    workspace.registry.set_stage("churn_log_reg", 10, "Archived")
+    for monitor in monitors:
+        fixed = type(monitor)(spark, monitor.path, workspace.registry.load("churn_log_reg", 9))
+        batch = read_table(spark, awkward_dir, monitor.input_table)
+        assert_same_rows(monitor.prepare(batch), fixed.prepare(batch).toArrow())
+    (landing := tmp_path / "in").mkdir()
+    lines = export_file(random.Random(0), [column.header for column in CUSTOMER_COLUMNS], 5, dirt=0)
+    (landing / "1.csv").write_text("\n".join(lines), encoding="utf-8")
+    scoring.start(str(landing), served).awaitTermination()
+    assert {row.model_version for row in scoring.read().collect()} == {9}
+
+
+def test_record_scoring(spark, awkward_dir, tmp_path, stop_once):
+    follower = EventFollower(
+        *(table_path(awkward_dir, name) for name in ("model_versions", "stage_events")), f"{tmp_path}/loads"
+    )
+    scoring, landing = RecordScoring(spark, f"{tmp_path}/out"), land_in_pieces(
+        awkward_dir, "subscriber_feed", tmp_path / "in", 2
+    )
+    stop_once(PartitionedTable, "append", call=2)
+    run_through_a_stop(lambda: scoring.start(landing, follower.score, FILE_BY_FILE))
+    expected = duck(awkward_dir, streams_sql.STREAM_SCORE_AND_REFRESH)
+    assert_same_rows(scoring.read().select(expected.column_names), expected)
+    last = expected.drop_null().sort_by([("last_loaded", "descending")]).to_pylist()[0]
+    assert follower.status(spark).first()[1:4] == (True, last["model_version"], last["last_loaded"])
+    assert {row.reason for row in scoring.read().collect()} >= {
+        None, "no_model", "missing area", "invalid total_charges"
+    }
+
+
 def test_export_scoring(spark, awkward_dir, tmp_path, stop_once):
     headers, model = [column.header for column in CUSTOMER_COLUMNS], served_model(spark, awkward_dir)
     (landing := tmp_path / "in").mkdir()
@@ -111,21 +178,38 @@ def test_export_scoring(spark, awkward_dir, tmp_path, stop_once):
 
 
 @pytest.fixture(scope="module")
-def loop_report(spark, data_dir):
-    return streams.stream_retrain_and_swap(spark, data_dir).toArrow()
+def shifted_dir(data_dir, tmp_path_factory):
+    """The tables with a made-up change: from the fourth week on, all long-standing customers leave.
 
+    Without it, weeks this small give no refit a gain that is clearly more than chance.
+    """
+    folder = str(tmp_path_factory.mktemp("shifted"))
+    for name in ("subscribers", "predict_requests", "model_versions"):
+        pq.write_table(pq.read_table(table_path(data_dir, name)), table_path(folder, name))
+    churn = "if(published_at >= '2025-03-24' AND tenure > 30, 'Yes', churn) AS churn"
+    feed = duck(data_dir, f"SELECT * REPLACE ({churn}) FROM subscriber_feed")
+    pq.write_table(feed, table_path(folder, "subscriber_feed"))
+    return folder
 
-def test_the_loop_swaps_in_the_models_that_do_better_on_held_out_customers(spark, data_dir, loop_report):
-    weeks, serving = loop_report.sort_by("week_start").to_pylist(), served_model(spark, data_dir).version
+
+@pytest.fixture(scope="module")
+def loop_report(spark, shifted_dir):
+    return streams.stream_retrain_and_swap(spark, shifted_dir).toArrow()
+
+
+def test_the_loop_swaps_in_the_models_that_do_better_on_held_out_customers(spark, shifted_dir, loop_report):
+    weeks, serving = loop_report.sort_by("week_start").to_pylist(), served_model(spark, shifted_dir).version
     for week in weeks:
         assert week["model_version"] == (serving if week["n_requests"] else None)
-        if week["decision"] in ("stop", "retrain"):
-            assert (week["decision"] == "retrain") == (week["psi"] > 0.2)
+        if week["n_stored"]:
+            assert week["n_records"] == week["n_stored"] and (week["decision"] == "stop") == (week["psi"] <= 0.2)
         if week["promoted"]:
             assert week["old_version"] == serving and week["new_loss"] < week["old_loss"]
             serving = week["new_version"]
     assert len({week["model_version"] for week in weeks} - {None}) > 1
-    n_requests = duck(data_dir, "SELECT count(DISTINCT request_id) FROM predict_requests")[0][0]
+    assert min(week["n_records"] for week in weeks if week["decision"] == "retrain") < 200
+    assert pc.sum(loop_report["n_records"]) == duck(shifted_dir, f"SELECT count(*) FROM {RECORDS} WHERE complete")[0][0]
+    n_requests = duck(shifted_dir, "SELECT count(DISTINCT request_id) FROM predict_requests")[0][0]
     assert pc.sum(loop_report["n_requests"]) == n_requests
 
 
@@ -137,14 +221,15 @@ def test_the_loop_keeps_serving_when_drifted_weeks_have_no_labels(spark, awkward
     [stream] = loop.start(f"{tmp_path}/feed", table_path(awkward_dir, "predict_requests"))
     stream.awaitTermination()
     weeks = loop.report().collect()
-    assert {week.decision for week in weeks} - {None} == {"too_little_data"}
-    assert max(week.n_records or 0 for week in weeks) >= MIN_WEEK_RECORDS
+    assert {week.decision for week in weeks} - {None} == {"cannot_fit"}
     assert sum(week.n_requests for week in weeks if week.model_version == 10) == 400
 
 
-def test_the_loop_in_pieces_and_through_a_stop(spark, data_dir, workspace, tmp_path, stop_once, loop_report):
-    def start():
-        loop = RetrainingLoop(workspace, f"{tmp_path}/out", read_table(spark, data_dir, "subscribers"))
+def test_the_loop_in_pieces_and_through_a_stop(spark, shifted_dir, workspace, tmp_path, stop_once, loop_report):
+    def start(today=datetime(2025, 6, 1)):
+        loop = RetrainingLoop(
+            workspace, f"{tmp_path}/out", read_table(spark, shifted_dir, "subscribers"), clock=lambda: today
+        )
         [stream] = loop.start(f"{tmp_path}/subscriber_feed", f"{tmp_path}/predict_requests")
         stream.awaitTermination()
         return loop
@@ -152,14 +237,47 @@ def test_the_loop_in_pieces_and_through_a_stop(spark, data_dir, workspace, tmp_p
     def land(piece, arrives):
         for name, time in (("subscriber_feed", "published_at"), ("predict_requests", "received_at")):
             (tmp_path / name).mkdir(exist_ok=True)
-            rows = pq.read_table(table_path(data_dir, name)).filter(arrives(pc.field(time).cast("date32")))
+            rows = pq.read_table(table_path(shifted_dir, name)).filter(arrives(pc.field(time).cast("date32")))
             pq.write_table(rows, tmp_path / name / f"{piece}.parquet")
 
-    workspace.registry.adopt(read_table(spark, data_dir, "model_versions"))
+    workspace.registry.adopt(read_table(spark, shifted_dir, "model_versions"))
     land(0, lambda day: day < date(2025, 3, 20))
-    start()
+    start(datetime(2025, 3, 20))
     land(1, lambda day: day > date(2025, 3, 15))
     stop_once(ModelRegistry, "set_stage")
-    with pytest.raises(StreamingQueryException, match="on purpose"):
+    with pytest.raises(Exception, match="on purpose"):
         start()
     assert_same_rows(start().report(), loop_report)
+
+
+def test_batches_file_order_and_future_dates_change_no_check(spark, shifted_dir, workspace, tmp_path, loop_report):
+    def run():
+        loop = RetrainingLoop(workspace, f"{tmp_path}/out", read_table(spark, shifted_dir, "subscribers"))
+        [stream] = loop.start(landing, table_path(shifted_dir, "predict_requests"), FILE_BY_FILE)
+        stream.awaitTermination()
+        return loop.report()
+
+    def land(name, ids, times):
+        rows = duck(shifted_dir, f"FROM {RECORDS} WHERE complete LIMIT {len(ids)}").select(feed_columns)
+        rows = rows.set_column(0, "record_id", pa.array(ids)).set_column(2, "published_at", pa.array(times))
+        pq.write_table(rows, f"{landing}/{name}.parquet")
+
+    workspace.registry.adopt(read_table(spark, shifted_dir, "model_versions"))
+    landing = land_in_pieces(shifted_dir, "subscriber_feed", tmp_path / "in")
+    feed_columns = read_table(spark, shifted_dir, "subscriber_feed").columns
+    land("future", [-1, -2], [datetime(2130, 1, 1), datetime(2131, 1, 1)])
+    report = run()
+    assert_same_rows(report.where("year(week_start) < 2100"), loop_report)
+    assert [
+        (row.decision, row.n_stored) for row in report.where("year(week_start) > 2100").collect()
+    ] == [("open", 1)] * 2
+    for row in report.where("decision = 'retrain'").collect():
+        manifest = read_manifest(spark, workspace.registry.folder("churn_log_reg", row.new_version))
+        assert row.auc is not None and row.pr is not None and manifest["input_example"]
+    assert best_finished(workspace.runs.reports(), 99).count() == report.where("decision = 'retrain'").count()
+
+    land("late", [-3, -4, -5], [datetime(2025, 3, 4), datetime(2025, 3, 5), datetime(2025, 6, 3)])
+    weeks = {row.week_start: row for row in run().collect()}
+    assert (
+        weeks[date(2025, 3, 3)].n_late, weeks[date(2025, 6, 2)].n_stored, weeks[date(2025, 6, 2)].n_records
+    ) == (2, 1, 3)
