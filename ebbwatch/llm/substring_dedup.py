@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -24,11 +24,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
-from xxhash import xxh64_intdigest
 
 from ebbwatch.errors import InputError
-from ebbwatch.llm.arrays import extend_hash, hash_words, offsets_of, pack, ranges, starts_run, text_slices, unpack, utf8
+from ebbwatch.llm.arrays import offsets_of, pack, ranges, starts_run, text_slices, unpack, utf8
 from ebbwatch.llm.tasks import Batches, map_groups, map_partitions, shuffle_partitions
+from ebbwatch.llm.words import Words, extend_hash, xxh64
 from ebbwatch.runtime import materialize
 
 BLOCK_BYTES = 4 * 2**20
@@ -86,7 +86,9 @@ def _take(entries: Entries, rows: np.ndarray) -> Entries:
 
 
 def _pack_positions(positions: np.ndarray, offsets: np.ndarray) -> dict:
-    return {"low": pack(positions.astype(np.uint16), offsets), "high": pack((positions >> 16).astype(np.uint16), offsets)}
+    return {
+        "low": pack(positions.astype(np.uint16), offsets), "high": pack((positions >> 16).astype(np.uint16), offsets)
+    }
 
 
 def _positions(packets: pa.RecordBatch) -> np.ndarray:
@@ -105,12 +107,9 @@ def _answered(answers: pa.ListScalar) -> np.ndarray:
     return np.flatnonzero(found)
 
 
-def _covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
-    """Whether each position lies in a stretch of ``length`` from one of the distinct ``starts``."""
-    steps = np.zeros(size + 1, np.int32)
-    steps[starts] += 1
-    steps[starts + length] -= 1
-    return steps.cumsum()[:-1] > 0
+def _covered(starts: np.ndarray, length: int) -> np.ndarray:
+    """The positions that lie in a stretch of ``length`` from one of the rising ``starts``."""
+    return ranges(starts, np.minimum(np.diff(starts, append=np.iinfo(np.int32).max), length)).astype(np.int32)
 
 
 def _possible_windows(repeated: np.ndarray, level: Level) -> np.ndarray:
@@ -119,24 +118,26 @@ def _possible_windows(repeated: np.ndarray, level: Level) -> np.ndarray:
     return repeated[:-reach][repeated[reach:] - repeated[:-reach] == reach]
 
 
-def _window_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    hashes = words[starts]
-    for ahead in range(1, length):
-        hashes = extend_hash(hashes, words[ahead:][starts])
-    return hashes
+def _window_hashes(words: Words, starts: np.ndarray, length: int, seed: int) -> np.ndarray:
+    """Only the words inside the windows are hashed."""
+    needed, hashed = _covered(starts, length), np.empty(len(words.starts), np.uint64)
+    hashed[needed] = xxh64(words.data, words.starts[needed], words.stops[needed], seed)
+    return reduce(extend_hash, (hashed[ahead:].take(starts) for ahead in range(length)))
 
 
 def _candidates(rows: pa.RecordBatch, possible: np.ndarray | None, level: Level) -> Entries:
-    texts = utf8(rows["text"])
-    words, counts = hash_words(texts)
-    full = ranges(offsets_of(counts)[:-1], np.maximum(counts - level.full + 1, 0))
-    if possible is not None:
-        full = possible[np.isin(possible, full, kind="table")]
-    starts = np.flatnonzero(_covered(full, level.full - level.length + 1, len(words))).astype(np.int32)
-    entries = {"position": starts, "key": _window_hashes(words, starts, level.length)}
+    words = Words.of(utf8(rows["text"]))
+    offsets = offsets_of(words.counts)
+    if possible is None:
+        possible = ranges(offsets[:-1], np.maximum(words.counts - level.full + 1, 0))
+    else:
+        possible = possible[possible + level.full <= offsets[np.searchsorted(offsets, possible, "right")]]
+    starts = _covered(possible, level.full - level.length + 1)
+    entries = {"position": starts, "key": _window_hashes(words, starts, level.length, seed=0)}
     if level.is_last:
-        entries["check"] = _window_hashes(hash_words(texts, xxh64_intdigest)[0], starts, level.length)
-        entries["owner"] = rows["doc_id"].cast(pa.int64()).fill_null(_NO_OWNER).to_numpy().repeat(counts)[starts]
+        owners = rows["doc_id"].cast(pa.int64()).fill_null(_NO_OWNER).to_numpy()
+        entries["check"] = _window_hashes(words, starts, level.length, seed=1)
+        entries["owner"] = owners[np.searchsorted(offsets, starts, "right") - 1]
     return entries
 
 
@@ -227,9 +228,7 @@ def _answer(level: Level, entries_per_step: int, batches: Batches) -> Iterator[d
 
 def _cut_out(text: bytes, spans: np.ndarray) -> bytes:
     """Delete each span of words with the white space after it, or with that before it at the end of the text."""
-    data = np.frombuffer(text, np.uint8)
-    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
-    word_starts = np.append(np.flatnonzero(in_word & starts_run(in_word)), len(text))
+    word_starts = np.append(Words.of([text]).starts, len(text))
     edges = [0, *word_starts[spans.ravel()].tolist(), len(text)]
     kept = b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
     return kept.rstrip() if edges[-2] == len(text) else kept
@@ -240,9 +239,9 @@ def _remove(window_words: int, batches: Batches) -> Iterator[dict]:
         for stored, answers in zip(batch["rows"], batch["answers"]):
             rows = _load_block(stored)
             texts = utf8(rows["text"])
-            counts = pc.count_substring_regex(rows["text"], r"[^ \t-\r]+").fill_null(0).to_numpy()
-            offsets = offsets_of(counts)
-            removed = _covered(_answered(answers), window_words, offsets[-1])
+            counts = Words.of(texts).counts
+            offsets, removed = offsets_of(counts), np.zeros(counts.sum(), bool)
+            removed[_covered(_answered(answers), window_words)] = True
             n_removed, spans = np.diff(offsets_of(removed)[offsets]), [[] for _ in texts]
             for row in np.flatnonzero(n_removed):
                 edges = np.diff(removed[offsets[row] : offsets[row + 1]], prepend=False, append=False)
@@ -269,9 +268,13 @@ def _find_and_remove(docs: DataFrame, window_words: int, first_length: int) -> D
         questions = map_partitions(answered, partial(_ask, level, n_buckets), _QUESTIONS)
         answers = map_groups(questions, "bucket", partial(_answer, level, ENTRIES_PER_STEP), _ANSWERS)
         gathered = F.collect_list(F.struct("low", "high", "back")).alias("answers")
-        answered = blocks.join(answers.repartition("block").groupBy("block").agg(gathered).hint("merge"), "block", "left")
+        answered = blocks.join(
+            answers.repartition("block").groupBy("block").agg(gathered).hint("merge"), "block", "left"
+        )
     carried = [StructField(name, rows.schema[name].dataType) for name in ("doc_id", "row")]
-    return map_partitions(answered, partial(_remove, window_words), StructType([*carried, *StructType.fromDDL(_RESULT)]))
+    return map_partitions(
+        answered, partial(_remove, window_words), StructType([*carried, *StructType.fromDDL(_RESULT)])
+    )
 
 
 def repeated_passages(docs: DataFrame, window_words: int = 13, first_length: int = 4) -> DataFrame:
