@@ -7,8 +7,8 @@ no further part once none of its candidates survive.
 Each level is an exchange between blocks, which hold the texts, and buckets, which each own a share of the window
 hashes. A block settles its own repeats first and sends every window once, so a passage in a third of all documents
 costs one entry per block. The short levels send three bytes of hash, because a false match there only leaves a
-candidate for the next level. The last level compares 96 bits within a bucket. All levels are one query plan, in which
-the compressed texts are shuffled once.
+candidate for the next level. The last level compares 96 bits within a bucket. The first level's shuffle is by far the
+largest and is released as soon as its answers are stored. The other levels share one shuffle of the compressed texts.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql.types import StructField, StructType
 
 from ebbwatch.errors import InputError
 from ebbwatch.llm.arrays import offsets_of, pack, ranges, starts_run, text_slices, unpack, utf8
-from ebbwatch.llm.tasks import Batches, map_groups, map_partitions, shuffle_partitions
+from ebbwatch.llm.tasks import Batches, map_groups, map_partitions, shuffle_partitions, store_and_release
 from ebbwatch.llm.words import Words, extend_hash, xxh64
 from ebbwatch.runtime import materialize
 
@@ -40,6 +40,7 @@ _QUESTIONS = "bucket int, block long, low binary, high binary, key binary, check
 _ANSWERS = "block long, low binary, high binary, back binary"
 _RESULT = "n_words long, n_removed long, removed array<struct<start: long, length: long>>, kept_text string"
 _SHORT_KEY_BYTES = 3
+_NOTE_ENTRIES = 2048
 _NO_OWNER = np.iinfo(np.int64).max
 
 Entries = dict[str, np.ndarray]
@@ -155,15 +156,21 @@ def _compare(entries: Entries, level: Level) -> tuple[np.ndarray, np.ndarray]:
     return found, first
 
 
+def _packets(block: int, buckets: np.ndarray, offsets: np.ndarray, positions: np.ndarray, sent: Entries) -> dict:
+    packets = dict.fromkeys(["key", "check", "owner"], pa.nulls(len(buckets), pa.binary()))
+    packets |= {name: pack(values, offsets) for name, values in sent.items()}
+    return {"bucket": buckets, "block": np.full(len(buckets), block)} | packets | _pack_positions(positions, offsets)
+
+
 def _questions(block: int, entries: Entries, level: Level, n_buckets: int) -> Iterator[dict]:
-    """A packet of distinct windows for each bucket, and a note without keys on what the block knows by itself."""
+    """A packet of distinct windows for each bucket, and notes without keys on what the block knows by itself."""
     found, first = _compare(entries, level)
     is_first, positions = first == np.arange(len(first)), entries["position"]
     if (known := found | ~is_first).any():
-        whole = np.array([0, known.sum()])
         back = np.where(found, 0, positions - positions[first])[known].astype(np.int32)
-        note = {"bucket": [block % n_buckets], "block": [block], "key": [None], "check": pack(back, whole)}
-        yield note | {"owner": [None]} | _pack_positions(positions[known], whole)
+        offsets = np.append(np.arange(0, len(back), _NOTE_ENTRIES), len(back))
+        buckets = (block + np.arange(len(offsets) - 1)) % n_buckets
+        yield _packets(block, buckets, offsets, positions[known], {"check": back})
 
     entries = _take(entries, is_first)
     buckets = (entries["check" if level.is_last else "key"] >> np.uint64(32)) % np.uint64(n_buckets)
@@ -174,10 +181,7 @@ def _questions(block: int, entries: Entries, level: Level, n_buckets: int) -> It
         sent = {"key": entries["key"], "check": entries["check"].astype(np.uint32), "owner": entries["owner"]}
     else:
         sent = {"key": entries["key"].astype("<u4").view(np.uint8).reshape(-1, 4)[:, :_SHORT_KEY_BYTES]}
-    packets = {"bucket": buckets[offsets[:-1]], "block": np.full(len(offsets) - 1, block)}
-    packets |= dict.fromkeys(["check", "owner"], pa.nulls(len(offsets) - 1, pa.binary()))
-    packets |= {name: pack(values, offsets) for name, values in sent.items()}
-    yield packets | _pack_positions(entries["position"], offsets)
+    yield _packets(block, buckets[offsets[:-1]], offsets, entries["position"], sent)
 
 
 def _ask(level: Level, n_buckets: int, batches: Batches) -> Iterator[dict]:
@@ -267,10 +271,13 @@ def _find_and_remove(docs: DataFrame, window_words: int, first_length: int) -> D
     for level in doubling_levels(first_length, window_words):
         questions = map_partitions(answered, partial(_ask, level, n_buckets), _QUESTIONS)
         answers = map_groups(questions, "bucket", partial(_answer, level, ENTRIES_PER_STEP), _ANSWERS)
-        gathered = F.collect_list(F.struct("low", "high", "back")).alias("answers")
-        answered = blocks.join(
-            answers.repartition("block").groupBy("block").agg(gathered).hint("merge"), "block", "left"
-        )
+        if level.previous is None:
+            answers = store_and_release(answers)
+        by_block = answers.repartition("block").groupBy("block")
+        gathered = by_block.agg(F.collect_list(F.struct("low", "high", "back")).alias("answers"))
+        answered = blocks.join(gathered.hint("merge"), "block", "left")
+        if level.previous is None and answers.isEmpty():
+            break
     carried = [StructField(name, rows.schema[name].dataType) for name in ("doc_id", "row")]
     return map_partitions(
         answered, partial(_remove, window_words), StructType([*carried, *StructType.fromDDL(_RESULT)])

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ebbwatch.llm.arrays import text_slices
+from ebbwatch.runtime import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -24,6 +25,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def store_and_release(rows: DataFrame) -> DataFrame:
+    """``materialize``, after which the executors drop the shuffle files behind the rows at once."""
+    stored = materialize(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
+
+
 def _prepare(spark: SparkSession, schema: str | StructType) -> pa.Schema:
     """Let local workers import this package from where it was loaded. A cluster gets it by ``--py-files``."""
     context, root = spark.sparkContext, str(Path(__file__).resolve().parents[2])
