@@ -8,6 +8,9 @@ but the last keep every column, whatever its name.
 
 from __future__ import annotations
 
+import argparse
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,8 @@ from ebbwatch.llm.simhash import drop_near_duplicates
 from ebbwatch.llm.substring_dedup import drop_repeated_passages
 from ebbwatch.llm.tables import is_held_out, read_corpus, spread, tokenizer_file
 from ebbwatch.llm.toxicity import ToxicityScorer
-from ebbwatch.runtime import scratch_folder
+from ebbwatch.runtime import build_session, scratch_folder
+from ebbwatch.sources import files
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,20 +37,21 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose fingerprints of three-word shingles link within three bits."""
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
+    return drop_near_duplicates(spread(docs), shingle_words=3, max_distance=3)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the 13-word windows that an earlier document has, drop documents that lose every word, and recount."""
-    kept = drop_repeated_passages(docs, window_words=13)
+    kept = drop_repeated_passages(spread(docs), window_words=13)
     if "n_chars" not in docs.columns:
         return kept
     return kept.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into sequences whose lengths are powers of two, up to 2048."""
-    return pack_documents(spread(docs), tokenizer_file("word_bpe_49k.json"), max_length=2048, end_id=1)
+    """Cut the documents' tokens into sequences whose lengths are powers of two, up to 2048, with checksums."""
+    sequences = pack_documents(spread(docs), tokenizer_file("word_bpe_49k.json"), max_length=2048, end_id=1)
+    return sequences.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -58,11 +63,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the stored sequences."""
-    rows, folder = read_corpus(spark, sf_dir), scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_path: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, and return the stored sequences.
+
+    Given the ``output_path`` of a run that stopped, the stages that it finished are not done again. An unfinished
+    stage is written to a new folder, so nothing is ever overwritten.
+    """
+    rows, folder = read_corpus(spark, sf_dir), output_path or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        result = stage(spark, rows, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        rows = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        attempts = [f"{folder}/{name}/{attempt}" for attempt in files.child_names(spark, f"{folder}/{name}")]
+        path = next((path for path in attempts if files.exists(spark, f"{path}/_SUCCESS")), None)
+        if path is None:
+            stage(spark, rows, sf_dir).write.parquet(path := f"{folder}/{name}/attempt-{len(attempts)}")
+        rows = spark.read.parquet(path)
     return rows
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the result of every stage")
+    args = parser.parse_args()
+    packed = run(build_session("corpus pipeline"), args.tables, args.output)
+    print(json.dumps(packed.selectExpr("count(*) AS n_sequences", "sum(length) AS n_tokens").first().asDict()))
