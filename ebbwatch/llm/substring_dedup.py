@@ -32,7 +32,7 @@ from ebbwatch.llm.words import Words, extend_hash, xxh64
 from ebbwatch.runtime import materialize
 
 BLOCK_BYTES = 4 * 2**20
-TEXT_BYTES_PER_BUCKET = 8 * 2**20
+BLOCKS_PER_BUCKET = 2
 ENTRIES_PER_STEP = 2**21
 
 # Positions travel in two halves, because the upper ones hardly change and compress to almost nothing.
@@ -66,15 +66,25 @@ def doubling_levels(first_length: int, full: int) -> list[Level]:
     return levels
 
 
+def _fill_blocks(block_bytes: int, batches: Batches) -> Batches:
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        blocks = [rows[part] for part in text_slices(rows["text"], block_bytes)]
+        yield from blocks[:-1]
+        unfinished = blocks[-1:]
+        if unfinished and unfinished[0].nbytes >= block_bytes:
+            yield unfinished.pop()
+    yield from unfinished
+
+
 def _store_blocks(block_bytes: int, batches: Batches) -> Iterator[dict]:
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
-    for batch in batches:
-        texts = batch["text"]
-        for rows in text_slices(texts, block_bytes):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-                writer.write_batch(batch[rows])
-            yield {"rows": [sink.getvalue().to_pybytes()], "n_bytes": [texts[rows].nbytes]}
+    for rows in _fill_blocks(block_bytes, batches):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+            writer.write_batch(rows)
+        yield {"rows": [sink.getvalue().to_pybytes()], "n_bytes": [rows["text"].nbytes]}
 
 
 def _load_block(stored: pa.Scalar) -> pa.RecordBatch:
@@ -257,15 +267,15 @@ def _remove(window_words: int, batches: Batches) -> Iterator[dict]:
             yield {"doc_id": rows["doc_id"], "row": rows["row"]} | found
 
 
-def _find_and_remove(docs: DataFrame, window_words: int, first_length: int) -> DataFrame:
+def _find_and_remove(docs: DataFrame, window_words: int, first_length: int, block_bytes: int) -> DataFrame:
     """The result of ``repeated_passages`` beside each ``row``, whose own text is blanked to store it only once."""
     if min(window_words, first_length) < 1:
         raise InputError("a window needs at least one word")
     rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    stored = map_partitions(rows, partial(_store_blocks, BLOCK_BYTES), "rows binary, n_bytes long")
+    stored = map_partitions(rows, partial(_store_blocks, block_bytes), "rows binary, n_bytes long")
     stored = materialize(stored.withColumn("block", F.monotonically_increasing_id()))
     n_bytes = stored.agg(F.sum("n_bytes")).first()[0] or 0
-    n_buckets = max(shuffle_partitions(docs), ceil(n_bytes / TEXT_BYTES_PER_BUCKET))
+    n_buckets = max(shuffle_partitions(docs), ceil(n_bytes / max(block_bytes, BLOCK_BYTES) / BLOCKS_PER_BUCKET))
 
     blocks = answered = stored.select("block", "rows")
     for level in doubling_levels(first_length, window_words):
@@ -284,21 +294,28 @@ def _find_and_remove(docs: DataFrame, window_words: int, first_length: int) -> D
     )
 
 
-def repeated_passages(docs: DataFrame, window_words: int = 13, first_length: int = 4) -> DataFrame:
+def repeated_passages(
+    docs: DataFrame, window_words: int = 13, first_length: int = 4, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """For every row: ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` spans of words, and ``kept_text``.
 
     Words lie between ASCII white space and compare exactly. A word goes if it is in a window of ``window_words`` that
     a document with a smaller id also has, judged on the input. So repeats within one document stay, and so do those
     among rows that share an id; a null id comes after all others. Texts of any length are searched whole. What stays
     keeps its white space, a null text stays null with no words, and no rows give no rows.
+
+    ``first_length`` and ``block_bytes`` change only the cost. Larger blocks need more memory and send fewer packets.
     """
-    return _find_and_remove(docs.select("doc_id", "text"), window_words, first_length).drop("row")
+    return _find_and_remove(docs.select("doc_id", "text"), window_words, first_length, block_bytes).drop("row")
 
 
-def drop_repeated_passages(docs: DataFrame, window_words: int = 13, first_length: int = 4) -> DataFrame:
+def drop_repeated_passages(
+    docs: DataFrame, window_words: int = 13, first_length: int = 4, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The documents with all their columns and the text that ``repeated_passages`` keeps, unless it keeps no word.
 
     A document that had no words to begin with stays.
     """
-    found = _find_and_remove(docs, window_words, first_length).where("n_removed = 0 or n_removed < n_words")
-    return found.select(F.col("row").withField("text", F.col("kept_text")).alias("row")).select("row.*")
+    found = _find_and_remove(docs, window_words, first_length, block_bytes)
+    kept = found.where("n_removed = 0 or n_removed < n_words")
+    return kept.select(F.col("row").withField("text", F.col("kept_text")).alias("row")).select("row.*")

@@ -52,3 +52,17 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_the_whole_run_takes_empty_and_odd_tables(spark, tmp_path, rows, n_documents):
     write_tables(spark, tmp_path, rows, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").count() == n_documents
+
+
+def test_a_second_run_resumes_at_the_stage_that_stopped(spark, tmp_path, monkeypatch):
+    def stage(name, condition):
+        return name, lambda spark, docs, sf_dir: started.append(name) or docs.where(condition)
+
+    write_tables(spark, tmp_path, [(1, "a"), (2, "b"), (3, "c")], [])
+    started, first = [], stage("first", "doc_id > 1")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "doc_id < 3 OR raise_error('stopped')")])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "doc_id < 3")])
+    assert [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()] == [2]
+    assert started == ["first", "second", "second"]

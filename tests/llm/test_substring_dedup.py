@@ -32,8 +32,7 @@ def found(spark, rows, **options):
 
 
 @pytest.mark.parametrize("window, first_length, block_bytes", [(13, 4, 700), (13, 1, 10**6), (5, 8, 1), (1, 1, 700)])
-def test_removals_equal_those_of_a_dictionary_of_all_windows(spark, monkeypatch, window, first_length, block_bytes):
-    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", block_bytes)
+def test_removals_equal_those_of_a_dictionary_of_all_windows(spark, window, first_length, block_bytes):
     rng, passage = random.Random(0), PASSAGE.split()
     rows = [
         *odd_rows(),
@@ -43,18 +42,16 @@ def test_removals_equal_those_of_a_dictionary_of_all_windows(spark, monkeypatch,
         (90, f"{PASSAGE} and again {PASSAGE}"),
         (300, PASSAGE.upper()),
     ]
-    assert in_order(
-        found(spark, rows, window_words=window, first_length=first_length)
-    ) == in_order(expected(rows, window))
+    removals = found(spark, rows, window_words=window, first_length=first_length, block_bytes=block_bytes)
+    assert in_order(removals) == in_order(expected(rows, window))
 
 
 def test_buckets_that_are_worked_through_in_steps_give_the_same(spark, monkeypatch):
-    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 1)
     monkeypatch.setattr(substring_dedup, "ENTRIES_PER_STEP", 20)
     rows = [(30 - number // 2, f"{prose(number, 15)} {PASSAGE} {PASSAGE}") for number in range(30)]
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
-    assert in_order(found(session, rows)) == in_order(expected(rows, 13))
+    assert in_order(found(session, rows, block_bytes=1)) == in_order(expected(rows, 13))
 
 
 def test_a_very_long_text_is_searched_to_its_end(spark):
