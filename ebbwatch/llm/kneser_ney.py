@@ -10,16 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.arrays import offsets_of, text_slices, utf8
+from ebbwatch.llm.arrays import offsets_of, starts_run, text_slices, utf8
 from ebbwatch.llm.tasks import Batches, map_partitions
 from ebbwatch.llm.words import Words, extend_hash
 
@@ -53,7 +51,8 @@ def _count_in_task(batches: Batches) -> Iterator[dict]:
         for part in text_slices(batch["text"]):
             rows, contexts, words = bigrams(batch["text"][part])
             _, first, kinds = np.unique(extend_hash(contexts, words), return_index=True, return_inverse=True)
-            kinds, rows = np.divmod(pd.unique(kinds * len(batch) + rows), len(batch))
+            sightings = np.sort(kinds * len(batch) + rows)
+            kinds, rows = np.divmod(sightings[starts_run(sightings)], len(batch))
             yield {
                 "context": contexts[first].view(np.int64),
                 "word": words[first].view(np.int64),
@@ -105,6 +104,15 @@ def smoothed_share(flagged: np.ndarray, n: np.ndarray, backoff: np.ndarray | flo
     return backoff + trust * np.maximum(np.minimum(seen, 0.95) - backoff, 0) * (seen > chance)
 
 
+def _rows_of(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value is among the sorted keys, or -1. Searching in order spares the processor's cache."""
+    order, rows = np.argsort(wanted), np.full(len(wanted), -1)
+    if len(keys):
+        places = np.searchsorted(keys, wanted[order]) % len(keys)
+        rows[order] = np.where(keys[places] == wanted[order], places, -1)
+    return rows
+
+
 def _divide(counts: np.ndarray, share: np.ndarray) -> np.ndarray:
     return np.stack([counts * (1 - share), counts * share], axis=1)
 
@@ -128,7 +136,7 @@ class ClassModels:
         counts = count_expressions(sample)
 
         def columns(rows: pc.Expression, *names: str) -> list[np.ndarray]:
-            chosen = counts.filter(rows)
+            chosen = counts.filter(rows).sort_by("word")
             return [chosen[name].to_numpy() for name in names]
 
         is_pair, is_named = pc.field("context").is_valid(), pc.field("word").is_valid()
@@ -140,27 +148,20 @@ class ClassModels:
         class_totals = continuation.sum(axis=0)
 
         contexts, ends, n, flagged = columns(is_pair, "context", "word", "n", "flagged")
-        row_of = pd.Index(words).get_indexer
-        direct = _divide(n - DISCOUNT, smoothed_share(flagged.astype(float), n, word_share[row_of(ends)]))
+        direct = _divide(n - DISCOUNT, smoothed_share(flagged.astype(float), n, word_share[_rows_of(words, ends)]))
         freed = np.outer(DISCOUNT * np.maximum(np.append(followers, 1), 1), class_totals / class_totals.sum())
-        totals, context_rows = freed.copy(), row_of(contexts)
+        totals, context_rows = freed.copy(), _rows_of(words, contexts)
         np.add.at(totals, context_rows, direct)
-        return cls(
-            words.view(np.uint64),
-            extend_hash(contexts.view(np.uint64), ends.view(np.uint64)),
-            (continuation / class_totals).astype(np.float32),
-            (freed / totals).astype(np.float32),
-            np.vstack([direct / totals[context_rows], [0, 0]], dtype=np.float32, casting="same_kind"),
+        pairs, order = np.unique(extend_hash(contexts.view(np.uint64), ends.view(np.uint64)), return_index=True)
+        tables = continuation / class_totals, freed / totals, np.vstack(
+            [(direct / totals[context_rows])[order], [0, 0]]
         )
-
-    @cached_property
-    def _indexes(self) -> tuple[pd.Index, pd.Index]:
-        return pd.Index(self.words), pd.Index(self.pairs)
+        return cls(words, pairs, *(table.astype(np.float32) for table in tables))
 
     def probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        word_row, pair_row = (index.get_indexer for index in self._indexes)
-        backed_off = self.backoff.take(word_row(contexts), axis=0) * self.continuation.take(word_row(words), axis=0)
-        return self.direct.take(pair_row(extend_hash(contexts, words)), axis=0) + backed_off
+        context_rows, word_rows = (_rows_of(self.words, hashes.view(np.int64)) for hashes in (contexts, words))
+        backed_off = self.backoff.take(context_rows, axis=0) * self.continuation.take(word_rows, axis=0)
+        return self.direct.take(_rows_of(self.pairs, extend_hash(contexts, words)), axis=0) + backed_off
 
     def log_likelihoods(self, texts: pa.Array) -> dict:
         """Each text's ``n_words`` and its log-likelihood per word as an ``ordinary`` and as a ``flagged`` text."""

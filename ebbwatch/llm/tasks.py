@@ -20,6 +20,9 @@ Batches = Iterator[pa.RecordBatch]
 
 MAX_PARTIAL_SUMS = 16
 
+# Spark's own default lets a batch of long texts take 64 MB, several times over between the JVM and a worker.
+BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -33,7 +36,12 @@ def store_and_release(rows: DataFrame) -> DataFrame:
 
 
 def _prepare(spark: SparkSession, schema: str | StructType) -> pa.Schema:
-    """Let local workers import this package from where it was loaded. A cluster gets it by ``--py-files``."""
+    """Bound the batches unless the session does, and let local workers import this package from where it was loaded.
+
+    A cluster gets the package by ``--py-files``.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
     context, root = spark.sparkContext, str(Path(__file__).resolve().parents[2])
     paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if context.master.startswith("local") and root not in paths:

@@ -37,7 +37,7 @@ def scorer(spark):
 
 def test_each_class_has_a_distribution_after_every_context(scorer):
     models = scorer.models.value
-    words = np.append(models.words, np.uint64(12345))
+    words = np.append(models.words, 12345).view(np.uint64)
     for context in [*words[::150], words[-1], np.uint64(kneser_ney.START)]:
         totals = models.probabilities(np.full(len(words), context), words).sum(axis=0)
         np.testing.assert_allclose(totals, 1, atol=1e-4)
