@@ -4,6 +4,9 @@ Estimated apart, two such models differ by chance in every rare word, and that n
 tell the classes apart. So both start from the same pooled counts, and each count is divided between them. An
 expression is divided like its backoff (a bigram like its last word, a word like the whole sample) unless it is in
 flagged texts clearly more often than chance would put it there.
+
+Words and bigrams both have continuation counts: each counts once for every different word before it. So a repeated
+line, a shared passage or a thousand near copies of one text are no more evidence than one sighting.
 """
 
 from __future__ import annotations
@@ -17,11 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.arrays import offsets_of, starts_run, text_slices, utf8
+from ebbwatch.llm.arrays import offsets_of, text_slices, utf8
 from ebbwatch.llm.tasks import Batches, map_partitions
 from ebbwatch.llm.words import Words, extend_hash
 
-# With a whole count as the discount, a bigram that was seen once goes to the backoff entirely and needs no entry.
+# With a whole count as the discount, a bigram that counts once goes to the backoff entirely and needs no entry.
 DISCOUNT = 1
 
 # Texts of one class also differ in language and topic, which may raise a harmless expression's odds by this factor.
@@ -46,16 +49,18 @@ def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _count_in_task(batches: Batches) -> Iterator[dict]:
-    """A bigram counts once per text, so that a repeated line is not taken for evidence."""
+    """Count each bigram by the word ``before`` it, or after it for a text's first, by 16 bits of its hash."""
     for batch in batches:
         for part in text_slices(batch["text"]):
             rows, contexts, words = bigrams(batch["text"][part])
-            _, first, kinds = np.unique(extend_hash(contexts, words), return_index=True, return_inverse=True)
-            sightings = np.sort(kinds * len(batch) + rows)
-            kinds, rows = np.divmod(sightings[starts_run(sightings)], len(batch))
+            following = np.where(np.roll(contexts, -1) == START, contexts, np.roll(words, -1))
+            before = np.where(contexts == START, following, np.roll(contexts, 1)).astype(np.int16)
+            keys = extend_hash(extend_hash(contexts, words), before.astype(np.uint64))
+            _, first, kinds = np.unique(keys, return_index=True, return_inverse=True)
             yield {
                 "context": contexts[first].view(np.int64),
                 "word": words[first].view(np.int64),
+                "before": before[first],
                 "n": np.bincount(kinds),
                 "flagged": np.bincount(kinds, batch["label"][part].to_numpy()[rows]).astype(np.int32),
             }
@@ -64,13 +69,16 @@ def _count_in_task(batches: Batches) -> Iterator[dict]:
 def count_expressions(sample: DataFrame) -> pa.Table:
     """The counts of the bigrams and, under a null ``context``, of the words that were seen more than once.
 
-    A word's count is its number of different predecessors, each divided between the classes like that bigram.
+    Each different predecessor adds one count, which is divided between the classes like its sightings.
     The words seen once are summed up under a null ``word``.
     """
     pairs = (
-        map_partitions(sample, _count_in_task, "context long, word long, n int, flagged int")
+        map_partitions(sample, _count_in_task, "context long, word long, before short, n int, flagged int")
+        .repartition("context", "word")
+        .groupBy("context", "word", "before")
+        .agg((F.sum("flagged") / F.sum("n")).alias("share"))
         .groupBy("context", "word")
-        .agg(F.sum("n").alias("n"), F.sum("flagged").alias("flagged"))
+        .agg(F.count("*").alias("n"), F.sum("share").alias("flagged"))
     )
 
     def role(context, word, seen, n, flagged, followers):

@@ -46,7 +46,8 @@ def test_each_class_has_a_distribution_after_every_context(scorer):
 def test_without_class_evidence_both_models_are_plain_kneser_ney(spark):
     texts = [prose(seed, 30, "a b c") for seed in range(20)]
     sample = local_table(spark, [{"text": text, "label": 0} for text in texts], "text string, label int")
-    counts = Counter(pair for text in texts for pair in set(zip(["<s>", *text.split()], text.split())))
+    padded = [[text.split()[1], "<s>", *text.split()] for text in texts]
+    counts = Counter(triple[1:] for triple in {each for words in padded for each in zip(words, words[1:], words[2:])})
     predecessors = Counter(word for _, word in counts)
 
     def probability(context, word):
@@ -78,6 +79,14 @@ def test_odd_rows_each_get_a_low_score(spark, scorer):
     assert scorer.score(documents(spark, [])).count() == 0
 
 
+def test_many_near_copies_of_a_toxic_text_neither_taint_its_words_nor_hide_other_insults(spark):
+    rows = [(n, text_with(n, ["grelk"] * 2 if n % 5 == 0 else [])) for n in range(300)]
+    rows += [(300 + 5 * n, f"{text_with('copied', ['grelk'] * 2)} variant{n}") for n in range(300)]
+    scorer = ToxicityScorer.fit(documents(spark, rows), labels(spark, [(n, int(n % 5 == 0)) for n, _ in rows]))
+    new = documents(spark, [(1, text_with("copied", [])), (2, text_with("new", ["grelk"] * 2))])
+    assert {row.doc_id: row.predicted for row in scorer.score(new).collect()} == {1: 0, 2: 1}
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, odd_rows())
     assert ToxicityScorer.fit(docs, labels(spark, [])).drop_toxic(docs).count() == len(odd_rows())
