@@ -12,8 +12,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-# A fit ends when a full step promises less than this, which is about twice the loss left to gain.
-TOLERANCE = 1e-7
+# A fit ends when a full step promises less than this share of the loss, or when the mean loss itself is below it.
+TOLERANCE = 2e-7
 
 # A row is calm if the last full step moved its margin by less than this.
 CALM_MARGIN = 0.1
@@ -119,7 +119,8 @@ class Search:
         if not total.loss / n <= self.loss * (1 + 1e-12):
             return replace(passed, fraction=self.fraction / 2)
         step, promised = total.step()
-        settled = self.n_passes > 0 and max(promised, calm.step()[1], restless.loss) <= TOLERANCE * n
+        left_to_gain = max(promised, calm.step()[1], restless.loss) if self.n_passes else np.inf
+        settled = left_to_gain <= TOLERANCE * total.loss or total.loss <= TOLERANCE * n
         moved = {"best": self.trial, "step": step, "fraction": min(1.0, 2 * self.fraction), "loss": total.loss / n}
         return replace(passed, **moved, done=bool(passed.done or settled))
 

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.customers import CUSTOMER, ORIGIN_COLUMNS
 from ebbwatch.errors import InputError
+from ebbwatch.functions.literals import constant
 from ebbwatch.operators.curves import quality
 from ebbwatch.operators.encoding import Encoder
-from ebbwatch.operators.models import CLASSIFIER_NAME, Classifier
+from ebbwatch.operators.models import CLASSIFIER_NAME, Classifier, apply_weights
 from ebbwatch.operators.splitting import split_by_customer
 from ebbwatch.operators.training import Fit, count_both_labels, fit_converged
 from ebbwatch.plans.training import TrainingResult, evaluate_and_register
@@ -54,8 +55,9 @@ def _fitting_and_validation(train: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _areas(classifiers: Sequence[Classifier], rows: DataFrame) -> list[float]:
-    scored = [each.score_stored(rows).withColumn("trial", F.lit(number)) for number, each in enumerate(classifiers)]
-    measured = quality(reduce(lambda upper, lower: upper.union(lower), scored), ["trial"])
+    weights = [{"trial": number, **vars(classifier)} for number, classifier in enumerate(classifiers)]
+    each = F.inline(constant(weights, "array<struct<trial int, intercept double, coefficients array<double>>>"))
+    measured = quality(apply_weights(rows.select("features", "positive", each), classifiers[0].width), ["trial"])
     return [row.auc for row in sorted(measured.select("trial", "auc").collect())]
 
 

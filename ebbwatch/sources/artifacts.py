@@ -36,6 +36,11 @@ def signature(model: Model) -> dict:
     return described
 
 
+def _encoder_fields(encoder: Encoder) -> dict:
+    columns = {"identifier": encoder.identifier, "label": encoder.label}
+    return {"labels": encoder.labels, "columns": columns, "entries": [asdict(entry) for entry in encoder.entries]}
+
+
 def save_model(spark: SparkSession, model: Model, folder: str, input_example: list[dict] | None = None) -> None:
     """Slot names and long vocabularies go to Parquet. The manifest comes last, so a folder that has one is whole."""
     if encoder := model.encoder:
@@ -47,7 +52,7 @@ def save_model(spark: SparkSession, model: Model, folder: str, input_example: li
         "signature": signature(model),
         "input_example": input_example,
         "classifier": model.classifier and asdict(model.classifier),
-        "encoder": encoder and {"labels": encoder.labels, "entries": [asdict(entry) for entry in encoder.entries]},
+        "encoder": encoder and _encoder_fields(encoder),
     }
     files.write_json(spark, f"{folder}/{_MANIFEST}", manifest)
 
@@ -76,7 +81,7 @@ def load_model(spark: SparkSession, folder: str) -> Model:
         entries, vocabulary = tuple(map(_entry, saved["entries"])), None
         if any(entry.needs_table for entry in entries):
             vocabulary = spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary")
-        encoder = Encoder(entries, vocabulary, tuple(saved["labels"]))
+        encoder = Encoder(entries, vocabulary, tuple(saved["labels"]), **saved.get("columns", {}))
     return Model(manifest["name"], manifest["version"], classifier, encoder)
 
 

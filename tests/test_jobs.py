@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import functions as F
 
-from ebbwatch.customers import CUSTOMER_COLUMNS
+from ebbwatch.customers import CUSTOMER_COLUMNS, FeatureSpec
 from ebbwatch.errors import InputError, ModelUnavailable, TooLittleData
 from ebbwatch.operators.runs import best_finished
 from ebbwatch.plans.drift import run_drift_job, run_export_drift_job
@@ -220,6 +220,17 @@ def test_each_export_gets_its_own_score_with_or_without_labels(spark, workspace,
         run_export_drift_job(workspace, str(exports), table_path(awkward_dir, "train_vectors"), f"{tmp_path}/result")
 
 
+def test_an_export_is_checked_by_the_columns_of_its_baseline_whatever_their_names(spark, workspace, tables, tmp_path):
+    spec = FeatureSpec("account", "gone", one_hot=("plan",), indexed=(), numeric=("fee",), stayed="0", left="1")
+    lines = [f"a{number},{number % 2},0{number % 3},{number % 10}" for number in range(300)]
+    (tmp_path / "old.csv").write_text("\n".join(["account,gone,plan,fee", *lines]))
+    (tmp_path / "7.csv").write_text("fee,plan,account\n99,01,a\n5,1,b\nx,01,c")
+    run_feature_job(workspace, f"{tmp_path}/old.csv", *tables, test_ratio=0, spec=spec)
+    report = run_export_drift_job(workspace, f"{tmp_path}/7.csv", tables[0], f"{tmp_path}/result").orderBy("slot")
+    found = report.select("slot_name", "n_current", "n_outside").collect()
+    assert found == [("plan=00", 2, 0), ("plan=01", 2, 0), ("fee", 2, 1)]
+
+
 def test_tuning_records_every_trial_and_a_retry_registers_the_winner_once(workspace, stored_tables, stop_once):
     stop_once(ModelRegistry, "register")
     with pytest.raises(Exception, match="on purpose"):
