@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from ebbwatch.errors import InputError
 from ebbwatch.llm.arrays import SLICE_BYTES, offsets_of, pack, unpack
-from ebbwatch.llm.tasks import map_texts
+from ebbwatch.llm.tasks import map_texts, valid_text
 
-# The split pattern of the public 50k byte-level vocabularies.
+# The split pattern of the public 50k byte-level vocabularies. Its classes follow the regex package's Unicode version.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 ID_BYTES = 4
@@ -214,7 +214,7 @@ def encode_documents(docs: DataFrame, ranks_file: str, decode_again: bool = Fals
         ids = codec.value.encode(texts)
         return {"ids": ids, "decoded": codec.value.decode(ids)} if decode_again else {"ids": ids}
 
-    coded = map_texts(docs.sparkSession, F.col("text"), encode, "ids binary" + ", decoded binary" * decode_again)
+    coded = map_texts(docs.sparkSession, valid_text(), encode, "ids binary" + ", decoded binary" * decode_again)
     n_tokens = (F.length("coded.ids") / ID_BYTES).cast("long").alias("n_tokens")
     return docs.select("doc_id", coded.alias("coded")).select("doc_id", "coded.*", n_tokens)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ebbwatch.errors import InputError
 from ebbwatch.llm.arrays import SLICE_BYTES, starts_run, text_slices, utf8
 from ebbwatch.llm.samples import lowest_levels, measure_texts, sample_level
-from ebbwatch.llm.tasks import map_texts, sum_batches
+from ebbwatch.llm.tasks import map_texts, sum_batches, valid_text
 from ebbwatch.operators.ordering import top_rows
 from ebbwatch.runtime import local_table, materialize
 
@@ -127,7 +127,7 @@ class LanguageClassifier:
         other rows the classifier knows no language.
         """
         spark, text = labelled.sparkSession, F.col("text")
-        rows = labelled.select("text", F.col("lang").cast("string")).dropna().where(text.rlike(LETTER))
+        rows = labelled.select(valid_text(), F.col("lang").cast("string")).dropna().where(text.rlike(LETTER))
         levels = lowest_levels(measure_texts(rows, max_bytes_per_language), F.col("lang"), max_bytes_per_language)
         if not levels:
             return cls([], np.empty(0, np.uint32), np.empty((0, 0), np.float32))
@@ -174,5 +174,5 @@ class LanguageClassifier:
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         schema = "lang_pred string, score double"
-        guess = map_texts(docs.sparkSession, F.col("text"), lambda texts: shared.value.classify(texts), schema)
+        guess = map_texts(docs.sparkSession, valid_text(), lambda texts: shared.value.classify(texts), schema)
         return docs.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")

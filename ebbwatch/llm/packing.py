@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.errors import InputError
 from ebbwatch.llm.arrays import text_slices, utf8
-from ebbwatch.llm.tasks import Batches, map_partitions
+from ebbwatch.llm.tasks import Batches, map_partitions, valid_text
 from ebbwatch.llm.word_tokens import TextTokenizer, pack_ids
 from ebbwatch.operators.joins import Lookup
 from ebbwatch.operators.ordering import running_sums
@@ -53,7 +53,7 @@ def _cut_documents(docs: DataFrame, tokenizer_file: str, max_length: int, end_id
                     pieces.append((doc_id, start, length, n_tokens, task, next(ordinals[length]), piece))
             yield dict(zip(names, zip(*pieces)))
 
-    return map_partitions(docs.select("doc_id", "text"), cut, _PIECES)
+    return map_partitions(docs.select("doc_id", valid_text()), cut, _PIECES)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, end_id: int = 1) -> DataFrame:

@@ -97,9 +97,8 @@ def _take(entries: Entries, rows: np.ndarray) -> Entries:
 
 
 def _pack_positions(positions: np.ndarray, offsets: np.ndarray) -> dict:
-    return {
-        "low": pack(positions.astype(np.uint16), offsets), "high": pack((positions >> 16).astype(np.uint16), offsets)
-    }
+    halves = {"low": positions, "high": positions >> 16}
+    return {name: pack(half.astype(np.uint16), offsets) for name, half in halves.items()}
 
 
 def _positions(packets: pa.RecordBatch) -> np.ndarray:
@@ -262,7 +261,7 @@ def _remove(window_words: int, batches: Batches) -> Iterator[dict]:
                 bounds = np.flatnonzero(edges).reshape(-1, 2)
                 texts[row] = _cut_out(texts[row], bounds)
                 spans[row] = [(start, stop - start) for start, stop in bounds.tolist()]
-            kept_text = pa.array(texts, pa.string(), mask=rows["text"].is_null().to_numpy(zero_copy_only=False))
+            kept_text = pc.if_else(rows["text"].is_valid(), pa.array(texts, pa.binary()), None).view(pa.string())
             found = {"n_words": counts, "n_removed": n_removed, "removed": spans, "kept_text": kept_text}
             yield {"doc_id": rows["doc_id"], "row": rows["row"]} | found
 

@@ -28,6 +28,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def valid_text() -> Column:
+    """``text`` for code that decodes it. Spark's strings may hold broken UTF-8, which becomes U+FFFD."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def store_and_release(rows: DataFrame) -> DataFrame:
     """``materialize``, after which the executors drop the shuffle files behind the rows at once."""
     stored = materialize(rows)

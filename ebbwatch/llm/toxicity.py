@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm.kneser_ney import ClassModels
 from ebbwatch.llm.samples import lowest_levels, measure_texts, sample_level
-from ebbwatch.llm.tasks import map_texts, store_and_release
+from ebbwatch.llm.tasks import map_texts, store_and_release, valid_text
 from ebbwatch.operators.joins import Lookup
 from ebbwatch.runtime import materialize
 
@@ -24,7 +24,7 @@ CALIBRATION_STEPS = 50
 
 def _likelihoods(spark: SparkSession, models: Broadcast) -> Column:
     schema = "n_words long, ordinary double, flagged double"
-    return map_texts(spark, F.col("text"), lambda texts: models.value.log_likelihoods(texts), schema)
+    return map_texts(spark, valid_text(), lambda texts: models.value.log_likelihoods(texts), schema)
 
 
 def _margin(likelihoods: Column) -> Column:
@@ -69,7 +69,7 @@ class ToxicityScorer:
         measured = known.join(measure_texts(texts, max_training_bytes), hot_keys=False)
         floor = lowest_levels(measured, F.lit("all"), max_training_bytes).get("all")
         drawn = texts.where(sample_level(F.col("text"), max_training_bytes) >= F.lit(floor))
-        sample = store_and_release(known.join(drawn, hot_keys=False).select("text", "label").distinct())
+        sample = store_and_release(known.join(drawn, hot_keys=False).select(valid_text(), "label").distinct())
 
         models = spark.sparkContext.broadcast(ClassModels.fit(sample))
         histogram = (

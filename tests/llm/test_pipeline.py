@@ -3,6 +3,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from ebbwatch.llm import queries
 from ebbwatch.runtime import local_table
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -54,6 +55,15 @@ def test_the_whole_run_takes_empty_and_odd_tables(spark, tmp_path, rows, n_docum
     assert corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").count() == n_documents
 
 
+def test_broken_utf8_stops_no_operator(spark, tmp_path):
+    """The texts are corrupted on purpose."""
+    texts = spark.range(8).selectExpr("id AS doc_id", "concat('caf', string(X'E9'), ' ', id) AS text", "'fr' AS lang")
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
+    texts.selectExpr("doc_id", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    for query in (corpus_pipeline.run, queries.language_id, queries.byte_bpe, queries.licence_scan):
+        assert {row.doc_id for row in query(spark, str(tmp_path)).collect()} == set(range(8))
+
+
 def test_a_second_run_resumes_at_the_stage_that_stopped(spark, tmp_path, monkeypatch):
     def stage(name, condition):
         return name, lambda spark, docs, sf_dir: started.append(name) or docs.where(condition)
