@@ -67,6 +67,11 @@ def first_defect(rows: DataFrame, spec: FeatureSpec = CUSTOMER) -> Column:
     return F.coalesce(*missing, *invalid)
 
 
+def incomplete_rows(rows: DataFrame, spec: FeatureSpec = CUSTOMER) -> DataFrame:
+    """The rows that cannot be encoded, with the ``reason``."""
+    return rows.where(~is_complete(rows, spec)).withColumn("reason", first_defect(rows, spec))
+
+
 def validation_report(rows: DataFrame, spec: FeatureSpec = CUSTOMER, position: str = "row_id") -> DataFrame:
     """Per column: nulls, unusable values, distinct values and the first row with a fault, from one scan.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.errors import InputError
 from ebbwatch.functions.stability import DRIFT_THRESHOLD, SHARE_FLOOR, decision
-from ebbwatch.operators.cleaning import complete_rows, first_defect, is_complete
+from ebbwatch.operators.cleaning import complete_rows, incomplete_rows
 from ebbwatch.operators.drift import Baseline
 from ebbwatch.operators.histograms import N_BINS
 from ebbwatch.operators.joins import Lookup
@@ -136,11 +136,10 @@ def run_export_drift_job(
         report = named.select(
             "file_id", "slot", "slot_name", F.col("n").alias("n_current"), "psi", "n_outside", verdict
         )
-        unusable = lines.where(~is_complete(lines, encoder.spec)).withColumn(
-            "reason", first_defect(lines, encoder.spec)
-        )
         stored, _ = side_by_side(
-            spark, lambda: overwrite(report, slots_path), lambda: overwrite(unusable, f"{quarantine}/rows")
+            spark,
+            lambda: overwrite(report, slots_path),
+            lambda: overwrite(incomplete_rows(lines, encoder.spec), f"{quarantine}/rows"),
         )
 
         largest = stored.groupBy("file_id").agg(F.max("psi").alias("psi"), F.max("decision").alias("decision"))

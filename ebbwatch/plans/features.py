@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ebbwatch.customers import ORIGIN_COLUMNS, FeatureSpec
 from ebbwatch.errors import InputError, TooLittleData
 from ebbwatch.functions.literals import quoted
-from ebbwatch.operators.cleaning import complete_rows, first_defect, is_complete
+from ebbwatch.operators.cleaning import complete_rows, incomplete_rows
 from ebbwatch.operators.encoding import Encoder
 from ebbwatch.operators.models import PREPROCESSING_NAME
 from ebbwatch.operators.preparation import Preparation
@@ -116,13 +116,12 @@ def encode_records(records: DataFrame, encoder: Encoder, output_path: str, quara
     """Write a feature table of raw rows by saved preprocessing, and return it. Feed records count once."""
     spec, is_feed = encoder.spec, "record_id" in records.columns
     spec.require([*records.columns, spec.label])
-    complete, unusable = complete_rows(records, spec), records.where(~is_complete(records, spec))
+    complete, unusable = complete_rows(records, spec), incomplete_rows(records, spec)
     indexed = encoder.index_once(complete, "record_id") if is_feed else encoder.index(complete)
     encoded = encoder.vectorize(indexed).select(*(["record_id"] if is_feed else _origin(records, spec)), "features")
-    unusable = (unusable.distinct() if is_feed else unusable).withColumn("reason", first_defect(records, spec))
     vectors, _ = side_by_side(
         records.sparkSession,
         lambda: write_vectors(encoded, output_path, Provenance(encoder.digest)),
-        lambda: overwrite(unusable, quarantine_path),
+        lambda: overwrite(unusable.distinct() if is_feed else unusable, quarantine_path),
     )
     return vectors

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -151,9 +152,7 @@ class RetrainingLoop:
             files.write_json(self.spark, f"{self.path}/checks/{week}.json", check | {"week_start": str(week)})
 
     def _check(self, week: date, records: DataFrame, baseline: Baseline) -> dict:
-        can_fit = F.expr(
-            "count_if(split = 'train' AND positive) * sign(count_if(split = 'train' AND NOT positive)) > 0"
-        )
+        can_fit = F.expr("any(split = 'train' AND positive) AND any(split = 'train' AND NOT positive)")
         slots = baseline.compare(records, extra=[can_fit.alias("can_fit")], keep=["split", "positive"])
         worst = max(slots.select("n", "psi", "can_fit").collect(), key=lambda slot: slot.psi or 0)
         check = {"n_records": worst.n, "psi": worst.psi}
@@ -172,11 +171,8 @@ class RetrainingLoop:
             losses = both.agg(
                 F.avg("served_loss").alias("old_loss"), F.avg(log_loss()).alias("new_loss"), *paired_gain()
             )
-            compared, _ = side_by_side(
-                self.spark, losses.first, lambda: evaluate_and_register(
-                    self.workspace, run, fit, train, test, self.encoder
-                )
-            )
+            register = partial(evaluate_and_register, self.workspace, run, fit, train, test, self.encoder)
+            compared, _ = side_by_side(self.spark, losses.first, register)
             run.metrics |= {name: value for name, value in compared.asDict().items() if value is not None}
             run.metrics["old_version"] = old.version
 
