@@ -21,6 +21,7 @@ from ebbwatch.functions.stability import DRIFT_THRESHOLD
 from ebbwatch.operators.histograms import N_BINS
 from ebbwatch.operators.models import CLASSIFIER_NAME, PREPROCESSING_NAME, Model
 from ebbwatch.operators.preparation import UNSEEN_POLICIES
+from ebbwatch.operators.promotion import MIN_STANDARD_ERRORS
 from ebbwatch.operators.splitting import TEST_RATIO
 from ebbwatch.operators.stages import picks
 from ebbwatch.plans import training, tuning
@@ -75,6 +76,7 @@ _ARGUMENTS = {
     "--like": {"help": "use the preprocessing of this feature table (default: the Production model's)"},
     "--test": {"help": "where the new test table goes (default: in place of current, or beside the baseline)"},
     "--grace-hours": {"type": float, "default": GRACE / timedelta(hours=1), "help": "a week's wait for late records"},
+    "--standard-errors": {"type": float, "default": MIN_STANDARD_ERRORS, "help": "the gain that a promotion needs"},
     "--bins": {"type": int, "default": N_BINS},
     "--threshold": {"type": float, "default": DRIFT_THRESHOLD},
     "--events": {"help": "a table of stage changes, as Parquet"},
@@ -321,11 +323,15 @@ def _stream_encoder(spark: SparkSession, args: Namespace) -> None:
     _wait_for(EncoderFit(spark, args.output).start(args.feed, _pace(args)))
 
 
-@_command("stream-loop", "feed requests customers output --workspace --model --threshold --every --max-files")
+@_command(
+    "stream-loop",
+    "feed requests customers output --workspace --model --threshold --grace-hours --standard-errors"
+    " --every --max-files",
+)
 def _stream_loop(spark: SparkSession, args: Namespace) -> None:
     """Watch for drift, retrain, promote and serve."""
     customers = read_as(spark, args.customers, "subscribers")
-    rules = args.model, args.threshold, timedelta(hours=args.grace_hours)
+    rules = args.model, args.threshold, timedelta(hours=args.grace_hours), args.standard_errors
     loop = RetrainingLoop(Workspace(spark, args.workspace), args.output, customers, *rules)
     _wait_for(*loop.start(args.feed, args.requests, _pace(args)))
 

@@ -16,6 +16,7 @@ from ebbwatch.operators.ordering import number_rows
 from ebbwatch.operators.reshaping import melt
 
 PROFILE_KEYS = ["column_name", "category"]
+PROFILE_SCHEMA = "column_name string, category string, n bigint, mean double, variance double, low double, high double"
 
 # 2**14 registers give a standard error below 1%.
 _SKETCH_BITS = 14

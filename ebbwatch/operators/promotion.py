@@ -14,7 +14,7 @@ from ebbwatch.operators.models import Model
 MIN_STANDARD_ERRORS = 2
 
 
-def paired_gain() -> list[Column]:
+def paired_gain(min_standard_errors: float = MIN_STANDARD_ERRORS) -> list[Column]:
     """Aggregates over rows with a ``served_loss`` and the candidate's ``margin``.
 
     ``gain`` is the mean fall in log loss. Both models score the same rows, so its ``standard_error`` comes from the
@@ -22,7 +22,7 @@ def paired_gain() -> list[Column]:
     """
     fall = F.col("served_loss") - log_loss()
     gain, standard_error = F.avg(fall), F.try_divide(F.stddev_samp(fall), F.sqrt(F.count("*")))
-    convincing = (gain > MIN_STANDARD_ERRORS * standard_error).eqNullSafe(True)
+    convincing = (gain > min_standard_errors * standard_error).eqNullSafe(True)
     return [gain.alias("gain"), standard_error.alias("standard_error"), convincing.alias("convincing")]
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ebbwatch.errors import InputError, ModelUnavailable
 from ebbwatch.operators.encoding import Encoder, Entry, fits_inline
 from ebbwatch.operators.models import CLASSIFIER_NAME, Classifier, Model
+from ebbwatch.operators.profiles import PROFILE_SCHEMA, merge_profiles
 from ebbwatch.operators.stages import in_production
-from ebbwatch.runtime import side_by_side
+from ebbwatch.runtime import materialize, side_by_side
 from ebbwatch.sources import files
 from ebbwatch.sources.tables import overwrite
 
@@ -57,6 +58,13 @@ def save_model(spark: SparkSession, model: Model, folder: str, input_example: li
     files.write_json(spark, f"{folder}/{_MANIFEST}", manifest)
 
 
+def save_unranked(spark: SparkSession, model: Model, profile_paths: list[str], folder: str) -> None:
+    """Save preprocessing as the paths of stored profiles, which ``load_model`` merges and ranks."""
+    profiles = [files.qualify(spark, path) for path in profile_paths]
+    manifest = {"name": model.name, "version": model.version, "classifier": None, "encoder": None, "profiles": profiles}
+    files.write_json(spark, f"{folder}/{_MANIFEST}", manifest)
+
+
 def read_manifest(spark: SparkSession, folder: str) -> dict:
     """A saved model's description, with its signature and input example."""
     manifest = files.read_json(spark, f"{folder}/{_MANIFEST}")
@@ -82,6 +90,8 @@ def load_model(spark: SparkSession, folder: str) -> Model:
         if any(entry.needs_table for entry in entries):
             vocabulary = spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary")
         encoder = Encoder(entries, vocabulary, tuple(saved["labels"]), **saved.get("columns", {}))
+    if paths := manifest.get("profiles"):
+        encoder = Encoder.from_profile(materialize(merge_profiles(spark.read.schema(PROFILE_SCHEMA).parquet(*paths))))
     return Model(manifest["name"], manifest["version"], classifier, encoder)
 
 

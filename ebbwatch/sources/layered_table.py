@@ -66,9 +66,9 @@ class LayeredTable(ABC):
             raise RuntimeError(f"{self.path} is ahead of its stream, whose checkpoint must have been lost")
         return bool(live) and live[-1].last == batch_id
 
-    def layer_bytes(self) -> list[int]:
-        """The stored size of each layer that a read scans, oldest first."""
-        return [files.size(self.spark, self._path_of(layer)) for layer in self._live()]
+    def folders(self) -> list[str]:
+        """The layers that a read scans, oldest first."""
+        return list(map(self._path_of, self._live()))
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer open."""
@@ -113,7 +113,8 @@ class LayeredTable(ABC):
             self._merge_layers()
 
     def _merge_layers(self) -> None:
-        live, sizes = self._live(), self.layer_bytes()
+        live = self._live()
+        sizes = [files.size(self.spark, self._path_of(layer)) for layer in live]
         for start in range(len(live) - MIN_LAYERS_TO_MERGE + 1):
             if sizes[start] <= sum(sizes[start + 1 :]):
                 kinds = {layer.kind for layer in live[start:]}

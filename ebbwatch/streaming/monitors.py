@@ -21,10 +21,17 @@ from ebbwatch.operators.encoding import Encoder
 from ebbwatch.operators.histograms import pooled_counts
 from ebbwatch.operators.models import PREPROCESSING_NAME, Model
 from ebbwatch.operators.ordering import top_rows
-from ebbwatch.operators.profiles import PROFILE_KEYS, merge_profiles, profile, sample_deviation, vocabularies
+from ebbwatch.operators.profiles import (
+    PROFILE_KEYS,
+    PROFILE_SCHEMA,
+    merge_profiles,
+    profile,
+    sample_deviation,
+    vocabularies,
+)
 from ebbwatch.operators.requests import answer_with, traffic_counts
 from ebbwatch.runtime import materialize
-from ebbwatch.sources.artifacts import save_model
+from ebbwatch.sources.artifacts import save_unranked
 from ebbwatch.sources.baselines import load_baseline, save_baseline
 from ebbwatch.sources.keyed_table import SummaryTable
 from ebbwatch.streaming.batches import CATCH_UP, Deliveries, Pace
@@ -194,15 +201,12 @@ class CustomerRisk(Monitor):
 class EncoderFit(Monitor):
     """Vocabularies and scaling statistics of all complete records so far.
 
-    Every batch saves its counts and moments, from which ``encoder`` makes the current preprocessing at any time.
-    Ranking all categories costs as much as the whole table, so a ranked copy goes to ``preprocessing/<batch number>``
-    only after the batches whose own write was a fair share of the table.
+    After each batch the preprocessing that they give is saved under ``preprocessing/<batch number>``. It points to the
+    table's counts and is ranked when it is loaded, so saving it costs the same for any vocabulary.
     """
 
-    RANK_FROM_SHARE = 1 / 8
-
     input_table = "subscriber_feed"
-    schema = "column_name string, category string, n bigint, mean double, variance double, low double, high double"
+    schema = PROFILE_SCHEMA
     keys = PROFILE_KEYS
 
     def prepare(self, batch: DataFrame) -> DataFrame:
@@ -216,10 +220,8 @@ class EncoderFit(Monitor):
 
     def update(self, records: DataFrame, batch_id: int) -> None:
         super().update(records, batch_id)
-        sizes = self.table.layer_bytes()
-        if sizes[-1] >= self.RANK_FROM_SHARE * sum(sizes):
-            preprocessing = Model(PREPROCESSING_NAME, batch_id, encoder=self.encoder())
-            save_model(self.spark, preprocessing, f"{self.path}/preprocessing/{batch_id}")
+        folder = f"{self.path}/preprocessing/{batch_id}"
+        save_unranked(self.spark, Model(PREPROCESSING_NAME, batch_id), self.table.folders(), folder)
 
     def encoder(self) -> Encoder:
         return Encoder.from_profile(materialize(self.table.read()))

@@ -17,7 +17,7 @@ from ebbwatch.functions.times import week_start
 from ebbwatch.operators.cleaning import complete_rows
 from ebbwatch.operators.drift import Baseline
 from ebbwatch.operators.models import CLASSIFIER_NAME, PRODUCTION, Model
-from ebbwatch.operators.promotion import paired_gain
+from ebbwatch.operators.promotion import MIN_STANDARD_ERRORS, paired_gain
 from ebbwatch.operators.requests import answer, traffic_counts
 from ebbwatch.operators.splitting import split_by_customer
 from ebbwatch.operators.training import fit_classifier
@@ -47,10 +47,10 @@ class RetrainingLoop:
 
     If the week has drifted from the baseline, however few its records, the classifier is refitted on its labelled ones
     and registered; the decision is ``cannot_fit`` only if its training rows lack a label. The new version is promoted
-    if it beats the served one on held-out customers by more than chance, and no later week's model was promoted
-    before. The week then becomes the baseline, and the version answers the requests received after the week's end.
-    Callers send vectors that are already encoded, so the preprocessing stays that of the model served at the first
-    start; only weights change.
+    if its loss on held-out customers is lower than the served one's by ``min_standard_errors``, and no later week's
+    model was promoted before. The week then becomes the baseline, and the version answers the requests received after
+    the week's end. Callers send vectors that are already encoded, so the preprocessing stays that of the model served
+    at the first start; only weights change.
 
     A backlog is stored whole before any week is checked, so neither its order nor its batches matter. A record that
     comes after its week's check joins the next one, and one that is dated in the future waits for its own week.
@@ -65,11 +65,12 @@ class RetrainingLoop:
         model_name: str = CLASSIFIER_NAME,
         threshold: float = DRIFT_THRESHOLD,
         grace: timedelta = GRACE,
+        min_standard_errors: float = MIN_STANDARD_ERRORS,
         clock: Callable[[], datetime] = now,
     ):
         spark = self.spark = workspace.spark
         self.workspace, self.path, self.model_name = workspace, output_path, model_name
-        self.threshold, self.grace, self.clock = threshold, grace, clock
+        self.threshold, self.grace, self.min_standard_errors, self.clock = threshold, grace, min_standard_errors, clock
         self.served = ServedModel(workspace.registry, model_name, scorer=output_path)
         self.records = PartitionedTable(spark, f"{output_path}/records", _RECORDS, "week_start", ["record_id"])
         self.scoring = RequestScoring(spark, f"{output_path}/answers")
@@ -168,9 +169,8 @@ class RetrainingLoop:
         def work(run: Run) -> None:
             old, fit = side_by_side(self.spark, self.served.current, lambda: fit_classifier(train))
             both = fit.classifier.score(old.classifier.score_stored(test).withColumn("served_loss", log_loss()))
-            losses = both.agg(
-                F.avg("served_loss").alias("old_loss"), F.avg(log_loss()).alias("new_loss"), *paired_gain()
-            )
+            means = F.avg("served_loss").alias("old_loss"), F.avg(log_loss()).alias("new_loss")
+            losses = both.agg(*means, *paired_gain(self.min_standard_errors))
             register = partial(evaluate_and_register, self.workspace, run, fit, train, test, self.encoder)
             compared, _ = side_by_side(self.spark, losses.first, register)
             run.metrics |= {name: value for name, value in compared.asDict().items() if value is not None}

@@ -1,7 +1,9 @@
 """The command line, from a CSV with its own set of attributes to served scores. The customers are made up."""
 
+import inspect
 import json
 import random
+import re
 
 import pytest
 
@@ -68,6 +70,8 @@ def test_commands_on_the_operators_tables(run, awkward_dir, tmp_path):
     assert (tmp_path / "history" / "metrics" / "experiment_folder=drift").is_dir()
     run(f"stream-hourly {awkward_dir}/predict_requests.parquet {tmp_path}/hourly {options}")
     assert (tmp_path / "hourly" / "table").is_dir()
+    loaded = run(f"status {options}")["scorers"][f"{tmp_path}/hourly"]
+    assert (loaded["healthy"], loaded["model_version"]) == (True, 10) and loaded["last_loaded"]
 
 
 def test_wrong_input_is_refused_in_one_line(run, awkward_dir, tmp_path):
@@ -81,3 +85,9 @@ def test_wrong_input_is_refused_in_one_line(run, awkward_dir, tmp_path):
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert cli.main(["queries"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(catalogue())
+
+
+def test_every_command_declares_the_arguments_that_it_reads():
+    for command, arguments in cli._COMMANDS.values():
+        declared = {argument.lstrip("-").replace("-", "_") for argument in arguments}
+        assert set(re.findall(r"args\.(\w+)", inspect.getsource(command))) <= declared, command.__name__

@@ -300,7 +300,7 @@ def test_the_feed_may_be_merged_in_pieces_and_twice(spark, awkward_dir, tmp_path
     customers.merge_feed(feed.where("record_id % 4 != 0"))
     assert_same_rows(customers.read(), duck(awkward_dir, SUBSCRIBER_UPSERT))
     customers.merge_feed(feed.where("record_id % 3 = 0"))
-    assert len(customers.table.layer_bytes()) == 1
+    assert len(customers.table.folders()) == 1
     assert_same_rows(customers.read(), duck(awkward_dir, SUBSCRIBER_UPSERT))
     unplaceable = feed.where("customer_id IS NULL OR changed_at IS NULL").select("record_id").distinct()
     assert customers.quarantine.read().where("reason LIKE 'change%'").count() == unplaceable.count()

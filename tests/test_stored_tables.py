@@ -41,8 +41,8 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
             table.upsert(pairs(spark, changes), cleared=pairs(spark, {gone: 0}))
         expected |= changes
         assert contents(table.read()) == expected
-    assert len(table.layer_bytes()) < 4
-    assert len(table.superseded()) + len(table.layer_bytes()) == len(list(tmp_path.iterdir()))
+    assert len(table.folders()) < 4
+    assert len(table.superseded()) + len(table.folders()) == len(list(tmp_path.iterdir()))
 
 
 def summed(rows):
@@ -65,7 +65,7 @@ def test_small_batches_neither_scan_nor_rewrite_a_large_table(spark, tmp_path, m
         else:
             table.add(pairs(spark, {key: step}))
         expected[key] = step + (expected.get(key, 0) if kind == "summed" else 0)
-    assert "snapshot" not in scanned and len(list(tmp_path.glob("*snapshot"))) == 1 and len(table.layer_bytes()) < 6
+    assert "snapshot" not in scanned and len(list(tmp_path.glob("*snapshot"))) == 1 and len(table.folders()) < 6
     assert contents(table.read()) == expected
 
 

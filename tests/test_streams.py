@@ -1,6 +1,7 @@
 """Each stream, fed in shuffled pieces and stopped in the middle of a batch, ends up with the batch answer."""
 
 import random
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -69,7 +70,12 @@ def test_monitors(spark, awkward_dir, tmp_path, stop_once, name, committed):
     run_through_a_stop(lambda: MONITORS[name](spark, awkward_dir, monitor.path).start(landing, FILE_BY_FILE))
     assert_same_rows(monitor.read(), duck(awkward_dir, getattr(streams_sql, name)))
     if isinstance(monitor, EncoderFit):
-        assert load_model(spark, f"{monitor.path}/preprocessing/2").encoder == monitor.encoder()
+        saved, current = load_model(spark, f"{monitor.path}/preprocessing/2").encoder, monitor.encoder()
+        # Each merges the stored moments for itself, in any order.
+        assert list(saved.entries) == [
+            replace(entry, mean=pytest.approx(entry.mean, 1e-12), stddev=pytest.approx(entry.stddev, 1e-12))
+            for entry in current.entries
+        ]
 
 
 def test_fleet_serving(spark, awkward_dir, tmp_path, stop_once):
