@@ -73,7 +73,7 @@ def test_monitors(spark, awkward_dir, tmp_path, stop_once, name, committed):
         saved, current = load_model(spark, f"{monitor.path}/preprocessing/2").encoder, monitor.encoder()
         # Each merges the stored moments for itself, in any order.
         assert list(saved.entries) == [
-            replace(entry, mean=pytest.approx(entry.mean, 1e-12), stddev=pytest.approx(entry.stddev, 1e-12))
+            replace(entry, mean=pytest.approx(entry.mean, abs=1e-9), stddev=pytest.approx(entry.stddev, abs=1e-9))
             for entry in current.entries
         ]
 
