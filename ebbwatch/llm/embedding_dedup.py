@@ -3,13 +3,15 @@
 Identical vectors are searched once. Codes that agree on a band of bits meet in a bucket, where confidence bounds
 rule out nearly all pairs. Only the vectors of the remaining pairs are fetched and compared exactly. A pair belongs to
 the first band that it agrees on, so it counts once, and tasks return counts and spanning links, never the pairs.
+A large table needs many bands, so they are screened a few at a time, each pass releasing its shuffle before the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import InputError
+from ebbwatch.functions.literals import constant
 from ebbwatch.llm.arrays import pack, unpack
 from ebbwatch.llm.components import component_minima, local_roots
-from ebbwatch.llm.rotated_codes import Codes, choose_bands
-from ebbwatch.llm.tasks import Batches, map_partitions
+from ebbwatch.llm.rotated_codes import POOL_WORDS, Codes, choose_bands
+from ebbwatch.llm.tasks import Batches, map_partitions, store_and_release
 from ebbwatch.llm.tiles import cut_into_tiles, map_tiles
 from ebbwatch.operators.joins import lookup_join
 from ebbwatch.runtime import materialize
 
 BUCKET_ROWS = 512
 STRIP_ROWS = 1024
+BANDS_PER_PASS = 24
 VALUES_PER_STEP = 2**20
 
 _BUCKET = ["dimension", "band", "key"]
@@ -75,7 +79,7 @@ class _Search:
                     "dimension": pa.repeat(dimension, len(rows)),
                     "code": pack(np.packbits(codes.bits, axis=2), each),
                     "factors": pack(codes.factors, each),
-                    "keys": pa.ListArray.from_arrays(each * len(self.bands), codes.band_keys(self.bands).ravel()),
+                    "pool": pa.ListArray.from_arrays(each * POOL_WORDS, codes.pool().ravel()),
                 }
 
     def _undecided(self, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -85,9 +89,11 @@ class _Search:
         left, right = (tile[side].to_numpy(zero_copy_only=False) for side in ("left", "right"))
         one, other = codes.undecided(np.flatnonzero(left), np.flatnonzero(right), self.threshold, self.confidence)
         once = (one < other) | ~right[one]
-        one, other = one[once], other[once]
-        for keys in codes.band_keys(self.bands[: tile["band"][0].as_py()]).T if len(one) else []:
-            new = keys[one] != keys[other]
+        one, other, pool = one[once], other[once], codes.pool()
+        for mask in self.bands[: tile["band"][0].as_py()]:
+            if not len(one):
+                break
+            new = ((pool[one] ^ pool[other]) & mask).any(axis=1)
             one, other = one[new], other[new]
         return one, other
 
@@ -111,6 +117,15 @@ class _Search:
         yield {"node": nodes[linked], "root": nodes[roots[linked]], "n_links": n_links[linked]}
 
 
+def _suspects(coded: DataFrame, search: _Search, bands: Sequence[int]) -> DataFrame:
+    """The tiles of some bands, stored with only those rows that are in an undecided pair."""
+    masks = [{"band": band, "mask": search.bands[band].tolist()} for band in bands]
+    key = F.xxhash64(*[F.col("pool")[word].bitwiseAND(F.col("mask")[word]) for word in range(POOL_WORDS)])
+    banded = coded.select("*", F.inline(constant(masks, "array<struct<band int, mask array<long>>>")))
+    tiled = cut_into_tiles(banded.withColumn("key", key).drop("pool", "mask"), _BUCKET, "node", STRIP_ROWS)
+    return store_and_release(map_tiles(tiled, _BUCKET, search.screen, _SUSPECTS))
+
+
 def similar_embeddings(
     vectors: DataFrame, threshold: float = 0.95, miss_rate: float = 1e-5, confidence: float = 5.0, seed: int = 42
 ) -> DataFrame:
@@ -135,11 +150,9 @@ def similar_embeddings(
         .withColumn("node", F.monotonically_increasing_id())
     )
     search = _Search(threshold, confidence, choose_bands(points.count(), BUCKET_ROWS, threshold, miss_rate, seed), seed)
-    coded = materialize(
-        map_partitions(points.select("node", "embedding"), search.encode, f"{_CODED}, keys array<long>")
-    )
-    banded = coded.select("*", F.posexplode("keys").alias("band", "key")).drop("keys")
-    suspects = map_tiles(cut_into_tiles(banded, _BUCKET, "node", STRIP_ROWS), _BUCKET, search.screen, _SUSPECTS)
+    coded = map_partitions(points.select("node", "embedding"), search.encode, f"{_CODED}, pool array<long>")
+    passes = map(partial(_suspects, materialize(coded), search), batched(range(len(search.bands)), BANDS_PER_PASS))
+    suspects = reduce(lambda upper, lower: upper.union(lower), passes)
     fetched = suspects.join(points.drop("value").hint("merge"), "node")
     links = materialize(map_tiles(fetched, _BUCKET, search.verify, "node long, root long, n_links long"))
 

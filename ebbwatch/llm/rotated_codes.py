@@ -23,6 +23,7 @@ MAX_BANDS = 4096
 
 # Bands draw on the bits that the codes of every dimension have.
 _BAND_POOL = 2 * MIN_CODE_BITS
+POOL_WORDS = _BAND_POOL // 64
 
 
 def code_bits(dimension: int) -> int:
@@ -79,14 +80,13 @@ class Codes:
         open_pairs = estimates[rows, columns] + confidence * self.deviations(one, other, threshold) >= threshold
         return one[open_pairs], other[open_pairs]
 
-    def band_keys(self, bands: np.ndarray) -> np.ndarray:
-        """``keys[row, band]``: the bits that each band picks, as a number."""
-        pool = self.bits[:, :, :MIN_CODE_BITS].reshape(len(self.bits), _BAND_POOL)
-        return pool[:, bands] @ (1 << np.arange(bands.shape[1], dtype=np.int64))
+    def pool(self) -> np.ndarray:
+        """The bits that bands draw on, as ``POOL_WORDS`` integers per row."""
+        return np.packbits(self.bits[:, :, :MIN_CODE_BITS]).view(np.int64).reshape(-1, POOL_WORDS)
 
 
 def choose_bands(n_vectors: int, bucket_rows: int, threshold: float, miss_rate: float, seed: int) -> np.ndarray:
-    """Sets of code bits, wide enough for buckets of about ``bucket_rows`` vectors, and so many that a pair
+    """Masks over the pool, wide enough for buckets of about ``bucket_rows`` vectors, and so many that a pair
     at the threshold agrees on none of them with a probability of at most ``miss_rate``."""
     width = min(max(MIN_BAND_BITS, ceil(log2(max(n_vectors, 1) / bucket_rows))), MAX_BAND_BITS)
     flip, distances = acos(threshold) / pi, range(_BAND_POOL + 1)
@@ -94,6 +94,6 @@ def choose_bands(n_vectors: int, bucket_rows: int, threshold: float, miss_rate:
     band_differs = np.array([1 - comb(_BAND_POOL - n, width) / comb(_BAND_POOL, width) for n in distances])
     for n_bands in range(1, MAX_BANDS + 1):
         if likelihood @ band_differs**n_bands <= miss_rate:
-            random = np.random.default_rng(seed)
-            return np.stack([random.choice(_BAND_POOL, width, replace=False) for _ in range(n_bands)])
+            chosen = np.random.default_rng(seed).permuted(np.tile(np.arange(_BAND_POOL) < width, (n_bands, 1)), axis=1)
+            return np.packbits(chosen).view(np.int64).reshape(n_bands, POOL_WORDS)
     raise InputError(f"{MAX_BANDS} bands are too few for this threshold: raise it or the miss rate")

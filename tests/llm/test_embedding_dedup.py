@@ -59,6 +59,7 @@ def awkward_vectors():
 def test_links_equal_those_of_all_pairs(spark, monkeypatch, crowded):
     if crowded:
         monkeypatch.setattr(embedding_dedup, "STRIP_ROWS", 32)
+        monkeypatch.setattr(embedding_dedup, "BANDS_PER_PASS", 5)
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     rows = awkward_vectors()
     assert in_order(similar_embeddings(table(spark, rows)).collect()) == in_order(expected(rows))
@@ -77,7 +78,8 @@ def test_codes_rule_out_unrelated_pairs_and_bands_widen_with_the_table():
     rng = np.random.default_rng(2)
     codes = Codes.of(np.stack([random_unit(rng, 64) for _ in range(400)]), seed=0)
     assert len(codes.undecided(np.arange(200), np.arange(200, 400), 0.95, 5.0)[0]) == 0
-    assert [choose_bands(n, 512, 0.95, 1e-5, 0).shape[1] for n in (0, 2**20, 2**30)] == [4, 11, 21]
+    widths = [np.bitwise_count(choose_bands(n, 512, 0.95, 1e-5, 0)[0].view(np.uint64)).sum() for n in (0, 2**20, 2**30)]
+    assert widths == [4, 11, 21]
 
 
 def test_no_rows_give_no_rows(spark):
