@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import offsets_of, text_slices, utf8
-from ebbwatch.llm.tasks import Batches, map_partitions
+from ebbwatch.llm.tasks import Batches, map_partitions, store_and_release
 from ebbwatch.llm.words import Words, extend_hash
 
 # With a whole count as the discount, a bigram that counts once goes to the backoff entirely and needs no entry.
@@ -92,15 +92,15 @@ def count_expressions(sample: DataFrame) -> pa.Table:
         role(None, context, F.when(context == START, 2).otherwise(0), 0, 0, 1),
     )
     sums = [F.sum(name).cast("float").alias(name) for name in ("n", "flagged", "followers")]
-    return (
+    counts = (
         pairs.select(F.inline(roles))
         .where(word.isNotNull())
         .groupBy("context", "word")
         .agg(F.sum("seen").alias("seen"), *sums)
         .groupBy("context", F.when(F.col("seen") > 1, word).alias("word"))
         .agg(*sums)
-        .toArrow()
     )
+    return store_and_release(counts).toArrow()
 
 
 def smoothed_share(flagged: np.ndarray, n: np.ndarray, backoff: np.ndarray | float) -> np.ndarray:
