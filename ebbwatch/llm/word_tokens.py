@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from ebbwatch.llm.words import sections
 
-MAX_REMEMBERED_BYTES = 96 * 2**20
+MAX_REMEMBERED_BYTES = 64 * 2**20
 _ENTRY_OVERHEAD_BYTES = 110
 
 # The steps of a tokenizer that works in lower case and drops white space, so that no word affects another.
@@ -74,16 +74,22 @@ def _wordwise_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
         spelt = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_SPELLING)
         return pack_ids([token.id for token in tokenize(spelt)])
 
-    def encode(section: bytes) -> bytes:
+    def is_plain(text: str) -> bool:
+        return bool(is_latin(text)) and not any(extra in text for extra in extras)
+
+    def encode_plain(text: str) -> bytes:
+        return b"".join(map(by_piece.__getitem__, _split_latin(text.lower())))
+
+    def encode_word(word: bytes) -> bytes:
+        text = word.decode()
+        return encode_plain(text) if is_plain(text) else pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def encode_section(section: bytes) -> bytes:
         text = section.decode()
-        if is_latin(text) and not any(extra in text for extra in extras):
-            return b"".join(map(by_piece.__getitem__, _split_latin(text.lower())))
-        if len(words := section.split()) > 1:
-            return b"".join(map(by_word.__getitem__, words))
-        return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
-
-    by_piece, by_word = _Remembered(merge), _Remembered(encode)
-    return lambda text: b"".join(map(encode, sections(text)))
+        return encode_plain(text) if is_plain(text) else b"".join(map(by_word.__getitem__, section.split()))
+
+    by_piece, by_word = _Remembered(merge), _Remembered(encode_word)
+    return lambda text: b"".join(map(encode_section, sections(text)))
 
 
 class TextTokenizer:
