@@ -2,8 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables. Its result is written as
 Parquet to the shared folder and read again as the next stage's documents, so a lost executor costs no earlier stage.
-Null and empty texts, repeated rows, ties and empty tables have the results that the operators state, and all stages
-but the last keep every column, whatever its name.
+Every stage gives no rows for none, and all but the last keep every column, whatever its name and nulls.
 """
 
 from __future__ import annotations
@@ -25,23 +24,39 @@ from ebbwatch.sources import files
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents that are not held out, and drop all that score 0.3 or more."""
+    """Learn from the labelled documents that are not held out, and drop all that score 0.3 or more.
+
+    Texts of any length are scored whole. Null and empty ones stay, and so do all repeats of a clean row. Without a
+    toxic label nothing is dropped.
+    """
     labels = read_corpus(spark, sf_dir, "labels").where(~is_held_out())
     return ToxicityScorer.fit(docs, labels).drop_toxic(spread(docs), threshold=0.3)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for white space, keep the longest, then the first."""
+    """Of texts that are equal but for white space, keep the longest, then the first.
+
+    Texts of any length are compared whole. Null, empty and blank ones are one group, of which one row stays, as it does
+    of a repeated row. A null id comes last.
+    """
     return drop_exact_duplicates(docs, prefer_longest=True)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints of three-word shingles link within three bits."""
+    """Keep the first document of each group whose fingerprints of three-word shingles link within three bits.
+
+    Texts of any length are hashed whole. Null, empty and blank ones are one group, of which one row stays, as it does
+    of a repeated row. A null id comes last, and a hash of the text breaks a tie of ids.
+    """
     return drop_near_duplicates(spread(docs), shingle_words=3, max_distance=3)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the 13-word windows that an earlier document has, drop documents that lose every word, and recount."""
+    """Cut out the 13-word windows that an earlier document has, drop documents that lose every word, and recount.
+
+    Texts of any length are searched whole. Null and empty ones stay as they are. Rows that share an id, as repeated
+    rows do, take nothing from each other, and a null id comes last.
+    """
     kept = drop_repeated_passages(spread(docs), window_words=13)
     if "n_chars" not in docs.columns:
         return kept
@@ -49,7 +64,11 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into sequences whose lengths are powers of two, up to 2048, with checksums."""
+    """Cut the documents' tokens into sequences whose lengths are powers of two, up to 2048, with checksums.
+
+    Texts of any length are packed whole, and a null or empty one is the end id alone. Every row is packed, also one
+    that is repeated or has a null id.
+    """
     sequences = pack_documents(spread(docs), tokenizer_file("word_bpe_49k.json"), max_length=2048, end_id=1)
     return sequences.withColumn("ids_crc32", F.crc32("ids"))
 
