@@ -206,7 +206,8 @@ def encode_documents(docs: DataFrame, ranks_file: str, decode_again: bool = Fals
     """For every row, repeated or not: ``doc_id``, ``ids`` and ``n_tokens``. No rows give no rows.
 
     Texts and words of any length are encoded whole, and a null or empty text has no ids. Of pairs with equal rank the
-    leftmost merges first. With ``decode_again`` the same tasks also decode the ids, into the bytes ``decoded``.
+    leftmost merges first. With ``decode_again`` the same tasks also decode the ids, into the bytes ``decoded``. Other
+    columns are ignored, whatever their names.
     """
     codec = docs.sparkSession.sparkContext.broadcast(BytePairCodec(ranks_file))
 

@@ -137,8 +137,8 @@ def similar_embeddings(
     the rows with that id are ``kept``.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing, and vectors of
-    different lengths do not link. Repeated rows are each returned and link with each other. A null id names a
-    component only if it has no other. No rows give no rows.
+    different lengths do not link. Repeated rows are each returned and link with each other. A null id names a component
+    only if it has no other. No rows give no rows. Other columns are ignored, whatever their names.
     """
     if not 0 < threshold <= 1:
         raise InputError("the threshold must be above 0 and at most 1")

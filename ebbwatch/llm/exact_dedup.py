@@ -81,10 +81,10 @@ def _compare_neighbours(docs: DataFrame, prefer_longest: bool, n_ranges: int | N
 def exact_duplicates(docs: DataFrame, prefer_longest: bool = True, n_ranges: int | None = None) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of the normalised text.
 
-    Texts are equal if they are identical without ASCII white space, at any length; null, empty and blank texts form
-    one group. Of equal texts the one with the most characters stays if ``prefer_longest``, then the smallest id,
-    with null ids last. Repeated rows each count and are each returned, and exactly one row per group is ``kept``.
-    No rows give no rows. ``n_ranges`` defaults to the session's shuffle partitions.
+    Texts are equal if they are identical without ASCII white space, at any length; null, empty and blank texts form one
+    group. Of equal texts the one with the most characters stays if ``prefer_longest``, then the smallest id, with null
+    ids last. Repeated rows each count and are each returned, and exactly one row per group is ``kept``. No rows give no
+    rows. ``n_ranges`` defaults to the session's shuffle partitions. Other columns are ignored, whatever their names.
     """
     so_far, run = Window.partitionBy("range").orderBy("place"), Window.partitionBy("range", "run")
     runs = materialize(

@@ -70,7 +70,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     or ``unknown``. ``catalogue`` has the columns ``licence``, ``kind`` and ``text``, and defaults to the built-in one.
 
     Texts of any length are scanned whole, and a null or empty one matches nothing. Rows with the same id, null or not,
-    and the same canonical text are one document and are reported once. No rows give no rows.
+    and the same canonical text are one document and are reported once. No rows give no rows. Other columns are ignored,
+    whatever their names.
     """
     catalogue = built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue
     lines, strictness = F.col("lines"), F.array_position(F.lit(list(KINDS)), F.col("kind"))

@@ -64,7 +64,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, max_length: int = 2048,
     the shared folder and never shuffled: only counts per task and length are.
 
     A document of any length is tokenised whole and ends with ``end_id``; a null or blank one is that id alone. Every
-    row is packed, also one that is repeated or has a null id. No rows give no rows.
+    row is packed, also one that is repeated or has a null id. No rows give no rows. Other columns are ignored, whatever
+    their names.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise InputError("the longest sequence must be a power of two")

@@ -82,9 +82,10 @@ def near_duplicates(
     """For every row: ``doc_id``, ``fingerprint`` in hex, and ``component_id``, the smallest id that links lead to.
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and no link is missed. A text of any length is
-    hashed whole. One with fewer words than a shingle is a single shingle; a null or blank one has fingerprint zero
-    and links like any other. Repeated rows are each returned, and rows that only share an id are separate documents.
-    A component of nothing but null ids has a null id. No rows give no rows.
+    hashed whole. One with fewer words than a shingle is a single shingle; a null or blank one has fingerprint zero and
+    links like any other. Repeated rows are each returned, and rows that only share an id are separate documents. A
+    component of nothing but null ids has a null id. No rows give no rows. Other columns are ignored, whatever their
+    names.
     """
     return _with_leaders(docs, shingle_words, max_distance, n_parts).select(
         "identity.doc_id",

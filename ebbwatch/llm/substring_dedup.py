@@ -298,10 +298,11 @@ def repeated_passages(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` spans of words, and ``kept_text``.
 
-    Words lie between ASCII white space and compare exactly. A word goes if it is in a window of ``window_words`` that
-    a document with a smaller id also has, judged on the input. So repeats within one document stay, and so do those
-    among rows that share an id; a null id comes after all others. Texts of any length are searched whole. What stays
-    keeps its white space, a null text stays null with no words, and no rows give no rows.
+    Words lie between ASCII white space and compare exactly. A word goes if it is in a window of ``window_words`` that a
+    document with a smaller id also has, judged on the input. So repeats within one document stay, and so do those among
+    rows that share an id; a null id comes after all others. Texts of any length are searched whole. What stays keeps
+    its white space, a null text stays null with no words, and no rows give no rows. Other columns are ignored, whatever
+    their names.
 
     ``first_length`` and ``block_bytes`` change only the cost. Larger blocks need more memory and send fewer packets.
     """

@@ -113,10 +113,11 @@ class Archive:
         """Write a record for every row of ``page_id``, ``url`` and ``html``. The folder must not hold an archive.
 
         Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a response and
-        the others revisit it. A null id is the smallest, and a tie goes to the larger record id. Rows that are equal
-        in all three columns are each written, as equal records. Null html is an empty payload, and a payload longer
-        than ``frame_bytes`` gets a frame to itself. White space, control and non-ASCII characters in a URL are
+        the others revisit it. A null id is the smallest, and a tie goes to the larger record id. Rows that are equal in
+        all three columns are each written, as equal records. Null html is an empty payload, and a payload longer than
+        ``frame_bytes`` gets a frame to itself. White space, control and non-ASCII characters in a URL are
         percent-encoded, and a missing one is ``about:blank``. No rows give an empty archive. ``captured_at`` is UTC.
+        Other columns are ignored, whatever their names.
         """
         stamp = (captured_at or now()).strftime("%Y-%m-%dT%H:%M:%SZ")
         write = partial(_write_bundles, f"{self.folder}/bundles", stamp, frame_bytes, bundle_bytes)

@@ -55,6 +55,19 @@ def test_the_whole_run_takes_empty_and_odd_tables(spark, tmp_path, rows, n_docum
     assert corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").count() == n_documents
 
 
+@pytest.mark.parametrize(
+    "name, n_dropped",
+    [("toxicity", 0), ("exact_dedup", 5), ("simhash_near_dedup", 6), ("substring_dedup", 1), ("packing", 0)],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, n_dropped):
+    """Three texts are blank, four rows have one text, of which one has no id, and two texts differ only in case."""
+    write_tables(spark, tmp_path, rows := [*odd_rows(), (1, prose("long", 450_000))], [])
+    result = dict(corpus_pipeline.STAGES)[name](
+        spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path)
+    )
+    assert (result.where("start = 0") if name == "packing" else result).count() == len(rows) - n_dropped
+
+
 def test_broken_utf8_stops_no_operator(spark, tmp_path):
     """The texts are corrupted on purpose."""
     texts = spark.range(8).selectExpr("id AS doc_id", "concat('caf', string(X'E9'), ' ', id) AS text", "'fr' AS lang")
