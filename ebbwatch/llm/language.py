@@ -135,7 +135,9 @@ class LanguageClassifier:
         floors = [{"lang": name, "floor": level} for name, level in levels.items()]
         rows = rows.join(F.broadcast(local_table(spark, floors, "lang string, floor long")), "lang")
         drawn = rows.where(sample_level(text, max_bytes_per_language) >= F.col("floor"))
-        sample = materialize(drawn.select("lang", "text").distinct())
+        # Every task returns landmarks and a matrix, so each gets enough text to be worth them.
+        n_tasks = ceil(len(languages) * max_bytes_per_language / SLICE_BYTES)
+        sample = materialize(drawn.select("lang", "text").distinct().coalesce(n_tasks))
 
         landmark_texts = _choose_landmarks(sample, max(MIN_LANDMARKS_PER_LANGUAGE, n_landmarks // len(languages)))
         landmarks = Landmarks.of(landmark_texts)
@@ -146,9 +148,7 @@ class LanguageClassifier:
             targets = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages)).to_numpy()]
             return kernel.T @ np.hstack([kernel, targets])
 
-        # Every task returns a matrix, so each gets enough text to be worth one.
-        tasks = sample.coalesce(ceil(len(languages) * max_bytes_per_language / SLICE_BYTES))
-        totals = sum_batches(tasks, moments, (landmarks.count, landmarks.count + len(languages)))
+        totals = sum_batches(sample, moments, (landmarks.count, landmarks.count + len(languages)))
         shared.unpersist()
         products, correlations = np.hsplit(totals, [landmarks.count])
         penalty = ridge * landmarks.kernel(landmark_texts) + 1e-6 * np.eye(landmarks.count)
@@ -169,8 +169,8 @@ class LanguageClassifier:
         """For every row, repeated or not: ``doc_id``, ``lang_pred`` and ``score``, from the whole text alone.
 
         The score is the winner's share of the positive one-versus-rest values, and a tie goes to the language that
-        sorts first. A text that is null or has no letter is ``und`` with score 0, as is every text if no language
-        was learned. No rows give no rows.
+        sorts first. A text that is null or has no letter is ``und`` with score 0, as is every text if no language was
+        learned. No rows give no rows. Other columns are ignored, whatever their names.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         schema = "lang_pred string, score double"
