@@ -22,6 +22,8 @@ from ebbwatch.runtime import materialize
 CELLS_PER_TASK = 4
 SAMPLES_PER_CELL = 16
 
+_CLASSES = ("positives", "negatives")
+
 
 def _class_counts() -> list[Column]:
     return [F.count_if("positive").alias("positives"), F.count_if(~F.col("positive")).alias("negatives")]
@@ -39,14 +41,15 @@ def _with_cells(scored: DataFrame, cuts: Sequence[float]) -> DataFrame:
 
 def _running(window: WindowSpec) -> dict[str, Column]:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return {f"{name}_so_far": F.sum(name).over(so_far) for name in ("positives", "negatives")}
+    return {f"{name}_so_far": F.sum(name).over(so_far) for name in _CLASSES}
 
 
 def _running_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's distinct margins with their class counts and the running ones from the top, in one shuffle of rows.
 
     Cuts from a sample divide the margins into cells of bounded size. The totals of the cells come from a map-side
-    aggregate and give each cell its starting counts. They also stand in for the rows of a large tie.
+    aggregate and give each cell its starting counts, as a first row without a margin. They also stand in for the rows
+    of a large tie.
     """
     stored = materialize(scored.select(*keys, "margin", "positive"))
     n_cells = CELLS_PER_TASK * int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -54,23 +57,21 @@ def _running_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     cuts = _cuts(sorted(row.margin for row in drawn.dropna().collect())[::SAMPLES_PER_CELL])
     ties = [cell for cell, (low, high) in enumerate(pairwise(cuts), 1) if high == math.nextafter(low, math.inf)]
 
-    rows, cell = _with_cells(stored, cuts).withColumn("group", F.struct(F.lit(0), *keys)), ["group", "cell"]
+    rows, cell, is_tie = _with_cells(stored, cuts), ["cell", *keys], F.col("cell").isin(ties)
     totals = rows.groupBy(*cell).agg(F.max("margin").alias("margin"), *_class_counts())
-    through = _running(Window.partitionBy("group").orderBy(F.desc("cell")))
-    before = [(value - F.col(name.removesuffix("_so_far"))).alias(name) for name, value in through.items()]
+    higher = Window.partitionBy(*keys).orderBy(F.desc("cell")).rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.withColumns({"margin": F.lit(None)} | {name: F.sum(name).over(higher) for name in _CLASSES})
     singles = rows.selectExpr(*cell, "margin", "bigint(positive) AS positives", "bigint(NOT positive) AS negatives")
-    is_tie = F.col("cell").isin(ties)
-    points = (
+    return (
         singles.where(~is_tie)
         .unionByName(totals.where(is_tie))
+        .unionByName(starts)
         .repartition(*cell)
         .groupBy(*cell, "margin")
-        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
-        .join(totals.select(*cell, *before).hint("shuffle_hash"), cell)
+        .agg(*[F.sum(name).alias(name) for name in _CLASSES])
+        .withColumns(_running(Window.partitionBy(*cell).orderBy(F.desc_nulls_first("margin"))))
+        .where("margin IS NOT NULL")
     )
-    within = _running(Window.partitionBy(*cell).orderBy(F.desc("margin")))
-    counts = [(F.col(name) + value).alias(name) for name, value in within.items()]
-    return points.select(*[F.col("group")[key].alias(key) for key in keys], "margin", "positives", "negatives", *counts)
 
 
 def _counts_and_areas() -> list[Column]:

@@ -74,12 +74,15 @@ class RetrainingLoop:
         self.served = ServedModel(workspace.registry, model_name, scorer=output_path)
         self.records = PartitionedTable(spark, f"{output_path}/records", _RECORDS, "week_start", ["record_id"])
         self.scoring = RequestScoring(spark, f"{output_path}/answers")
-        if load_baseline(spark, self._baseline_path(None)) is None:
-            encoder = (first := self.served.current()).require_encoder()
-            save_model(spark, first, f"{output_path}/first_model")
-            encoded = encoder.transform(complete_rows(baseline_customers, encoder.spec))
-            save_baseline(spark, Baseline.fit(encoded, encoder.width), self._baseline_path(None))
-        self.encoder = load_model(spark, f"{output_path}/first_model").encoder
+        if load_baseline(spark, self._baseline_path(None)):
+            self.encoder = load_model(spark, f"{output_path}/first_model").encoder
+            return
+        first = self.served.model or self.served.current()
+        self.encoder = first.require_encoder()
+        encoded = self.encoder.transform(complete_rows(baseline_customers, self.encoder.spec))
+        fit = partial(Baseline.fit, encoded, self.encoder.width)
+        baseline, _ = side_by_side(spark, fit, partial(save_model, spark, first, f"{output_path}/first_model"))
+        save_baseline(spark, baseline, self._baseline_path(None))
 
     def start(self, feed_path: str, requests_path: str, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
         """Work off the feed's backlog first, so that waiting requests meet the models of their time."""
