@@ -33,7 +33,7 @@ def _votes(texts: list[bytes], shingle_words: int) -> np.ndarray:
     return np.hstack([tally.reshape(-1, 256) @ signs for tally in tallies])
 
 
-def _long_votes(text: bytes, shingle_words: int) -> np.ndarray:
+def _votes_by_section(text: bytes, shingle_words: int) -> np.ndarray:
     """Section by section, each after the words that began no whole shingle before it."""
     votes, carried = np.zeros(N_BITS), []
     for section in sections(text):
@@ -48,9 +48,10 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     """The bits set in over half of the shingles' XXH64 values, with A to Z in lower case and repeats counted."""
     texts = [text.lower() for text in utf8(texts)]
     votes = _votes([text if len(text) <= SLICE_BYTES else b"" for text in texts], shingle_words)
+    # That leaves the long texts, and those with so few words that they are a single, shorter shingle.
     for row in np.flatnonzero(~votes.any(axis=1)):
         if first_words := texts[row].split(None, shingle_words - 1):
-            votes[row] = _long_votes(texts[row], len(first_words))
+            votes[row] = _votes_by_section(texts[row], len(first_words))
     return np.packbits(votes > 0, bitorder="little").view("<u8")
 
 
