@@ -40,6 +40,21 @@ def store_and_release(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Processes are reused, and would each keep their highest demand so far."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _as_batches(work: Callable[[Batches], Iterable[dict]], schema: pa.Schema) -> Callable[[Batches], Batches]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        for columns in work(batches):
+            yield pa.RecordBatch.from_pydict(columns, schema)
+
+    return run
+
+
 def _prepare(spark: SparkSession, schema: str | StructType) -> pa.Schema:
     """Bound the batches unless the session does, and let local workers import this package from where it was loaded.
 
@@ -57,24 +72,12 @@ def _prepare(spark: SparkSession, schema: str | StructType) -> pa.Schema:
 
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterable[dict]], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
-    arrow_schema = _prepare(rows.sparkSession, schema)
-
-    def run(batches: Batches) -> Batches:
-        for columns in work(batches):
-            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
-
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(_as_batches(work, _prepare(rows.sparkSession, schema)), schema)
 
 
 def map_groups(rows: DataFrame, key: str, work: Callable[[Batches], Iterable[dict]], schema: str) -> DataFrame:
     """The same for each group, whose rows arrive batch by batch."""
-    arrow_schema = _prepare(rows.sparkSession, schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
-
-    return rows.groupBy(key).applyInArrow(run, schema)
+    return rows.groupBy(key).applyInArrow(_as_batches(work, _prepare(rows.sparkSession, schema)), schema)
 
 
 def map_texts(spark: SparkSession, text: Column, work: Callable[[pa.Array], dict], schema: str) -> Column:

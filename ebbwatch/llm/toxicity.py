@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm.kneser_ney import ClassModels
 from ebbwatch.llm.samples import lowest_levels, measure_texts, sample_level
-from ebbwatch.llm.tasks import map_texts, store_and_release, valid_text
+from ebbwatch.llm.tasks import map_texts, release_memory, store_and_release, valid_text
 from ebbwatch.operators.joins import Lookup
 from ebbwatch.runtime import materialize
 
@@ -72,6 +72,7 @@ class ToxicityScorer:
         sample = store_and_release(known.join(drawn, hot_keys=False).select(valid_text(), "label").distinct())
 
         models = spark.sparkContext.broadcast(ClassModels.fit(sample))
+        release_memory()
         histogram = (
             sample.select("label", _likelihoods(spark, models).alias("likelihoods"))
             .groupBy(F.round(_margin(F.col("likelihoods")), 2), "label")
@@ -86,8 +87,9 @@ class ToxicityScorer:
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """For every row, repeated or not: ``doc_id``, ``score``, ``predicted`` and both log-likelihoods per word.
 
-        The score estimates the probability of label 1 from the whole text alone, and a score equal to the threshold
-        is predicted toxic. A text that is null or has no letter or digit scores 0. No rows give no rows.
+        The score estimates the probability of label 1 from the whole text alone, and a score equal to the threshold is
+        predicted toxic. A text that is null or has no letter or digit scores 0. No rows give no rows. Other columns are
+        ignored, whatever their names.
         """
         score = self._score(F.col("likelihoods"))
         return docs.select("doc_id", _likelihoods(docs.sparkSession, self.models).alias("likelihoods")).select(
