@@ -58,6 +58,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Before work that is costly per byte, deal a table that fewer tasks than cores would read out to all of them."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if scan.rdd.getNumPartitions() < n_cores else scan
+
+
 def local_table(spark: SparkSession, rows: Iterable[dict], schema: str) -> DataFrame:
     """A few Python values as a DataFrame. Arrow puts them into the plan, so no Python worker starts."""
     struct = StructType.fromDDL(schema)
