@@ -17,9 +17,9 @@ from ebbwatch.llm.exact_dedup import drop_exact_duplicates
 from ebbwatch.llm.packing import pack_documents
 from ebbwatch.llm.simhash import drop_near_duplicates
 from ebbwatch.llm.substring_dedup import drop_repeated_passages
-from ebbwatch.llm.tables import is_held_out, read_corpus, spread, tokenizer_file
+from ebbwatch.llm.tables import is_held_out, read_corpus, tokenizer_file
 from ebbwatch.llm.toxicity import ToxicityScorer
-from ebbwatch.runtime import build_session, scratch_folder
+from ebbwatch.runtime import build_session, scratch_folder, spread
 from ebbwatch.sources import files
 
 
