@@ -13,10 +13,10 @@ from ebbwatch.llm.licences import scan_licences
 from ebbwatch.llm.packing import pack_documents
 from ebbwatch.llm.simhash import near_duplicates
 from ebbwatch.llm.substring_dedup import repeated_passages
-from ebbwatch.llm.tables import is_held_out, read_corpus, spread, tokenizer_file
+from ebbwatch.llm.tables import is_held_out, read_corpus, tokenizer_file
 from ebbwatch.llm.toxicity import ToxicityScorer
 from ebbwatch.llm.warc import Archive
-from ebbwatch.runtime import scratch_folder
+from ebbwatch.runtime import scratch_folder, spread
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 from ebbwatch.sources.tables import table_path
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a table that is read by fewer tasks than there are cores out to all of them. Text is costly per byte."""
-    n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(n_cores) if scan.rdd.getNumPartitions() < n_cores else scan
-
-
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
