@@ -7,6 +7,7 @@ distinct word is encoded once and remembered. Ids are little-endian unsigned 32-
 
 from __future__ import annotations
 
+import re
 from base64 import b64decode
 from collections.abc import Iterable, Iterator
 from functools import cached_property
@@ -17,17 +18,14 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import InputError
 from ebbwatch.llm.arrays import SLICE_BYTES, offsets_of, pack, unpack
+from ebbwatch.llm.split_pattern import split_words
 from ebbwatch.llm.tasks import map_texts, valid_text
 
-# The split pattern of the public 50k byte-level vocabularies. Its classes follow the regex package's Unicode version.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 ID_BYTES = 4
 WORDS_PER_QUERY = 20_000
 TOKENS_PER_QUERY = 2**18
@@ -70,7 +68,7 @@ SELECT unhex(string_agg(hex, '' ORDER BY position)) AS bytes FROM text_tokens JO
 """
 
 # No match of the split pattern reaches across a space between two visible characters.
-_SAFE_CUT = regex.compile(r"(?<=\S) \S")
+_SAFE_CUT = re.compile(r"(?<=\S) \S")
 
 
 class BytePairCodec:
@@ -163,7 +161,7 @@ class BytePairCodec:
     def _encode_sections(self, sections: list[str]) -> list[bytes]:
         if len(self._known) > MAX_REMEMBERED_WORDS:
             self._known.clear()
-        split = [list(map(str.encode, regex.findall(SPLIT_PATTERN, section))) for section in sections]
+        split = [list(map(str.encode, split_words(section))) for section in sections]
         new = set(chain.from_iterable(split)).difference(self._known)
         self._learn(word for word in new if len(word) <= STRETCH_BYTES)
         long_words = self._encode_long_words([word for word in new if len(word) > STRETCH_BYTES])

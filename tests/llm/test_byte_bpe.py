@@ -2,6 +2,7 @@ import random
 import struct
 import unicodedata
 from hashlib import sha256
+from itertools import groupby
 
 import pyarrow as pa
 import pytest
@@ -11,10 +12,12 @@ from hypothesis import strategies as st
 
 from ebbwatch.errors import InputError
 from ebbwatch.llm import byte_bpe, queries
-from ebbwatch.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, decode_documents, encode_documents
+from ebbwatch.llm.byte_bpe import BytePairCodec, decode_documents, encode_documents
+from ebbwatch.llm.split_pattern import split_words
 from ebbwatch.llm.tables import read_corpus, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, odd_rows, prose
 
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FILE = tokenizer_file("byte_bpe_50k.tiktoken")
 CODEC = BytePairCodec(FILE)
 
@@ -38,15 +41,23 @@ def assert_encodes_and_decodes(texts, codec=CODEC, library=LIBRARY):
 
 
 @settings(max_examples=25, deadline=None)
-@given(
-    st.lists(
-        st.text(st.one_of(st.sampled_from("ab' \n\ts1=é"), st.characters(codec="utf-8", exclude_categories=["Cn"])))
-    )
-)
+@given(st.lists(st.text(st.one_of(st.sampled_from("ab' \n\ts1=é"), st.characters(codec="utf-8")))))
 def test_any_text_gets_the_librarys_ids(texts):
     assert_encodes_and_decodes(texts)
 
 
+def test_every_code_point_is_in_the_same_class_as_in_the_library():
+    text = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000 and code != ord(" "))
+    single_bytes, classes = {bytes([byte]): byte for byte in range(256)}, {}
+    for name in (r"\p{L}+", r"\p{N}+", r"\s+"):
+        matcher = tiktoken.Encoding("class", pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
+        classes |= dict.fromkeys(bytes(matcher.encode_ordinary(text)).decode(), name)
+    # A word is a run of one class, except that the last of several spaces stands alone.
+    runs = [(name, len(list(run))) for name, run in groupby(text, classes.get)]
+    wanted = [length for name, n in runs for length in ([n - 1, 1] if name == r"\s+" and n > 1 else [n])]
+    assert list(map(len, split_words(text))) == wanted
+
+
 def test_every_space_and_control_character_splits_as_in_the_library():
     odd = [chr(code) for code in range(0x10000) if unicodedata.category(chr(code)) in ("Zs", "Zl", "Zp", "Cc", "Cf")]
     assert_encodes_and_decodes([f"a{char}b {char}{char}'s  {char}.\n\n{char}" for char in odd])
