@@ -129,34 +129,39 @@ class BytePairCodec:
     def _width(self, ids: bytes) -> int:
         return int(self._widths[np.frombuffer(ids, "<u4")].sum())
 
-    def _encode_long(self, word: bytes) -> bytes:
+    def _encode_long(self, word: bytes) -> tuple[bytes, set[bytes]]:
         """Encode stretch by stretch, each together with the last tokens before it.
 
         If the first of those tokens comes out unchanged, no merge could have crossed it, and the ids are those of the
-        whole word. Otherwise the overlap is doubled.
+        whole word. Otherwise the overlap is doubled. An overlap that has not been learned is left out and returned as
+        missing. All that follows is a guess, which asks for nothing that would make the query take many more steps.
         """
-        ids = bytearray()
+        ids, missing = bytearray(), []
         for start in range(0, len(word), STRETCH_BYTES):
-            overlap = ID_BYTES * OVERLAP_TOKENS
+            overlap, stop = ID_BYTES * OVERLAP_TOKENS, start + STRETCH_BYTES
             while True:
                 tail = bytes(ids[-overlap:])
-                stretch = word[start - self._width(tail) : start + STRETCH_BYTES]
+                stretch = word[start - self._width(tail) : stop]
                 if stretch not in self._known:
-                    self._learn([stretch])
+                    missing.append(stretch)
+                    ids += self._known[word[start:stop]]
+                    break
                 if len(tail) == len(ids) or self._known[stretch].startswith(tail[:ID_BYTES]):
+                    ids[-overlap:] = self._known[stretch]
                     break
                 overlap *= 2
-            ids[-overlap:] = self._known[stretch]
-        return bytes(ids)
+        return bytes(ids), {each for each in missing if len(each) <= len(missing[0]) + STRETCH_BYTES}
 
     def _encode_long_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """A stretch nearly always ends as it does alone, so two queries prepare almost all that will be asked for."""
-        cuts = [(word, start) for word in words for start in range(STRETCH_BYTES, len(word), STRETCH_BYTES)]
-        before = [word[start - STRETCH_BYTES : start] for word, start in cuts]
-        self._learn(before)
-        tails = [self._width(self._known[stretch][-ID_BYTES * OVERLAP_TOKENS :]) for stretch in before]
-        self._learn(word[start - tail : start + STRETCH_BYTES] for (word, start), tail in zip(cuts, tails))
-        return {word: self._encode_long(word) for word in words}
+        """One query learns what all words miss. A stretch nearly always ends as it does alone, so a few are enough."""
+        encoded = {}
+        wanted = {word[start : start + STRETCH_BYTES] for word in words for start in range(0, len(word), STRETCH_BYTES)}
+        while wanted:
+            self._learn(wanted)
+            attempts = {word: self._encode_long(word) for word in words if word not in encoded}
+            encoded |= {word: ids for word, (ids, missing) in attempts.items() if not missing}
+            wanted = set().union(*(missing for _, missing in attempts.values()))
+        return encoded
 
     def _encode_sections(self, sections: list[str]) -> list[bytes]:
         if len(self._known) > MAX_REMEMBERED_WORDS:

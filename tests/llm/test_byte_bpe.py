@@ -109,3 +109,10 @@ def test_the_query_digests_the_librarys_ids_and_the_original_text(spark, small_d
         for row in read_corpus(spark, small_dir).collect()
     ]
     assert in_order(queries.byte_bpe(spark, small_dir).collect()) == in_order(wanted)
+
+
+def test_many_long_words_share_a_few_queries(monkeypatch):
+    rng, asked, query = random.Random(1), [], CODEC._query
+    monkeypatch.setattr(CODEC, "_query", lambda *arguments: asked.append(arguments[0]) or query(*arguments))
+    assert_encodes_and_decodes(["".join(rng.choices("acgt", k=2000)) for _ in range(30)])
+    assert asked.count(byte_bpe.ENCODE_WORDS) <= 6
