@@ -2,11 +2,12 @@
 
 Estimated apart, two such models differ by chance in every rare word, and that noise drowns the few expressions that
 tell the classes apart. So both start from the same pooled counts, and each count is divided between them. An
-expression is divided like its backoff (a bigram like its last word, a word like the whole sample) unless it is in
-flagged texts clearly more often than chance would put it there.
+expression is divided like its backoff (a bigram like its last word, a word like its stem, a stem like the whole
+sample) unless it is in flagged texts clearly more often than chance would put it there.
 
-Words and bigrams both have continuation counts: each counts once for every different word before it. So a repeated
-line, a shared passage or a thousand near copies of one text are no more evidence than one sighting.
+All levels have continuation counts. A word or bigram counts once for every different word before it, so a repeated
+line, a shared passage or a thousand near copies of one text are no more evidence than one sighting. A stem counts once
+for every different word that it begins, so the rare forms of an insult add up, but one insult taints no stem.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import offsets_of, text_slices, utf8
 from ebbwatch.llm.tasks import Batches, map_partitions, store_and_release
-from ebbwatch.llm.words import Words, extend_hash
+from ebbwatch.llm.words import Words, extend_hash, xxh64
 
 # With a whole count as the discount, a bigram that counts once goes to the backoff entirely and needs no entry.
 DISCOUNT = 1
@@ -33,16 +34,33 @@ CHANCE_ODDS = 1.5
 # The log-likelihood ratio at which an expression's own counts weigh as much as its backoff's.
 EVEN_EVIDENCE = 8.0
 
+# A stem is a word's first letters, in any language. It fills the upper half of the word's key, and the key with all
+# lower bits set stands for the stem's forms that are too rare to have their own.
+STEM_LETTERS = 5
+RARE_FORMS = 2**32 - 1
+
 START = 0
+_CHARACTER_BYTES = np.searchsorted([0, 0xC0, 0xE0, 0xF0], np.arange(256), "right")
 _OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]"
 _BLANK_SEPARATORS = bytes(byte if byte >= 128 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
+def _word_keys(words: Words) -> np.ndarray:
+    keys, codes = words.hashes(), np.frombuffer(words.data, np.uint8)
+    long = np.flatnonzero(words.stops - words.starts > STEM_LETTERS)
+    starts = ends = words.starts[long]
+    for _ in range(STEM_LETTERS):
+        ends = ends + _CHARACTER_BYTES[codes[ends]]
+    stems = xxh64(words.data, starts, np.minimum(ends, words.stops[long]), seed=0)
+    keys[long] = stems & ~np.uint64(RARE_FORMS) | keys[long] & RARE_FORMS
+    return keys
+
+
 def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, the preceding word and the word, for each run of letters and digits in lower case."""
     spaced = utf8(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "))
     split = Words.of([text.translate(_BLANK_SEPARATORS) for text in spaced])
-    words, counts = split.hashes(), split.counts
+    words, counts = _word_keys(split), split.counts
     contexts = np.roll(words, 1)
     contexts[offsets_of(counts)[:-1][counts > 0]] = START
     return np.arange(len(counts)).repeat(counts), contexts, words
@@ -70,7 +88,7 @@ def count_expressions(sample: DataFrame) -> pa.Table:
     """The counts of the bigrams and, under a null ``context``, of the words that were seen more than once.
 
     Each different predecessor adds one count, which is divided between the classes like its sightings.
-    The words seen once are summed up under a null ``word``.
+    The words seen once are summed up as the rare forms of their stem, or under a null ``word`` if it has only one.
     """
     pairs = (
         map_partitions(sample, _count_in_task, "context long, word long, before short, n int, flagged int")
@@ -92,15 +110,17 @@ def count_expressions(sample: DataFrame) -> pa.Table:
         role(None, context, F.when(context == START, 2).otherwise(0), 0, 0, 1),
     )
     sums = [F.sum(name).cast("float").alias(name) for name in ("n", "flagged", "followers")]
-    counts = (
+    seen, recurs = F.sum("seen").alias("seen"), F.col("seen") > 1
+    counts = store_and_release(
         pairs.select(F.inline(roles))
         .where(word.isNotNull())
         .groupBy("context", "word")
-        .agg(F.sum("seen").alias("seen"), *sums)
-        .groupBy("context", F.when(F.col("seen") > 1, word).alias("word"))
-        .agg(*sums)
+        .agg(seen, *sums)
+        .groupBy("context", F.when(recurs, word).otherwise(word.bitwiseOR(RARE_FORMS)).alias("word"))
+        .agg(seen, *sums)
     )
-    return store_and_release(counts).toArrow()
+    unnamed = counts.where(~recurs).agg(*sums).dropna()
+    return counts.where(recurs).drop("seen").unionByName(unnamed, allowMissingColumns=True).toArrow()
 
 
 def smoothed_share(flagged: np.ndarray, n: np.ndarray, backoff: np.ndarray | float) -> np.ndarray:
@@ -112,6 +132,16 @@ def smoothed_share(flagged: np.ndarray, n: np.ndarray, backoff: np.ndarray | flo
     return backoff + trust * np.maximum(np.minimum(seen, 0.95) - backoff, 0) * (seen > chance)
 
 
+def stem_backoff(words: np.ndarray, n: np.ndarray, flagged: np.ndarray, overall: float) -> np.ndarray:
+    """Each word's backoff share: its stem's, as far as its own counts are likelier by that than by ``overall``."""
+    stem_of = np.unique(words | RARE_FORMS, return_inverse=True)[1]
+    forms = np.where(words == words | RARE_FORMS, n, np.minimum(n, 1))
+    flagged_forms = np.bincount(stem_of, forms * flagged / np.maximum(n, 1))
+    share = smoothed_share(flagged_forms, np.bincount(stem_of, forms), overall)[stem_of]
+    likelier = flagged * np.log(share / overall) + (n - flagged) * np.log((1 - share) / (1 - overall))
+    return overall + (share - overall) * np.exp(-np.logaddexp(0, -likelier))
+
+
 def _rows_of(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each wanted value is among the sorted keys, or -1. Searching in order spares the processor's cache."""
     order, rows = np.argsort(wanted), np.full(len(wanted), -1)
@@ -151,7 +181,8 @@ class ClassModels:
         words, n, flagged, followers = columns(~is_pair & is_named, "word", "n", "flagged", "followers")
         n_rare, flagged_rare = (column.sum(dtype=float) for column in columns(~is_named, "n", "flagged"))
         overall = (flagged.sum(dtype=float) + flagged_rare + 0.5) / (n.sum(dtype=float) + n_rare + 1)
-        word_share = np.append(smoothed_share(flagged.astype(float), n, overall), overall)
+        by_stem = stem_backoff(words, n, flagged, overall)
+        word_share = np.append(smoothed_share(flagged.astype(float), n, by_stem), overall)
         continuation = _divide(np.append(n, n_rare + 1), word_share)
         class_totals = continuation.sum(axis=0)
 
@@ -161,13 +192,14 @@ class ClassModels:
         totals, context_rows = freed.copy(), _rows_of(words, contexts)
         np.add.at(totals, context_rows, direct)
         pairs, order = np.unique(extend_hash(contexts.view(np.uint64), ends.view(np.uint64)), return_index=True)
-        tables = continuation / class_totals, freed / totals, np.vstack(
-            [(direct / totals[context_rows])[order], [0, 0]]
-        )
+        direct = np.vstack([(direct / totals[context_rows])[order], [0, 0]])
+        tables = continuation / class_totals, freed / totals, direct
         return cls(words, pairs, *(table.astype(np.float32) for table in tables))
 
     def probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         context_rows, word_rows = (_rows_of(self.words, hashes.view(np.int64)) for hashes in (contexts, words))
+        unknown = word_rows < 0
+        word_rows[unknown] = _rows_of(self.words, words.view(np.int64)[unknown] | RARE_FORMS)
         backed_off = self.backoff.take(context_rows, axis=0) * self.continuation.take(word_rows, axis=0)
         return self.direct.take(_rows_of(self.pairs, extend_hash(contexts, words)), axis=0) + backed_off
 

@@ -97,3 +97,15 @@ def test_held_out_labels_are_predicted(spark, data_root):
     scored = queries.toxicity(spark, folder).where("held_out").join(read_corpus(spark, folder, "labels"), "doc_id")
     outcomes = Counter((row.toxic, row.predicted) for row in scored.collect())
     assert outcomes[1, 1] > 9 * outcomes[1, 0] and outcomes[1, 1] > 9 * outcomes[0, 1]
+
+
+def test_rare_forms_of_an_insult_add_up_but_taint_no_common_word(spark):
+    # Made-up words: an insult that never has the same ending twice, and one that always has.
+    def insults(n):
+        return [f"жрёлк{n}а", f"жрёлк{n}б", "snorvel"]
+
+    rows = [(n, text_with(n, ["жрёлковый", *(insults(n) if n % 5 == 0 else [])])) for n in range(300)]
+    scorer = ToxicityScorer.fit(documents(spark, rows), labels(spark, [(n, int(n % 5 == 0)) for n, _ in rows]))
+    cases = {"ЖРЁЛКАМИ": 1, "snorvel": 1, "жрёлковый": 0, "жрёлами": 0, "snorving": 0}
+    new = documents(spark, [(n, text_with("new", [word] * 3)) for n, word in enumerate(cases)])
+    assert [row.predicted for row in scorer.score(new).orderBy("doc_id").collect()] == list(cases.values())
