@@ -1,4 +1,4 @@
-"""The built-in catalogue: the public wording of short licences, standard headers, and one-line notices."""
+"""The built-in catalogue: the public wording of short licences, headers and notices, and digests of long licences."""
 
 from __future__ import annotations
 
@@ -72,6 +72,26 @@ WORDINGS = {
     "MPL-2.0": _MPL_HEADER,
 }
 
+# The canonical digests of long licences as published: the entire text, then the text without its appendix, if any.
+DIGESTS = {
+    "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2": "Apache-2.0",
+    "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa": "Apache-2.0",
+    "adb25dc8d6e34f9bcaa2b17100b978782d6f5df74fee9c6f0c335bb8d43c4fdf": "CC0-1.0",
+    "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9": "GFDL-1.2",
+    "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103": "GFDL-1.3",
+    "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae": "GPL-2.0",
+    "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017": "GPL-2.0",
+    "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e": "GPL-3.0",
+    "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903": "GPL-3.0",
+    "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4": "LGPL-2.0",
+    "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674": "LGPL-2.0",
+    "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce": "LGPL-2.1",
+    "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9": "LGPL-2.1",
+    "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98": "LGPL-3.0",
+    "53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3": "MPL-1.1",
+    "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d": "MPL-2.0",
+}
+
 # Each licence's kind and the names it goes by beside its identifier.
 LICENCES = {
     "0BSD": ("permissive", ["BSD Zero Clause"]),
@@ -85,11 +105,16 @@ LICENCES = {
     "CC-BY-ND-4.0": ("restricted", ["Creative Commons Attribution-NoDerivatives 4.0 International"]),
     "CC-BY-SA-4.0": ("copyleft", ["Creative Commons Attribution-ShareAlike 4.0 International"]),
     "CC0-1.0": ("permissive", ["CC0 1.0 Universal", "CC0"]),
+    "GFDL-1.2": ("copyleft", ["GNU Free Documentation License, version 1.2"]),
+    "GFDL-1.3": ("copyleft", ["GNU Free Documentation License, version 1.3"]),
     "GPL-2.0": ("copyleft", ["GNU General Public License, version 2", "GPLv2"]),
     "GPL-3.0": ("copyleft", ["GNU General Public License, version 3", "GPLv3"]),
     "ISC": ("permissive", []),
+    "LGPL-2.0": ("copyleft", ["GNU Library General Public License, version 2"]),
+    "LGPL-2.1": ("copyleft", ["GNU Lesser General Public License, version 2.1", "LGPLv2.1"]),
     "LGPL-3.0": ("copyleft", ["GNU Lesser General Public License, version 3", "LGPLv3"]),
     "MIT": ("permissive", []),
+    "MPL-1.1": ("copyleft", ["Mozilla Public License, Version 1.1"]),
     "MPL-2.0": ("copyleft", ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"]),
 }
 
@@ -104,8 +129,9 @@ RESERVED = {"licence": "LicenseRef-All-Rights-Reserved", "kind": "restricted", "
 
 
 def known_texts() -> list[dict]:
-    """Rows of ``licence``, ``kind`` and ``text``: every notice, and every wording with and without a title."""
+    """A ``licence`` and ``kind`` for each ``digest``, and for each ``text``: a notice, or a wording, titled or not."""
     rows = [RESERVED]
+    rows += [{"licence": name, "kind": LICENCES[name][0], "digest": digest} for digest, name in DIGESTS.items()]
     for licence, (kind, other_names) in LICENCES.items():
         names = [name + ending for name in (licence, *other_names) for ending in ("", " License")]
         texts = [f"SPDX-License-Identifier: {licence}", *map(" ".join, product(*_NOTICE_OPENING, names))]

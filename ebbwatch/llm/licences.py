@@ -59,7 +59,7 @@ def canonical_digest(lines: Column) -> Column:
 
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
-    return local_table(spark, known_texts(), "licence string, kind string, text string")
+    return local_table(spark, known_texts(), "licence string, kind string, text string, digest string")
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -68,6 +68,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     ``licence`` is the licence that the entire text is, or null; the first by name if several have that wording.
     ``licences`` lists in order all that the text or one of its lines is, and ``kind`` is the strictest of their kinds,
     or ``unknown``. ``catalogue`` has the columns ``licence``, ``kind`` and ``text``, and defaults to the built-in one.
+    In place of its text a row may have a ``digest``: the ``canonical_sha256`` that a scan of that text reports.
 
     Texts of any length are scanned whole, and a null or empty one matches nothing. Rows with the same id, null or not,
     and the same canonical text are one document and are reported once. No rows give no rows. Other columns are ignored,
@@ -75,10 +76,12 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """
     catalogue = built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue
     lines, strictness = F.col("lines"), F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    given = F.lower("digest") if "digest" in catalogue.columns else F.lit(None).cast("string")
     known = materialize(
-        catalogue.select("licence", "kind", canonical_lines(F.col("text")).alias("lines"))
-        .where(lines.rlike(r"[^\n]"))
-        .groupBy(canonical_digest(lines).alias("digest"))
+        catalogue.select("licence", "kind", given.alias("digest"), canonical_lines(F.col("text")).alias("lines"))
+        .withColumn("digest", F.when(lines.rlike(r"[^\n]"), canonical_digest(lines)).otherwise(F.col("digest")))
+        .dropna(subset="digest")
+        .groupBy("digest")
         .agg(F.collect_set("licence").alias("names"), F.max(strictness).alias("strictness"))
     )
     # Before an inner explode Spark adds a filter on the array, which would compute the canonical form twice.

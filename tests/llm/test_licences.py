@@ -1,7 +1,10 @@
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from ebbwatch.llm import queries
-from ebbwatch.llm.licence_texts import WORDINGS
+from ebbwatch.llm.licence_texts import DIGESTS, WORDINGS
 from ebbwatch.llm.licences import scan_licences
 from ebbwatch.llm.tables import read_corpus
 from ebbwatch.operators import joins
@@ -9,6 +12,7 @@ from ebbwatch.runtime import local_table
 from tests.llm.corpora import documents, final_plan, in_order, odd_rows, prose
 
 MIT = WORDINGS["MIT"]
+PUBLISHED = Path("/usr/share/common-licenses")
 
 
 def scan(spark, texts, catalogue=None):
@@ -39,6 +43,18 @@ def test_case_punctuation_copyright_lines_and_spellings_do_not_matter(spark):
     assert scan(spark, [bullets])[0][0] == "BSD-3-Clause"
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system has no folder of published licences")
+def test_long_licences_are_known_by_their_digests(spark):
+    cases = []
+    for name in sorted(set(DIGESTS.values())):
+        text = (PUBLISHED / (name.removesuffix(".0") if "GPL" in name else name)).read_text("utf-8")
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        # The holder and the added condition are made up.
+        restyled = "Copyright (C) 2020 Example Ltd.\n" + text.upper().replace("LICENSE", "LICENCE")
+        cases += [(name, text), (name, terms), (name, restyled.replace("\n", "\r\n# ")), (None, text + "Not for sale.")]
+    assert [found[0] for found in scan(spark, [text for _, text in cases])] == [name for name, _ in cases]
+
+
 def test_only_entire_texts_and_entire_lines_match(spark):
     texts = [
         MIT.replace("without restriction", "with restriction"),
