@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,20 +86,29 @@ class RetrainingLoop:
         save_baseline(spark, baseline, self._baseline_path(None))
 
     def start(self, feed_path: str, requests_path: str, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
-        """Work off the feed's backlog first, so that waiting requests meet the models of their time."""
+        """Work off the feed's backlog first, so that waiting requests meet the models of their time.
+
+        A loop that keeps running checks on a stream of ticks, so a week closes on time even if the feed is silent.
+        Storing and checking take turns, because a record must know whether its week has been checked.
+        """
+        turn = Lock()
 
         def store(feed: DataFrame, _batch_id: int) -> None:
-            self.records.append_missing(self._encode(feed))
+            with turn:
+                self.records.append_missing(self._encode(feed))
 
-        def store_and_check(feed: DataFrame, batch_id: int) -> None:
-            store(feed, batch_id)
-            self._check_closed_weeks()
+        def check(_tick: DataFrame, _batch_id: int) -> None:
+            with turn:
+                self._check_closed_weeks()
 
         feed = pace.read(self.spark, feed_path, "subscriber_feed")
         replace(pace, every=None).start(feed, self.path, store).awaitTermination()
         self._check_closed_weeks()
         serving = self.scoring.start(requests_path, self._answer, pace)
-        return [serving, pace.start(feed, self.path, store_and_check)] if pace.every else [serving]
+        if not pace.every:
+            return [serving]
+        ticks = self.spark.readStream.format("rate").load()
+        return [serving, pace.start(feed, self.path, store), pace.start(ticks, f"{self.path}/clock", check)]
 
     def report(self) -> DataFrame:
         """Per week and serving version: the traffic that it answered, and what the week's check found.

@@ -4,6 +4,7 @@ import random
 from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
+from time import monotonic
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -287,3 +288,25 @@ def test_batches_file_order_and_future_dates_change_no_check(spark, shifted_dir,
     assert (
         weeks[date(2025, 3, 3)].n_late, weeks[date(2025, 6, 2)].n_stored, weeks[date(2025, 6, 2)].n_records
     ) == (2, 1, 3)
+
+
+def test_a_running_loop_closes_weeks_while_the_feed_is_silent(spark, awkward_dir, workspace, tmp_path):
+    def decisions():
+        return {week.decision for week in loop.report().collect()} - {None}
+
+    workspace.registry.adopt(read_table(spark, awkward_dir, "model_versions"))
+    customers = read_table(spark, awkward_dir, "subscribers")
+    loop = RetrainingLoop(workspace, f"{tmp_path}/out", customers, threshold=1e9, clock=lambda: datetime(2000, 1, 1))
+    inputs = [table_path(awkward_dir, name) for name in ("subscriber_feed", "predict_requests")]
+    running = loop.start(*inputs, Pace(every="1 second"))
+    try:
+        running[0].processAllAvailable()
+        assert decisions() == {"open"}
+        loop.clock = lambda: datetime(2030, 1, 1)
+        deadline = monotonic() + 120
+        while "open" in decisions() and monotonic() < deadline:
+            running[-1].awaitTermination(2)
+        assert decisions() == {"stop"}
+    finally:
+        for stream in running:
+            stream.stop()
