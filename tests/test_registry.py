@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from ebbwatch.errors import ModelUnavailable
+from ebbwatch.errors import InputError, ModelUnavailable
 from ebbwatch.operators.models import Classifier, Model
 from ebbwatch.runtime import local_table
+from ebbwatch.sources import artifacts
 from ebbwatch.sources.registry import ModelRegistry
 from ebbwatch.sources.tables import SCHEMAS, read_table
 
@@ -86,3 +87,10 @@ def test_unknown_and_half_written_versions_fail_clearly(registry):
     with pytest.raises(ModelUnavailable, match="not registered"):
         registry.load(NAME, 1)
     assert registry.load(NAME, registry.register(NAME, 5, CLASSIFIER)) == Model(NAME, 1, CLASSIFIER)
+
+
+def test_versions_that_are_too_large_together_are_refused(adopted, monkeypatch):
+    assert artifacts.loadable_models(adopted.versions())
+    monkeypatch.setattr(artifacts, "MAX_LOADED_BYTES", 100)
+    with pytest.raises(InputError, match="load fewer"):
+        artifacts.loadable_models(adopted.versions())
