@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import combinations, pairwise
+from itertools import chain, combinations, pairwise
 from math import ceil, comb
 
 import numpy as np
@@ -169,17 +169,24 @@ class ProbePlan:
                     yield rows(number, (keys[some, None] ^ flips).ravel(), nodes[some].repeat(len(flips)), False, True)
 
 
-def _verify(distance: int, rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[dict]:
-    """Count the differing bits of every candidate, and return only as many links as connect the same nodes."""
-    flags = {name: rows[name].to_numpy(zero_copy_only=False) for name in ("probes", "indexed", "left", "right")}
-    nodes, roots = rows["node"].to_numpy(), np.arange(len(rows))
-    probes, indexed = np.flatnonzero(flags["probes"] & flags["left"]), np.flatnonzero(flags["indexed"] & flags["right"])
+def _candidates(probes: np.ndarray, indexed: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Pair each row flagged in ``probes`` with each row of its tile flagged in ``indexed``, a step at a time."""
+    probes, indexed = np.flatnonzero(probes), np.flatnonzero(indexed)
     tiles, bounds = np.searchsorted(offsets, probes, "right") - 1, np.searchsorted(indexed, offsets)
     firsts, counts = bounds[tiles], np.diff(bounds)[tiles]
     cuts = np.searchsorted(np.cumsum(counts), np.arange(0, counts.sum(), PAIRS_PER_STEP))
     for start, stop in pairwise([*cuts, len(probes)]):
-        one = probes[start:stop].repeat(counts[start:stop])
-        other = indexed[ranges(firsts[start:stop], counts[start:stop])]
+        yield probes[start:stop].repeat(counts[start:stop]), indexed[ranges(firsts[start:stop], counts[start:stop])]
+
+
+def _verify(distance: int, rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[dict]:
+    """Count the differing bits of every candidate, and return only as many links as connect the same nodes."""
+    flags = {name: rows[name].to_numpy(zero_copy_only=False) for name in ("probes", "indexed", "left", "right")}
+    nodes, roots = rows["node"].to_numpy(), np.arange(len(rows))
+    # Probing is not mutual within a bucket, so two strips meet in both directions. A strip meets itself only once.
+    forth = _candidates(flags["probes"] & flags["left"], flags["indexed"] & flags["right"], offsets)
+    back = _candidates(flags["probes"] & ~flags["left"], flags["indexed"] & ~flags["right"], offsets)
+    for one, other in chain(forth, back):
         close = np.bitwise_count((nodes[one] ^ nodes[other]).view(np.uint64)) <= distance
         roots = local_roots(len(rows), roots[one[close]], roots[other[close]])[roots]
     linked = nodes != nodes[roots]

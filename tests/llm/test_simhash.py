@@ -85,6 +85,36 @@ def test_no_link_is_missed_in_crowded_buckets_of_biased_bits(spark, monkeypatch,
     assert set(zip(found["node"], found["root"])) == {pair for pair in wanted if pair[0] != pair[1]} != set()
 
 
+def isolated_pairs():
+    """Made-up fingerprints with one constant quarter and three that take few values, some more often than others.
+
+    Each has one partner, a bit away in each of those three, so no third fingerprint can make up for a missed link.
+    The flipped bits vary, so that partners lie in buckets of different sizes, with different numbers of strips.
+    """
+    rng, shifts, quarters = random.Random(4), (0, 16, 32), []
+    while len(quarters) < 24:
+        quarter = rng.getrandbits(16)
+        if all((quarter ^ other).bit_count() > 5 for other in quarters):
+            quarters.append(quarter)
+    firsts = sorted({sum(rng.choices(quarters, range(8, 32))[0] << shift for shift in shifts) for _ in range(900)})
+    partners = [first ^ sum(1 << (shift + rng.randrange(16)) for shift in shifts) for first in firsts]
+    return np.array(firsts + partners)
+
+
+@pytest.mark.parametrize("strip_rows", [16, 50, pigeonhole.STRIP_ROWS])
+def test_isolated_pairs_with_unequal_radii_link_however_buckets_are_cut(spark, monkeypatch, strip_rows):
+    monkeypatch.setattr(pigeonhole, "STRIP_ROWS", strip_rows)
+    values = isolated_pairs()
+    close = np.triu(np.bitwise_count(values[:, None] ^ values) <= 3, 1)
+    assert ((close | close.T).sum(axis=1) == 1).all()
+    nodes = local_table(spark, [{"node": value} for value in values.tolist()], "node long")
+    radii = pigeonhole.allocate_radii(pigeonhole.ProbePlan.fit(nodes, 3, None).costs(pigeonhole.bits_of(values)))
+    assert (radii.min(axis=0) == -1).all() and (radii.max(axis=0) >= 1).all()
+    found = {frozenset(link) for link in pigeonhole.hamming_links(nodes, 3).collect()}
+    wanted = {frozenset(pair) for pair in values[np.argwhere(close)].tolist()}
+    assert len(found) == len(wanted) and found == wanted
+
+
 def test_radii_are_the_cheapest_that_keep_the_guarantee():
     costs = np.random.default_rng(0).random((3, 50, 5)).cumsum(axis=2)
     radii = pigeonhole.allocate_radii(costs)
