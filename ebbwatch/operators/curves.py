@@ -7,6 +7,7 @@ margins, the ROC curve from (0, 0) and the precision-recall curve from recall 0
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -19,6 +20,8 @@ from ebbwatch.operators.histograms import assign_cells
 from ebbwatch.operators.ordering import number_rows, running_sums
 from ebbwatch.runtime import materialize
 
+# Grouping and sorting its rows takes a task about 350 bytes for each.
+ROWS_PER_TASK = 500_000
 CELLS_PER_TASK = 4
 SAMPLES_PER_CELL = 16
 
@@ -35,6 +38,22 @@ def _cuts(quantiles: Sequence[float]) -> list[float]:
     return sorted({cut for cut in (0.0, *quantiles, *above_ties) if math.isfinite(cut)})
 
 
+def _sampled_cuts(stored: DataFrame, keys: Sequence[str], rows_per_cell: float) -> list[float]:
+    """Cuts between which no group has much over ``rows_per_cell`` rows.
+
+    Groups share the cuts, so a cell ends only when one of them has filled it. That keeps the cells' totals few.
+    """
+    margins = stored.select("margin", F.xxhash64(F.lit(0), *keys).alias("group"))
+    drawn = margins.sample(SAMPLES_PER_CELL / max(rows_per_cell, SAMPLES_PER_CELL), seed=0).dropna()
+    quantiles, in_cell = [], Counter()
+    for margin, group in sorted(drawn.collect()):
+        in_cell[group] += 1
+        if in_cell[group] == SAMPLES_PER_CELL:
+            quantiles.append(margin)
+            in_cell.clear()
+    return _cuts(quantiles)
+
+
 def _with_cells(scored: DataFrame, cuts: Sequence[float]) -> DataFrame:
     return assign_cells(scored.withColumn("cell", F.col("margin")), {"cell": cuts})
 
@@ -49,12 +68,13 @@ def _running_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Cuts from a sample divide the margins into cells of bounded size. The totals of the cells come from a map-side
     aggregate and give each cell its starting counts, as a first row without a margin. They also stand in for the rows
-    of a large tie.
+    of a large tie. The tasks grow in number with the rows, however few shuffle partitions the session has.
     """
     stored = materialize(scored.select(*keys, "margin", "positive"))
-    n_cells = CELLS_PER_TASK * int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    drawn = stored.select("margin").sample(min(1.0, SAMPLES_PER_CELL * n_cells / max(stored.count(), 1)), seed=0)
-    cuts = _cuts(sorted(row.margin for row in drawn.dropna().collect())[::SAMPLES_PER_CELL])
+    spark, n_rows = stored.sparkSession, stored.count()
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+    n_cells = CELLS_PER_TASK * max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cuts = _sampled_cuts(stored, keys, n_rows / n_cells)
     ties = [cell for cell, (low, high) in enumerate(pairwise(cuts), 1) if high == math.nextafter(low, math.inf)]
 
     rows, cell, is_tie = _with_cells(stored, cuts), ["cell", *keys], F.col("cell").isin(ties)
@@ -66,7 +86,7 @@ def _running_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         singles.where(~is_tie)
         .unionByName(totals.where(is_tie))
         .unionByName(starts)
-        .repartition(*cell)
+        .repartition(n_tasks, *cell)
         .groupBy(*cell, "margin")
         .agg(*[F.sum(name).alias(name) for name in _CLASSES])
         .withColumns(_running(Window.partitionBy(*cell).orderBy(F.desc_nulls_first("margin"))))

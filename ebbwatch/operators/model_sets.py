@@ -6,6 +6,7 @@ plan, like the weights and the scaling, so the generated code does not grow with
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
@@ -17,6 +18,9 @@ from ebbwatch.operators.encoding import Entry
 from ebbwatch.operators.models import Model, with_verdict
 from ebbwatch.operators.reshaping import as_text
 
+# A task that shuffles its scores holds them all until it has written them.
+SCORES_PER_TASK = 2_000_000
+
 _NUMBER = "_model_number"
 
 # For each model's number, its entry for one column and that entry's coefficients.
@@ -79,6 +83,11 @@ def _score(customers: DataFrame, models: Sequence[Model], model_number: Column)
     return with_verdict(scored)
 
 
+def scoring_tasks(n_customers: int, n_models: int) -> int:
+    """How many tasks keep each one's scores bounded. Spark sizes a scan by its bytes, whatever the number of models."""
+    return math.ceil(n_customers * n_models / SCORES_PER_TASK)
+
+
 def score_with_each(customers: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Score complete rows with every model, adding its ``model_name`` and ``version``."""
     return _score(customers, models, F.explode(constant(list(range(len(models))), "array<int>")))

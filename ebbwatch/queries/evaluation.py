@@ -11,7 +11,7 @@ from ebbwatch.customers import CUSTOMER
 from ebbwatch.errors import InputError
 from ebbwatch.operators import curves
 from ebbwatch.operators.cleaning import labelled_rows
-from ebbwatch.operators.model_sets import score_with_each
+from ebbwatch.operators.model_sets import score_with_each, scoring_tasks
 from ebbwatch.operators.models import CLASSIFIER_NAME, STAGE_TAG, STAGING
 from ebbwatch.operators.ordering import first_rows
 from ebbwatch.operators.outcomes import with_next_label
@@ -65,11 +65,14 @@ def risk_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every loadable version, each with its own preprocessing, on the same labelled customers."""
-    customers = labelled_rows(read_table(spark, data_dir, "subscribers"))
+    subscribers = read_table(spark, data_dir, "subscribers")
+    customers = labelled_rows(subscribers)
     if customers.isEmpty():
         raise InputError("no customer row is both complete and labelled")
     models = loadable_models(_versions(spark, data_dir))
-    measured = curves.quality(score_with_each(spread(customers), models), ["version"])
+    # Counting the unfiltered table reads none of its columns.
+    n_tasks = scoring_tasks(subscribers.count(), len(models))
+    measured = curves.quality(score_with_each(spread(customers, n_tasks), models), ["version"])
     # One row per version is left, and all share one n.
     place = F.row_number().over(Window.partitionBy("n").orderBy(F.desc("auc"), F.desc("version")))
     return measured.select("version", "n", "auc", "pr", "log_loss", place.alias("place"))

@@ -58,10 +58,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Before work that is costly per byte, deal a table that fewer tasks than cores would read out to all of them."""
-    n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(n_cores) if scan.rdd.getNumPartitions() < n_cores else scan
+def spread(scan: DataFrame, min_tasks: int = 1) -> DataFrame:
+    """Before work that is costly per byte, deal a table that fewer tasks than cores would read out to all of them.
+
+    Work that multiplies the rows can ask for more tasks than that with ``min_tasks``.
+    """
+    n_tasks = max(scan.sparkSession.sparkContext.defaultParallelism, min_tasks)
+    return scan.repartition(n_tasks) if scan.rdd.getNumPartitions() < n_tasks else scan
 
 
 def local_table(spark: SparkSession, rows: Iterable[dict], schema: str) -> DataFrame:

@@ -3,10 +3,13 @@
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import functions as F
 from pytest import approx
 
+from ebbwatch.operators import curves
 from ebbwatch.operators.curves import approximate_areas, confusion, curve, deciles, quality
 from ebbwatch.runtime import local_table
+from tests import brute_force as brute
 
 
 def scored(spark, margins, labels):
@@ -31,6 +34,28 @@ def test_areas_equal_mllibs_without_binning(spark):
     assert [row.auc, row.pr] == approx([evaluator.evaluate(rows) for evaluator in evaluators])
 
 
+@pytest.mark.parametrize("keys", [[], ["team"]])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, monkeypatch, keys):
+    monkeypatch.setattr(curves, "ROWS_PER_TASK", 1000)
+    n_rows = 8000 * max(spark.sparkContext.defaultParallelism, 4)
+    rows = spark.range(n_rows).selectExpr("id % 5 AS team", "sin(id) AS margin", "id % 3 = 0 AS positive")
+    points = curves._running_points(rows, keys)
+    sizes = [size for _, size in points.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n_rows
+    assert max(sizes) < 4000
+
+
+def test_groups_that_share_cuts_keep_their_exact_areas(spark, monkeypatch):
+    monkeypatch.setattr(curves, "ROWS_PER_TASK", 200)
+    rng = np.random.default_rng(10)
+    noise = rng.normal(size=(4, 1500))
+    margins = np.array([noise[0], 1 + noise[1] * 1e-9, noise[2].round(), np.maximum(noise[3], 0)])
+    labels = noise + rng.normal(size=noise.shape) > 0.5
+    rows = scored(spark, margins.ravel(), labels.ravel()).withColumn("team", F.expr("nullif(id div 1500, 0)"))
+    measured = {row.team or 0: (row.n, row.auc) for row in quality(rows, ["team"]).collect()}
+    assert measured == {team: (1500, approx(brute.roc_area(margins[team], 1.0 * labels[team]))) for team in range(4)}
+
+
 @pytest.mark.parametrize("measure", [quality, approximate_areas])
 @pytest.mark.parametrize(("labels", "area"), [([], 0), ([0, 0], 0), ([1, 1], 1)])
 def test_one_class_or_none(spark, measure, labels, area):

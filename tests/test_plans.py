@@ -4,7 +4,9 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from ebbwatch.operators import model_sets
 from ebbwatch.plans.scoring import DailyScores
 from ebbwatch.queries import catalogue
 from ebbwatch.queries.inputs import served_model
@@ -96,3 +98,11 @@ def test_the_leaderboard_scans_its_customers_once_and_shuffles_their_scores_once
         [stage for stage in stages if "Scan ExistingRDD" in stage and "partial_" not in stage.split("Scan")[0]]
     ) == 1
     assert not [stage for stage in stages if stage.startswith("rangepartitioning")]
+
+
+def test_the_leaderboard_bounds_the_scores_that_one_task_makes(spark, small_dir, executed, monkeypatch):
+    monkeypatch.setattr(model_sets, "SCORES_PER_TASK", 400)
+    catalogue()["version_leaderboard"](spark, small_dir)
+    [scores] = [rows for rows in executed if rows.columns == ["version", "margin", "positive"]]
+    sizes = [size for _, size in scores.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 500 < sum(sizes) / 10
