@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
-from itertools import chain, groupby
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.operators import newton
@@ -31,6 +32,11 @@ cloudpickle.register_pickle_by_value(newton)
 
 MAX_TASK_BYTES = 32 * 2**20
 
+# What a Python worker holds during a pass: a batch of blocks, and the sums of the groups that it has met.
+MAX_BATCH_BYTES = 4 * 2**20
+MAX_HELD_SUMS_BYTES = 32 * 2**20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FIT_FIELDS = "intercept double, coefficients array<double>, log_loss double, done boolean, search binary"
 
 
@@ -65,10 +71,25 @@ def _solve(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
 
 
 def _sum_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (key, saved), run in groupby(_records(batches), key=lambda record: record[:2]):
+    """One row of sums per key, in whatever order its blocks come. Sums that outgrow their limit are sent on early."""
+    held: dict[pa.Scalar, tuple[bytes, Sequence[Sums]]] = {}
+
+    def release() -> Iterator[pa.RecordBatch]:
+        for key, (saved, sums) in held.items():
+            yield pa.record_batch({"key": pa.array([key]), "search": [saved], "sums": [dumps(*sums)]})
+        held.clear()
+
+    for key, saved, block in _records(batches):
         [search] = loads(Search, saved.as_py())
-        sums = _add_up(block_sums(block.as_py(), search) for _, _, block in run)
-        yield pa.record_batch({"key": pa.array([key]), "search": pa.array([saved]), "sums": [dumps(*sums)]})
+        sums = block_sums(block.as_py(), search)
+        # A scalar can keep its whole batch alive, so only copies are held.
+        key = pa.array([key])[0]
+        if key in held:
+            sums = _add_up([held[key][1], sums])
+        elif len(held) * sum(part.hessian.nbytes for part in sums) > MAX_HELD_SUMS_BYTES:
+            yield from release()
+        held[key] = saved.as_py(), sums
+    yield from release()
 
 
 def _take_step(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,6 +99,20 @@ def _take_step(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) ->
     yield _as_batch(key[0], search.advance(*_add_up(loads(Sums, each[2].as_py()) for each in chain([first], records))))
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Spark fills a batch with 10,000 rows or 64 MB, and here each row is a whole block."""
+    before = spark.conf.get(_BATCH_BYTES_SETTING, None)
+    spark.conf.set(_BATCH_BYTES_SETTING, MAX_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_BATCH_BYTES_SETTING)
+        else:
+            spark.conf.set(_BATCH_BYTES_SETTING, before)
+
+
 def pack_blocks(rows: DataFrame, key: str) -> DataFrame:
     """Rows of a non-null ``key``, ``features`` and ``positive`` as (key, block), without a shuffle."""
     signed = rows.select(F.col(key).alias("key"), F.expr("if(positive, 1D, -1D) AS sign"), "features")
@@ -107,7 +142,8 @@ def fit_blocks(
     while not searching.is_empty:
         paired = searching.join(blocks).select("key", "search", "block")
         sums = paired.mapInArrow(_sum_blocks, f"{key_field}, search binary, sums binary")
-        stepped = materialize(sums.groupBy("key").applyInArrow(_take_step, f"{key_field}, {_FIT_FIELDS}"))
+        with _small_batches(blocks.sparkSession):
+            stepped = materialize(sums.groupBy("key").applyInArrow(_take_step, f"{key_field}, {_FIT_FIELDS}"))
         fits = fits.unionByName(stepped.where("done"))
         searching = Lookup(stepped.where("NOT done").select("key", "search"), ["key"])
     return fits.drop("done", "search")

@@ -4,6 +4,7 @@ import math
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pytest import approx
 
@@ -11,6 +12,7 @@ from ebbwatch.errors import InputError
 from ebbwatch.operators import grouped_training
 from ebbwatch.operators.grouped_training import fit_blocks, fit_by_group, pack_blocks
 from ebbwatch.operators.models import Classifier
+from ebbwatch.operators.newton import Search, Sums, block_sums, dumps, loads
 from ebbwatch.operators.training import CONVERGED_FIT, fit_classifier, fit_converged
 from ebbwatch.runtime import local_table, materialize
 from tests import brute_force as brute
@@ -83,6 +85,40 @@ def test_grouped_fits_cope_with_degenerate_groups(spark, monkeypatch, task_bytes
     assert fits["collinear and constant"].coefficients[2] == 0
 
 
+def test_a_large_fit_hands_python_a_few_megabytes_at_a_time(spark, monkeypatch):
+    sum_blocks, setting = grouped_training._sum_blocks, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def checked(batch):
+        if batch.nbytes > 8 * 2**20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    monkeypatch.setattr(grouped_training, "_sum_blocks", lambda batches: sum_blocks(map(checked, batches)))
+    session = spark.newSession()
+    session.conf.unset(setting)
+    rows = session.range(0, 10_000, 1, 1).selectExpr("0 AS key", "id % 4 = 0 AS positive", "array(0D, 0D) AS features")
+    blocks = materialize(pack_blocks(rows, "key")).selectExpr("key", "explode(array_repeat(block, 150)) AS block")
+    assert fit_blocks(blocks, Classifier(-1.1, (0.0, 0.0))).first().intercept == approx(-math.log(3), abs=1e-4)
+    assert session.conf.get(setting, None) is None
+
+
+@pytest.mark.parametrize("has_room", [True, False])
+def test_a_task_adds_up_the_blocks_of_fits_that_take_turns(monkeypatch, has_room):
+    if not has_room:
+        monkeypatch.setattr(grouped_training, "MAX_HELD_SUMS_BYTES", 0)
+    rng = np.random.default_rng(11)
+    blocks = [np.column_stack((rng.choice([-1, 1], 50), rng.normal(size=(50, 2)))).tobytes() for _ in range(20)]
+    searches = {key: Search.starting(rng.normal(size=3), np.zeros(2)) for key in "abc"}
+    fits = {"key": list(searches), "search": list(map(dumps, searches.values()))}
+    batches = (pa.record_batch(fits | {"block": [block] * 3}) for block in blocks)
+    sent = pa.Table.from_batches(list(grouped_training._sum_blocks(batches))).to_pylist()
+    assert len(sent) == (3 if has_room else 60)
+    for key, search in searches.items():
+        total, _ = grouped_training._add_up(loads(Sums, row["sums"]) for row in sent if row["key"] == key)
+        whole, _ = block_sums(b"".join(blocks), search)
+        assert (total.n, total.loss, *total.step()[0]) == approx((1000, whole.loss, *whole.step()[0]))
+
+
 @pytest.mark.parametrize("width", [3, 200])
 def test_narrow_and_wide_models_score_like_numpy(spark, width):
     rng = np.random.default_rng(width)
