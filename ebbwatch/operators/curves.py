@@ -81,14 +81,20 @@ def _running_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     totals = rows.groupBy(*cell).agg(F.max("margin").alias("margin"), *_class_counts())
     higher = Window.partitionBy(*keys).orderBy(F.desc("cell")).rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.withColumns({"margin": F.lit(None)} | {name: F.sum(name).over(higher) for name in _CLASSES})
-    singles = rows.selectExpr(*cell, "margin", "bigint(positive) AS positives", "bigint(NOT positive) AS negatives")
+    summed = totals.where(is_tie).unionByName(starts)
+    # A shuffled row has one count, below zero for negatives. The margin comes first: that leaves the columns which
+    # repeat side by side, where they compress as one run.
+    singles = rows.where(~is_tie).selectExpr("margin", "2 * bigint(positive) - 1 AS signed", *cell)
     return (
-        singles.where(~is_tie)
-        .unionByName(totals.where(is_tie))
-        .unionByName(starts)
-        .repartition(n_tasks, *cell)
+        singles.unionByName(summed.selectExpr("margin", "explode(array(positives, -negatives)) AS signed", *cell))
+        # Each group deals its cells to the tasks in turn, from a start of its own. Hashing them fills tasks unevenly.
+        .withColumn("cell", F.col("cell") + F.pmod(F.hash(F.lit(0), *keys), n_tasks))
+        .repartitionById(n_tasks, "cell")
         .groupBy(*cell, "margin")
-        .agg(*[F.sum(name).alias(name) for name in _CLASSES])
+        .agg(
+            F.expr("sum(if(signed < 0, 0, signed)) AS positives"),
+            F.expr("sum(if(signed > 0, 0, -signed)) AS negatives"),
+        )
         .withColumns(_running(Window.partitionBy(*cell).orderBy(F.desc_nulls_first("margin"))))
         .where("margin IS NOT NULL")
     )

@@ -17,6 +17,7 @@ from ebbwatch.functions.literals import constant, position_in, quoted
 from ebbwatch.operators.encoding import Entry
 from ebbwatch.operators.models import Model, with_verdict
 from ebbwatch.operators.reshaping import as_text
+from ebbwatch.runtime import spread
 
 # A task that shuffles its scores holds them all until it has written them.
 SCORES_PER_TASK = 2_000_000
@@ -51,7 +52,9 @@ def _number_term(name: str, uses: Uses, n_models: int, place: str) -> tuple[Colu
     return F.col(quoted(name)).try_cast("double"), (F.col(place) - mean) / stddev * weight
 
 
-def _score(customers: DataFrame, models: Sequence[Model], model_number: Column) -> DataFrame:
+def _score(
+    customers: DataFrame, models: Sequence[Model], model_number: Column, min_tasks: int | None = None
+) -> DataFrame:
     inline, long = defaultdict(dict), defaultdict(dict)
     for number, model in enumerate(models):
         encoder = model.require_encoder()
@@ -59,22 +62,25 @@ def _score(customers: DataFrame, models: Sequence[Model], model_number: Column)
             uses = long[encoder, entry] if entry.needs_table else inline[entry.column_name, entry.is_categorical]
             uses[number] = entry, model.classifier.coefficients[first_slot : first_slot + entry.width]
 
-    rows, prepared, terms = customers, {}, []
+    prepared, inline_terms, long_terms = {}, [], []
+    for (name, is_categorical), uses in inline.items():
+        place = f"_input_{len(prepared)}"
+        prepared[place], term = (_category_term if is_categorical else _number_term)(name, uses, len(models), place)
+        inline_terms.append(term)
+    rows = customers.withColumns(prepared) if prepared else customers
+    if min_tasks is not None:
+        rows = spread(rows, min_tasks)
     for (encoder, entry), uses in long.items():
-        index = F.col(place := f"_input_{len(terms)}")
+        index = F.col(place := f"_input_{len(prepared) + len(long_terms)}")
         rows = encoder.index(rows, [entry]).withColumnRenamed(entry.index_column, place)
         weights = _by_model({number: uses[number][1] for number in uses}, len(models), "array<double>")
-        terms.append(F.get(weights, index.cast("int")) if entry.kind == "one_hot" else index * weights[0])
-    for (name, is_categorical), uses in inline.items():
-        place = f"_input_{len(terms)}"
-        prepared[place], term = (_category_term if is_categorical else _number_term)(name, uses, len(models), place)
-        terms.append(term)
+        long_terms.append(F.get(weights, index.cast("int")) if entry.kind == "one_hot" else index * weights[0])
 
     def own(value: Callable[[Model], object], dtype: str) -> Column:
         return _by_model(dict(enumerate(map(value, models))), len(models), dtype)
 
-    total = sum((F.coalesce(term, F.lit(0.0)) for term in terms), F.lit(0.0))
-    scored = (rows.withColumns(prepared) if prepared else rows).withColumn(_NUMBER, model_number).select(
+    total = sum((F.coalesce(term, F.lit(0.0)) for term in long_terms + inline_terms), F.lit(0.0))
+    scored = rows.withColumn(_NUMBER, model_number).select(
         *map(quoted, customers.columns),
         own(lambda model: model.name, "string").alias("model_name"),
         own(lambda model: model.version, "bigint").alias("version"),
@@ -88,9 +94,12 @@ def scoring_tasks(n_customers: int, n_models: int) -> int:
     return math.ceil(n_customers * n_models / SCORES_PER_TASK)
 
 
-def score_with_each(customers: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Score complete rows with every model, adding its ``model_name`` and ``version``."""
-    return _score(customers, models, F.explode(constant(list(range(len(models))), "array<int>")))
+def score_with_each(customers: DataFrame, models: Sequence[Model], min_tasks: int | None = None) -> DataFrame:
+    """Score complete rows with every model, adding its ``model_name`` and ``version``.
+
+    With ``min_tasks`` the rows are spread after their categories are looked up, shuffling numbers in place of text.
+    """
+    return _score(customers, models, F.explode(constant(list(range(len(models))), "array<int>")), min_tasks)
 
 
 def score_by_version(customers: DataFrame, models: Sequence[Model], version: Column) -> DataFrame:

@@ -18,7 +18,7 @@ from ebbwatch.operators.outcomes import with_next_label
 from ebbwatch.operators.promotion import gate
 from ebbwatch.operators.reshaping import once
 from ebbwatch.queries.inputs import dated_feed, served_model, vectors
-from ebbwatch.runtime import side_by_side, spread
+from ebbwatch.runtime import side_by_side
 from ebbwatch.sources.artifacts import loadable_models
 from ebbwatch.sources.feature_tables import labelled
 from ebbwatch.sources.tables import read_table
@@ -72,7 +72,7 @@ def version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     models = loadable_models(_versions(spark, data_dir))
     # Counting the unfiltered table reads none of its columns.
     n_tasks = scoring_tasks(subscribers.count(), len(models))
-    measured = curves.quality(score_with_each(spread(customers, n_tasks), models), ["version"])
+    measured = curves.quality(score_with_each(customers, models, n_tasks), ["version"])
     # One row per version is left, and all share one n.
     place = F.row_number().over(Window.partitionBy("n").orderBy(F.desc("auc"), F.desc("version")))
     return measured.select("version", "n", "auc", "pr", "log_loss", place.alias("place"))

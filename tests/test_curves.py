@@ -45,6 +45,13 @@ def test_more_rows_make_more_tasks_and_not_larger_ones(spark, monkeypatch, keys)
     assert max(sizes) < 4000
 
 
+def test_a_group_deals_its_cells_evenly_to_the_tasks(spark):
+    rows = spark.range(20_000).selectExpr("'a' AS team", "sin(id) AS margin", "id % 3 = 0 AS positive")
+    placed = curves._running_points(rows, ["team"]).select(F.spark_partition_id().alias("task"), "cell")
+    n_cells = [n for _, n in placed.distinct().groupBy("task").count().collect()]
+    assert len(n_cells) == spark.sparkContext.defaultParallelism and max(n_cells) - min(n_cells) <= 1
+
+
 def test_groups_that_share_cuts_keep_their_exact_areas(spark, monkeypatch):
     monkeypatch.setattr(curves, "ROWS_PER_TASK", 200)
     rng = np.random.default_rng(10)
@@ -63,6 +70,14 @@ def test_one_class_or_none(spark, measure, labels, area):
     assert (row.n, row.auc, row.pr) == (len(labels), area, area)
 
 
+@pytest.mark.parametrize("copies", [1, 500])
+def test_classes_do_not_cancel_in_a_tie_and_rows_with_nulls_do_not_count(spark, copies):
+    pairs = [(None, True), (3.0, None), (2.0, True), *[(1.0, True), (1.0, False), (1.0, None)] * copies, (-1.0, False)]
+    rows = local_table(spark, [{"margin": m, "positive": y} for m, y in pairs], "margin double, positive boolean")
+    row, n = quality(rows).first(), copies + 1
+    assert (row.n_positive, row.n_negative, row.auc) == (n, n, approx(1 - copies**2 / 2 / n**2))
+
+
 def test_the_two_zeros_tie(spark):
     assert quality(scored(spark, [0.0, -0.0], [1, 0])).first().auc == 0.5
 

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from ebbwatch.customers import CUSTOMER
 from ebbwatch.operators import model_sets
 from ebbwatch.plans.scoring import DailyScores
 from ebbwatch.queries import catalogue
@@ -43,6 +44,12 @@ def executed(spark, monkeypatch):
     return frames
 
 
+def exchanges(plan):
+    """The columns and the partitioning of each shuffle in a formatted plan."""
+    found = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: (.*)", re.sub(r"#\d+L?", "", plan))
+    return [(columns.split(", "), partitioning) for columns, partitioning in found]
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -106,3 +113,13 @@ def test_the_leaderboard_bounds_the_scores_that_one_task_makes(spark, small_dir,
     [scores] = [rows for rows in executed if rows.columns == ["version", "margin", "positive"]]
     sizes = [size for _, size in scores.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 500 < sum(sizes) / 10
+
+
+def test_the_leaderboard_shuffles_no_text_and_one_count_per_score(spark, small_dir, executed, explain, monkeypatch):
+    monkeypatch.setattr(model_sets, "SCORES_PER_TASK", 400)
+    leaderboard = catalogue()["version_leaderboard"](spark, small_dir)
+    shuffles = [shuffle for rows in [*executed, leaderboard] for shuffle in exchanges(explain(rows))]
+    dealt_out = {name for columns, how in shuffles if how.startswith("RoundRobin") for name in columns}
+    assert "positive" in dealt_out and dealt_out.isdisjoint(CUSTOMER.attributes)
+    [scores] = [columns for columns, how in shuffles if "margin" in columns and "REPARTITION_BY_NUM" in how]
+    assert scores == ["margin", "signed", "cell", "version"]
