@@ -2,26 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.customers import CUSTOMER
 from ebbwatch.functions.times import ticks
 from ebbwatch.operators.cleaning import is_labelled
 from ebbwatch.operators.ordering import with_previous
+from ebbwatch.operators.reshaping import once
+from ebbwatch.runtime import materialize
+
+# A customer is busy with more than this share of an average task's records, as far as a sample can tell.
+BUSY_SHARE = 0.25
+SAMPLES_PER_TASK = 200
+MIN_RECORDS_PER_TASK = 10_000
+
+_ORDER = ["age", "is_outcome", "record_id"]
+
+
+def _n_tasks(spark: SparkSession, n_records: int) -> int:
+    """Twice the session's shuffle partitions, because a task holds its records both to drop copies and to sort them."""
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(2 * n_partitions, 1 + n_records // MIN_RECORDS_PER_TASK)
+
+
+def _is_busy(stored: DataFrame, n_records: int, n_tasks: int) -> Column:
+    """Whether a record's customer is busy. Never null. At most about four per task are, however many the records."""
+    customer = F.xxhash64(CUSTOMER.identifier)
+    drawn = stored.sample(min(1.0, SAMPLES_PER_TASK * n_tasks / max(n_records, 1)), seed=0)
+    busy = drawn.groupBy(customer).count().where(F.col("count") > BUSY_SHARE * SAMPLES_PER_TASK)
+    return customer.isin([hashed for hashed, _ in busy.collect()])
+
+
+def _events(records: DataFrame, asks: Column) -> DataFrame:
+    """Each distinct record once if it asks for an outcome, and once if it is one."""
+    distinct = once(records, "record_id", *[name for name in records.columns if name != "record_id"])
+    roles = F.array_compact(F.array(F.when(asks, False), F.when(is_labelled(), True)))
+    return distinct.select("*", (-ticks(F.col("changed_at"))).alias("age"), F.explode(roles).alias("is_outcome"))
 
 
 def with_next_label(records: DataFrame, asks: Column) -> DataFrame:
     """The distinct feed records for which ``asks`` holds, each with its ``outcome``, or null if it has none yet.
 
     That is the ``record_id``, label and ``wait_seconds`` of the customer's earliest labelled record that changed
-    strictly later, with ties to the highest id. Records are sorted backwards in time and range by range, so a customer
-    with a third of them is no problem, and no pairs are formed.
+    strictly later, with ties to the highest id. Records are sorted backwards in time, and no pairs are formed. One
+    shuffle by customer serves both to drop redeliveries and to sort. Busy customers are sorted range by range instead,
+    so one with a third of the records is no problem.
     """
+    stored = materialize(records)
+    n_records = stored.count()
+    n_tasks = _n_tasks(stored.sparkSession, n_records)
+    is_busy = _is_busy(stored, n_records, n_tasks)
+    quiet = _events(stored.where(~is_busy).repartition(n_tasks, CUSTOMER.identifier), asks)
+    busy = _events(stored.where(is_busy), asks)
+
     is_outcome = F.col("is_outcome")
-    roles = F.array_compact(F.array(F.when(asks, False), F.when(is_labelled(), True)))
-    events = records.select("*", (-ticks(F.col("changed_at"))).alias("age"), F.explode(roles).alias("is_outcome"))
     outcome = F.when(is_outcome, F.struct("record_id", CUSTOMER.label, "age"))
-    paired = with_previous(events, [CUSTOMER.identifier], ["age", "is_outcome", "record_id"], outcome)
+    earlier = Window.partitionBy(CUSTOMER.identifier).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    paired = quiet.withColumn("previous", F.last(outcome, ignorenulls=True).over(earlier)).unionByName(
+        with_previous(busy, [CUSTOMER.identifier], _ORDER, outcome)
+    )
     waited = F.col("previous").withField("wait_seconds", F.expr("(age - previous.age) div 1000000")).dropFields("age")
     return paired.where(~is_outcome).select(*records.columns, waited.alias("outcome"))

@@ -107,7 +107,7 @@ def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether predictions came true: each score of a remaining customer, with the next label reported for them."""
     feed = read_table(spark, data_dir, "subscriber_feed").dropna(subset=["customer_id", "changed_at"])
     scored = served_model(spark, data_dir).score_customers(feed)
-    records = once(scored, "record_id", "customer_id", "changed_at", CUSTOMER.label, "probability", "prediction")
+    records = scored.select("record_id", "customer_id", "changed_at", CUSTOMER.label, "probability", "prediction")
     remains = F.isnotnull("probability") & ~F.col(CUSTOMER.label).eqNullSafe(CUSTOMER.left)
     outcome = F.col("outcome")
     return with_next_label(records, remains).select(
