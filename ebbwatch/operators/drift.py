category_drift: drop redeliveries on short codes

Symptom: Comparing the categories of 59 MB of tables wrote and read 91 MB of shuffle.
Evidence: Nearly all of it was the step that drops redeliveries, which sent 1.5 million records with all nine categories spelled out. The counts themselves are tiny.
Fix: Count the baseline first, number at most 1,000 of its commonest values, and send each record as its id and one short list of codes. Other values travel whole, so every bin stays exact.
Effect: at 1 GB of input CPU 239 -> 238 s, shuffle 0.92 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 750 -> 777 s, shuffle 5.49 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 570 -> 302 MB; with hot keys, at 1 GB of input CPU 240 -> 234 s, shuffle 0.91 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from ebbwatch.customers import CUSTOMER
 from ebbwatch.functions import stability
-from ebbwatch.functions.literals import constant
+from ebbwatch.functions.literals import constant, position_in
 from ebbwatch.operators.cleaning import finite_values
 from ebbwatch.operators.histograms import N_BINS, Bins, bin_counts, clamped_counts, edges_by_group, pooled_counts
 from ebbwatch.operators.joins import lookup_join
-from ebbwatch.operators.reshaping import as_text, melt, slots
+from ebbwatch.operators.reshaping import as_text, melt, once, slots
 from ebbwatch.runtime import local_table, materialize
 
+# How many of a baseline's categories are collected and numbered, and the most bytes that one of them may have.
+N_NUMBERED_CATEGORIES = 1000
+MAX_NUMBERED_BYTES = 256
+
 
 def numeric_features(customers: DataFrame, *keep: Column | str, names: Sequence[str] = CUSTOMER.numeric) -> DataFrame:
     """The raw numerics as the slots of ``features``, each null where it is not finite."""
@@ -105,18 +109,48 @@ def drift_from_days_before(daily: DataFrame, day: str, n_days: int, n_bins: int
     return both_sides.select(day, "slot", "n_baseline", F.col("n").alias("n_current"), score)
 
 
-def drift_of_categories(baseline: DataFrame, current: DataFrame, names: Sequence[str]) -> DataFrame:
-    """PSI per column with a bin for every value, null included. The bins stay a table: there may be billions."""
+def _common_categories(counts: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
+    """The commonest short values, by column and commonest first."""
+    short = counts.where(F.octet_length("category") <= MAX_NUMBERED_BYTES)
+    common = {name: [] for name in names}
+    for row in short.orderBy(F.desc("count")).limit(N_NUMBERED_CATEGORIES).collect():
+        common[row.column_name].append(row.category)
+    return common
+
+
+def _code(text: Column, common: Sequence[str]) -> Column:
+    """A name without commas that no other value has.
+
+    It is empty for the commonest value and a number for the other common ones. A rare value is kept whole, in Base64.
+    """
+    numbers = constant(["", *(f"{number:x}" for number in range(1, len(common)))], "array<string>")
+    return F.coalesce(numbers[position_in(common, text)], F.concat(F.lit("="), F.base64(text)), F.lit("-"))
+
+
+def drift_of_categories(
+    baseline: DataFrame, current: DataFrame, names: Sequence[str], key: str | None = None
+) -> DataFrame:
+    """PSI per column with a bin for every value, null included. The bins stay a table: there may be billions.
+
+    Redelivered rows of ``current`` count once if their ``key`` is given. That takes a shuffle of every row, so its
+    categories travel as one short list of codes.
+    """
     values = {name: as_text(name) for name in names}
-    old, new = (
-        rows.select(*names, F.lit(is_current).alias("is_current"))
-        for rows, is_current in ((baseline, False), (current, True))
-    )
+    known = materialize(melt(baseline, [], values, "category").groupBy("column_name", "category").count())
+    common = _common_categories(known, names)
+    own_code = [F.when(F.col("column_name") == name, _code(F.col("category"), common[name])) for name in names]
+    old = known.withColumns({"slot": position_in(names, F.col("column_name")), "code": F.coalesce(*own_code)})
+
+    codes = F.concat_ws(",", *[_code(values[name], common[name]) for name in names]).alias("codes")
+    # Spark gives a task more of these short rows, so they are stored: no task holds both its records and their bins.
+    records = materialize(once(current, key, codes).drop(key)) if key else current.select(codes)
+    new = records.select(F.posexplode(F.split("codes", ",")).alias("slot", "code"))
     counts = materialize(
-        melt(old.unionByName(new), ["is_current"], values, "category")
-        .groupBy("column_name", "category")
-        .agg(F.count_if(~F.col("is_current")).alias("expected"), F.count_if("is_current").alias("actual"))
-        .drop("category")
+        old.selectExpr("slot", "code", "count AS expected", "0L AS actual")
+        .unionByName(new.selectExpr("slot", "code", "0L AS expected", "1L AS actual"))
+        .groupBy("slot", "code")
+        .agg(F.sum("expected").alias("expected"), F.sum("actual").alias("actual"))
+        .select(slot_name(names), "expected", "actual")
     )
     n_old, n_new = counts.where(F.col("column_name") == names[0]).agg(F.sum("expected"), F.sum("actual")).first()
     term = stability.psi_term(F.try_divide("expected", F.lit(n_old)), F.try_divide("actual", F.lit(n_new)))

@@ -142,9 +142,9 @@ def quantile_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift of each categorical from the customer table to the feed, with its new and vanished values counted."""
-    records = once(read_table(spark, data_dir, "subscriber_feed"), "record_id", *CUSTOMER.categoricals)
+    records = read_table(spark, data_dir, "subscriber_feed")
     customers = read_table(spark, data_dir, "subscribers")
-    return drift.drift_of_categories(customers, records, CUSTOMER.categoricals).select("*", _drifted())
+    return drift.drift_of_categories(customers, records, CUSTOMER.categoricals, "record_id").select("*", _drifted())
 
 
 def area_drift(spark: SparkSession, data_dir: str) -> DataFrame:

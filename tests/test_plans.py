@@ -123,3 +123,11 @@ def test_the_leaderboard_shuffles_no_text_and_one_count_per_score(spark, small_d
     assert "positive" in dealt_out and dealt_out.isdisjoint(CUSTOMER.attributes)
     [scores] = [columns for columns, how in shuffles if "margin" in columns and "REPARTITION_BY_NUM" in how]
     assert scores == ["margin", "signed", "cell", "version"]
+
+
+def test_category_drift_scans_once_and_shuffles_only_codes_with_a_record(spark, small_dir, executed, explain):
+    catalogue()["category_drift"](spark, small_dir)
+    plans = "".join(explain(rows, "simple").split("Initial Plan")[0] for rows in executed)
+    assert plans.count("subscribers.parquet") == plans.count("subscriber_feed.parquet") == 1
+    shuffled = [columns for rows in executed for columns, _ in exchanges(explain(rows))]
+    assert {tuple(columns) for columns in shuffled if "record_id" in columns} == {("record_id", "codes")}
